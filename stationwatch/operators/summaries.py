@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationwatch.functions.clock import hour_date, hour_start
 from stationwatch.functions.statistics import (
+    STATISTIC_NAMES,
     TIE_MARGIN,
     is_measured,
     measured,
@@ -128,6 +129,7 @@ def area_rollup(temperatures: DataFrame, stations: DataFrame) -> DataFrame:
             *pooled_statistics("readings"),
         )
         .fillna("(all)", ["region_name", "district"])
+        .select(*levels[:2], "area_level", *levels[2:], "station_count", "reading_count", *STATISTIC_NAMES)
     )
 
 
@@ -170,7 +172,8 @@ def wind_rose(series: DataFrame) -> DataFrame:
         )
     )
     month_total = F.sum("reading_count").over(Window.partitionBy(*STATION_MONTH))
-    return sectors.withColumn("share", F.col("reading_count") / month_total)
+    share = (F.col("reading_count") / month_total).alias("share")
+    return sectors.select(*STATION_MONTH, "sector", "reading_count", share, "mean_speed", "top_speed")
 
 
 def clipped_statistics(temperatures: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -67,7 +67,7 @@ def statistics(value: str = "temperature") -> str:
     """The five statistics, with the results of IEEE arithmetic for NaN and infinities."""
     variance = f"""if(bool_and(isfinite({value})),
         var_pop({value}) FILTER (isfinite({value})), 'NaN'::DOUBLE)"""
-    return f"""max({value}) AS high, if(bool_or(isnan({value})), 'NaN'::DOUBLE, min({value})) AS low,
+    return f"""max({value}) AS high, if(isnan(max({value})), 'NaN'::DOUBLE, min({value})) AS low,
         sum({value}) / count({value}) AS mean, {variance} AS variance, sqrt({variance}) AS stdev"""
 
 
