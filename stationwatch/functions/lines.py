@@ -49,7 +49,7 @@ _ANY_SPELLING = {
     "DOUBLE": rf"{_BLANKS}[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity){_BLANKS}",
 }
 # Nearly all lines use these spellings, which are checked in less than half the time.
-_USUAL_SPELLING = {"INT": r"-?+\d{1,9}+", "DOUBLE": r"-?+\d++\.?+\d*+"}
+_USUAL_SPELLING = {"INT": "[0-9]{1,9}+", "DOUBLE": r"-?+[0-9]+\.[0-9]+"}
 
 _ANY_LINE = "^[^,]*+" + "".join(
     rf",(?>(?:{_ANY_SPELLING[kind]})(?=,|\z))" for _, kind in FIELDS[1:]
@@ -75,8 +75,8 @@ def is_spelled_as(text: Column, kind: str) -> Column:
 
 
 def split_fields(line: str) -> Column:
-    """A line's fields, without the empty ones at its end."""
-    return F.expr(f"split(trim(TRAILING ',' FROM {line}), ',')")
+    """The fields of a reading as an array. Whatever follows them stays one last entry."""
+    return F.expr(f"split({line}, ',', {len(FIELDS) + 1})")
 
 
 def first_bad_field(fields: str) -> Column:
@@ -90,33 +90,26 @@ def first_bad_field(fields: str) -> Column:
     )
 
 
-def _text_sql(line: str, position: int) -> str:
-    return f"substring_index(substring_index({line}, ',', {position + 1}), ',', -1)"
-
-
 def field_text(line: str, position: int) -> Column:
-    """The unchanged text of a field that the line is known to have."""
-    return F.expr(_text_sql(line, position))
+    """The unchanged text of a field that the line is known to have, without splitting the rest."""
+    through_field = F.substring_index(line, ",", position + 1)
+    return F.substring_index(through_field, ",", -1) if position else through_field
 
 
 def field_number(line: str, position: int) -> Column:
     """A numeric field of a well-formed line, as a double."""
     require_numeric_field(position)
-    return F.expr(f"try_cast({_text_sql(line, position)} AS DOUBLE)")
-
+    return field_text(line, position).try_cast("double")
 
-def reading_columns(line: str) -> list[Column]:
-    """The fifteen columns of a reading, from a well-formed line.
 
-    Each is cut from the line on its own, so a query pays only for the columns that it uses.
-    """
-    typed = [
-        f"try_cast({_text_sql(line, position)} AS {kind}) AS {name}"
-        for position, (name, kind) in enumerate(FIELDS)
+def reading_columns(fields: str) -> list[str]:
+    """SQL for the fifteen columns of a reading, from the split fields of a well-formed line."""
+    texts = [f"get({fields}, {position})" for position in range(len(FIELDS))]
+    return [
+        *[f"try_cast({text} AS {kind}) AS {name}" for text, (name, kind) in zip(texts, FIELDS)],
+        f"concat_ws('-', {', '.join(texts[1:4])}) AS date",
+        f"{texts[SKY_TEXT_FIELD]} AS sky_condition_text",
     ]
-    date = f"replace(substring_index(substring_index({line}, ',', 4), ',', -3), ',', '-') AS date"
-    sky_text = f"{_text_sql(line, SKY_TEXT_FIELD)} AS sky_condition_text"
-    return [F.expr(column) for column in (*typed, date, sky_text)]
 
 
 def format_line() -> Column:

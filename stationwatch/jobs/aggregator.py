@@ -11,21 +11,23 @@ from stationwatch import schemas, scratch
 from stationwatch.metrics import RunMetrics
 from stationwatch.operators import monthly
 from stationwatch.schemas import LOG_ORDER, READING_KEY, STATION_MONTH
-from stationwatch.sources.stores import monthly_table
+from stationwatch.sources.stores import Stores, folder_stores
 from stationwatch.sources.tables import KeyedTable, Layout
 
 log = logging.getLogger(__name__)
 
 
 class Aggregator:
-    """Keeps `table`, the monthly table under a home folder.
+    """Keeps `table`, the monthly table.
 
     Only the station-months that a run computes are replaced, so any run can be repeated. Rows are
     stamped with `run_time`, which defaults to the moment they are written.
     """
 
-    def __init__(self, spark: SparkSession, home: str, run_time: datetime | None = None):
-        self.table = monthly_table(spark, home)
+    def __init__(
+        self, spark: SparkSession, home: str, run_time: datetime | None = None, stores: Stores | None = None
+    ):
+        self.table = (stores or folder_stores(spark, home)).monthly
         refusals = Layout(f"{schemas.REQUESTS}, refusal STRING")
         self.refused_requests = KeyedTable(spark, f"{home}/refused_requests", refusals, ("request_id",))
         self.run_time = run_time

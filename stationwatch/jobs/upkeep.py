@@ -1,10 +1,10 @@
-"""Jobs that turn the readings store into something new: a tidy copy, or files to feed again."""
+"""Upkeep of the stores: compacting them, making a tidy copy, and exporting files to feed again."""
 
 import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
@@ -12,6 +12,7 @@ from stationwatch.functions.lines import format_line
 from stationwatch.operators import monthly, series
 from stationwatch.schemas import NUMERIC_MEASURES, STATION_MONTH
 from stationwatch.session import cached, run_together, task_count
+from stationwatch.sources.stores import ReadingStore, monthly_table, moving_average_table
 from stationwatch.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,12 @@ class Export:
     left_out: int
 
 
+def compact_stores(spark: SparkSession, home: str) -> None:
+    """Settle the upserts of the shared tables under a home folder. Streams can go on meanwhile."""
+    for open_table in (ReadingStore, moving_average_table, monthly_table):
+        open_table(spark, home).compact()
+
+
 def write_hourly_copy(readings: DataFrame, folder: str) -> tuple[Table, Table]:
     """Write two new tables: one reading per station and real hour, and the rows without an hour."""
     spark = readings.sparkSession

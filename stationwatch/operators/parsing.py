@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationwatch.functions import lines
 from stationwatch.functions.clock import hour_start, reading_hour
+from stationwatch.functions.tuning import computed_once
 from stationwatch.settings import MAIN_TOPIC, topic_names
 
 
@@ -36,7 +37,8 @@ def parse(messages: DataFrame, strict: bool = False) -> DataFrame:
     """
     accepted = validate(messages, strict).where("well_formed").drop("well_formed")
     return (
-        accepted.select("*", *lines.reading_columns("msg_value"))
+        accepted.withColumn("fields", computed_once(lines.split_fields("msg_value")))
+        .selectExpr(*accepted.columns, *lines.reading_columns("fields"))
         .withColumn("hour_no", reading_hour())
         .withColumn("reading_time", hour_start("hour_no"))
     )
@@ -46,7 +48,7 @@ def rejects(messages: DataFrame, strict: bool = False) -> DataFrame:
     """The malformed messages, with a reason and the number of the first bad field.
 
     The reason is null_value, too_few_fields, bad_integer or bad_number. field_no is null for the
-    first two.
+    first two. Empty fields at the end of a line count as absent.
     """
     integers = [position for position, (_, kind) in enumerate(lines.FIELDS) if kind == "INT"]
     complete = F.expr(f"size(fields) >= {len(lines.FIELDS)}")
@@ -59,7 +61,7 @@ def rejects(messages: DataFrame, strict: bool = False) -> DataFrame:
     return (
         validate(messages, strict)
         .where("NOT well_formed")
-        .withColumn("fields", lines.split_fields("msg_value"))
+        .withColumn("fields", lines.split_fields("trim(TRAILING ',' FROM msg_value)"))
         .withColumn("field_no", F.when(complete, lines.first_bad_field("fields")))
         .withColumn("reason", reason)
         .drop("well_formed", "fields")

@@ -10,6 +10,7 @@ from stationwatch import scratch
 from stationwatch.functions.bands import alert_text
 from stationwatch.functions.clock import SlidingWindow, slot_end
 from stationwatch.operators import alerts
+from stationwatch.operators.parsing import on_topics
 from stationwatch.operators.windows import moving_averages, slot_totals
 from stationwatch.plans.replay import log_source, replayed
 from stationwatch.settings import AnalyzerSettings
@@ -27,7 +28,7 @@ def stream_analyzer(
     spark: SparkSession, data_dir: str, settings: AnalyzerSettings = DEFAULTS
 ) -> DataFrame:
     """Run the whole analyzer over the log, and count what each of its outputs holds."""
-    return replayed(spark, data_dir, Analyzer, settings=settings)
+    return replayed(spark, data_dir, Analyzer, settings.topics, settings=settings)
 
 
 def stream_analyzer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def stream_outlier_alerts(
     spark: SparkSession, data_dir: str, settings: AnalyzerSettings = DEFAULTS
 ) -> DataFrame:
     """The alerts published for temperatures more than 30% from their key's moving average."""
-    return replayed(spark, data_dir, alerting.OutlierAlerts, settings=settings)
+    return replayed(spark, data_dir, alerting.OutlierAlerts, settings.topics, settings=settings)
 
 
 def stream_absolute_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +168,5 @@ def keyed_metric_alerts(
 
 
 def _temperatures(spark: SparkSession, data_dir: str, settings: AnalyzerSettings) -> DataFrame:
-    return alerts.keyed_temperatures(Dataset(spark, data_dir).messages(), settings)
+    messages = on_topics(Dataset(spark, data_dir).messages(), settings.topics)
+    return alerts.keyed_temperatures(messages, settings)

@@ -9,8 +9,9 @@ from stationwatch.metrics import speed_table
 from stationwatch.operators import feed
 from stationwatch.operators.monthly import monthly_statistics
 from stationwatch.operators.ordering import number_rows
+from stationwatch.plans.replay import log_source
 from stationwatch.settings import MAIN_TOPIC, FeederSettings
-from stationwatch.sources.datasets import FEED_FILES, MESSAGE_LOG, Dataset
+from stationwatch.sources.datasets import FEED_FILES, Dataset
 from stationwatch.sources.streams import replay_by_time
 from stationwatch.streaming.analyzer import Analyzer
 from stationwatch.streaming.ingest import FeedFolder, StoreReadings
@@ -66,10 +67,10 @@ def run_speed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feeder, the analyzer and the aggregator, and list each run's records and speed."""
     dataset = Dataset(spark, data_dir)
     home = scratch.new_folder(spark, "speed")
-    messages = replay_by_time(spark, dataset.path(MESSAGE_LOG), f"{home}/replay")
+    analyzer = Analyzer(spark, home)
     runs = [
         Feeder(spark, home).send(dataset.files()),
-        *Analyzer(spark, home).run(messages),
+        *analyzer.run(log_source(analyzer, data_dir)),
         Aggregator(spark, home).aggregate(dataset.readings()),
     ]
     return speed_table(spark, runs)

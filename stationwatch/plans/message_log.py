@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationwatch import schemas, scratch
 from stationwatch.operators import message_log, parsing
 from stationwatch.operators.ordering import number_rows
-from stationwatch.plans.replay import replayed
+from stationwatch.plans.replay import ALL_TOPICS, replayed
 from stationwatch.settings import AnalyzerSettings
 from stationwatch.sources.datasets import MESSAGE_LOG, Dataset
 from stationwatch.sources.stores import quarantine_table
@@ -93,7 +93,7 @@ def stream_topic_union(
     topics: str = "weather.rawdata,weather.backfill,weather.rawdata,weather.spare",
 ) -> DataFrame:
     """What a list of topics, read as one stream, delivers for each station."""
-    return replayed(spark, data_dir, ingest.Deliveries, topics=topics)
+    return replayed(spark, data_dir, ingest.Deliveries, topics)
 
 
 def stream_rate_capped_catch_up(
@@ -110,12 +110,12 @@ def stream_rate_capped_catch_up(
 
 def stream_message_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bad messages and bytes per topic and slot, with the rate and a running total."""
-    return replayed(spark, data_dir, windowed.Throughput)
+    return replayed(spark, data_dir, windowed.Throughput, ALL_TOPICS)
 
 
 def stream_approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations report on each topic in every sliding window."""
-    return replayed(spark, data_dir, windowed.ReportingStations)
+    return replayed(spark, data_dir, windowed.ReportingStations, ALL_TOPICS)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

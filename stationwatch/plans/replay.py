@@ -3,29 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwatch import scratch
+from stationwatch.settings import MAIN_TOPIC
 from stationwatch.sources.datasets import MESSAGE_LOG, Dataset
 from stationwatch.sources.streams import StreamSource, replay_by_time, scan_archive
 from stationwatch.streaming.job import StreamJob
 
+ALL_TOPICS = None
 
-def log_source(job: StreamJob, data_dir: str, min_batches: int = 1) -> StreamSource:
+
+def log_source(
+    job: StreamJob, data_dir: str, topics: str | None = MAIN_TOPIC, min_batches: int = 1
+) -> StreamSource:
     """The log in arrival order if the job needs that, and otherwise as it lies, which is cheaper."""
     archive = Dataset(job.spark, data_dir).path(MESSAGE_LOG)
-    if not job.needs_arrival_order:
-        return scan_archive(job.spark, archive)
-    return replay_by_time(job.spark, archive, f"{job.home}/replay", slot=job.slot, min_batches=min_batches)
+    if job.needs_arrival_order:
+        folder = f"{job.home}/replay"
+        source = replay_by_time(job.spark, archive, folder, slot=job.slot, min_batches=min_batches)
+    else:
+        source = scan_archive(job.spark, archive)
+    return source if topics is ALL_TOPICS else source.on_topics(topics)
 
 
 def replayed(
     spark: SparkSession,
     data_dir: str,
     job_type: type[StreamJob],
-    start_from: DataFrame | None = None,
+    topics: str | None = MAIN_TOPIC,
     **settings,
 ) -> DataFrame:
-    """Run a new job over the whole log, after starting it from a table if one is given."""
+    """Run a new job over the whole log of some topics, starting from the dataset's tables."""
+    dataset = Dataset(spark, data_dir)
     job = job_type(spark, scratch.new_folder(spark, job_type.name), **settings)
-    if start_from is not None:
-        job.start_from(start_from)
-    job.run(log_source(job, data_dir))
+    if job.history:
+        job.start_from(dataset.readings() if job.history == "readings" else dataset.monthly())
+    job.run(log_source(job, data_dir, topics))
     return job.result()

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwatch.plans.replay import replayed
-from stationwatch.sources.datasets import Dataset
 from stationwatch.streaming import hourly, ingest, lateness, learned, sequences
 
 
 def stream_store_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings store after the log has been upserted into it."""
-    return replayed(spark, data_dir, ingest.StoreReadings, Dataset(spark, data_dir).readings())
+    return replayed(spark, data_dir, ingest.StoreReadings)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading, from the store or from the log."""
-    return replayed(spark, data_dir, ingest.CurrentConditions, Dataset(spark, data_dir).readings())
+    return replayed(spark, data_dir, ingest.CurrentConditions)
 
 
 def stream_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +53,19 @@ def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_record_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures that broke their station's record, starting from those of the store."""
-    stored = Dataset(spark, data_dir).readings()
-    return replayed(spark, data_dir, sequences.RecordTemperatures, stored)
+    return replayed(spark, data_dir, sequences.RecordTemperatures)
 
 
 def stream_climate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures over three deviations from the station's same month of the year before."""
-    return replayed(spark, data_dir, learned.ClimateAlerts, Dataset(spark, data_dir).monthly())
+    return replayed(spark, data_dir, learned.ClimateAlerts)
 
 
 def stream_daily_cycle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures far from the daily cycle that the station's stored readings follow."""
-    return replayed(spark, data_dir, learned.DailyCycleAlerts, Dataset(spark, data_dir).readings())
+    return replayed(spark, data_dir, learned.DailyCycleAlerts)
 
 
 def stream_adaptive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures that surprise a model which starts from the store and learns from the log."""
-    return replayed(spark, data_dir, learned.AdaptiveAlerts, Dataset(spark, data_dir).readings())
+    return replayed(spark, data_dir, learned.AdaptiveAlerts)

@@ -11,6 +11,7 @@ READINGS = (
 )
 STATISTICS = "high DOUBLE, low DOUBLE, mean DOUBLE, variance DOUBLE, stdev DOUBLE"
 MONTHLY = f"wsid STRING, year INT, month INT, {STATISTICS}, update_time TIMESTAMP"
+AVERAGES = "wsid STRING, event_time TIMESTAMP, temperature_moving_avg DOUBLE"
 FILES = "file_name STRING, modified_at TIMESTAMP, content BINARY"
 STATIONS = (
     "wsid STRING, station_name STRING, region_name STRING, district STRING, "

@@ -10,6 +10,7 @@ from stationwatch.functions.lines import TEMPERATURE_FIELD, require_numeric_fiel
 
 MAIN_TOPIC = "weather.rawdata"
 ALERT_TOPIC = "weather.abnormal"
+TOPIC_PARTITIONS = 3
 
 SLOT = timedelta(seconds=2)
 MOVING_WINDOW = SlidingWindow(length=3 * SLOT, slide=SLOT)
@@ -77,26 +78,38 @@ class AnalyzerSettings:
         return int(self.max_rate * self.batch_seconds)
 
 
+@dataclass(frozen=True)
+class DatabaseSettings:
+    """A database for the shared tables: its Spark connector, that one's options, the tables' names."""
+
+    connector: str = "org.apache.spark.sql.cassandra"
+    options: dict[str, str] = field(default_factory=dict)
+    readings_table: str = "readings"
+    averages_table: str = "moving_average"
+    monthly_table: str = "monthly_temperature"
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything a deployment sets.
 
-    Tables and saved progress live under `home`. So do the topics, unless `brokers` names a Kafka
-    cluster; `kafka_options` then go to Spark's Kafka connector as they are.
+    Saved progress lives under `home`. So do the shared tables, unless there is a `database`, and
+    the topics, unless `brokers` names a Kafka cluster. `kafka_options` go to its connector.
     """
 
     home: str | None = None
     brokers: str | None = None
-    topic_partitions: int = 3
+    topic_partitions: int = TOPIC_PARTITIONS
     kafka_options: dict[str, str] = field(default_factory=dict)
+    database: DatabaseSettings | None = None
     feeder: FeederSettings = FeederSettings()
     analyzer: AnalyzerSettings = AnalyzerSettings()
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
-        """Read a TOML file with optional [feeder] and [analyzer] sections over the defaults."""
+        """Read a TOML file, with optional [database], [feeder] and [analyzer], over the defaults."""
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        feeder = FeederSettings(**values.pop("feeder", {}))
-        analyzer = AnalyzerSettings(**values.pop("analyzer", {}))
-        return cls(feeder=feeder, analyzer=analyzer, **values)
+        kinds = {"database": DatabaseSettings, "feeder": FeederSettings, "analyzer": AnalyzerSettings}
+        sections = {name: kind(**values[name]) for name, kind in kinds.items() if name in values}
+        return cls(**values | sections)

@@ -1,5 +1,8 @@
 """The tables that the feeder, the analyzer and the aggregator share."""
 
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,40 @@ from stationwatch.schemas import LOG_ORDER, READING_KEY, STATION_MONTH
 from stationwatch.sources.tables import KeyedTable, Layout, Table
 
 
+class SharedTable(Protocol):
+    """What the jobs need from a table that they share, wherever it is kept."""
+
+    def write(self, rows: DataFrame, label: str | None = None) -> int:
+        """Upsert rows with distinct keys, and return how many were written."""
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+
+
+class SharedReadings(SharedTable, Protocol):
+    """What the jobs need from the readings store."""
+
+    def upsert(self, parsed_messages: DataFrame, label: str | None = None) -> None:
+        """Store parsed messages, any number for each reading key."""
+
+    def readings(self) -> DataFrame:
+        """The current readings with their fifteen columns."""
+
+
+@dataclass(frozen=True)
+class Stores:
+    """The readings store, the moving-average table and the monthly table."""
+
+    readings: SharedReadings
+    averages: SharedTable
+    monthly: SharedTable
+
+
+def folder_stores(spark: SparkSession, home: str) -> Stores:
+    """The stores that jobs use unless they are given others: Parquet tables under a home folder."""
+    return Stores(ReadingStore(spark, home), moving_average_table(spark, home), monthly_table(spark, home))
+
+
 class ReadingStore(KeyedTable):
     """Raw readings by reading key. The message that is last in the log wins.
 
@@ -33,11 +70,9 @@ class ReadingStore(KeyedTable):
         self.write(self._cluster(unplaced))
 
     def upsert(self, parsed_messages: DataFrame, label: str | None = None) -> None:
-        """Store parsed messages, any number for each reading key."""
         self.write(keep_greatest(parsed_messages, READING_KEY, LOG_ORDER), label)
 
     def readings(self) -> DataFrame:
-        """The current readings with their fifteen columns."""
         return self.read().drop(*LOG_ORDER)
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
@@ -55,10 +90,7 @@ def monthly_table(spark: SparkSession, home: str) -> KeyedTable:
 def moving_average_table(spark: SparkSession, home: str) -> KeyedTable:
     """Moving averages by key and window end, oldest first. A window only ever gains readings."""
     key = ("wsid", "event_time")
-    layout = Layout(
-        "wsid STRING, event_time TIMESTAMP, temperature_moving_avg DOUBLE, reading_count BIGINT",
-        sort_by=key,
-    )
+    layout = Layout(f"{schemas.AVERAGES}, reading_count BIGINT", sort_by=key)
     return KeyedTable(spark, f"{home}/moving_average", layout, key, ("reading_count",))
 
 

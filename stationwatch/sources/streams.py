@@ -20,6 +20,7 @@ from stationwatch import schemas
 from stationwatch.functions.clock import slot_number
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.parsing import on_topics
+from stationwatch.session import task_count
 from stationwatch.settings import SLOT
 from stationwatch.sources.filesystem import Location
 
@@ -37,25 +38,35 @@ class Segments:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._waiting = Location(spark, f"{folder}/_waiting")
+        self._hidden = Location(spark, f"{folder}/_hidden")
 
     def source(self, schema: str, cut: Callable[[], DataFrame]) -> "StreamSource":
         """Stream the segments. Unless they exist, `cut` gives the rows with their numbers."""
-        if not self._waiting.exists():
+        if not self._hidden.exists():
             staged = Location(self.spark, f"{self.folder}/_staged-{uuid.uuid4().hex}")
-            cut().hint("rebalance", _SEGMENT).write.partitionBy(_SEGMENT).parquet(staged.path)
-            staged.rename(self._waiting.path)
+            cut().write.partitionBy(_SEGMENT).parquet(staged.path)
+            staged.rename(self._hidden.path)
         rows = self.spark.readStream.schema(schema).parquet(f"{self.folder}/{_SEGMENT}-*")
         return StreamSource(rows, segments=self)
 
     def deliver(self) -> Iterator[int]:
-        """Show the stream one more segment at each step, and yield its number."""
-        names = self._waiting.names(f"{_SEGMENT}=")
+        """Show the stream one more segment at each step, and yield its number.
+
+        Step on only when the stream has written the last one. The one before that is then committed,
+        and is put out of sight so that the stream's listings stay short.
+        """
+        names = self._hidden.names(f"{_SEGMENT}=")
+        shown = []
         for number in sorted(int(name.partition("=")[2]) for name in names):
-            segment = Location(self.spark, f"{self._waiting.path}/{_SEGMENT}={number}")
-            segment.rename(f"{self.folder}/{_SEGMENT}-{number}")
+            if len(shown) > 1:
+                self._rename(f"{_SEGMENT}-{shown[-2]}", f"_hidden/done-{shown[-2]}")
+            self._rename(f"_hidden/{_SEGMENT}={number}", f"{_SEGMENT}-{number}")
+            shown.append(number)
             yield number
 
+    def _rename(self, old: str, new: str) -> None:
+        Location(self.spark, f"{self.folder}/{old}").rename(f"{self.folder}/{new}")
+
 
 @dataclass(frozen=True)
 class StreamSource:
@@ -70,6 +81,10 @@ class StreamSource:
     cut_on: timedelta | None = None
     segments: Segments | None = None
 
+    def on_topics(self, topics: str) -> "StreamSource":
+        """Only the messages of the topics in a comma-separated list."""
+        return replace(self, rows=on_topics(self.rows, topics))
+
     def keeps_slots_whole(self, slot: timedelta) -> bool:
         """Whether slots of this length come in order and each within one batch."""
         return self.single_batch or (self.cut_on is not None and not self.cut_on % slot)
@@ -113,9 +128,11 @@ def replay_by_time(
         shares = [batch / batches for batch in range(1, batches)]
         cuts = sorted(set(rows.approxQuantile("slot", shares, 0.1 / batches))) or [0.0]
         by_slot = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="slot", outputCol="part")
-        return by_slot.transform(rows).selectExpr(
+        numbered = by_slot.transform(rows).selectExpr(
             *schemas.column_types(schema), f"int(part) AS {_SEGMENT}"
         )
+        # Without a shuffle, every task writes one file of each segment, and so can read one later.
+        return numbered.coalesce(task_count(spark))
 
     return replace(Segments(spark, folder).source(schema, cut), cut_on=slot)
 

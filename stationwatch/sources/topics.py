@@ -8,12 +8,14 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stationwatch import schemas
-from stationwatch.settings import Settings, topic_names
-from stationwatch.sources.streams import StreamSource
+from stationwatch.session import task_count
+from stationwatch.settings import TOPIC_PARTITIONS, topic_names
+from stationwatch.sources.streams import StreamSource, batch_bytes
 from stationwatch.sources.tables import WRITE, Layout, Table
 
 
@@ -42,7 +44,7 @@ class FolderTopics:
     a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitions: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, partitions: int):
         self.spark = spark
         self.folder = folder
         self.partitions = partitions
@@ -72,6 +74,7 @@ class FolderTopics:
     def subscribe(self, topics: str) -> StreamSource:
         names = ",".join(map(_checked_name, topic_names(topics)))
         reader = self.spark.readStream.schema(schemas.MESSAGES)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
         return StreamSource(reader.parquet(f"{self.folder}/{{{names}}}/{WRITE}=*"))
 
     def read(self, topic: str, *headers: str) -> DataFrame:
@@ -93,9 +96,10 @@ class KafkaTopics:
     """Topics in Kafka, with at-least-once delivery. Needs Spark's Kafka connector.
 
     A subscription takes at most `max_batch` messages per micro-batch, which the connector shares
-    among the partitions by their backlog.
+    among the partitions by their backlog. Large partitions are read by several tasks each.
     """
 
+    connector = "kafka"
     _MESSAGE_COLUMNS = (
         "offset AS msg_offset",
         "topic",
@@ -128,37 +132,32 @@ class KafkaTopics:
             messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", *order)
         sent = Observation()
         records = messages.selectExpr(*columns).observe(sent, F.expr("count(*) AS count"))
-        records.write.format("kafka").mode("append").options(topic=topic, **self.options).save()
+        records.write.format(self.connector).mode("append").options(topic=topic, **self.options).save()
         return sent.get["count"]
 
     def subscribe(self, topics: str) -> StreamSource:
         options = {"subscribe": ",".join(topic_names(topics)), "startingOffsets": "earliest"}
         if self.max_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_batch)
-        records = self.spark.readStream.format("kafka").options(**options | self.options).load()
+        records = self._load(self.spark.readStream, options)
         return StreamSource(records.selectExpr(*self._MESSAGE_COLUMNS))
 
     def read(self, topic: str, *headers: str) -> DataFrame:
-        options = {"subscribe": topic, "includeHeaders": "true"}
-        records = self.spark.read.format("kafka").options(**options | self.options).load()
+        records = self._load(self.spark.read, {"subscribe": topic, "includeHeaders": "true"})
         typed = [
             f"CAST(string(map_from_entries(headers)['{name}']) AS {kind}) AS {name}"
             for name, kind in map(str.split, headers)
         ]
         return records.selectExpr(*self._MESSAGE_COLUMNS, *typed)
 
-
-def folder_topics(spark: SparkSession, home: str) -> FolderTopics:
-    """The topics that jobs use unless they are given others."""
-    return FolderTopics(spark, f"{home}/topics")
+    def _load(self, reader: DataFrameReader | DataStreamReader, options: dict[str, str]) -> DataFrame:
+        spread = {"minPartitions": str(task_count(self.spark))}
+        return reader.format(self.connector).options(**spread | options | self.options).load()
 
 
-def configured_topics(spark: SparkSession, settings: Settings) -> Topics:
-    """Kafka if the settings name brokers, with the analyzer's rate cap; otherwise a folder."""
-    if settings.brokers:
-        max_batch = settings.analyzer.batch_cap * settings.topic_partitions
-        return KafkaTopics(spark, settings.brokers, max_batch, settings.kafka_options)
-    return FolderTopics(spark, f"{settings.home}/topics", settings.topic_partitions)
+def folder_topics(spark: SparkSession, home: str, partitions: int = TOPIC_PARTITIONS) -> FolderTopics:
+    """The topics that jobs use unless they are given others."""
+    return FolderTopics(spark, f"{home}/topics", partitions)
 
 
 def _headers(messages: DataFrame) -> list[str]:

@@ -20,9 +20,10 @@ from stationwatch.functions.statistics import (
     pooled_statistics,
     summary_statistics,
 )
+from stationwatch.functions.tuning import sortable_bytes
 from stationwatch.operators import parsing
 from stationwatch.operators.monthly import narrowed_to_months
-from stationwatch.schemas import LOG_ORDER, STATION_MONTH
+from stationwatch.schemas import STATION_MONTH
 from stationwatch.session import cached
 from stationwatch.sources.tables import KeyedTable, Layout
 from stationwatch.streaming.job import StreamJob
@@ -33,13 +34,17 @@ def latest_by_day(messages: DataFrame, measure: str, look_back: int = 0) -> Data
 
     The array starts `look_back` hours before the day and ends with the day's last hour.
     """
-    readings = parsing.parse(parsing.on_topics(messages)).select(
-        "wsid", "hour_no", F.struct(*LOG_ORDER, measured(measure).alias("value")).alias("sent")
+    readings = parsing.parse(messages).select(
+        "wsid",
+        "hour_no",
+        measured(measure).alias("value"),
+        sortable_bytes("unix_micros(arrived_at)", "msg_partition", "msg_offset").alias("log_position"),
     )
     days = F.sequence(
         floor_div("hour_no", HOURS_PER_DAY), floor_div(f"hour_no + {look_back}", HOURS_PER_DAY)
     )
-    latest = [f"(max(sent) FILTER (WHERE place = {i})).value" for i in range(-look_back, HOURS_PER_DAY)]
+    places = range(-look_back, HOURS_PER_DAY)
+    latest = [f"max_by(value, log_position) FILTER (WHERE place = {place})" for place in places]
     return (
         readings.withColumn("day_no", F.explode(days))
         .withColumn("place", F.expr(f"hour_no - day_no * {HOURS_PER_DAY}"))
@@ -65,7 +70,7 @@ class HourlyJob(StreamJob):
     def evaluate(self, hours: DataFrame) -> DataFrame:
         """Add the schema's columns and `holds`, which says whether the hour has a row at all.
 
-        The input has hour_no and the values ago_0, ago_1 and so on, of that many hours before it.
+        The input has hour_no and recent: the values from `look_back` hours before it up to its own.
         """
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ class HourlyJob(StreamJob):
             "day_no",
             "hour",
             f"day_no * {HOURS_PER_DAY} + hour AS hour_no",
-            *[f"hours[hour + {self.look_back - n}] AS ago_{n}" for n in range(self.look_back + 1)],
+            f"slice(hours, hour + 1, {self.look_back + 1}) AS recent",
         )
         # A day always keeps one row, so that it also replaces rows of which none holds any more.
         self.table.write(self.evaluate(hours).where("holds OR hour = 0"), label)
@@ -85,12 +90,11 @@ class HourlyJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().where("holds").drop("day_no", "holds")
 
-    def _with_average(self, hours: DataFrame, average: str, count: str) -> DataFrame:
-        values = [f"ago_{n}" for n in range(self.look_back + 1)]
-        present = " + ".join(f"int({value} IS NOT NULL)" for value in values)
-        total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-        counted = hours.withColumn(count, F.expr(present))
-        return counted.withColumn(average, F.expr(f"try_divide({total}, {count})"))
+
+def _with_recent_average(hours: DataFrame, average: str, count: str) -> DataFrame:
+    total = "aggregate(recent, 0D, (total, value) -> total + coalesce(value, 0D))"
+    counted = hours.withColumn(count, F.size(F.array_compact("recent")))
+    return counted.withColumn(average, F.expr(f"try_divide({total}, {count})"))
 
 
 class DailyMovingAverage(HourlyJob):
@@ -101,7 +105,7 @@ class DailyMovingAverage(HourlyJob):
     schema = "wsid STRING, window_end TIMESTAMP, reading_count BIGINT, temperature_moving_avg DOUBLE"
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        return self._with_average(hours, "temperature_moving_avg", "reading_count").withColumns(
+        return _with_recent_average(hours, "temperature_moving_avg", "reading_count").withColumns(
             {"window_end": hour_start("hour_no + 1"), "holds": F.expr("reading_count > 0")}
         )
 
@@ -118,11 +122,11 @@ class EventTimeAlerts(HourlyJob):
         self.threshold = threshold
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        return self._with_average(hours, "average", "window_count").withColumns(
+        readings = hours.withColumn("temperature", F.element_at("recent", -1))
+        return _with_recent_average(readings, "average", "window_count").withColumns(
             {
                 "reading_time": hour_start("hour_no"),
-                "temperature": F.col("ago_0"),
-                "holds": outside_relative_band("ago_0", "average", self.threshold),
+                "holds": outside_relative_band("temperature", "average", self.threshold),
             }
         )
 
@@ -140,7 +144,7 @@ class PressureDrops(HourlyJob):
         self.min_drop = min_drop
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        paired = hours.withColumnsRenamed({"ago_0": "pressure", f"ago_{self.look_back}": "earlier_pressure"})
+        paired = hours.selectExpr("*", "element_at(recent, -1) AS pressure", "recent[0] AS earlier_pressure")
         drop = F.expr("earlier_pressure - pressure")
         return paired.withColumns(
             {

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,12 @@ class StreamJob(ABC):
     """A streaming query that writes its micro-batches to tables under `home`.
 
     Running a job again with the same home resumes it, and a batch that is replayed after a failure
-    changes nothing.
+    changes nothing. A job takes all that its source delivers, so the source chooses the topics.
     """
 
     name: str
+    # The stored table that `start_from` takes, if the job has a use for one.
+    history: Literal["readings", "monthly"] | None = None
     output_mode = "append"
     needs_arrival_order = False
     slot: timedelta = SLOT
@@ -32,9 +35,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.home = home
 
-    @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the work."""
+        return rows
 
     @abstractmethod
     def write(self, batch: DataFrame, label: str) -> None:
@@ -45,7 +48,7 @@ class StreamJob(ABC):
         """What the job has found so far, read from its tables."""
 
     def start_from(self, history: DataFrame) -> None:
-        """Take over what was known before the stream began, if the job has a use for it."""
+        """Take over what was known before the stream began."""
         raise TypeError(f"{self.name} does not start from a table")
 
     def run(self, source: StreamSource, schedule: Schedule | None = None) -> list[RunMetrics]:

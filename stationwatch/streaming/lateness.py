@@ -21,7 +21,7 @@ from stationwatch.streaming.job import OrderedStreamJob
 
 
 def _timely_readings(messages: DataFrame) -> DataFrame:
-    return parsing.not_from_the_future(parsing.parse(parsing.on_topics(messages)))
+    return parsing.not_from_the_future(parsing.parse(messages))
 
 
 def _with_hours_late(readings: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class BaselineJob(StreamJob):
         """The readings that are too far from their baseline, with the alert's details."""
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return parsing.parse(parsing.on_topics(rows)).select(
+        return parsing.parse(rows).select(
             "msg_partition", "msg_offset", "wsid", "year", "month", "hour", "reading_time", "temperature"
         )
 
@@ -57,6 +57,7 @@ class ClimateAlerts(BaselineJob):
     """Alerts on temperatures far from the station's statistics of the same month a year before."""
 
     name = "climate_alerts"
+    history = "monthly"
     alert_details = "baseline_mean DOUBLE, baseline_stdev DOUBLE"
     baseline_schema = f"wsid STRING, year INT, month INT, {alert_details}"
 
@@ -72,6 +73,7 @@ class DailyCycleAlerts(BaselineJob):
     """Alerts on temperatures far from the station's usual one at that hour of the day."""
 
     name = "daily_cycle_alerts"
+    history = "readings"
     alert_details = "expected DOUBLE, fit_error DOUBLE"
     baseline_schema = "wsid STRING, level DOUBLE, sine DOUBLE, cosine DOUBLE, fit_error DOUBLE"
 
@@ -91,6 +93,7 @@ class AdaptiveAlerts(OrderedStreamJob):
     """
 
     name = "adaptive_alerts"
+    history = "readings"
 
     def __init__(self, spark: SparkSession, home: str, learner: adaptive.Learner = adaptive.Learner()):
         super().__init__(spark, home)
@@ -106,7 +109,7 @@ class AdaptiveAlerts(OrderedStreamJob):
             self.models.write(adaptive.models_of(outcome))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        readings = parsing.not_from_the_future(parsing.parse(parsing.on_topics(rows)))
+        readings = parsing.not_from_the_future(parsing.parse(rows))
         return readings.where(is_measured("temperature")).select(*LOG_ORDER, "wsid", "hour_no", "temperature")
 
     def write(self, batch: DataFrame, label: str) -> None:

@@ -33,9 +33,6 @@ class DropResends(OrderedStreamJob):
         self.recent = self._state_table("recent", seen)
         self.kept = self._table("messages", f"msg_partition BIGINT, msg_offset BIGINT, {seen}")
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return parsing.on_topics(rows)
-
     def write(self, batch: DataFrame, label: str) -> None:
         seen = batch.unionByName(self.recent.read(before=label), allowMissingColumns=True)
         copies = OrderedRows.of(seen, self._CONTENT, LOG_ORDER).with_earlier(last_copy=("max", "arrived_at"))
@@ -65,7 +62,7 @@ class SilentStations(OrderedStreamJob):
         self.ended = self._table("silences", "wsid STRING, last_heard TIMESTAMP, heard_again TIMESTAMP")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return parsing.parse(parsing.on_topics(rows)).select("wsid", "arrived_at")
+        return parsing.parse(rows).select("wsid", "arrived_at")
 
     def write(self, batch: DataFrame, label: str) -> None:
         heard = batch.unionByName(self.last_heard.read(before=label))
@@ -98,6 +95,7 @@ class RecordTemperatures(OrderedStreamJob):
     """Announces each temperature above its station's record high or below its record low."""
 
     name = "record_temperatures"
+    history = "readings"
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
@@ -114,7 +112,7 @@ class RecordTemperatures(OrderedStreamJob):
             self.records.write(self._extremes(stored.where(is_measured("temperature"))))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        readings = parsing.parse(parsing.on_topics(rows)).where(is_measured("temperature"))
+        readings = parsing.parse(rows).where(is_measured("temperature"))
         return readings.select(*LOG_ORDER, "wsid", "temperature")
 
     def write(self, batch: DataFrame, label: str) -> None:
@@ -162,7 +160,7 @@ class SmoothedTemperature(OrderedStreamJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         temperature = field_number("msg_value", TEMPERATURE_FIELD).alias("temperature")
-        keyed = parsing.keyed(parsing.on_topics(rows)).select(*LOG_ORDER, "msg_key", temperature)
+        keyed = parsing.keyed(rows).select(*LOG_ORDER, "msg_key", temperature)
         return keyed.where(is_measured("temperature"))
 
     def write(self, batch: DataFrame, label: str) -> None:

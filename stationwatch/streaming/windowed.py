@@ -85,7 +85,7 @@ class WindowJob(StreamJob):
 
 def _temperatures(messages: DataFrame) -> DataFrame:
     temperature = field_number("msg_value", TEMPERATURE_FIELD).alias("temperature")
-    return parsing.keyed(parsing.on_topics(messages)).select("msg_key", "arrived_at", temperature)
+    return parsing.keyed(messages).select("msg_key", "arrived_at", temperature)
 
 
 class MovingAverage(WindowJob):
@@ -96,7 +96,7 @@ class MovingAverage(WindowJob):
     end_column = "event_time"
 
     def values(self, messages: DataFrame) -> DataFrame:
-        counted = parsing.validate(parsing.on_topics(messages)).observe(
+        counted = parsing.validate(messages).observe(
             "left_out",
             F.expr("count_if(NOT well_formed) AS malformed"),
             F.expr("count_if(well_formed AND msg_key IS NULL) AS unkeyed"),
@@ -167,7 +167,7 @@ class MetricAverages(WindowJob):
             F.struct(F.lit(field).alias("field_no"), field_number("msg_value", field).alias("value"))
             for field in self.fields
         ]
-        keyed = parsing.keyed(parsing.on_topics(messages))
+        keyed = parsing.keyed(messages)
         return keyed.select("msg_key", "arrived_at", F.inline(F.array(*values))).where(is_measured("value"))
 
     def aggregates(self) -> list[Column]:
