@@ -31,7 +31,7 @@ class Feeder:
         self.spark = spark
         self.topics = topics or folder_topics(spark, home)
         self.settings = settings
-        layout = Layout("file_name STRING, modified_at TIMESTAMP, stop_line BIGINT, line_count BIGINT")
+        layout = Layout("file_name STRING, modified_at TIMESTAMP, stop_line BIGINT")
         self.stopped_files = Table(spark, f"{home}/stopped_files", layout)
 
     def send(
@@ -39,13 +39,13 @@ class Feeder:
     ) -> RunMetrics:
         """Publish the files' lines, each key's in the given order. A label makes it repeatable."""
         started = time.monotonic()
-        split = feed.split_files(files, self.settings)
-        messages = feed.to_messages(split, self.settings)
-        with cached(split):
+        pieces = feed.split_files(files, self.settings)
+        messages = feed.to_messages(pieces, self.settings)
+        with cached(pieces):
             sent, stopped = run_together(
                 self.spark,
                 lambda: self.topics.publish(self.settings.topic, messages, order, label),
-                lambda: self.stopped_files.write(split.where("status = 'stopped'"), label),
+                lambda: self.stopped_files.write(feed.stopped_files(pieces), label),
             )
         if stopped:
             log.warning("a faulty line stopped %d files; see %s", stopped, self.stopped_files.path)

@@ -3,84 +3,109 @@
 Lines end at LF, CRLF or CR. A faulty line stops its own file and no other: a line that is invalid
 UTF-8, or one from which no key can be taken. Malformed lines are sent; judging them is the
 analyzer's work.
+
+Files differ widely in size, so they are first cut at line ends into pieces of a few megabytes. The
+task that reads a large dump only copies its bytes, and all work on lines is shared out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwatch.functions.lines import field_text, is_well_formed
+from stationwatch.functions.tuning import computed_once
+from stationwatch.session import task_count
 from stationwatch.settings import FeederSettings
 
+PIECE_BYTES_SETTING = "spark.stationwatch.pieceBytes"
 # Where a published line came from.
 ORIGIN_HEADERS = ("file_name STRING", "modified_at TIMESTAMP", "line_no BIGINT")
 
+_DEFAULT_PIECE_BYTES = 2 * 2**20
+# A line end is first looked for within this many bytes, and only then in the rest of the file.
+_USUAL_LINE_BYTES = 2**16
+
+_FILE = ("file_name", "modified_at", "byte_count")
+_PIECE = ["file_name", "piece_no"]
 _HIDDEN = "startswith(file_name, '.')"
 _LINE_END = r"'\r\n|\r|\n'"
-# Splitting text would mend invalid bytes, so a file that has any is split as single-byte text.
-_PIECES = f"""
-    IF(is_valid_utf8(string(content)),
-       split(string(content), {_LINE_END}),
-       transform(split(decode(content, 'ISO-8859-1'), {_LINE_END}),
-                 piece -> string(encode(piece, 'ISO-8859-1'))))"""
+# Splitting text would mend invalid bytes, so a piece that has any is split as single-byte text.
+_SPLIT_PIECE = f"""
+    IF(is_valid_utf8(string(piece)),
+       split(string(piece), {_LINE_END}),
+       transform(split(decode(piece, 'ISO-8859-1'), {_LINE_END}),
+                 line -> string(encode(line, 'ISO-8859-1'))))"""
 
 
 def split_files(files: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
-    """One row per file, with its status, its line counts and the array of lines to send.
-
-    status is hidden, empty, stopped or complete, and stop_line the faulty line of a stopped file.
-    """
+    """One row per piece of a file, with its line_count and the sound_lines before its first fault."""
     faulty = "NOT is_valid_utf8(line)"
     if settings.key is None:
         faulty += f" OR {_lacks_field('line', settings.key_field)}"
-    status = f"""
-        CASE WHEN {_HIDDEN} THEN 'hidden'
-             WHEN byte_count = 0 THEN 'empty'
-             WHEN first_fault BETWEEN 1 AND line_count THEN 'stopped'
-             ELSE 'complete' END"""
-    sent_count = "CASE status WHEN 'complete' THEN line_count WHEN 'stopped' THEN first_fault - 1 END"
     return (
-        # A generator keeps the optimizer from copying the split into every filter above it.
-        files.selectExpr("*", f"explode(array({_PIECES})) AS pieces")
-        .selectExpr(
+        _cut_into_pieces(files)
+        .repartition(task_count(files.sparkSession), *_PIECE)
+        .withColumn("lines", computed_once(F.expr(_SPLIT_PIECE)))
+        .withColumn("line_count", F.expr("size(lines) - int(element_at(lines, -1) = '')"))
+        .withColumn("fault", F.expr(f"int(array_position(transform(lines, line -> {faulty}), true))"))
+        .withColumn("sound_count", F.expr("IF(fault > 0, fault - 1, line_count)"))
+        .withColumn("sound_lines", F.slice("lines", 1, F.col("sound_count")))
+        .select(*_FILE, "piece_no", "line_count", "sound_count", "sound_lines")
+    )
+
+
+def to_messages(pieces: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
+    """The lines to send from split files, as msg_key and msg_value with `ORIGIN_HEADERS`."""
+    sent = _with_place_in_file(pieces).where("is_sent").select(*_PIECE, "lines_before")
+    return (
+        pieces.join(sent, _PIECE)
+        .selectExpr("*", "posexplode_outer(sound_lines) AS (line_index, msg_value)")
+        .where("line_index IS NOT NULL")
+        .select(
+            _message_key(settings).alias("msg_key"),
+            "msg_value",
             "file_name",
             "modified_at",
-            "pieces",
-            "bigint(length(content)) AS byte_count",
-            "bigint(size(pieces) - int(element_at(pieces, -1) = '')) AS line_count",
-            f"array_position(transform(pieces, line -> {faulty}), true) AS first_fault",
-        )
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr(
-            "*",
-            "IF(status = 'stopped', first_fault, NULL) AS stop_line",
-            f"coalesce({sent_count}, 0) AS sent_count",
+            F.expr("lines_before + line_index + 1 AS line_no"),
         )
-        .selectExpr("*", "slice(pieces, 1, int(sent_count)) AS sent_lines")
-        .drop("pieces", "first_fault")
     )
 
 
-def to_messages(split: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
-    """The sent lines of split files as msg_key and msg_value, with their origin."""
-    lines = split.selectExpr(
-        "file_name", "modified_at", "posexplode_outer(sent_lines) AS (line_index, msg_value)"
-    )
-    return lines.where("line_index IS NOT NULL").select(
-        _message_key(settings).alias("msg_key"),
-        "msg_value",
-        "file_name",
-        "modified_at",
-        F.expr("line_index + 1L AS line_no"),
-    )
+def stopped_files(pieces: DataFrame) -> DataFrame:
+    """The split files that a faulty line cuts short, with its number as stop_line."""
+    stops = _with_place_in_file(pieces).where("stop_line IS NOT NULL")
+    return stops.select("file_name", "modified_at", "stop_line")
 
 
 def file_report(files: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
-    """What the feeder makes of each file, and how many of its sent lines are malformed."""
-    split = split_files(files, settings)
-    account = ["file_name", "status", "byte_count", "line_count", "stop_line", "sent_count"]
-    lines = split.select(*account, F.explode_outer("sent_lines").alias("line"))
+    """What the feeder makes of each file, and how many of its sent lines are malformed.
+
+    status is hidden, empty, stopped or complete, and stop_line the faulty line of a stopped file.
+    """
     malformed = F.col("line").isNotNull() & ~is_well_formed("line")
-    return lines.groupBy(*account).agg(F.count_if(malformed).alias("malformed_count"))
+    pieces = (
+        split_files(files, settings)
+        .withColumn("line", F.explode_outer("sound_lines"))
+        .groupBy(*_FILE, "piece_no", "line_count", "sound_count")
+        .agg(F.count_if(malformed).alias("malformed_count"))
+    )
+    status = f"""
+        CASE WHEN {_HIDDEN} THEN 'hidden'
+             WHEN byte_count = 0 THEN 'empty'
+             WHEN stop_line IS NOT NULL THEN 'stopped'
+             ELSE 'complete' END AS status"""
+    return (
+        _with_place_in_file(pieces)
+        .groupBy(*_FILE)
+        .agg(
+            F.expr("sum(line_count) AS line_count"),
+            F.expr("min(stop_line) AS stop_line"),
+            F.expr("sum(IF(is_sent, sound_count, 0)) AS sent_count"),
+            F.expr("sum(IF(is_sent, malformed_count, 0)) AS malformed_count"),
+        )
+        .selectExpr(
+            "file_name", status, "byte_count", "line_count", "stop_line", "sent_count", "malformed_count"
+        )
+    )
 
 
 def published_by_key(messages: DataFrame) -> DataFrame:
@@ -96,6 +121,43 @@ def published_by_key(messages: DataFrame) -> DataFrame:
     )
 
 
+def _cut_into_pieces(files: DataFrame) -> DataFrame:
+    """Every file as at least one piece of whole lines. A very long line leaves empty pieces."""
+    size = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+    return (
+        files.withColumn("byte_count", F.length("content").cast("bigint"))
+        .withColumn("piece_no", F.expr(f"explode(sequence(0, byte_count div {size}))"))
+        .withColumn("start", F.expr(f"IF(piece_no = 0, 0, {_next_line_start(f'piece_no * {size}')})"))
+        .withColumn("stop", F.expr(_next_line_start(f"least((piece_no + 1) * {size}, byte_count)")))
+        .selectExpr(*_FILE, "piece_no", "substring(content, int(start + 1), int(stop - start)) AS piece")
+    )
+
+
+def _next_line_start(offset: str) -> str:
+    """SQL for the first byte offset past the given one at which a line starts or the file ends."""
+
+    def bytes_to_line_end(within: int | str) -> str:
+        text = f"decode(substring(content, int({offset} + 1), int({within})), 'ISO-8859-1')"
+        return rf"nullif(regexp_instr({text}, '\n|\r(?=[^\n])'), 0)"
+
+    near, anywhere = bytes_to_line_end(_USUAL_LINE_BYTES), bytes_to_line_end("byte_count")
+    return f"coalesce({offset} + {near}, {offset} + {anywhere}, byte_count)"
+
+
+def _with_place_in_file(pieces: DataFrame) -> DataFrame:
+    """Add lines_before, is_sent, and stop_line in the piece that stops its file."""
+    earlier = Window.partitionBy("file_name").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
+    has_fault = F.expr("sound_count < line_count")
+    placed = pieces.withColumns(
+        {
+            "lines_before": F.coalesce(F.sum("line_count").over(earlier), F.lit(0)),
+            "is_sent": ~F.expr(_HIDDEN) & (F.count(F.when(has_fault, 1)).over(earlier) == 0),
+        }
+    )
+    first_unsent = F.expr("lines_before + sound_count + 1")
+    return placed.withColumn("stop_line", F.when(F.col("is_sent") & has_fault, first_unsent))
+
+
 def _message_key(settings: FeederSettings) -> Column:
     if settings.key is not None:
         return F.lit(settings.key)
