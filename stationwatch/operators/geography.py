@@ -1,7 +1,7 @@
 """Which stations are near each other.
 
-Stations at one position share a *site*, and all spatial work is done between sites. So a thousand
-stations on a placeholder position cost as much as one.
+Stations that have the same stations in reach can share a *site*, and all spatial work is done
+between sites. So a thousand stations in one town, or on a placeholder position, cost as much as one.
 """
 
 import itertools
@@ -18,8 +18,9 @@ EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_KM = 50.0
 
 _AXES = ("x", "y", "z")
-# A crowded grid cell is compared in shards of about this many sites.
-_SHARD_SITES = 256
+_CELL = [f"cell_{axis}" for axis in _AXES]
+# A grid cell with more sites than this is crowded, and is compared in shards of about this size.
+_SHARD_SITES = 64
 
 
 @dataclass(frozen=True)
@@ -35,30 +36,41 @@ class Neighbourhoods:
 
     @classmethod
     def of(cls, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> "Neighbourhoods":
+        """Equal positions always share a site. Others are merged only if some place is crowded."""
+        chord = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
         valid = stations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
         positions = valid.groupBy("latitude", "longitude").agg(F.expr("min(wsid) AS site"))
         sites = valid.join(positions, ["latitude", "longitude"]).select("wsid", "site")
-        return cls(scratch.materialize(sites), scratch.materialize(_reach(positions, radius_km)))
+        points = _on_grid(positions, chord)
+        if not _shard_counts(points).where("shards > 1").isEmpty():
+            twins = scratch.materialize(_sites_with_equal_reach(_reach(points, chord)))
+            sites = sites.join(twins, "site").selectExpr("wsid", "shared_site AS site")
+            points = points.join(twins.where("site = shared_site"), "site", "left_semi")
+        return cls(scratch.materialize(sites), scratch.materialize(_reach(points, chord)))
 
 
-def _reach(positions: DataFrame, radius_km: float) -> DataFrame:
-    """Find near sites by an equi-join on a grid of cubes, each as wide as the radius.
+def _on_grid(positions: DataFrame, chord: float) -> DataFrame:
+    """Sites as points on the unit sphere, in a grid of cubes that are each one chord wide.
 
-    The grid is laid over points on the unit sphere, where longitude 180 and the poles are nothing
-    special. A site is compared only with the sites of its own cube and the 26 around it.
+    Unlike on a grid of degrees, longitude 180 and the poles are nothing special there.
     """
-    chord = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
-    points = positions.selectExpr(
+    return positions.selectExpr(
         "site",
         "cos(radians(latitude)) * cos(radians(longitude)) AS x",
         "cos(radians(latitude)) * sin(radians(longitude)) AS y",
         "sin(radians(latitude)) AS z",
     ).selectExpr("*", *[f"floor({axis} / {chord}D) AS cell_{axis}" for axis in _AXES])
-    cell = [f"cell_{axis}" for axis in _AXES]
-    crowding = points.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {_SHARD_SITES}) AS shards"))
 
-    hosts = points.join(crowding, cell).selectExpr(
-        *cell,
+
+def _shard_counts(points: DataFrame) -> DataFrame:
+    return points.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_SHARD_SITES}) AS shards"))
+
+
+def _reach(points: DataFrame, chord: float) -> DataFrame:
+    """Find near sites by an equi-join: each visits only its own cube and the 26 around it."""
+    shard_counts = _shard_counts(points)
+    hosts = points.join(shard_counts, _CELL).selectExpr(
+        *_CELL,
         "pmod(xxhash64(site), shards) AS shard",
         *[f"{name} AS near_{name}" for name in ("site", *_AXES)],
     )
@@ -66,11 +78,23 @@ def _reach(positions: DataFrame, radius_km: float) -> DataFrame:
     visitors = (
         points.selectExpr("*", f"inline(array({steps})) AS (step_x, step_y, step_z)")
         .withColumns({f"cell_{axis}": F.expr(f"cell_{axis} + step_{axis}") for axis in _AXES})
-        .join(crowding, cell)
-        .selectExpr(*cell, "explode(sequence(0, shards - 1)) AS shard", "site", *_AXES)
+        .join(shard_counts, _CELL)
+        .selectExpr(*_CELL, "explode(sequence(0, shards - 1)) AS shard", "site", *_AXES)
         # The join's output can dwarf its input, so its tasks must not be merged by input size.
-        .repartition(task_count(positions.sparkSession), *cell, "shard")
+        .repartition(task_count(points.sparkSession), *_CELL, "shard")
     )
     squared_distance = " + ".join(f"pow({axis} - near_{axis}, 2)" for axis in _AXES)
-    near = visitors.join(hosts, [*cell, "shard"]).where(f"{squared_distance} <= {chord**2}D")
+    near = visitors.join(hosts, [*_CELL, "shard"]).where(f"{squared_distance} <= {chord**2}D")
     return near.select("site", "near_site")
+
+
+def _sites_with_equal_reach(reach: DataFrame) -> DataFrame:
+    """Each site with shared_site: the first of those that reach exactly the same sites.
+
+    A reach is folded into a 128-bit fingerprint as it is found, so a crowd's pairs are never
+    shuffled or stored.
+    """
+    fingerprint = "struct(bit_xor(xxhash64(1, near_site)), bit_xor(xxhash64(2, near_site)))"
+    sites = reach.groupBy("site").agg(F.expr(fingerprint).alias("fingerprint"))
+    firsts = sites.groupBy("fingerprint").agg(F.expr("min(site) AS shared_site"))
+    return sites.join(firsts, "fingerprint").select("site", "shared_site")
