@@ -133,6 +133,13 @@ def build_parser() -> argparse.ArgumentParser:
     months = argparse.ArgumentParser(add_help=False)
     months.add_argument("year", type=int)
     months.add_argument("month", type=int)
+    alerts = argparse.ArgumentParser(add_help=False)
+    alerts.add_argument("--topics", help="the topics to read, as a comma-separated list")
+    alerts.add_argument("--alert-topic", help="the topic to publish alerts to")
+    alerts.add_argument("--window", type=int, help="the length of the alerts' window, in batches")
+    alerts.add_argument("--slide", type=int, help="the step of that window, in batches")
+    alerts.add_argument("--threshold", type=float, help="the band, as a share of the average")
+    alerts.add_argument("--band", choices=BANDS)
 
     def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
@@ -145,16 +152,11 @@ def build_parser() -> argparse.ArgumentParser:
     feeding.add_argument("--key", help="one key for all lines, instead of their station ids")
     feeding.add_argument("--new-files", action="store_true", help="skip files that such a run has sent")
 
-    analyzing = add("analyze", analyze, streams)
-    analyzing.add_argument("--topics", help="a comma-separated list")
-    analyzing.add_argument("--window", type=int, help="the window's length, in batches")
-    analyzing.add_argument("--slide", type=int, help="the window's step, in batches")
-    analyzing.add_argument("--threshold", type=float, help="the band, as a share of the average")
-    analyzing.add_argument("--band", choices=BANDS)
+    analyzing = add("analyze", analyze, streams, alerts)
     analyzing.add_argument("--clock", choices=("wall", "arrival"), default="wall", help="what windows go by")
 
     add("aggregate", aggregate, months)
-    add("monitor", monitor, streams).add_argument("name", choices=MONITORS)
+    add("monitor", monitor, streams, alerts).add_argument("name", choices=MONITORS)
     add("show", show, shows).add_argument("name", choices=[*_TABLES, *MONITORS])
     add("lookup", lookup, shows).add_argument("wsid")
     add("export", export, months).add_argument("target")

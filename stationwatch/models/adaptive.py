@@ -12,8 +12,6 @@ from dataclasses import astuple, dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
 
 from stationwatch.functions.clock import HOURS_PER_DAY
 
@@ -22,9 +20,8 @@ MODELS = "wsid STRING, model ARRAY<DOUBLE>"
 _LEVEL, _USUAL_ERROR, _LAST_HOUR, _LESSONS = range(HOURS_PER_DAY, HOURS_PER_DAY + 4)
 
 _STEP_COLUMNS = ("hour_no", "temperature", "model", "is_last")
-_FINDING = pa.struct(
-    {"expected": pa.float64(), "tolerance": pa.float64(), "model": pa.list_(pa.float64())}
-)
+_FINDING = pa.struct({"expected": pa.float64(), "tolerance": pa.float64(), "model": pa.list_(pa.float64())})
+_FINDING_COLUMN = "finding STRUCT<expected DOUBLE, tolerance DOUBLE, model ARRAY<DOUBLE>>"
 
 
 @dataclass(frozen=True)
@@ -95,7 +92,7 @@ class Learner:
         in_order = Window.partitionBy("wsid").orderBy(*order)
         rows = readings.unionByName(models, allowMissingColumns=True)
         rows = rows.withColumn("is_last", F.lead("wsid").over(in_order).isNull())
-        schema = StructType([*rows.schema, StructField("finding", from_arrow_type(_FINDING))])
+        schema = f"{rows.schema.toDDL()}, {_FINDING_COLUMN}"
         return rows.sortWithinPartitions("wsid", *order).mapInArrow(follow, schema)
 
 

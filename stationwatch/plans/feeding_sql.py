@@ -47,3 +47,8 @@ FILES_TO_MONTHLY_STATS = statement(
     SELECT * FROM ({parsed("sent_lines")}) WHERE well_formed
     QUALIFY row_number() OVER (PARTITION BY {READING_KEY} ORDER BY file_name DESC, line_no DESC) = 1""",
 )
+
+# What the speed metrics must count. Their times can't be stated.
+RECORDS_BY_JOB = statement("""
+    SELECT (SELECT count(*) FROM sent_lines) AS feeder, (SELECT count(*) FROM main_messages) AS analyzer,
+        (SELECT count(temperature) FROM stored_readings) AS aggregator""")

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column slows jobs that build plans for each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation every stream gets its own class loader, and compiles all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -8,9 +8,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._to_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -19,6 +18,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
+    def is_local(self) -> bool:
+        """Whether this is on a disk or a mount of the machine, as opposed to HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -27,10 +30,7 @@ class Location:
         """The sorted names in this folder that start with prefix; none if it doesn't exist."""
         if not self.exists():
             return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        # One text for the whole listing saves a call into the JVM for every entry.
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths).strip("{}")
-        names = (path.rpartition("/")[2] for path in listing.split(","))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
     def make_temporary(self) -> None:
@@ -42,7 +42,7 @@ class Location:
 
     def rename(self, path: str) -> None:
         """Give this folder a new path, at which nothing may exist yet."""
-        target = self._hadoop.fs.Path(path)
+        target = self._to_path(path)
         if self._files.exists(target) or not self._files.rename(self._path, target):
             raise OSError(f"cannot rename {self.path} to {path}")
 

@@ -25,6 +25,8 @@ from stationwatch.settings import SLOT
 from stationwatch.sources.filesystem import Location
 
 BATCH_BYTES_SETTING = "spark.stationwatch.batchBytes"
+CONSUMED = "consumed"
+
 _BATCH_BYTES_PER_CORE = 32 * 2**20
 _SEGMENT = "segment"
 
@@ -85,6 +87,10 @@ class StreamSource:
         """Only the messages of the topics in a comma-separated list."""
         return replace(self, rows=on_topics(self.rows, topics))
 
+    def counted(self) -> "StreamSource":
+        """Report each batch's rows as `CONSUMED`. Spark's own count includes an archive's other topics."""
+        return replace(self, rows=self.rows.observe(CONSUMED, F.expr("count(*) AS records")))
+
     def keeps_slots_whole(self, slot: timedelta) -> bool:
         """Whether slots of this length come in order and each within one batch."""
         return self.single_batch or (self.cut_on is not None and not self.cut_on % slot)
@@ -125,8 +131,9 @@ def replay_by_time(
 
     def cut() -> DataFrame:
         rows = spark.read.schema(schema).parquet(path).withColumn("slot", slot_number(time, slot))
-        shares = [batch / batches for batch in range(1, batches)]
-        cuts = sorted(set(rows.approxQuantile("slot", shares, 0.1 / batches))) or [0.0]
+        shares = [batch / batches for batch in range(1, batches + 1)]
+        last_slots = rows.approxQuantile("slot", shares, 0.1 / batches)
+        cuts = sorted({min(last + 1, last_slots[-1]) for last in last_slots[:-1]}) or [0.0]
         by_slot = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="slot", outputCol="part")
         numbered = by_slot.transform(rows).selectExpr(
             *schemas.column_types(schema), f"int(part) AS {_SEGMENT}"

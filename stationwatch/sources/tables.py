@@ -2,7 +2,8 @@
 
 Every write is one more partition, ``write=<number>-<label>``. It is written under a hidden name and
 renamed when complete, so readers never see half of it, and a write whose label is already there is
-skipped. Streams label their writes by micro-batch, which makes a replayed batch harmless.
+skipped. Streams label their writes by micro-batch, which makes a replayed batch harmless. A table
+takes one writer at a time, on a file system that renames folders atomically.
 """
 
 import uuid
@@ -51,14 +52,19 @@ class Table:
         self.path = path
         self.layout = layout
         self._made_here: set[str] = set()
+        self._labels: set[str] = set()
+        self._last_number = 0
 
     def write(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, unless a write with this label exists. Return how many were added."""
-        if label and any(_label_of(name) == label for name in self._writes()):
+        # A stream lists the folder only once, or each of its batches would be slower than the last.
+        if not (label and self._labels):
+            for name in self._writes():
+                self._remember(name)
+        if label in self._labels:
             return 0
         staged, added = self._stage(rows)
-        number = max(map(_number_of, self._writes()), default=0) + 1
-        self._publish(staged, f"{WRITE}={number:010d}-{label or uuid.uuid4().hex}")
+        self._publish(staged, f"{WRITE}={self._last_number + 1:010d}-{label or uuid.uuid4().hex}")
         return added
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -107,6 +113,11 @@ class Table:
     def _publish(self, staged: Location, name: str) -> None:
         staged.rename(f"{self.path}/{name}")
         self._made_here.add(name)
+        self._remember(name)
+
+    def _remember(self, write: str) -> None:
+        self._labels.add(_label_of(write))
+        self._last_number = max(self._last_number, _number_of(write))
 
     def _remove_outdated(self) -> None:
         """Remove the writes of this very object that not even a replay of the last one reads."""

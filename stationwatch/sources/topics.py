@@ -48,6 +48,7 @@ class FolderTopics:
         self.spark = spark
         self.folder = folder
         self.partitions = partitions
+        self._tables: dict[tuple[str, ...], Table] = {}
         self._next_offsets: dict[str, int] = {}
 
     def publish(
@@ -82,7 +83,8 @@ class FolderTopics:
 
     def _table(self, topic: str, *headers: str) -> Table:
         layout = Layout(", ".join([schemas.MESSAGES, *headers]))
-        return Table(self.spark, f"{self.folder}/{_checked_name(topic)}", layout)
+        table = Table(self.spark, f"{self.folder}/{_checked_name(topic)}", layout)
+        return self._tables.setdefault((topic, *headers), table)
 
     def _next_offset(self, topic: str) -> int:
         if topic not in self._next_offsets:

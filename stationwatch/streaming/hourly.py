@@ -70,31 +70,32 @@ class HourlyJob(StreamJob):
     def evaluate(self, hours: DataFrame) -> DataFrame:
         """Add the schema's columns and `holds`, which says whether the hour has a row at all.
 
-        The input has hour_no and recent: the values from `look_back` hours before it up to its own.
+        The input has one row for each hour_no, whose values `_hours_ago` gives.
         """
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return latest_by_day(rows, self.measure, self.look_back)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        hours = batch.selectExpr("*", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS hour").selectExpr(
-            "wsid",
-            "day_no",
-            "hour",
-            f"day_no * {HOURS_PER_DAY} + hour AS hour_no",
-            f"slice(hours, hour + 1, {self.look_back + 1}) AS recent",
-        )
+        hours = batch.withColumn("hour", F.expr(f"explode(sequence(0, {HOURS_PER_DAY - 1}))"))
+        hours = hours.withColumn("hour_no", F.col("day_no") * HOURS_PER_DAY + F.col("hour"))
         # A day always keeps one row, so that it also replaces rows of which none holds any more.
         self.table.write(self.evaluate(hours).where("holds OR hour = 0"), label)
 
     def result(self) -> DataFrame:
         return self.table.read().where("holds").drop("day_no", "holds")
 
+    def _hours_ago(self, hours: int) -> str:
+        """SQL for the value of up to `look_back` hours before a row's own."""
+        return f"get(hours, hour + {self.look_back - hours})"
 
-def _with_recent_average(hours: DataFrame, average: str, count: str) -> DataFrame:
-    total = "aggregate(recent, 0D, (total, value) -> total + coalesce(value, 0D))"
-    counted = hours.withColumn(count, F.size(F.array_compact("recent")))
-    return counted.withColumn(average, F.expr(f"try_divide({total}, {count})"))
+    def _with_recent_average(self, hours: DataFrame, average: str, count: str) -> DataFrame:
+        # Written out term by term, because Spark generates no code for functions that take a lambda.
+        recent = [self._hours_ago(age) for age in range(self.look_back + 1)]
+        total = " + ".join(f"coalesce({value}, 0D)" for value in recent)
+        known = " + ".join(f"int({value} IS NOT NULL)" for value in recent)
+        counted = hours.withColumn(count, F.expr(known))
+        return counted.withColumn(average, F.try_divide(F.expr(total), count))
 
 
 class DailyMovingAverage(HourlyJob):
@@ -105,7 +106,7 @@ class DailyMovingAverage(HourlyJob):
     schema = "wsid STRING, window_end TIMESTAMP, reading_count BIGINT, temperature_moving_avg DOUBLE"
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        return _with_recent_average(hours, "temperature_moving_avg", "reading_count").withColumns(
+        return self._with_recent_average(hours, "temperature_moving_avg", "reading_count").withColumns(
             {"window_end": hour_start("hour_no + 1"), "holds": F.expr("reading_count > 0")}
         )
 
@@ -122,8 +123,8 @@ class EventTimeAlerts(HourlyJob):
         self.threshold = threshold
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        readings = hours.withColumn("temperature", F.element_at("recent", -1))
-        return _with_recent_average(readings, "average", "window_count").withColumns(
+        readings = hours.withColumn("temperature", F.expr(self._hours_ago(0)))
+        return self._with_recent_average(readings, "average", "window_count").withColumns(
             {
                 "reading_time": hour_start("hour_no"),
                 "holds": outside_relative_band("temperature", "average", self.threshold),
@@ -144,7 +145,9 @@ class PressureDrops(HourlyJob):
         self.min_drop = min_drop
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        paired = hours.selectExpr("*", "element_at(recent, -1) AS pressure", "recent[0] AS earlier_pressure")
+        paired = hours.selectExpr(
+            "*", f"{self._hours_ago(0)} AS pressure", f"{self._hours_ago(self.look_back)} AS earlier_pressure"
+        )
         drop = F.expr("earlier_pressure - pressure")
         return paired.withColumns(
             {
@@ -179,7 +182,8 @@ class MonthlyStatistics(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         date = "date_from_unix_date(int(day_no))"
         changed_days = (
-            batch.selectExpr("*", f"year({date}) AS year", f"month({date}) AS month", "explode(hours) AS value")
+            batch.selectExpr("*", f"year({date}) AS year", f"month({date}) AS month")
+            .withColumn("value", F.explode("hours"))
             .groupBy(*self.days.key)
             .agg(F.expr("count(value) AS reading_count"), *summary_statistics("value"))
         )

@@ -58,9 +58,8 @@ class StreamJob(ABC):
     def _run(
         self, source: StreamSource, rows: DataFrame, write: BatchWriter, schedule: Schedule | None
     ) -> list[RunMetrics]:
-        writer = rows.writeStream.outputMode(self.output_mode)
         run = StreamRun(self.name, source, write, schedule or Schedule())
-        return run.complete(writer.option("checkpointLocation", self._path("checkpoint")))
+        return run.complete(rows.writeStream.outputMode(self.output_mode), self._path("checkpoint"))
 
     def _path(self, name: str) -> str:
         return f"{self.home}/jobs/{self.name}/{name}"

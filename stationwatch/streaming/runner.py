@@ -15,7 +15,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from stationwatch.functions.clock import interval
 from stationwatch.metrics import RunMetrics
 from stationwatch.session import task_count
-from stationwatch.sources.streams import Segments, StreamSource
+from stationwatch.sources.filesystem import Location
+from stationwatch.sources.streams import CONSUMED, Segments, StreamSource
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,12 @@ _STATE_ON_DISK = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark's default starts several shell commands for every checkpoint file on a local path.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 _starting = threading.Lock()
 
 
@@ -60,14 +67,14 @@ class StreamRun:
         self._schedule = schedule
         self._last_started = self._last_written = self._last_committed = -1
 
-    def complete(self, writer: DataStreamWriter) -> list[RunMetrics]:
+    def complete(self, writer: DataStreamWriter, checkpoint: str) -> list[RunMetrics]:
         """Run to the end of the schedule, and return the metrics of the most recent batches."""
         if self._schedule.follow or self._source.segments:
             writer = writer.trigger(processingTime=interval(self._schedule.every))
         else:
             writer = writer.trigger(availableNow=True)
-        with _stream_conf(self._source.rows.sparkSession, self._source.single_batch):
-            query = writer.foreachBatch(self._write_batch).start()
+        with _stream_conf(self._source.rows.sparkSession, checkpoint, self._source.single_batch):
+            query = writer.option("checkpointLocation", checkpoint).foreachBatch(self._write_batch).start()
         try:
             if self._source.segments:
                 self._replay(query, self._source.segments)
@@ -106,8 +113,8 @@ class StreamRun:
     def _note(self, progress: StreamingQueryProgress) -> None:
         if _ran(progress) and progress.batchId > self._last_committed:
             log.info("%s", self._metrics(progress))
-            for name, counts in progress.observedMetrics.items():
-                log.info("%s %s: %s", self._name, name, counts.asDict())
+            for name in progress.observedMetrics.keys() - {CONSUMED}:
+                log.info("%s %s: %s", self._name, name, progress.observedMetrics[name].asDict())
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 log.warning("%s: %d window updates came too late to count", self._name, late)
         # An idle query reports the number of the batch that it is waiting for.
@@ -115,7 +122,9 @@ class StreamRun:
 
     def _metrics(self, progress: StreamingQueryProgress) -> RunMetrics:
         seconds = progress.durationMs["triggerExecution"] / 1000
-        return RunMetrics(self._name, f"batch {progress.batchId}", progress.numInputRows, seconds)
+        consumed = progress.observedMetrics.get(CONSUMED)
+        records = consumed.records if consumed else progress.numInputRows
+        return RunMetrics(self._name, f"batch {progress.batchId}", records, seconds)
 
 
 def batch_number(label: str) -> int:
@@ -128,7 +137,7 @@ def _ran(progress: StreamingQueryProgress) -> bool:
 
 
 @contextmanager
-def _stream_conf(spark: SparkSession, single_batch: bool) -> Iterator[None]:
+def _stream_conf(spark: SparkSession, checkpoint: str, single_batch: bool) -> Iterator[None]:
     """Settings for a query started in this block, which copies them. The session keeps its own.
 
     Where the user has not chosen, state gets one partition per core, and lives off the heap if it
@@ -137,6 +146,8 @@ def _stream_conf(spark: SparkSession, single_batch: bool) -> Iterator[None]:
     defaults = {"spark.sql.shuffle.partitions": str(task_count(spark))}
     if not single_batch:
         defaults |= _STATE_ON_DISK
+    if Location(spark, checkpoint).is_local():
+        defaults |= _LOCAL_CHECKPOINTS
     with _starting:
         conf = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
         conf["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
