@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from stationwatch.session import create_session
+from tests.odd_dataset import write_empty_dataset, write_odd_dataset
 from tests.support import configured
 
 
@@ -30,8 +31,23 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_dataset(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_dataset(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Run a test on the sample and on the odd rows."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -9,15 +9,14 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 from stationwatch import schemas
-from tests.support import LOG_START, MARCH, arrow_table, line, message, reading
+from tests.support import LOG_START, MARCH, line, message, reading, write_parquet
 
 BUSY = "104242:70707"
 STATIONS = [BUSY, "", "zürich", "\ufeffmarked", "\U0001f321", " padded", *(f"s{n}" for n in range(14))]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -9999.0, -0.0, 0.0]
-ODD_NUMBERS = ["NaN", "-Infinity", "+Infinity", "-9999", "-0.0", "0", " 7.5\t", "1d", "0x1.8p3", "52E-1", ".5"]
+ODD_SPELLINGS = ["0", " 7.5\t", "1d", "0x1.8p3", "52E-1", ".5"]
+ODD_NUMBERS = ["NaN", "-Infinity", "+Infinity", "-9999", "-0.0", *ODD_SPELLINGS]
 BAD_LINES = [
     "",
     "wsid,year,month",
@@ -46,12 +45,12 @@ def write_odd_dataset(folder: Path, seed: int = 1) -> None:
     for name, (schema, build) in _TABLES.items():
         rows = build(chance)
         chance.shuffle(rows)
-        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
+        write_parquet(folder / f"{name}.parquet", rows, schema)
 
 
 def write_empty_dataset(folder: Path) -> None:
     for name, (schema, _) in _TABLES.items():
-        pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
+        write_parquet(folder / f"{name}.parquet", [], schema)
 
 
 def _line(chance: random.Random, wsid: str, hour_no: int) -> str:
@@ -146,8 +145,9 @@ def _stations(chance: random.Random) -> list[tuple]:
     unplaced = [(-9999.0, 5.0), (None, 5.0), (math.nan, 5.0)]
     chain = [(0.4 * step, 0.0) for step in (0, 0, 1, 2, 3, 4, 5, 6, 7)]
     positions = across_the_date_line + around_the_pole + unplaced + chain
+    regions, districts = ["north", "(all)", None], ["x", "(unknown)", None]
     return [
-        (wsid, None, chance.choice(["north", "(all)", None]), chance.choice(["x", "(unknown)", None]), *at, None)
+        (wsid, None, chance.choice(regions), chance.choice(districts), *at, None)
         for wsid, at in zip(STATIONS, positions, strict=True)
     ]
 

@@ -1,13 +1,15 @@
 """Building small inputs, running DuckDB and comparing tables."""
 
+import io
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwatch import schemas
@@ -38,6 +40,12 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_parquet(path: Path, rows: Iterable[tuple], schema: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
+
+
 def line(wsid: str = "A", hour_no: int = 0, temperature: object = 5.0, pressure: object = 1010.0) -> str:
     """A well-formed line for an hour counted from 1 March 2008."""
     time = MARCH + timedelta(hours=hour_no)
@@ -69,6 +77,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
 
 
+def explained(result: DataFrame) -> str:
+    """The physical plan of a result."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a dataset's tables."""
     with duckdb.connect() as connection:

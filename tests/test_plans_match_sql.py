@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from stationwatch.operators.feed import PIECE_BYTES_SETTING
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from stationwatch.plans.catalog import PLANS
 from stationwatch.sources.streams import BATCH_BYTES_SETTING
-from tests.odd_dataset import write_empty_dataset, write_odd_dataset
 from tests.support import assert_same_rows, collected, configured, query
 
 # Columns that SQL can't state. Each has tests of its own.
@@ -28,20 +28,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_dataset(folder)
-    return str(folder)
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_dataset(folder)
-    return str(folder)
-
-
 def check(spark, name: str, data_dir: str) -> None:
     result = PLANS[name](spark, data_dir).drop(*UNSTATED.get(name, []))
     assert_same_rows(collected(result), query(data_dir, STATEMENTS[name]))
@@ -58,6 +44,7 @@ def test_on_odd_rows_in_three_batches_with_split_keys_in_another_time_zone(spark
     conf = {
         BATCH_BYTES_SETTING: str(log_bytes // 3 + 1),
         HOT_KEY_ROWS_SETTING: "10",
+        PIECE_BYTES_SETTING: "97",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     with configured(spark, conf):
@@ -67,3 +54,8 @@ def test_on_odd_rows_in_three_batches_with_split_keys_in_another_time_zone(spark
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys() - {"run_speed_metrics"}))
+def test_plans_without_a_statement_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert PLANS[name](spark, empty_dir).collect() == []
