@@ -68,6 +68,11 @@ def median_of_sorted(values: str) -> Column:
     return F.expr(f"get({values}, {lower}) / 2 + get({values}, {upper}) / 2")
 
 
+def sorted_distances(values: str, centre: str) -> Column:
+    """How far each value of an array is from a centre, in ascending order."""
+    return F.expr(f"sort_array(transform({values}, value -> abs(value - {centre})))")
+
+
 def clamp(value: str, limit: float) -> Column:
     """A value held between -limit and limit, with 0 in place of null."""
     return F.expr(f"greatest(-{limit}D, least({limit}D, coalesce({value}, 0D)))")

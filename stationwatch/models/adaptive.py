@@ -1,107 +1,61 @@
-"""A per-station forecaster that never stops learning: Holt-Winters smoothing with clipped errors.
+"""A per-station forecaster that is learned afresh from each reading's own recent past.
 
-A model is a level, an offset for each hour of the day and the usual size of its own errors. All
-three forget the past exponentially, so they follow the weather and the seasons. An error teaches at
-most as much as one at the edge of the tolerance. A spike therefore barely moves the model, while a
-sensor that has shifted for good is accepted after a few alerts.
+A reading is expected at its station's level, the median of the three readings before it, plus the
+rise over that level which was usual at the same hour of the last days. How much those rises varied
+sets the tolerance. So the model follows the weather and the seasons. Being made of medians, it
+ignores a spike, while a sensor that has shifted for good is accepted after two alerts.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch.functions.clock import HOURS_PER_DAY
-
-MODELS = "wsid STRING, model ARRAY<DOUBLE>"
-# A model is stored as one array: the 24 hourly offsets, then these four numbers.
-_LEVEL, _USUAL_ERROR, _LAST_HOUR, _LESSONS = range(HOURS_PER_DAY, HOURS_PER_DAY + 4)
-
-_STEP_COLUMNS = ("hour_no", "temperature", "model", "is_last")
-_FINDING = pa.struct({"expected": pa.float64(), "tolerance": pa.float64(), "model": pa.list_(pa.float64())})
-_FINDING_COLUMN = "finding STRUCT<expected DOUBLE, tolerance DOUBLE, model ARRAY<DOUBLE>>"
+from stationwatch.functions.statistics import TIE_MARGIN, median_of_sorted, sorted_distances
+from stationwatch.functions.tuning import computed_once
+from stationwatch.operators.windows import TimeBlocks
 
 
 @dataclass(frozen=True)
-class Learner:
-    """How fast models learn, and how much they tolerate.
+class AdaptiveModel:
+    """How much the model remembers, and how much it tolerates.
 
-    The tolerance is `errors` usual errors but at least `min_degrees`, and widens with the root of
-    the hours since the last reading. A model raises no alert before it has had `warm_up` lessons.
+    The tolerance is `spreads` median absolute deviations of the rises, but at least `min_degrees`.
+    An hour of the day raises no alert until `min_days` of the last `memory_days` have shown it.
     """
 
-    level_weight: float = 0.5
-    cycle_weight: float = 0.3
-    error_weight: float = 0.03
-    errors: float = 6.0
-    min_degrees: float = 3.0
-    warm_up: int = 24
-
-    def learn(self, readings: DataFrame, models: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Take each station's readings in order, starting from its model if it has one.
-
-        The outcome holds the alerts and the new models; see `alerts_of` and `models_of`. Clipping
-        makes the recurrence non-linear, so a station's readings stream through one task.
-        """
-        level_weight, cycle_weight, error_weight, errors, min_degrees, warm_up = astuple(self)
-
-        def teach(model: list[float], hour_no: int, temperature: float) -> dict:
-            """Update a model. If the reading alerts, return what was expected and tolerated."""
-            hours = hour_no - model[_LAST_HOUR]
-            if -HOURS_PER_DAY < hours <= 0:
-                return {}
-            model[_LAST_HOUR] = hour_no
-            # After a long silence or a jump of the clock there is nothing to compare with.
-            if not 0 < hours <= HOURS_PER_DAY:
-                return {}
-            expected = model[_LEVEL] + model[hour_no % HOURS_PER_DAY]
-            tolerance = max(min_degrees, errors * model[_USUAL_ERROR]) * hours**0.5
-            lesson = max(-tolerance, min(tolerance, temperature - expected))
-            model[_LESSONS] += 1
-            model[_LEVEL] += level_weight * lesson
-            model[hour_no % HOURS_PER_DAY] += cycle_weight * lesson
-            surprise = abs(lesson) / hours**0.5 - model[_USUAL_ERROR]
-            model[_USUAL_ERROR] += max(error_weight, 1 / model[_LESSONS]) * surprise
-            alerts = abs(temperature - expected) > tolerance and model[_LESSONS] > warm_up
-            return {"expected": expected, "tolerance": tolerance} if alerts else {}
-
-        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = None
-            for batch in batches:
-                places, findings = [], []
-                steps = zip(*(batch[name].to_pylist() for name in _STEP_COLUMNS))
-                for place, (hour_no, temperature, stored, is_last) in enumerate(steps):
-                    finding = {}
-                    if stored:
-                        model = stored
-                    elif model:
-                        finding = teach(model, hour_no, temperature)
-                    else:
-                        model = [0.0] * HOURS_PER_DAY + [temperature, 0.0, hour_no, 0.0]
-                    if is_last:
-                        finding["model"], model = model, None
-                    if finding:
-                        places.append(place)
-                        findings.append(finding)
-                found = batch.take(pa.array(places, pa.int64()))
-                yield found.append_column("finding", pa.array(findings, _FINDING))
-
-        # A stored model has nulls in the order columns, which puts it before the station's readings.
-        in_order = Window.partitionBy("wsid").orderBy(*order)
-        rows = readings.unionByName(models, allowMissingColumns=True)
-        rows = rows.withColumn("is_last", F.lead("wsid").over(in_order).isNull())
-        schema = f"{rows.schema.toDDL()}, {_FINDING_COLUMN}"
-        return rows.sortWithinPartitions("wsid", *order).mapInArrow(follow, schema)
-
-
-def alerts_of(outcome: DataFrame) -> DataFrame:
-    """The readings that alerted, with expected and tolerance."""
-    alerted = outcome.where("finding.expected IS NOT NULL")
-    return alerted.select("*", "finding.expected", "finding.tolerance")
-
-
-def models_of(outcome: DataFrame) -> DataFrame:
-    """Every station's model after its last reading."""
-    return outcome.where("is_last").select("wsid", "finding.model")
+    memory_days: int = 7
+    min_days: int = 3
+    spreads: float = 6.0
+    min_degrees: float = 4.0
+
+    @property
+    def memory_hours(self) -> int:
+        """How far back a judgement can reach: a level needs up to one day more than the rises."""
+        return (self.memory_days + 1) * HOURS_PER_DAY
+
+    def surprises(self, temperatures: DataFrame) -> DataFrame:
+        """The hours of a series that are beyond the tolerance, with expected and tolerance."""
+        blocks = TimeBlocks("wsid", "hour_no", look_back=self.memory_hours)
+        first, second, third = (F.lag("temperature", back).over(blocks.window()) for back in (3, 2, 1))
+        median = F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
+        is_recent = F.col("hour_no") - F.lag("hour_no", 3).over(blocks.window()) <= HOURS_PER_DAY
+        levelled = blocks.overlap(temperatures).withColumn("level", F.when(is_recent, median))
+
+        same_hour = blocks.window("hour").rangeBetween(-self.memory_days * HOURS_PER_DAY, -1)
+        learned = levelled.withColumn("rises", F.collect_list(F.expr("temperature - level")).over(same_hour))
+        error = F.expr("abs(temperature - expected)")
+        return (
+            blocks.trim(learned)
+            .where(F.size("rises") >= self.min_days)
+            .withColumn("rises", computed_once(F.sort_array("rises")))
+            .withColumn("usual_rise", median_of_sorted("rises"))
+            .withColumn("expected", F.expr("level + usual_rise"))
+            .where(error > self.min_degrees)
+            .withColumn("distances", sorted_distances("rises", "usual_rise"))
+            .withColumn("spread", median_of_sorted("distances"))
+            .withColumn("tolerance", F.greatest(F.lit(self.min_degrees), self.spreads * F.col("spread")))
+            .where(error > F.col("tolerance") + TIE_MARGIN)
+            .select(*temperatures.columns, "expected", "tolerance")
+        )

@@ -5,9 +5,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwatch.functions.clock import hour_start, slot_number
+from stationwatch import schemas
+from stationwatch.functions.clock import hour_start
 from stationwatch.functions.statistics import is_measured
-from stationwatch.models import adaptive, daily_cycle
+from stationwatch.models import daily_cycle
+from stationwatch.models.adaptive import AdaptiveModel
 from stationwatch.operators import climate, parsing
 from stationwatch.operators.ordering import keep_first
 from stationwatch.operators.series import temperature_series
@@ -88,41 +90,47 @@ class DailyCycleAlerts(BaselineJob):
 class AdaptiveAlerts(OrderedStreamJob):
     """Alerts on temperatures that surprise a per-station model, which keeps learning from them.
 
-    Of a station's messages about one hour within one slot, the first speaks for all. That stops
-    resends from teaching the model twice, and bounds a station's work by time, not by its rate.
+    An hour is judged once, by its first measured message, so resends neither alert nor teach twice.
+    The state is the hours that each station sent last, as many as the model can look back on.
     """
 
     name = "adaptive_alerts"
     history = "readings"
 
-    def __init__(self, spark: SparkSession, home: str, learner: adaptive.Learner = adaptive.Learner()):
+    def __init__(self, spark: SparkSession, home: str, model: AdaptiveModel = AdaptiveModel()):
         super().__init__(spark, home)
-        self.learner = learner
-        self.models = self._state_table("models", adaptive.MODELS)
+        self.model = model
+        self.memory = self._state_table(
+            "memory", f"{schemas.LOG_POSITION}, wsid STRING, hour INT, hour_no BIGINT, temperature DOUBLE"
+        )
         self.alerts = self._table("alerts", f"{_ALERTED_READING}, expected DOUBLE, tolerance DOUBLE")
 
     def start_from(self, stored: DataFrame) -> None:
-        """Teach the models the stored readings first, unless the job already has models."""
-        if self.models.is_new():
-            history = temperature_series(stored).select("wsid", "hour_no", "temperature")
-            outcome = self.learner.learn(history, self.models.read(), ["hour_no"])
-            self.models.write(adaptive.models_of(outcome))
+        """Begin with a memory of the stored readings, unless the job already has one."""
+        if self.memory.is_new():
+            unplaced = temperature_series(stored).withColumns(dict.fromkeys(LOG_ORDER, F.lit(None)))
+            self.memory.write(self._worth_remembering(unplaced))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         readings = parsing.not_from_the_future(parsing.parse(rows))
-        return readings.where(is_measured("temperature")).select(*LOG_ORDER, "wsid", "hour_no", "temperature")
+        return readings.where(is_measured("temperature")).select(*self.memory.layout.columns)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        slotted = batch.withColumn("slot", slot_number("arrived_at", self.slot))
-        lessons = keep_first(slotted, ["wsid", "slot", "hour_no"], LOG_ORDER).drop("slot")
-        outcome = self.learner.learn(lessons, self.models.read(before=label), LOG_ORDER)
-        alerts = adaptive.alerts_of(outcome).withColumn("reading_time", hour_start("hour_no"))
-        with cached(outcome):
+        remembered = self.memory.read(before=label).withColumn("is_new", F.lit(False))
+        known = batch.withColumn("is_new", F.lit(True)).unionByName(remembered)
+        hours = keep_first(known, ["wsid", "hour_no"], LOG_ORDER)
+        alerts = self.model.surprises(hours).where("is_new").withColumn("reading_time", hour_start("hour_no"))
+        with cached(hours):
             run_together(
                 self.spark,
                 lambda: self.alerts.write(alerts, label),
-                lambda: self.models.write(adaptive.models_of(outcome), label),
+                lambda: self.memory.write(self._worth_remembering(hours), label),
             )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _worth_remembering(self, hours: DataFrame) -> DataFrame:
+        # By arrival, so that hours from a clock that ran years ahead are forgotten like any others.
+        newest_first = [F.desc(column) for column in (*LOG_ORDER, "hour_no")]
+        return keep_first(hours, ["wsid"], newest_first, self.model.memory_hours)
