@@ -24,6 +24,8 @@ FIELDS = (
     ("six_hour_precip", "DOUBLE"),
 )
 TEMPERATURE_FIELD = 5
+PRESSURE_FIELD = 7
+PRECIPITATION_FIELD = 12
 # The store keeps the text of this field as sky_condition_text, besides its number.
 SKY_TEXT_FIELD = 11
 

@@ -41,16 +41,26 @@ def daily_statistics(temperatures: DataFrame) -> DataFrame:
 
 
 def measure_statistics(series: DataFrame, measures: Sequence[str] = CONTINUOUS_MEASURES) -> DataFrame:
-    """The statistics and the exact median of each measure, for every station-month."""
-    months = series.select(*STATION_MONTH, *measures).repartition(*STATION_MONTH)
-    return (
-        _by_measure(months, STATION_MONTH, measures)
-        .groupBy(*STATION_MONTH, "measure")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            *summary_statistics("value"),
-            F.expr("median(value) AS median"),
+    """The statistics and the exact median of each measure, for every station-month.
+
+    Medians don't shrink before a shuffle, so a month's hours, at most 744, are brought together first.
+    """
+    values = series.select(*STATION_MONTH, *[measured(name).cast("double").alias(name) for name in measures])
+    summaries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("value_count"),
+            *summary_statistics(name),
+            F.median(name).alias("median"),
         )
+        for name in measures
+    ]
+    return (
+        values.repartition(*STATION_MONTH)
+        .groupBy(*STATION_MONTH)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(*STATION_MONTH, F.inline("summaries"))
+        .where("value_count > 0")
     )
 
 
@@ -220,9 +230,3 @@ def clipped_statistics(temperatures: DataFrame, sigmas: float = 3.0) -> DataFram
         "wsid STRING, year INT, month INT, rounds INT, kept_count BIGINT, dropped_count BIGINT, "
         "high DOUBLE, low DOUBLE, mean DOUBLE, variance DOUBLE, stdev DOUBLE",
     )
-
-
-def _by_measure(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row for each measured value. Unlike unpivot, a generator keeps the partitioning."""
-    pairs = ", ".join(f"struct('{name}' AS measure, double({name}) AS value)" for name in measures)
-    return rows.selectExpr(*key, f"inline(array({pairs}))").where(is_measured("value"))

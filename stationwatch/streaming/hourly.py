@@ -4,23 +4,21 @@ Spark's state store holds one row per station and day: the last message of each
 of the few hours before it that a job looks back on. A batch yields the days that it changed, and
 their results replace the stored ones. So the cost of a batch follows its own size, not the
 history's, batches may come in any order, and a hot station is reduced before the shuffle.
+
+There is no watermark, because a correction counts however old its hour is.
 """
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
 from stationwatch.functions.bands import outside_relative_band
 from stationwatch.functions.clock import HOURS_PER_DAY, floor_div, hour_start
-from stationwatch.functions.statistics import (
-    TIE_MARGIN,
-    measured,
-    pooled_statistics,
-    summary_statistics,
-)
-from stationwatch.functions.tuning import sortable_bytes
+from stationwatch.functions.lines import PRESSURE_FIELD, TEMPERATURE_FIELD, field_text
+from stationwatch.functions.statistics import TIE_MARGIN, measured, pooled_statistics, summary_statistics
+from stationwatch.functions.tuning import BIGINT_BYTES, sortable_bytes
 from stationwatch.operators import parsing
 from stationwatch.operators.monthly import narrowed_to_months
 from stationwatch.schemas import STATION_MONTH
@@ -28,36 +26,42 @@ from stationwatch.session import cached
 from stationwatch.sources.tables import KeyedTable, Layout
 from stationwatch.streaming.job import StreamJob
 
+_LOG_POSITION = ("unix_micros(arrived_at)", "msg_partition", "msg_offset")
+
 
-def latest_by_day(messages: DataFrame, measure: str, look_back: int = 0) -> DataFrame:
-    """wsid, day_no and hours: the latest value of each hour, null unless it was measured.
+def latest_hours(messages: DataFrame, field: int, look_back: int = 0) -> DataFrame:
+    """wsid, day_no, hour and value: a field of the hour's last message, null unless it was measured.
 
-    The array starts `look_back` hours before the day and ends with the day's last hour.
+    Every day with a message has a row for each hour from minus `look_back` to 23.
     """
-    readings = parsing.parse(messages).select(
-        "wsid",
-        "hour_no",
-        measured(measure).alias("value"),
-        sortable_bytes("unix_micros(arrived_at)", "msg_partition", "msg_offset").alias("log_position"),
-    )
-    days = F.sequence(
-        floor_div("hour_no", HOURS_PER_DAY), floor_div(f"hour_no + {look_back}", HOURS_PER_DAY)
-    )
-    places = range(-look_back, HOURS_PER_DAY)
-    latest = [f"max_by(value, log_position) FILTER (WHERE place = {place})" for place in places]
+    # With its position in front, the last message's text is simply the greatest.
+    version = F.concat(sortable_bytes(*_LOG_POSITION), field_text("msg_value", field).cast("binary"))
+    value = f"try_cast(string(substring(version, {len(_LOG_POSITION) * BIGINT_BYTES + 1})) AS DOUBLE)"
+    days = F.sequence(floor_div("hour_no", HOURS_PER_DAY), floor_div(f"hour_no + {look_back}", HOURS_PER_DAY))
+    latest = [f"max(version) FILTER (WHERE hour = {hour})" for hour in range(-look_back, HOURS_PER_DAY)]
     return (
-        readings.withColumn("day_no", F.explode(days))
-        .withColumn("place", F.expr(f"hour_no - day_no * {HOURS_PER_DAY}"))
+        parsing.parse(messages)
+        .select("wsid", "hour_no", version.alias("version"))
+        .withColumn("day_no", F.explode(days))
+        .withColumn("hour", F.col("hour_no") - F.col("day_no") * HOURS_PER_DAY)
         .groupBy("wsid", "day_no")
-        .agg(F.expr(f"array({', '.join(latest)}) AS hours"))
+        .agg(F.expr(f"array({', '.join(latest)}) AS versions"))
+        .selectExpr("wsid", "day_no", "posexplode(versions) AS (place, version)")
+        .selectExpr("wsid", "day_no", f"place - {look_back} AS hour", f"{value} AS value")
+        .withColumn("value", measured("value"))
     )
 
 
+def _by_hour() -> WindowSpec:
+    """The hours of a day of `latest_hours`. They lie together already, so this needs no shuffle."""
+    return Window.partitionBy("wsid", "day_no").orderBy("hour")
+
+
 class HourlyJob(StreamJob):
     """Derives at most one row for each station and hour, from that hour and the ones before it."""
 
     output_mode = "update"
-    measure = "temperature"
+    field = TEMPERATURE_FIELD
     look_back: int
     schema: str
 
@@ -68,34 +72,21 @@ class HourlyJob(StreamJob):
 
     @abstractmethod
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        """Add the schema's columns and `holds`, which says whether the hour has a row at all.
-
-        The input has one row for each hour_no, whose values `_hours_ago` gives.
-        """
+        """Add the schema's columns and `holds`, which says whether the hour has a row at all."""
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return latest_by_day(rows, self.measure, self.look_back)
+        return latest_hours(rows, self.field, self.look_back)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        hours = batch.withColumn("hour", F.expr(f"explode(sequence(0, {HOURS_PER_DAY - 1}))"))
-        hours = hours.withColumn("hour_no", F.col("day_no") * HOURS_PER_DAY + F.col("hour"))
+        hours = batch.withColumn("hour_no", F.col("day_no") * HOURS_PER_DAY + F.col("hour"))
         # A day always keeps one row, so that it also replaces rows of which none holds any more.
-        self.table.write(self.evaluate(hours).where("holds OR hour = 0"), label)
+        self.table.write(self.evaluate(hours).where("hour = 0 OR (hour > 0 AND holds)"), label)
 
     def result(self) -> DataFrame:
         return self.table.read().where("holds").drop("day_no", "holds")
 
-    def _hours_ago(self, hours: int) -> str:
-        """SQL for the value of up to `look_back` hours before a row's own."""
-        return f"get(hours, hour + {self.look_back - hours})"
-
-    def _with_recent_average(self, hours: DataFrame, average: str, count: str) -> DataFrame:
-        # Written out term by term, because Spark generates no code for functions that take a lambda.
-        recent = [self._hours_ago(age) for age in range(self.look_back + 1)]
-        total = " + ".join(f"coalesce({value}, 0D)" for value in recent)
-        known = " + ".join(f"int({value} IS NOT NULL)" for value in recent)
-        counted = hours.withColumn(count, F.expr(known))
-        return counted.withColumn(average, F.try_divide(F.expr(total), count))
+    def _recent(self) -> WindowSpec:
+        return _by_hour().rowsBetween(-self.look_back, 0)
 
 
 class DailyMovingAverage(HourlyJob):
@@ -106,9 +97,13 @@ class DailyMovingAverage(HourlyJob):
     schema = "wsid STRING, window_end TIMESTAMP, reading_count BIGINT, temperature_moving_avg DOUBLE"
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        return self._with_recent_average(hours, "temperature_moving_avg", "reading_count").withColumns(
-            {"window_end": hour_start("hour_no + 1"), "holds": F.expr("reading_count > 0")}
-        )
+        return hours.withColumns(
+            {
+                "window_end": hour_start("hour_no + 1"),
+                "reading_count": F.count("value").over(self._recent()),
+                "temperature_moving_avg": F.avg("value").over(self._recent()),
+            }
+        ).withColumn("holds", F.col("reading_count") > 0)
 
 
 class EventTimeAlerts(HourlyJob):
@@ -123,20 +118,21 @@ class EventTimeAlerts(HourlyJob):
         self.threshold = threshold
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        readings = hours.withColumn("temperature", F.expr(self._hours_ago(0)))
-        return self._with_recent_average(readings, "average", "window_count").withColumns(
+        return hours.withColumns(
             {
                 "reading_time": hour_start("hour_no"),
-                "holds": outside_relative_band("temperature", "average", self.threshold),
+                "temperature": F.col("value"),
+                "average": F.avg("value").over(self._recent()),
+                "window_count": F.count("value").over(self._recent()),
             }
-        )
+        ).withColumn("holds", outside_relative_band("temperature", "average", self.threshold))
 
 
 class PressureDrops(HourlyJob):
     """Storm warnings: pressures more than `min_drop` hPa below those of three hours before."""
 
     name = "pressure_drops"
-    measure = "pressure"
+    field = PRESSURE_FIELD
     look_back = 3
     schema = "wsid STRING, reading_time TIMESTAMP, pressure DOUBLE, earlier_pressure DOUBLE, drop_hpa DOUBLE"
 
@@ -145,16 +141,11 @@ class PressureDrops(HourlyJob):
         self.min_drop = min_drop
 
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        paired = hours.selectExpr(
-            "*", f"{self._hours_ago(0)} AS pressure", f"{self._hours_ago(self.look_back)} AS earlier_pressure"
-        )
-        drop = F.expr("earlier_pressure - pressure")
-        return paired.withColumns(
-            {
-                "reading_time": hour_start("hour_no"),
-                "drop_hpa": drop,
-                "holds": drop > self.min_drop + TIE_MARGIN,
-            }
+        return (
+            hours.withColumns({"reading_time": hour_start("hour_no"), "pressure": F.col("value")})
+            .withColumn("earlier_pressure", F.lag("pressure", self.look_back).over(_by_hour()))
+            .withColumn("drop_hpa", F.expr("earlier_pressure - pressure"))
+            .withColumn("holds", F.col("drop_hpa") > self.min_drop + TIE_MARGIN)
         )
 
 
@@ -177,13 +168,12 @@ class MonthlyStatistics(StreamJob):
         self.months = self._keyed_table("months", self._MONTHS, *STATION_MONTH)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return latest_by_day(rows, "temperature")
+        return latest_hours(rows, TEMPERATURE_FIELD)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        date = "date_from_unix_date(int(day_no))"
+        date = F.expr("date_from_unix_date(int(day_no))")
         changed_days = (
-            batch.selectExpr("*", f"year({date}) AS year", f"month({date}) AS month")
-            .withColumn("value", F.explode("hours"))
+            batch.withColumns({"year": F.year(date), "month": F.month(date)})
             .groupBy(*self.days.key)
             .agg(F.expr("count(value) AS reading_count"), *summary_statistics("value"))
         )

@@ -141,9 +141,13 @@ def _stream_conf(spark: SparkSession, checkpoint: str, single_batch: bool) -> It
     """Settings for a query started in this block, which copies them. The session keeps its own.
 
     Where the user has not chosen, state gets one partition per core, and lives off the heap if it
-    can pile up over batches. No job here emits anything in a batch without input.
+    can pile up over batches. A batch is cached too briefly for compression to pay. No job here emits
+    anything in a batch without input.
     """
-    defaults = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    defaults = {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    }
     if not single_batch:
         defaults |= _STATE_ON_DISK
     if Location(spark, checkpoint).is_local():

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from stationwatch import schemas
 from stationwatch.functions.clock import SlidingWindow, interval
-from stationwatch.functions.lines import TEMPERATURE_FIELD, field_number, field_text
+from stationwatch.functions.lines import (
+    PRECIPITATION_FIELD,
+    PRESSURE_FIELD,
+    TEMPERATURE_FIELD,
+    field_number,
+    field_text,
+)
 from stationwatch.functions.statistics import is_measured, summary_statistics
 from stationwatch.operators import parsing
 from stationwatch.operators.ordering import OrderedRows
@@ -25,8 +31,7 @@ from stationwatch.streaming.job import StreamJob
 
 ONE_SLOT = SlidingWindow(length=SLOT, slide=SLOT)
 LAST_MINUTE = SlidingWindow(length=timedelta(seconds=60), slide=timedelta(seconds=10))
-# The positions of temperature, pressure and precipitation in a line.
-WATCHED_FIELDS = (5, 7, 12)
+WATCHED_FIELDS = (TEMPERATURE_FIELD, PRESSURE_FIELD, PRECIPITATION_FIELD)
 
 
 class WindowJob(StreamJob):
