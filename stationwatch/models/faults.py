@@ -1,11 +1,13 @@
-"""Learning from people's verdicts which temperatures are sensor faults."""
+"""Using people's verdicts on temperatures: to learn what a fault is, and to grade the alert rule."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch import scratch
+from stationwatch.functions.bands import BANDS
 from stationwatch.functions.clock import hour_start
 from stationwatch.functions.statistics import clamp, is_measured, measured, median_of_sorted
 from stationwatch.models.linear import fit_probability
@@ -53,6 +55,39 @@ def fault_scores(series: DataFrame, reviews: DataFrame, cutoff: datetime) -> Dat
     return recent.select("wsid", "reading_time", "temperature", "label", score.alias("fault_score"))
 
 
+def alert_accuracy(
+    temperatures: DataFrame, reviews: DataFrame, window_hours: int, threshold_percents: Sequence[int]
+) -> DataFrame:
+    """For each band and threshold, how the moving-average alert fares on the readings with a verdict.
+
+    The rates are taken within each verdict, so they hold even though faults are checked more often.
+    """
+    blocks = TimeBlocks("wsid", "hour_no", look_back=window_hours - 1)
+    average = F.avg("temperature").over(blocks.window().rangeBetween(1 - window_hours, 0))
+    trials = [
+        F.struct(
+            F.lit(band).alias("band"),
+            F.lit(percent).alias("threshold_pct"),
+            is_outside("temperature", "average", percent / 100).alias("alerts"),
+        )
+        for band, is_outside in BANDS.items()
+        for percent in threshold_percents
+    ]
+    return (
+        blocks.trim(blocks.overlap(temperatures).withColumn("average", average))
+        .withColumn("reading_time", hour_start("hour_no"))
+        .join(latest_verdicts(reviews), ["wsid", "reading_time"])
+        .select("label", F.inline(F.array(*trials)))
+        .groupBy("band", "threshold_pct")
+        .agg(
+            F.expr("count_if(label) AS faulty_count"),
+            F.expr("count_if(NOT label) AS sound_count"),
+            F.expr("avg(int(alerts)) FILTER (WHERE label) AS detection_rate"),
+            F.expr("avg(int(alerts)) FILTER (WHERE NOT label) AS false_alarm_rate"),
+        )
+    )
+
+
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """Each reviewed reading's label: the verdict of its last review that has one."""
     decided = reviews.where("faulty IS NOT NULL")

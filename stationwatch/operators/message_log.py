@@ -82,6 +82,28 @@ def heavy_keys(messages: DataFrame, share: float = 0.015, error: float = 0.002)
     )
 
 
+def scattered_stations(parsed_messages: DataFrame) -> DataFrame:
+    """The stations whose readings lie in several partitions of a topic, which loses their order.
+
+    home_partition holds most of them, and stray_count are the others. miskeyed_count, the messages
+    not keyed by their station, tells whether keying them anew would help.
+    """
+    partitions = parsed_messages.groupBy("wsid", *_PARTITION).agg(
+        F.expr("count(*) AS messages"), F.expr("count_if(NOT msg_key <=> wsid) AS miskeyed")
+    )
+    return (
+        partitions.groupBy("topic", "wsid")
+        .agg(
+            F.expr("count(*) AS partition_count"),
+            F.expr("min_by(msg_partition, struct(-messages, msg_partition)) AS home_partition"),
+            F.expr("sum(messages) AS message_count"),
+            F.expr("sum(messages) - max(messages) AS stray_count"),
+            F.expr("sum(miskeyed) AS miskeyed_count"),
+        )
+        .where("partition_count > 1")
+    )
+
+
 def keyed_by_station(messages: DataFrame) -> DataFrame:
     """The messages that have a value, keyed by their first field, with their origin as headers."""
     return messages.where("msg_value IS NOT NULL").select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch.functions.lines import is_spelled_as
-from stationwatch.functions.statistics import summary_statistics
+from stationwatch.functions.statistics import STATISTIC_NAMES, TIE_MARGIN, summary_statistics
 from stationwatch.operators.ordering import keep_greatest
 from stationwatch.operators.skew import lookup_join
 from stationwatch.schemas import LOG_ORDER, READING_KEY, STATION_MONTH
@@ -51,6 +51,34 @@ def touched_month_statistics(changes: DataFrame, stored: DataFrame) -> DataFrame
     return monthly_statistics(keep_greatest(versions, READING_KEY, LOG_ORDER))
 
 
+def audit(monthly: DataFrame, readings: DataFrame) -> DataFrame:
+    """Whether each station-month of the monthly table still follows from the readings.
+
+    status is current, stale, missing (readings but no row) or expired (a row but no readings).
+    """
+
+    def side(statistics: DataFrame, name: str) -> DataFrame:
+        return statistics.select(*STATION_MONTH, F.struct("*").alias(name))
+
+    # Sums taken in another order differ in their last digits.
+    agreeing = " AND ".join(
+        f"(kept.{name} = fresh.{name} OR abs(kept.{name} - fresh.{name}) / (1 + abs(fresh.{name}))"
+        f" <= {TIE_MARGIN}D)"
+        for name in STATISTIC_NAMES
+    )
+    sides = side(monthly, "kept").join(side(monthly_statistics(readings), "fresh"), [*STATION_MONTH], "full")
+    return sides.selectExpr(
+        *STATION_MONTH,
+        f"""CASE WHEN kept IS NULL THEN 'missing'
+                 WHEN fresh IS NULL THEN 'expired'
+                 WHEN {agreeing} THEN 'current'
+                 ELSE 'stale' END AS status""",
+        "coalesce(fresh.reading_count, 0) AS reading_count",
+        "kept.mean AS stored_mean",
+        "fresh.mean AS fresh_mean",
+    )
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each distinct request with its year and month, or else with the reason for its refusal.
 

@@ -1,4 +1,6 @@
-"""Faults that show in a station's own series: holes, stuck sensors and spikes."""
+"""Faults that show in a station's own series: holes, impossible values, stuck sensors and spikes."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +17,25 @@ from stationwatch.functions.statistics import (
     TIE_MARGIN,
     is_finite,
     is_measured,
+    measured,
     median_of_sorted,
+    sorted_distances,
 )
+from stationwatch.functions.tuning import computed_once
 from stationwatch.operators.series import with_reading_hour
 from stationwatch.operators.windows import TimeBlocks
-from stationwatch.schemas import STATION_MONTH
+from stationwatch.schemas import READING_KEY, STATION_MONTH
+
+# The least and the greatest value of each measure that weather can produce, with some room to spare.
+PHYSICAL_LIMITS = {
+    "temperature": (-90, 60),
+    "dewpoint": (-100, 40),
+    "pressure": (860, 1090),
+    "wind_direction": (0, 359),
+    "wind_speed": (0, 115),
+    "one_hour_precip": (0, 410),
+    "six_hour_precip": (0, 850),
+}
 
 # Long histories are worked on in blocks of this many hours, and then only the blocks are joined up.
 _BLOCK_HOURS = 1024
@@ -43,6 +59,24 @@ def completeness(readings: DataFrame) -> DataFrame:
     return months.withColumn("coverage", F.col("measured_count") / (days_in_month() * HOURS_PER_DAY))
 
 
+def implausible_values(
+    readings: DataFrame, limits: Mapping[str, tuple[float, float]] = PHYSICAL_LIMITS
+) -> DataFrame:
+    """One row for each measured value that can't be true, with its reading key and a reason.
+
+    The reason is too_low, too_high, or above_temperature for a dewpoint that air can't have.
+    """
+    findings = []
+    for name, (least, greatest) in limits.items():
+        value = F.col(name).cast("double")
+        reason = F.when(value < least, "too_low").when(value > greatest, "too_high")
+        if name == "dewpoint":
+            reason = reason.when(value > measured("temperature") + TIE_MARGIN, "above_temperature")
+        reason = F.when(is_measured(name), reason)
+        findings.append(F.struct(F.lit(name).alias("measure"), value.alias("value"), reason.alias("reason")))
+    return readings.select(*READING_KEY, F.inline(F.array(*findings))).where("reason IS NOT NULL")
+
+
 def gaps(readings: DataFrame) -> DataFrame:
     """The steps between a station's reading times that are longer than its most frequent step."""
     blocks = (
@@ -109,10 +143,11 @@ def median_outliers(
     around = F.collect_list("temperature").over(blocks.window().rangeBetween(-reach, reach))
     distance = F.expr("abs(temperature - median)")
     return (
-        blocks.trim(blocks.overlap(temperatures).withColumn("around", F.sort_array(around)))
+        blocks.trim(blocks.overlap(temperatures).withColumn("around", around))
+        .withColumn("around", computed_once(F.sort_array("around")))
         .withColumn("median", median_of_sorted("around"))
         .where((F.size("around") >= min_count) & (distance > min_degrees + TIE_MARGIN))
-        .withColumn("deviations", F.expr("sort_array(transform(around, t -> abs(t - median)))"))
+        .withColumn("deviations", sorted_distances("around", "median"))
         .withColumn("spread", median_of_sorted("deviations"))
         .where(distance > spreads * F.col("spread") + TIE_MARGIN)
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationwatch import scratch
 from stationwatch.functions.statistics import STATISTIC_NAMES
 from stationwatch.jobs.aggregator import Aggregator
-from stationwatch.operators import climate, parsing
+from stationwatch.operators import climate, monthly, parsing
 from stationwatch.operators.series import temperature_series
 from stationwatch.schemas import STATION_MONTH
 from stationwatch.sources.datasets import Dataset
@@ -52,6 +52,12 @@ def refresh_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregator.refresh(changes, dataset.readings())
 
 
+def audit_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station-months are current, stale, missing or past recomputing, to plan reruns."""
+    dataset = Dataset(spark, data_dir)
+    return monthly.audit(dataset.monthly(), dataset.readings())
+
+
 def yearly_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's yearly statistics, pooled from its stored months."""
     return climate.yearly_statistics(Dataset(spark, data_dir).monthly())

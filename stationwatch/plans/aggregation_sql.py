@@ -35,6 +35,23 @@ REFRESH_TOUCHED_MONTHS = statement(
     WHERE temperature IS NOT NULL GROUP BY ALL""",
 )
 
+AUDIT_MONTHLY_TABLE = statement(
+    """
+    SELECT wsid, year, month,
+        CASE WHEN kept.wsid IS NULL THEN 'missing' WHEN fresh.wsid IS NULL THEN 'expired'
+             WHEN list_bool_and([
+                 coalesce(a[n] = b[n] OR abs(a[n] - b[n]) / (1 + abs(b[n])) <= 1e-9, false)
+                 FOR n IN range(1, 6)]) THEN 'current'
+             ELSE 'stale' END AS status,
+        coalesce(readings, 0) AS reading_count, kept.mean AS stored_mean, fresh.mean AS fresh_mean
+    FROM (SELECT *, [high, low, mean, variance, stdev] AS a FROM monthly_temperature) kept
+    FULL JOIN (SELECT *, [high, low, mean, variance, stdev] AS b FROM recomputed) fresh
+        USING (wsid, year, month)""",
+    recomputed=f"""
+    SELECT wsid, year, month, count(*) AS readings, {statistics()}
+    FROM stored_readings WHERE temperature IS NOT NULL GROUP BY ALL""",
+)
+
 YEARLY_TEMPERATURE_STATS = statement(
     "SELECT *, sqrt(variance) AS stdev FROM pooled",
     weighed="SELECT *, day(last_day(try(make_date(year, month, 1)))) AS weight FROM sound_months",

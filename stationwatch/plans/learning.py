@@ -1,5 +1,6 @@
 """Forecasts, scores and clusters learned from the stored readings."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,18 @@ def classify_faulty_readings(
     return faults.fault_scores(hourly_series(dataset.readings()), dataset.reviews(), cutoff)
 
 
+def alert_rule_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    window_hours: int = 3,
+    threshold_percents: Sequence[int] = (10, 20, 30, 50, 100),
+) -> DataFrame:
+    """How many known faults each band and threshold would catch, and at how many false alarms."""
+    dataset = Dataset(spark, data_dir)
+    temperatures = temperature_series(dataset.readings())
+    return faults.alert_accuracy(temperatures, dataset.reviews(), window_hours, threshold_percents)
+
+
 def cluster_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station-day in one of six weather types, by warmth, range, dryness and wind."""
     return weather_types(hourly_series(Dataset(spark, data_dir).readings()))

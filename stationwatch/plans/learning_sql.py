@@ -1,6 +1,10 @@
 """The rows that the plans in `learning` must score, without the scores, in DuckDB SQL."""
 
-from stationwatch.plans.shared_sql import measured, statement, utc
+from stationwatch.plans.shared_sql import measured, outside, statement, utc
+
+_VERDICTS = f"""
+    SELECT wsid, {utc("reading_time")} AS reading_time, last(faulty ORDER BY review_id) AS faulty
+    FROM reading_reviews WHERE faulty IS NOT NULL GROUP BY ALL"""
 
 FORECAST_NEXT_HOUR = statement("""
     SELECT a.wsid, a.reading_time, a.temperature, b.temperature AS previous_temperature
@@ -20,9 +24,25 @@ CLASSIFY_FAULTY_READINGS = statement(
     SELECT wsid, reading_time, temperature, faulty AS label
     FROM temperature_series LEFT JOIN verdicts USING (wsid, reading_time)
     WHERE reading_time >= TIMESTAMP '2008-03-12'""",
-    verdicts=f"""
-    SELECT wsid, {utc("reading_time")} AS reading_time, last(faulty ORDER BY review_id) AS faulty
-    FROM reading_reviews WHERE faulty IS NOT NULL GROUP BY ALL""",
+    verdicts=_VERDICTS,
+)
+
+ALERT_RULE_ACCURACY = statement(
+    """
+    SELECT band, threshold_pct, count(*) FILTER (faulty) AS faulty_count,
+        count(*) FILTER (NOT faulty) AS sound_count, avg(alerts::INT) FILTER (faulty) AS detection_rate,
+        avg(alerts::INT) FILTER (NOT faulty) AS false_alarm_rate
+    FROM trials GROUP BY ALL""",
+    verdicts=_VERDICTS,
+    averaged="""
+    SELECT *, unnest([10, 20, 30, 50, 100]) AS threshold_pct, avg(temperature)
+        OVER (PARTITION BY wsid ORDER BY reading_time RANGE INTERVAL 2 HOUR PRECEDING) AS average
+    FROM temperature_series""",
+    trials=f"""
+    SELECT threshold_pct, faulty, unnest(['relative', 'absolute']) AS band,
+        unnest([{outside(threshold="threshold_pct / 100")},
+            abs(temperature - average) > threshold_pct / 100 * abs(average) + 1e-9]) AS alerts
+    FROM averaged JOIN verdicts USING (wsid, reading_time)""",
 )
 
 CLUSTER_WEATHER_DAYS = statement(f"""

@@ -54,6 +54,11 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_log.heavy_keys(Dataset(spark, data_dir).messages())
 
 
+def scattered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose order a topic can't keep, because they lie in several partitions."""
+    return message_log.scattered_stations(parsing.parse(Dataset(spark, data_dir).messages()))
+
+
 def rekey_messages_by_station(
     spark: SparkSession, data_dir: str, target: str = "weather.bystation"
 ) -> DataFrame:

@@ -29,6 +29,18 @@ PARTITION_LOAD = statement(
     FROM weather_messages""",
 )
 
+SCATTERED_STATIONS = statement(
+    """
+    SELECT topic, wsid, count(DISTINCT msg_partition) AS partition_count,
+        first(msg_partition ORDER BY held DESC, msg_partition) AS home_partition,
+        count(*) AS message_count, count(*) - max(held) AS stray_count,
+        count(*) FILTER (msg_key IS DISTINCT FROM wsid) AS miskeyed_count
+    FROM placed GROUP BY topic, wsid HAVING partition_count > 1""",
+    placed="""
+    SELECT *, count(*) OVER (PARTITION BY topic, wsid, msg_partition) AS held
+    FROM all_messages WHERE well_formed""",
+)
+
 REKEY_MESSAGES_BY_STATION = statement(
     """
     SELECT msg_partition, msg_offset, 'weather.bystation' AS topic, station AS msg_key, msg_value,

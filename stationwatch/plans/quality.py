@@ -13,6 +13,11 @@ def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.completeness(Dataset(spark, data_dir).readings())
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that no weather can produce, since parsing checks no range."""
+    return quality.implausible_values(Dataset(spark, data_dir).readings())
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a station skipped reports, judged by its own usual interval."""
     return quality.gaps(Dataset(spark, data_dir).readings())

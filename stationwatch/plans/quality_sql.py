@@ -1,6 +1,6 @@
 """What the plans in `quality` return, in DuckDB SQL."""
 
-from stationwatch.plans.shared_sql import statement
+from stationwatch.plans.shared_sql import measured, statement
 
 _STEPS = """
     SELECT wsid, temperature, reading_time, lead(reading_time) OVER in_time AS next_time,
@@ -37,6 +37,22 @@ MONTHLY_COMPLETENESS = statement(
     FROM timed_store""",
 )
 
+IMPLAUSIBLE_VALUES = statement(
+    f"""
+    SELECT wsid, date, year, month, day, hour, measure, value,
+        CASE WHEN value < lowest THEN 'too_low' WHEN value > highest THEN 'too_high'
+             WHEN measure = 'dewpoint' AND {measured("temperature")} AND value > temperature + 1e-9
+             THEN 'above_temperature' END AS reason
+    FROM limited WHERE {measured("value")} AND reason IS NOT NULL""",
+    limited="""
+    SELECT *, unnest(['temperature', 'dewpoint', 'pressure', 'wind_direction', 'wind_speed',
+            'one_hour_precip', 'six_hour_precip']) AS measure,
+        unnest([temperature, dewpoint, pressure, wind_direction, wind_speed,
+            one_hour_precip, six_hour_precip]) AS value,
+        unnest([-90, -100, 860, 0, 0, 0, 0]) AS lowest, unnest([60, 40, 1090, 359, 115, 410, 850]) AS highest
+    FROM stored_readings""",
+)
+
 READING_GAPS = statement(
     """
     SELECT wsid, reading_time AS last_before, next_time AS first_after, step_hours, usual_step

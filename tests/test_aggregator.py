@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationwatch import schemas
 from stationwatch.functions.statistics import STATISTIC_NAMES, pooled_statistics
 from stationwatch.jobs.aggregator import Aggregator
-from stationwatch.operators import parsing
+from stationwatch.operators import monthly, parsing
 from tests.support import LOG_START, frame, line, message, reading, rows_of
 
 NAN, INF = math.nan, math.inf
@@ -67,6 +67,19 @@ def test_a_refresh_recomputes_only_the_touched_station_months(spark, home):
     assert rows_of(aggregator.table.read(), "wsid", "mean") == [("A", 3.0), ("new", 4.0), ("stale", 0.0)]
 
 
+def test_the_audit_tells_which_rows_a_rerun_would_change(spark, home):
+    aggregator = Aggregator(spark, home)
+    aggregator.aggregate_month(march(spark, changed=[1.0], gone=[1.0], nan=[NAN], same=[0.1, 0.2, 0.3]), 2008, 3)
+    readings = march(spark, changed=[INF], nan=[NAN], same=[0.3, 0.2, 0.1])
+    assert dict(rows_of(monthly.audit(aggregator.table.read(), readings), "wsid", "status")) == {
+        "april": "missing",
+        "changed": "stale",
+        "gone": "expired",
+        "nan": "current",
+        "same": "current",
+    }
+
+
 def test_invalid_requests_are_listed_with_a_reason_and_affect_nothing(spark, home):
     arguments = [["2008", "3"], ["+2008", "03", "x"], None, ["2008"], ["MMVIII", "4"], ["2008", "4.0"]]
     requests = [(number, LOG_START, args) for number, args in enumerate(arguments)]
