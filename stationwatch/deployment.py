@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from stationwatch.jobs.aggregator import Aggregator
 from stationwatch.jobs.feeder import Feeder
-from stationwatch.settings import Settings
+from stationwatch.settings import Settings, topic_names
 from stationwatch.sources.database import database_stores
 from stationwatch.sources.stores import Stores, folder_stores
 from stationwatch.sources.streams import StreamSource
@@ -93,7 +93,8 @@ class Deployment:
         settings = self.settings
         if not settings.brokers:
             return folder_topics(self.spark, self.home, settings.topic_partitions)
-        max_batch = settings.analyzer.batch_cap * settings.topic_partitions
+        partitions = settings.topic_partitions * len(topic_names(settings.analyzer.topics))
+        max_batch = settings.analyzer.batch_cap * partitions
         return KafkaTopics(self.spark, settings.brokers, max_batch, settings.kafka_options)
 
     def _open_stores(self) -> Stores:

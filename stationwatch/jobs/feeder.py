@@ -45,7 +45,7 @@ class Feeder:
             sent, stopped = run_together(
                 self.spark,
                 lambda: self.topics.publish(self.settings.topic, messages, order, label),
-                lambda: self.stopped_files.write(feed.stopped_files(pieces), label),
+                lambda: self.stopped_files.write(pieces.where("stop_line IS NOT NULL"), label),
             )
         if stopped:
             log.warning("a faulty line stopped %d files; see %s", stopped, self.stopped_files.path)

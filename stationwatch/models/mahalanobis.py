@@ -36,9 +36,8 @@ def outlier_scores(
         explained = "".join(f" - slope{i}_{j} * residual{j}" for j in range(i))
         scored = scored.withColumn(f"residual{i}", F.expr(f"x{i} - mean{i}{explained}"))
     score = F.expr(" + ".join(f"pow(residual{i}, 2) / cov{i}_{i}" for i in range(size)))
-    return scored.select("wsid", hour_start("hour_no").alias("reading_time"), score.alias("score")).withColumn(
-        "is_outlier", F.col("score") > outlier_score
-    )
+    scores = scored.select("wsid", hour_start("hour_no").alias("reading_time"), score.alias("score"))
+    return scores.withColumn("is_outlier", F.col("score") > outlier_score)
 
 
 def _moments(rows: DataFrame, size: int, min_readings: int) -> DataFrame:

@@ -4,8 +4,8 @@ Lines end at LF, CRLF or CR. A faulty line stops its own file and no other: a li
 UTF-8, or one from which no key can be taken. Malformed lines are sent; judging them is the
 analyzer's work.
 
-Files differ widely in size, so they are first cut at line ends into pieces of a few megabytes. The
-task that reads a large dump only copies its bytes, and all work on lines is shared out.
+A small file is split where it is read. A large one is first cut at line ends into pieces of a few
+megabytes, so the task that reads it only copies bytes, and all work on its lines is shared out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,7 @@ _DEFAULT_PIECE_BYTES = 2 * 2**20
 _USUAL_LINE_BYTES = 2**16
 
 _FILE = ("file_name", "modified_at", "byte_count")
-_PIECE = ["file_name", "piece_no"]
+_PIECE = [*_FILE, "piece_no"]
 _HIDDEN = "startswith(file_name, '.')"
 _LINE_END = r"'\r\n|\r|\n'"
 # Splitting text would mend invalid bytes, so a piece that has any is split as single-byte text.
@@ -37,70 +37,67 @@ _SPLIT_PIECE = f"""
 
 
 def split_files(files: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
-    """One row per piece of a file, with its line_count and the sound_lines before its first fault."""
-    faulty = "NOT is_valid_utf8(line)"
-    if settings.key is None:
-        faulty += f" OR {_lacks_field('line', settings.key_field)}"
-    return (
-        _cut_into_pieces(files)
-        .repartition(task_count(files.sparkSession), *_PIECE)
-        .withColumn("lines", computed_once(F.expr(_SPLIT_PIECE)))
-        .withColumn("line_count", F.expr("size(lines) - int(element_at(lines, -1) = '')"))
-        .withColumn("fault", F.expr(f"int(array_position(transform(lines, line -> {faulty}), true))"))
-        .withColumn("sound_count", F.expr("IF(fault > 0, fault - 1, line_count)"))
-        .withColumn("sound_lines", F.slice("lines", 1, F.col("sound_count")))
-        .select(*_FILE, "piece_no", "line_count", "sound_count", "sound_lines")
+    """One row per piece of a file, with its line_count, the lines_before it and its sent_lines.
+
+    The piece in which a file is stopped has the number of the faulty line as stop_line.
+    """
+    spark = files.sparkSession
+    piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+    if "byte_count" not in files.columns:
+        files = files.withColumn("byte_count", F.length("content").cast("bigint"))
+    is_large = F.col("byte_count") > piece_bytes
+
+    small = files.where(~is_large).selectExpr(*_FILE, "0L AS piece_no", "content AS piece")
+    pieces = _split_lines(small, settings).selectExpr("*", "0L AS lines_before", "0L AS faults_before")
+    if not files.where(is_large).isEmpty():
+        cut = _cut_into_pieces(files.where(is_large), piece_bytes).repartition(task_count(spark), *_PIECE)
+        large = _split_lines(cut, settings)
+        pieces = pieces.unionByName(large.join(_places_in_file(large), _PIECE))
+
+    is_sent = f"faults_before = 0 AND NOT {_HIDDEN}"
+    return pieces.selectExpr(
+        *_PIECE,
+        "line_count",
+        "lines_before",
+        f"IF({is_sent} AND sound_count < line_count, lines_before + sound_count + 1, NULL) AS stop_line",
+        f"slice(lines, 1, IF({is_sent}, sound_count, 0)) AS sent_lines",
     )
 
 
 def to_messages(pieces: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
-    """The lines to send from split files, as msg_key and msg_value with `ORIGIN_HEADERS`."""
-    sent = _with_place_in_file(pieces).where("is_sent").select(*_PIECE, "lines_before")
-    return (
-        pieces.join(sent, _PIECE)
-        .selectExpr("*", "posexplode_outer(sound_lines) AS (line_index, msg_value)")
-        .where("line_index IS NOT NULL")
-        .select(
-            _message_key(settings).alias("msg_key"),
-            "msg_value",
-            "file_name",
-            "modified_at",
-            F.expr("lines_before + line_index + 1 AS line_no"),
-        )
+    """The sent lines of split files as msg_key and msg_value, with `ORIGIN_HEADERS`."""
+    lines = pieces.selectExpr("*", "posexplode_outer(sent_lines) AS (line_index, msg_value)")
+    return lines.where("line_index IS NOT NULL").select(
+        _message_key(settings).alias("msg_key"),
+        "msg_value",
+        "file_name",
+        "modified_at",
+        F.expr("lines_before + line_index + 1 AS line_no"),
     )
 
 
-def stopped_files(pieces: DataFrame) -> DataFrame:
-    """The split files that a faulty line cuts short, with its number as stop_line."""
-    stops = _with_place_in_file(pieces).where("stop_line IS NOT NULL")
-    return stops.select("file_name", "modified_at", "stop_line")
-
-
 def file_report(files: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
     """What the feeder makes of each file, and how many of its sent lines are malformed.
 
     status is hidden, empty, stopped or complete, and stop_line the faulty line of a stopped file.
     """
     malformed = F.col("line").isNotNull() & ~is_well_formed("line")
-    pieces = (
-        split_files(files, settings)
-        .withColumn("line", F.explode_outer("sound_lines"))
-        .groupBy(*_FILE, "piece_no", "line_count", "sound_count")
-        .agg(F.count_if(malformed).alias("malformed_count"))
-    )
     status = f"""
         CASE WHEN {_HIDDEN} THEN 'hidden'
              WHEN byte_count = 0 THEN 'empty'
              WHEN stop_line IS NOT NULL THEN 'stopped'
              ELSE 'complete' END AS status"""
     return (
-        _with_place_in_file(pieces)
+        split_files(files, settings)
+        .withColumn("line", F.explode_outer("sent_lines"))
+        .groupBy(*_PIECE, "line_count", "stop_line")
+        .agg(F.count("line").alias("sent_count"), F.count_if(malformed).alias("malformed_count"))
         .groupBy(*_FILE)
         .agg(
             F.expr("sum(line_count) AS line_count"),
             F.expr("min(stop_line) AS stop_line"),
-            F.expr("sum(IF(is_sent, sound_count, 0)) AS sent_count"),
-            F.expr("sum(IF(is_sent, malformed_count, 0)) AS malformed_count"),
+            F.expr("sum(sent_count) AS sent_count"),
+            F.expr("sum(malformed_count) AS malformed_count"),
         )
         .selectExpr(
             "file_name", status, "byte_count", "line_count", "stop_line", "sent_count", "malformed_count"
@@ -121,15 +118,26 @@ def published_by_key(messages: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(files: DataFrame) -> DataFrame:
-    """Every file as at least one piece of whole lines. A very long line leaves empty pieces."""
-    size = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+def _split_lines(pieces: DataFrame, settings: FeederSettings) -> DataFrame:
+    """Each piece's lines, their line_count, and the sound_count of those before its first fault."""
+    faulty = "NOT is_valid_utf8(line)"
+    if settings.key is None:
+        faulty += f" OR {_lacks_field('line', settings.key_field)}"
+    return (
+        pieces.select(*_PIECE, computed_once(F.expr(_SPLIT_PIECE)).alias("lines"))
+        .withColumn("line_count", F.expr("size(lines) - int(element_at(lines, -1) = '')"))
+        .withColumn("fault", F.expr(f"int(array_position(transform(lines, line -> {faulty}), true))"))
+        .withColumn("sound_count", F.expr("IF(fault > 0, fault - 1, line_count)"))
+    )
+
+
+def _cut_into_pieces(files: DataFrame, size: int) -> DataFrame:
+    """Files as pieces of whole lines, of about `size` bytes. A very long line leaves empty pieces."""
     return (
-        files.withColumn("byte_count", F.length("content").cast("bigint"))
-        .withColumn("piece_no", F.expr(f"explode(sequence(0, byte_count div {size}))"))
+        files.withColumn("piece_no", F.expr(f"explode(sequence(0, byte_count div {size}))"))
         .withColumn("start", F.expr(f"IF(piece_no = 0, 0, {_next_line_start(f'piece_no * {size}')})"))
         .withColumn("stop", F.expr(_next_line_start(f"least((piece_no + 1) * {size}, byte_count)")))
-        .selectExpr(*_FILE, "piece_no", "substring(content, int(start + 1), int(stop - start)) AS piece")
+        .selectExpr(*_PIECE, "substring(content, int(start + 1), int(stop - start)) AS piece")
     )
 
 
@@ -144,18 +152,14 @@ def _next_line_start(offset: str) -> str:
     return f"coalesce({offset} + {near}, {offset} + {anywhere}, byte_count)"
 
 
-def _with_place_in_file(pieces: DataFrame) -> DataFrame:
-    """Add lines_before, is_sent, and stop_line in the piece that stops its file."""
-    earlier = Window.partitionBy("file_name").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
-    has_fault = F.expr("sound_count < line_count")
-    placed = pieces.withColumns(
-        {
-            "lines_before": F.coalesce(F.sum("line_count").over(earlier), F.lit(0)),
-            "is_sent": ~F.expr(_HIDDEN) & (F.count(F.when(has_fault, 1)).over(earlier) == 0),
-        }
+def _places_in_file(pieces: DataFrame) -> DataFrame:
+    """What comes before each piece. The lines stay out of it, as a whole file meets in one task here."""
+    earlier = Window.partitionBy(*_FILE).orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.select(
+        *_PIECE,
+        F.coalesce(F.sum("line_count").over(earlier), F.lit(0)).alias("lines_before"),
+        F.expr("count_if(sound_count < line_count)").over(earlier).alias("faults_before"),
     )
-    first_unsent = F.expr("lines_before + sound_count + 1")
-    return placed.withColumn("stop_line", F.when(F.col("is_sent") & has_fault, first_unsent))
 
 
 def _message_key(settings: FeederSettings) -> Column:

@@ -12,7 +12,7 @@ from stationwatch.session import task_count
 HOT_KEY_ROWS_SETTING = "spark.stationwatch.hotKeyRows"
 LANE = "_lane"
 
-_DEFAULT_HOT_KEY_ROWS = 200_000
+_DEFAULT_HOT_KEY_ROWS = 50_000
 # The smallest key worth splitting shows up about this often in the census.
 _CENSUS_HITS = 200
 # Lanes are hashed to tasks, so they are made small enough for a few to meet in one.

@@ -162,8 +162,8 @@ def _frost_days(temperatures: DataFrame) -> DataFrame:
 def infill_daily_means(temperatures: DataFrame, near: Neighbourhoods) -> DataFrame:
     """Daily means, spread ring by ring from the stations that reported to those that didn't.
 
-    A silent station gets the mean of its neighbours that already have a value. Those all got theirs
-    in the round just before, or it would have been filled sooner, so each round works only on the
+    A silent station gets the mean of its neighbours that already have a value. Those all belong to
+    the ring just before, or it would have been filled sooner, so each step works only on the
     frontier that the last one left.
     """
     reported = scratch.materialize(

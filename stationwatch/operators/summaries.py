@@ -189,8 +189,8 @@ def wind_rose(series: DataFrame) -> DataFrame:
 def clipped_statistics(temperatures: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Monthly statistics after discarding values beyond `sigmas` deviations until none is left.
 
-    A station-month is at most 744 values, so it travels as one row and all its rounds run in one
-    task, vectorised over a batch of such rows. However many rounds it takes, nothing is reshuffled.
+    A station-month is at most 744 values, so it travels as one row and all its passes run in one
+    task, vectorised over a batch of such rows. However many passes it takes, nothing is reshuffled.
     """
 
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +221,7 @@ def clipped_statistics(temperatures: DataFrame, sigmas: float = 3.0) -> DataFram
             yield pa.record_batch({name: batch[name] for name in STATION_MONTH} | results)
 
     if sigmas <= 1:
-        raise ValueError("sigmas must be above 1, or a round could discard every value")
+        raise ValueError("sigmas must be above 1, or a pass could discard every value")
     months = temperatures.groupBy(*STATION_MONTH).agg(
         F.collect_list("temperature").alias("temperatures")
     )

@@ -51,7 +51,8 @@ MONTHLY_EXTREME_STATIONS = statement(
     FROM temperature_series""",
     peaks="""
     SELECT * FROM listed
-    QUALIFY row_number() OVER (PARTITION BY year, month, list_name, wsid ORDER BY sort_key, reading_time) = 1""",
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY year, month, list_name, wsid ORDER BY sort_key, reading_time)""",
 )
 
 REGION_TEMPERATURE_ROLLUP = statement(

@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lines compress well and parse slowly, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a call site for every column slows jobs that build plans for each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With isolation every stream gets its own class loader, and compiles all generated code anew.

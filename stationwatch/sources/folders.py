@@ -1,4 +1,4 @@
-"""Folders of station files, as rows of file_name, modified_at and content.
+"""Folders of station files, as rows of file_name, modified_at, byte_count and content.
 
 Files are read as bytes, because a text scan would hide invalid UTF-8, drop byte-order marks and
 lose line numbers. Spark's listing leaves out names that start with '.' or '_', and reads files of
@@ -13,6 +13,7 @@ _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 _FILE_COLUMNS = (
     "substring_index(path, '/', -1) AS file_name",
     "modificationTime AS modified_at",
+    "length AS byte_count",
     "content",
 )
 

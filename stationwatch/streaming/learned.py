@@ -91,7 +91,8 @@ class AdaptiveAlerts(OrderedStreamJob):
     """Alerts on temperatures that surprise a per-station model, which keeps learning from them.
 
     An hour is judged once, by its first measured message, so resends neither alert nor teach twice.
-    The state is the hours that each station sent last, as many as the model can look back on.
+    The state is the hours that each station sent last, as many as the model can look back on. A late
+    hour informs the hours after it only if they have not been judged in an earlier batch.
     """
 
     name = "adaptive_alerts"

@@ -81,10 +81,9 @@ class SilentStations(OrderedStreamJob):
 
     def result(self) -> DataFrame:
         """The silences that ended, and with a null heard_again those that last until now."""
-        stations = self.last_heard.read()
-        lasting = stations.select(
-            "wsid", F.col("arrived_at").alias("last_heard"), greatest_in(stations, "arrived_at").alias("until")
-        ).where(F.col("until") > F.col("last_heard") + self.patience)
+        stations = self.last_heard.read().withColumnRenamed("arrived_at", "last_heard")
+        until_now = stations.withColumn("until", greatest_in(stations, "last_heard"))
+        lasting = until_now.where(F.col("until") > F.col("last_heard") + self.patience)
         ended = self.ended.read().withColumn("until", F.col("heard_again"))
         seconds = F.expr("(unix_micros(until) - unix_micros(last_heard)) / 1e6")
         silences = ended.unionByName(lasting, allowMissingColumns=True)

@@ -69,7 +69,8 @@ def test_a_refresh_recomputes_only_the_touched_station_months(spark, home):
 
 def test_the_audit_tells_which_rows_a_rerun_would_change(spark, home):
     aggregator = Aggregator(spark, home)
-    aggregator.aggregate_month(march(spark, changed=[1.0], gone=[1.0], nan=[NAN], same=[0.1, 0.2, 0.3]), 2008, 3)
+    earlier = march(spark, changed=[1.0], gone=[1.0], nan=[NAN], same=[0.1, 0.2, 0.3])
+    aggregator.aggregate_month(earlier, 2008, 3)
     readings = march(spark, changed=[INF], nan=[NAN], same=[0.3, 0.2, 0.1])
     assert dict(rows_of(monthly.audit(aggregator.table.read(), readings), "wsid", "status")) == {
         "april": "missing",

@@ -11,10 +11,10 @@ from tests.support import line, rows_of
 
 def test_files_become_alerts_and_monthly_statistics_and_can_be_exported_again(spark, home, tmp_path, capsys):
     lines = "".join(f"{line('A', hour, value)}\n" for hour, value in enumerate([10.0, 10.0, 10.0, 18.0]))
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "a.csv").write_text(f"a header\n{lines}")
-    settings = tmp_path / "settings.toml"
-    settings.write_text(f"home = '{home}'\n[feeder]\nfolder = '{tmp_path}/inbox'\n[analyzer]\nthreshold = 9\n")
+    inbox, settings = tmp_path / "inbox", tmp_path / "settings.toml"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(f"a header\n{lines}")
+    settings.write_text(f"home = '{home}'\n[feeder]\nfolder = '{inbox}'\n[analyzer]\nthreshold = 9\n")
 
     def run(*arguments: str) -> str:
         main(["--settings", str(settings), *arguments])

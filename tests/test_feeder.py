@@ -72,7 +72,7 @@ def test_the_key_can_come_from_another_field(spark):
     pieces = feed.split_files(as_files(spark, {"f": b"1,A\n2,,x\n3,,\n4,B\n", "g": b"5,C\n"}), settings)
     sent = rows_of(feed.to_messages(pieces, settings), "msg_value", "msg_key")
     assert sent == [("1,A", "A"), ("2,,x", ""), ("5,C", "C")]
-    assert rows_of(feed.stopped_files(pieces), "file_name", "stop_line") == [("f", 3)]
+    assert rows_of(pieces, "file_name", "stop_line") == [("f", 3), ("g", None)]
 
 
 def test_a_growing_folder_sends_no_file_twice_across_restarts(spark, home, folder):

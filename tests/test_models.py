@@ -92,7 +92,8 @@ def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
     expected = {}
     for wsid, hours in query(data_dir, learning_sql.FULLY_MEASURED_HOURS).to_pandas().groupby("wsid"):
         values = hours[list(MAIN_MEASURES)].to_numpy()
-        if len(values) >= 48 and np.ptp(values, axis=0).all() and np.linalg.det(np.corrcoef(values.T)) >= 1e-6:
+        is_varied = np.ptp(values, axis=0).all()
+        if len(values) >= 48 and is_varied and np.linalg.det(np.corrcoef(values.T)) >= 1e-6:
             centred = values - values.mean(axis=0)
             scores = (centred @ np.linalg.inv(np.cov(values.T, bias=True)) * centred).sum(axis=1)
             expected |= {(wsid, time): score for time, score in zip(hours.reading_time, scores)}
@@ -115,8 +116,9 @@ def test_adaptive_alerts_catch_a_spike_follow_the_season_and_accept_a_shift(spar
     def temperature(wsid: str, hour: int) -> float:
         return 8 + 6 * math.sin(hour * math.pi / 12) + chance.gauss(0, 0.3) + troubles[wsid](hour)
 
-    stored = [reading(wsid, hour, temperature(wsid, hour)) for wsid in list(troubles)[:3] for hour in range(300)]
-    sent = [(hour, line(wsid, hour, temperature(wsid, hour))) for hour in range(300, 600) for wsid in troubles]
+    known, past, streamed = list(troubles)[:3], range(300), range(300, 600)
+    stored = [reading(wsid, hour, temperature(wsid, hour)) for wsid in known for hour in past]
+    sent = [(hour, line(wsid, hour, temperature(wsid, hour))) for hour in streamed for wsid in troubles]
     # Made-up nuisances: resends, values that were not measured, an hour that is late and a lost value.
     sent += sent[::7] + [(450, line("cooling", 451, odd)) for odd in ("NaN", -9999, "Infinity")]
     sent += [(460, line("cooling", 450, 40)), (470, None)]
