@@ -22,12 +22,15 @@ from stationwatch.functions.lines import (
     field_text,
 )
 from stationwatch.functions.statistics import is_measured, summary_statistics
+from stationwatch.metrics import RunMetrics
 from stationwatch.operators import parsing
 from stationwatch.operators.ordering import OrderedRows
 from stationwatch.settings import MOVING_WINDOW, SLOT
 from stationwatch.sources.stores import moving_average_table
+from stationwatch.sources.streams import StreamSource
 from stationwatch.sources.tables import KeyedTable
 from stationwatch.streaming.job import StreamJob
+from stationwatch.streaming.runner import Schedule
 
 ONE_SLOT = SlidingWindow(length=SLOT, slide=SLOT)
 LAST_MINUTE = SlidingWindow(length=timedelta(seconds=60), slide=timedelta(seconds=10))
@@ -38,7 +41,7 @@ class WindowJob(StreamJob):
     """Aggregates messages by `group` and window.
 
     A window's state is dropped `lateness` after its end. That must cover how far the partitions of
-    a live source can lag each other; a replay in time order is never late.
+    a live source can lag each other. A replay in time order is never late, so it keeps no such state.
     """
 
     output_mode = "update"
@@ -68,15 +71,17 @@ class WindowJob(StreamJob):
     def aggregates(self) -> list[Column]:
         """What to compute for each group and window."""
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            self.values(rows)
-            .withWatermark("arrived_at", interval(self.lateness))
+    def run(self, source: StreamSource, schedule: Schedule | None = None) -> list[RunMetrics]:
+        lateness = timedelta(0) if source.keeps_slots_whole(self.slot) else self.lateness
+        windows = (
+            self.values(source.rows)
+            .withWatermark("arrived_at", interval(lateness))
             .groupBy(*self.group, self.window.over("arrived_at"))
             .agg(*self.aggregates())
             .withColumn(self.end_column, F.col("window.end"))
             .drop("window")
         )
+        return self._run(source, windows, self.write, schedule)
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.table.write(batch, label)
