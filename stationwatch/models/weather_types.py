@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationwatch import scratch
 from stationwatch.functions.clock import hour_date
-from stationwatch.functions.statistics import is_measured
+from stationwatch.functions.statistics import clamp, is_measured
 
 _DAY_FEATURES = {
     "mean_temperature": "avg(temperature)",
@@ -16,6 +16,8 @@ _DAY_FEATURES = {
     "mean_dryness": "avg(temperature - dewpoint)",
     "mean_wind": "avg(wind_speed)",
 }
+# Far beyond any reading, but small enough to be squared without overflow.
+_FEATURE_LIMIT = 1e100
 
 
 def weather_types(series: DataFrame, types: int = 6, min_hours: int = 18, seed: int = 1) -> DataFrame:
@@ -29,9 +31,11 @@ def weather_types(series: DataFrame, types: int = 6, min_hours: int = 18, seed:
     )
     if not day_count:
         return days.withColumn("weather_type", F.lit(0))
+    inputs = {f"clamped_{name}": clamp(name, _FEATURE_LIMIT) for name in _DAY_FEATURES}
+    examples = days.withColumns(inputs)
     stages = [
-        VectorAssembler(inputCols=list(_DAY_FEATURES), outputCol="unscaled"),
+        VectorAssembler(inputCols=list(inputs), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         KMeans(k=types, seed=seed, predictionCol="weather_type"),
     ]
-    return Pipeline(stages=stages).fit(days).transform(days).drop("unscaled", "features")
+    return Pipeline(stages=stages).fit(examples).transform(examples).select(*days.columns, "weather_type")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stationwatch import schemas
 from stationwatch.functions.clock import hour_start
 from stationwatch.models import faults, forecasts
+from stationwatch.models.weather_types import weather_types
 from stationwatch.operators.series import hourly_series, temperature_series
 from stationwatch.operators.summaries import MAIN_MEASURES
 from stationwatch.plans import learning, learning_sql
@@ -88,6 +89,12 @@ def test_weather_types_are_compact_clusters(spark, data_dir):
     assert own.sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
 
+def test_a_day_whose_mean_overflows_gets_a_type_of_its_own(spark):
+    stored = [reading("A", hour, 1e308 if hour < 24 else hour / 10) for hour in range(240)]
+    days = weather_types(hourly_series(frame(spark, stored, schemas.READINGS)), types=2)
+    assert sorted(count for _, count in days.groupBy("weather_type").count().collect()) == [1, 9]
+
+
 def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
     expected = {}
     for wsid, hours in query(data_dir, learning_sql.FULLY_MEASURED_HOURS).to_pandas().groupby("wsid"):
