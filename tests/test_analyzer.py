@@ -18,7 +18,7 @@ from stationwatch.streaming.windowed import MovingAverage
 from tests.support import LOG_START, line, message, query, rows_of, write_parquet
 
 NAN = math.nan
-# Second of arrival, key and temperature.
+# Second of arrival, key and temperature. The unreadable one is made up for the tests, like the rest.
 SENT = [
     (0.0, "A", 10),
     (0.1, "B", -10),

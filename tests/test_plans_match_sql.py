@@ -1,8 +1,11 @@
 """Every plan that has an SQL statement returns the same rows as that statement."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from stationwatch.operators.feed import PIECE_BYTES_SETTING
@@ -28,34 +31,49 @@ STATEMENTS = {
 }
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result = PLANS[name](spark, data_dir).drop(*UNSTATED.get(name, []))
-    assert_same_rows(collected(result), query(data_dir, STATEMENTS[name]))
+@pytest.fixture(scope="module")
+def datasets(sample_dir, odd_dir, empty_dir) -> dict[str, tuple[str, dict[str, str]]]:
+    """Folders with the settings to run them under.
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_in_three_batches_with_split_keys_in_another_time_zone(spark, odd_dir, name):
+    The odd rows come in three batches, with split keys and files, and in another time zone.
+    """
     log_bytes = Path(odd_dir, "weather_messages.parquet").stat().st_size
-    conf = {
+    awkward = {
         BATCH_BYTES_SETTING: str(log_bytes // 3 + 1),
         HOT_KEY_ROWS_SETTING: "10",
         PIECE_BYTES_SETTING: "97",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    with configured(spark, conf):
-        check(spark, name, odd_dir)
+    return {"sample": (sample_dir, {}), "odd": (odd_dir, awkward), "empty": (empty_dir, {})}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, datasets) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """The plans of all selected tests, run a few at a time, since one alone leaves most cores idle."""
+
+    def run(dataset: str, name: str) -> pa.Table:
+        folder, conf = datasets[dataset]
+        session = spark.newSession()
+        with configured(session, conf):
+            return collected(PLANS[name](session, folder))
+
+    tests = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [(test["dataset"], test["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+def test_a_plan_matches_its_statement(runs, datasets, dataset, name):
+    folder, _ = datasets[dataset]
+    rows = runs[dataset, name].result().drop_columns(UNSTATED.get(name, []))
+    assert_same_rows(rows, query(folder, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys() - {"run_speed_metrics"}))
-def test_plans_without_a_statement_find_nothing_in_empty_tables(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys()))
+@pytest.mark.parametrize("dataset", ["empty"])
+def test_a_plan_without_a_statement_finds_nothing(runs, dataset, name):
+    rows = runs[dataset, name].result().to_pylist()
+    assert [row for row in rows if row.get("records") != 0] == []
