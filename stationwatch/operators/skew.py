@@ -70,6 +70,12 @@ class HotKeys:
         """Put each row in every lane of its key."""
         return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join to a table of any size with one row per key, lane by lane."""
+        if not self:
+            return rows.join(lookup, list(self.key), how)
+        return self.deal(rows).join(self.copy(lookup), [*self.key, LANE], how).drop(LANE)
+
     def _lane_count(self) -> Column:
         if not self:
             return F.lit(1)
@@ -77,11 +83,6 @@ class HotKeys:
         return F.when(self.matches(), F.expr(f"map({entries})")[F.xxhash64(*self.key)]).otherwise(1)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join to a table of any size with one row per key, salting the hot keys."""
-    hot = HotKeys.find(rows, key)
-    if not hot:
-        return rows.join(lookup, list(key), how)
-    return hot.deal(rows).join(hot.copy(lookup), [*key, LANE], how).drop(LANE)
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Find the hot keys of rows and join with them salted. That reads the rows' keys twice."""
+    return HotKeys.find(rows, key).join(rows, lookup, how)

@@ -12,7 +12,7 @@ from stationwatch.functions.statistics import TIE_MARGIN
 from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.graph import connected_components
 from stationwatch.operators.ordering import OrderedRows
-from stationwatch.operators.skew import lookup_join
+from stationwatch.operators.skew import HotKeys
 
 
 def with_neighbour_median(
@@ -90,19 +90,18 @@ def level_shifts(
     running = OrderedRows.of(deviations, ["wsid"], ["hour_no"]).with_earlier(
         count_before=("sum", "1L"), sum_before=("sum", "deviation")
     )
-    splits = (
-        running.rows()
-        .join(totals, "wsid")
+    hot = HotKeys.find(deviations, ["wsid"])
+    splits = scratch.materialize(
+        hot.join(running.rows(), totals)
         .withColumn("count_after", F.expr("count_all - count_before"))
         .where(f"count_before >= {min_stretch} AND count_after >= {min_stretch}")
         .withColumn("shift", F.expr("(sum_all - sum_before) / count_after - sum_before / count_before"))
         .withColumn("score", F.expr("abs(shift) * sqrt(count_before * count_after / count_all)"))
         .select("wsid", "hour_no", "count_before", "count_after", "shift", "score")
     )
-    splits = scratch.materialize(splits)
     best = splits.groupBy("wsid").agg(F.expr("max(score) AS best_score"))
     return (
-        lookup_join(splits, best, ["wsid"])
+        hot.join(splits, best)
         .where(f"score >= best_score - {TIE_MARGIN}D")
         .groupBy("wsid")
         .agg(F.expr("min(struct(hour_no, count_before, count_after, shift, score)) AS split"))

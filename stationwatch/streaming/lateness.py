@@ -63,7 +63,7 @@ class LateReadings(OrderedStreamJob):
         )
         run_together(
             self.spark,
-            lambda: self.late.write(self._late(readings, remembered), label),
+            lambda: self._write_late(readings, remembered, label),
             lambda: self.newest.write(newest, label),
             lambda: self.seen.write(seen, label),
         )
@@ -71,16 +71,17 @@ class LateReadings(OrderedStreamJob):
     def result(self) -> DataFrame:
         return self.late.read()
 
-    def _late(self, readings: DataFrame, remembered: DataFrame) -> DataFrame:
-        copies = OrderedRows.of(readings, ["wsid", "hour_no"], LOG_ORDER).with_earlier(copies=("sum", "1"))
-        late = _with_hours_late(copies.rows()).where("hours_late > 0")
-        return lookup_join(late, remembered, self._STATION_DAY, "left").withColumns(
-            {
-                "reading_time": hour_start("hour_no"),
-                "newest_before": hour_start("newest"),
-                "seen_before": F.expr("copies IS NOT NULL OR getbit(hours, hour) <=> 1"),
-            }
-        )
+    def _write_late(self, readings: DataFrame, remembered: DataFrame, label: str) -> None:
+        by_hour = OrderedRows.of(_with_hours_late(readings), ["wsid", "hour_no"], LOG_ORDER)
+        late = by_hour.with_earlier(copies=("sum", "1")).rows().where("hours_late > 0")
+        details = {
+            "reading_time": hour_start("hour_no"),
+            "newest_before": hour_start("newest"),
+            "seen_before": F.expr("copies IS NOT NULL OR getbit(hours, hour) <=> 1"),
+        }
+        with cached(late):
+            known = lookup_join(late, remembered, self._STATION_DAY, "left")
+            self.late.write(known.withColumns(details), label)
 
 
 class AverageWithCutoff(OrderedStreamJob):

@@ -6,7 +6,7 @@ one ordered pass answers every message, and an aggregate of the same rows is the
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationwatch.functions.clock import slot_number
@@ -67,11 +67,13 @@ class SilentStations(OrderedStreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         heard = batch.unionByName(self.last_heard.read(before=label))
         # No silence fits inside a period of one patience, so only its first and last arrival matter.
+        # That leaves even the busiest station just one row per period.
         periods = heard.groupBy("wsid", slot_number("arrived_at", self.patience).alias("period")).agg(
             F.expr("min(arrived_at) AS heard_again"), F.expr("max(arrived_at) AS heard_until")
         )
-        steps = OrderedRows.of(periods, ["wsid"], ["period"]).with_earlier(last_heard=("max", "heard_until"))
-        silences = steps.rows().where(F.col("heard_again") > F.col("last_heard") + self.patience)
+        last_heard = F.lag("heard_until").over(Window.partitionBy("wsid").orderBy("period"))
+        steps = periods.withColumn("last_heard", last_heard)
+        silences = steps.where(F.col("heard_again") > F.col("last_heard") + self.patience)
         latest = heard.groupBy("wsid").agg(F.expr("max(arrived_at) AS arrived_at"))
         run_together(
             self.spark,
