@@ -13,6 +13,11 @@ FIRST_YEAR = 1900
 LAST_YEAR = 2100
 HOURS_PER_DAY = 24
 
+_IS_REAL_MONTH = f"year >= {FIRST_YEAR} AND year <= {LAST_YEAR} AND month >= 1 AND month <= 12"
+# make_date fails on an impossible month, but passes a null on.
+_FIRST_OF_MONTH = f"make_date(IF({_IS_REAL_MONTH}, year, NULL), month, 1)"
+_DAYS_IN_MONTH = f"day(last_day({_FIRST_OF_MONTH}))"
+
 
 def micros(duration: timedelta) -> int:
     """A duration in whole microseconds."""
@@ -67,11 +72,9 @@ def utc_instant(local_time: str) -> Column:
 
 def reading_hour() -> Column:
     """The number of the hour that year, month, day and hour name; null if there is no such hour."""
-    day_number = "unix_date(date(try_make_timestamp_ntz(year, month, day, hour, 0, 0)))"
-    return F.expr(
-        f"CASE WHEN year BETWEEN {FIRST_YEAR} AND {LAST_YEAR} "
-        f"THEN {day_number} * {HOURS_PER_DAY}L + hour END"
-    )
+    is_real = f"hour >= 0 AND hour < {HOURS_PER_DAY} AND day >= 1 AND (day <= 28 OR day <= {_DAYS_IN_MONTH})"
+    day_number = f"unix_date({_FIRST_OF_MONTH}) - 1L + day"
+    return F.expr(f"CASE WHEN {is_real} THEN ({day_number}) * {HOURS_PER_DAY} + hour END")
 
 
 def hour_start(hour_number: str) -> Column:
@@ -86,7 +89,4 @@ def hour_date(hour_number: str) -> Column:
 
 def days_in_month() -> Column:
     """The calendar days of the month that year and month name; null if there is no such month."""
-    return F.expr(
-        f"CASE WHEN year BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND month BETWEEN 1 AND 12 "
-        "THEN day(last_day(make_date(year, month, 1))) END"
-    )
+    return F.expr(_DAYS_IN_MONTH)
