@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stationwatch import scratch
 from stationwatch.functions.clock import hour_date
 from stationwatch.functions.statistics import clamp, is_measured
+from stationwatch.schemas import STATION_MONTH
 
 _DAY_FEATURES = {
     "mean_temperature": "avg(temperature)",
@@ -24,10 +25,10 @@ def weather_types(series: DataFrame, types: int = 6, min_hours: int = 18, seed:
     """Each well-covered station-day with its features and its k-means cluster, on equal scales."""
     days, day_count = scratch.materialize_counted(
         series.where(is_measured("temperature", "dewpoint", "wind_speed"))
-        .groupBy("wsid", hour_date("hour_no").alias("reading_date"))
+        .groupBy(*STATION_MONTH, hour_date("hour_no").alias("reading_date"))
         .agg(F.count("*").alias("hours"), *[F.expr(how).alias(name) for name, how in _DAY_FEATURES.items()])
         .where(F.col("hours") >= min_hours)
-        .drop("hours")
+        .drop("year", "month", "hours")
     )
     if not day_count:
         return days.withColumn("weather_type", F.lit(0))

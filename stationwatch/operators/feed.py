@@ -36,13 +36,15 @@ _SPLIT_PIECE = f"""
                  line -> string(encode(line, 'ISO-8859-1'))))"""
 
 
-def split_files(files: DataFrame, settings: FeederSettings = FeederSettings()) -> DataFrame:
+def split_files(
+    files: DataFrame, settings: FeederSettings = FeederSettings(), piece_bytes: int | None = None
+) -> DataFrame:
     """One row per piece of a file, with its line_count, the lines_before it and its sent_lines.
 
     The piece in which a file is stopped has the number of the faulty line as stop_line.
     """
     spark = files.sparkSession
-    piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+    piece_bytes = piece_bytes or int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
     if "byte_count" not in files.columns:
         files = files.withColumn("byte_count", F.length("content").cast("bigint"))
     is_large = F.col("byte_count") > piece_bytes

@@ -22,7 +22,7 @@ from stationwatch.functions.statistics import (
     sorted_distances,
 )
 from stationwatch.functions.tuning import computed_once
-from stationwatch.operators.series import with_reading_hour
+from stationwatch.operators.series import gathered_by_month, with_reading_hour
 from stationwatch.operators.windows import TimeBlocks
 from stationwatch.schemas import READING_KEY, STATION_MONTH
 
@@ -43,7 +43,7 @@ _BLOCK_HOURS = 1024
 
 def completeness(readings: DataFrame) -> DataFrame:
     """Each station-month's rows in six kinds, and the share of its hours that were measured."""
-    hours = readings.groupBy(*STATION_MONTH, reading_hour().alias("hour_no")).agg(
+    hours = gathered_by_month(readings).groupBy(*STATION_MONTH, reading_hour().alias("hour_no")).agg(
         F.expr("count(*) AS copies"), F.expr("min_by(temperature, date) AS temperature")
     )
     real = F.col("hour_no").isNotNull()

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from stationwatch.functions.clock import hour_start, reading_hour
 from stationwatch.functions.statistics import is_measured
 from stationwatch.operators.ordering import keep_first, number_rows
+from stationwatch.operators.skew import HotKeys
 from stationwatch.operators.windows import TimeBlocks
+from stationwatch.schemas import STATION_MONTH
 
 _CALENDAR = ("year", "month", "day", "hour")
 
@@ -20,9 +22,18 @@ def with_reading_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("hour_no", reading_hour()).where("hour_no IS NOT NULL")
 
 
+def gathered_by_month(readings: DataFrame) -> DataFrame:
+    """Bring each station-month together, so that one shuffle serves its hours, its days and itself.
+
+    Nothing limits how many spellings a date has. So if any station-month is too large for one task,
+    the rows stay where they are, and each later step reduces them before a shuffle of its own.
+    """
+    return readings if HotKeys.find(readings, STATION_MONTH) else readings.repartition(*STATION_MONTH)
+
+
 def hourly_series(readings: DataFrame) -> DataFrame:
     """One reading per station and real hour, with hour_no; of several, the smallest date text."""
-    return with_reading_hour(keep_first(readings, ["wsid", *_CALENDAR], ["date"]))
+    return with_reading_hour(keep_first(gathered_by_month(readings), ["wsid", *_CALENDAR], ["date"]))
 
 
 def temperature_series(readings: DataFrame) -> DataFrame:
@@ -33,12 +44,12 @@ def temperature_series(readings: DataFrame) -> DataFrame:
 
 def merge_date_spellings(readings: DataFrame) -> DataFrame:
     """The hourly series with dates as yyyy-mm-dd, and merged_count: the rows that each hour had."""
-    details = [name for name in readings.columns if name not in ("wsid", "date")]
+    details = [name for name in readings.columns if name not in (*STATION_MONTH, "date")]
     return (
-        with_reading_hour(readings)
-        .groupBy("wsid", "hour_no")
+        with_reading_hour(gathered_by_month(readings))
+        .groupBy(*STATION_MONTH, "hour_no")
         .agg(F.min_by(F.struct(*details), "date").alias("kept"), F.expr("count(*) AS merged_count"))
-        .select("wsid", "kept.*", hour_start("hour_no").alias("reading_time"), "merged_count")
+        .select(*STATION_MONTH, "kept.*", hour_start("hour_no").alias("reading_time"), "merged_count")
         .withColumn("date", F.expr("string(make_date(year, month, day))"))
     )
 

@@ -13,6 +13,7 @@ from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.graph import connected_components
 from stationwatch.operators.ordering import OrderedRows
 from stationwatch.operators.skew import HotKeys
+from stationwatch.schemas import STATION_MONTH
 
 
 def with_neighbour_median(
@@ -146,8 +147,9 @@ def _frost_days(temperatures: DataFrame) -> DataFrame:
     """Each station-day below zero, with its low and its spell: the first day and the station."""
     days = (
         temperatures.where("temperature < 0")
-        .groupBy("wsid", hour_date("hour_no").alias("day"))
+        .groupBy(*STATION_MONTH, hour_date("hour_no").alias("day"))
         .agg(F.expr("min(temperature) AS low"))
+        .drop("year", "month")
     )
     in_order = Window.partitionBy("wsid").orderBy("day")
     start = F.expr("max(IF(datediff(day, frost_before) <=> 1, NULL, day))").over(in_order)
@@ -166,9 +168,9 @@ def infill_daily_means(temperatures: DataFrame, near: Neighbourhoods) -> DataFra
     frontier that the last one left.
     """
     reported = scratch.materialize(
-        temperatures.groupBy("wsid", hour_date("hour_no").alias("reading_date"))
+        temperatures.groupBy(*STATION_MONTH, hour_date("hour_no").alias("reading_date"))
         .agg(F.expr("avg(temperature) AS mean"))
-        .selectExpr("*", "0 AS fill_round", "0L AS source_count")
+        .selectExpr("wsid", "reading_date", "mean", "0 AS fill_round", "0L AS source_count")
         .join(near.sites, "wsid", "left")
     )
     rings = [reported]

@@ -32,12 +32,13 @@ COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 def daily_statistics(temperatures: DataFrame) -> DataFrame:
     """Each station-day's statistics, with the earliest hours of its high and its low."""
-    return temperatures.groupBy("wsid", hour_date("hour_no").alias("reading_date")).agg(
+    days = temperatures.groupBy(*STATION_MONTH, hour_date("hour_no").alias("reading_date")).agg(
         F.expr("count(*) AS reading_count"),
         *summary_statistics("temperature"),
         F.expr("min_by(hour, struct(-temperature, hour)) AS high_hour"),
         F.expr("min_by(hour, struct(temperature, hour)) AS low_hour"),
     )
+    return days.drop("year", "month")
 
 
 def measure_statistics(series: DataFrame, measures: Sequence[str] = CONTINUOUS_MEASURES) -> DataFrame:

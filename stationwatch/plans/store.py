@@ -7,7 +7,7 @@ from stationwatch import scratch
 from stationwatch.jobs import upkeep
 from stationwatch.operators import feed, parsing, series
 from stationwatch.sources.datasets import Dataset
-from stationwatch.sources.folders import read_folder
+from stationwatch.sources.folders import MAX_FILE_BYTES, read_folder
 from stationwatch.sources.stores import ReadingStore
 
 
@@ -36,7 +36,8 @@ def export_month_as_feed(
     """Export a month as station files, and return their lines as the feeder reads them."""
     folder = f"{scratch.new_folder(spark, 'export')}/files"
     upkeep.export_month(Dataset(spark, data_dir).readings(), year, month, folder)
-    lines = feed.to_messages(feed.split_files(read_folder(spark, folder)))
+    # An export's files are of even and moderate size, so none is worth cutting.
+    lines = feed.to_messages(feed.split_files(read_folder(spark, folder), piece_bytes=MAX_FILE_BYTES))
     place = F.row_number().over(Window.partitionBy("wsid").orderBy("file_name", "line_no"))
     return parsing.parse(lines).select(
         "wsid",

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationwatch.sources.streams import StreamSource, batch_bytes
 
+MAX_FILE_BYTES = 2**31 - 1
+
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_COLUMNS = (
     "substring_index(path, '/', -1) AS file_name",

@@ -188,7 +188,9 @@ class KeyedTable(Table):
     def _combine(self, writes: list[str]) -> DataFrame:
         rows = self._scan(writes)
         if len(writes) > 1:
-            rows = keep_greatest(rows, self.key, (*self.precedence, WRITE), keep_ties=True)
+            # A write holds a key only once, so sorting before the shuffle would remove next to nothing.
+            versions = rows.repartition(*self.key)
+            rows = keep_greatest(versions, self.key, (*self.precedence, WRITE), keep_ties=True)
         return rows.drop(WRITE)
 
 

@@ -12,10 +12,12 @@ from stationwatch import schemas
 from stationwatch.operators.geography import EARTH_RADIUS_KM, NEIGHBOUR_KM, Neighbourhoods
 from stationwatch.operators.graph import connected_components
 from stationwatch.operators.ordering import RUN, OrderedRows, number_rows
+from stationwatch.operators.series import temperature_series
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING, LANE, HotKeys, lookup_join
 from stationwatch.operators.smoothing import with_smoothed
+from stationwatch.operators.summaries import daily_statistics
 from stationwatch.operators.windows import with_moving_averages
-from tests.support import configured, frame, rows_of
+from tests.support import configured, explained, frame, reading, rows_of
 
 _chance = random.Random(3)
 SERIES = [
@@ -69,6 +71,16 @@ def test_smoothing_continues_across_runs_and_record_batches(spark, series, any_s
     assert [level for _, level in smoothed] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("least_hot, shuffles", [(1000, 1), (100, 2)])
+def test_a_month_is_gathered_in_one_shuffle_unless_date_spellings_flood_it(spark, least_hot, shuffles):
+    stored = [reading("A", 0, float(n), date=f"spelling {n:03d}") for n in range(200)]
+    stored.append(reading("A", 1, 4.0))
+    with configured(spark, {HOT_KEY_ROWS_SETTING: str(least_hot)}):
+        days = daily_statistics(temperature_series(frame(spark, stored, schemas.READINGS)))
+    assert explained(days).count(") Exchange") == shuffles
+    assert rows_of(days, "reading_count", "mean") == [(2, 2.0)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [*itertools.pairwise(range(300)), *((1000, leaf) for leaf in range(1000, 1200)), (5000, 5000)]
     components = connected_components(frame(spark, links * 2, "a INT, b INT"))
