@@ -11,6 +11,8 @@ from stationwatch.sources.streams import StreamSource, batch_bytes
 
 MAX_FILE_BYTES = 2**31 - 1
 
+# By default a stream skips files dated over a week before its newest, such as restored backups.
+_ANY_AGE = "100000d"
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_COLUMNS = (
     "substring_index(path, '/', -1) AS file_name",
@@ -31,6 +33,7 @@ def watch_folder(spark: SparkSession, folder: str) -> StreamSource:
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILES)
         .option("maxBytesPerTrigger", batch_bytes(spark))
+        .option("maxFileAge", _ANY_AGE)
         .load(folder)
     )
     return StreamSource(files.selectExpr(*_FILE_COLUMNS))

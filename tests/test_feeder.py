@@ -1,6 +1,7 @@
 """Publishing folders of files. The faulty bytes here are made up for the tests."""
 
 import itertools
+import os
 import re
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from stationwatch.operators import feed
 from stationwatch.settings import FeederSettings
 from stationwatch.sources.folders import read_folder, watch_folder
 from stationwatch.streaming.ingest import FeedFolder
-from tests.support import LOG_START, configured, frame, rows_of
+from tests.support import LOG_START, MARCH, configured, frame, rows_of
 
 FILES = {
     "b.csv": b"A,3\r\n\r\nB,1\rA,4",
@@ -86,6 +87,15 @@ def test_a_growing_folder_sends_no_file_twice_across_restarts(spark, home, folde
     assert sum(map(len, sent.values())) == 9
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_sent(spark, home, folder):
+    job = FeedFolder(spark, home)
+    job.run(watch_folder(spark, str(folder)))
+    (folder / "restored.csv").write_bytes(b"R,1\n")
+    os.utime(folder / "restored.csv", (MARCH.timestamp(), MARCH.timestamp()))
+    job.run(watch_folder(spark, str(folder)))
+    assert values_by_key(job.feeder).get("R") == ["R,1"]
+
+
 def sent_by_hand(content: bytes) -> list[str]:
     lines = (piece.decode(errors="replace") for piece in content.splitlines())
     return list(itertools.takewhile(lambda text: not re.search("\ufffd|^,+$", text), lines))
