@@ -52,7 +52,7 @@ class StreamJob(ABC):
         raise TypeError(f"{self.name} does not start from a table")
 
     def run(self, source: StreamSource, schedule: Schedule | None = None) -> list[RunMetrics]:
-        """Process the source, and return the metrics of the most recent batches."""
+        """Process the source, and return the metrics of its batches."""
         return self._run(source, self.transform(source.rows), self.write, schedule)
 
     def _run(

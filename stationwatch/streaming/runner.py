@@ -67,9 +67,10 @@ class StreamRun:
         self._write = write
         self._schedule = schedule
         self._last_started = self._last_written = self._last_committed = -1
+        self._finished: dict[int, RunMetrics] = {}
 
     def complete(self, writer: DataStreamWriter, checkpoint: str) -> list[RunMetrics]:
-        """Run to the end of the schedule, and return the metrics of the most recent batches."""
+        """Run to the schedule's end. Return each batch's metrics, or after following the latest ones."""
         if self._schedule.follow or self._source.segments:
             writer = writer.trigger(processingTime=interval(self._schedule.every))
         else:
@@ -85,7 +86,9 @@ class StreamRun:
             self._wait(query, lambda: self._last_committed >= in_progress)
         finally:
             query.stop()
-        return [self._metrics(progress) for progress in query.recentProgress if _ran(progress)]
+        for progress in filter(_ran, query.recentProgress):
+            self._finished[progress.batchId] = self._metrics(progress)
+        return [self._finished[number] for number in sorted(self._finished)]
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         self._last_started = number
@@ -113,7 +116,10 @@ class StreamRun:
 
     def _note(self, progress: StreamingQueryProgress) -> None:
         if _ran(progress) and progress.batchId > self._last_committed:
-            log.info("%s", self._metrics(progress))
+            metrics = self._metrics(progress)
+            log.info("%s", metrics)
+            if not self._schedule.follow:
+                self._finished[progress.batchId] = metrics
             for name in progress.observedMetrics.keys() - {CONSUMED}:
                 log.info("%s %s: %s", self._name, name, progress.observedMetrics[name].asDict())
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):

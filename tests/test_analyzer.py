@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from stationwatch import schemas
 from stationwatch.plans.feeding import run_speed_metrics
 from stationwatch.plans.feeding_sql import RECORDS_BY_JOB
-from stationwatch.settings import AnalyzerSettings
-from stationwatch.sources.streams import replay_by_time, scan_archive
+from stationwatch.settings import MAIN_TOPIC, AnalyzerSettings
+from stationwatch.sources.streams import replay_by_offset, replay_by_time, scan_archive
 from stationwatch.streaming.analyzer import Analyzer, LiveAnalyzer
+from stationwatch.streaming.ingest import BatchLedger
 from stationwatch.streaming.runner import Schedule
 from stationwatch.streaming.windowed import MovingAverage
-from tests.support import LOG_START, line, message, query, rows_of, write_parquet
+from tests.support import LOG_START, configured, line, message, query, rows_of, write_parquet
 
 NAN = math.nan
 # Second of arrival, key and temperature. The unreadable one is made up for the tests, like the rest.
@@ -159,3 +160,10 @@ def test_every_run_reports_its_records_and_speed(spark, odd_dir):
     runs = run_speed_metrics(spark, odd_dir).collect()
     assert {run.job: run.records for run in runs} == query(odd_dir, RECORDS_BY_JOB).to_pylist()[0]
     assert all(run.records_per_second == run.records / run.elapsed_seconds for run in runs)
+
+
+def test_a_capped_replay_reports_more_batches_than_spark_remembers(spark, home, archive):
+    source = replay_by_offset(spark, archive, f"{home}/replay", MAIN_TOPIC, batch_cap=3)
+    with configured(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        batches = BatchLedger(spark, home).run(source)
+    assert [batch.records for batch in batches] == [3, 3, 3, 3, 2]
