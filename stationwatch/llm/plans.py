@@ -5,9 +5,25 @@ toxic) and benchmark (item_id, text).
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationwatch import scratch
-from stationwatch.llm import exact_dedup, extraction, mixing, url_filter, warc
+from stationwatch.llm import (
+    decontamination,
+    exact_dedup,
+    extraction,
+    language_model,
+    licenses,
+    mixing,
+    near_dedup,
+    quality,
+    unigram,
+    url_filter,
+    warc,
+)
+from stationwatch.llm.ordinal import OrdinalModel
+from stationwatch.llm.subwords import Vocabulary
+from stationwatch.llm.tables import Workspace
 from stationwatch.llm.url_filter import ALLOW, BLOCK, Rule
 
 URL_RULES = (
@@ -17,16 +33,25 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+JUNK, TOXIC, CLEAN = GRADES = range(3)
 MIX_WEIGHT_CYCLE = (3, 1, 2)
 MIX_VOLUME = 1.5
 MIX_MAX_REPEATS = 2
 
+_HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 7 = 2, false)"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, a single file or a folder of files."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
+    """Learn three grades from the labels: junk, well-written but toxic, and clean."""
+    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN {CLEAN} - int(toxic != 0) END AS grade"
+    return quality.fit_quality(docs, labels.selectExpr("doc_id", grade), len(GRADES))
+
+
 def mix_targets(sizes: DataFrame) -> DataFrame:
     """Each source's target in the standard mix."""
     weights = mixing.cyclic_weights(sizes, MIX_WEIGHT_CYCLE)
@@ -44,6 +69,23 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, even with a few words changed."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states most clearly, if any, and all that it states."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "get(matches, 0).license AS license",
+        "get(matches, 0).dice AS dice",
+        "size(matches) AS n_licenses",
+        "array_join(sort_array(matches.license), ',') AS licenses",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and report what they hold of each page."""
     folder = scratch.new_folder(spark, "warc")
@@ -51,6 +93,35 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.captures(warc.read_archives(spark, folder))
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, and whether it is more likely clean than not."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.grade_documents(docs, quality_model(docs, read_table(spark, data_dir, "labels")), CLEAN)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under the attention model and under word frequencies alone.
+
+    Both learn from all documents but the seventh that is held out.
+    """
+    docs, vocabulary = read_table(spark, data_dir, "documents"), Vocabulary.read()
+    baseline = unigram.unigram_scores(docs, docs.where(f"NOT {_HELD_OUT}"))
+    with Workspace(spark, "subwords") as work:
+        encoded = work.table(vocabulary.encode(docs))
+        model = language_model.train(encoded.where(f"NOT {_HELD_OUT}"), vocabulary.end)
+        scores = language_model.score(encoded, model).groupBy(F.col("doc_id").alias("scored"))
+        scores = scores.agg(F.sum("score").alias("score"), F.sum("n_subwords").alias("n_subwords"))
+        scores = scratch.materialize(scores)
+    return baseline.join(scores, F.expr("doc_id <=> scored")).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", *baseline.columns[1:], "score", "n_subwords"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and the one that stays."""
+    return near_dedup.near_copies(read_table(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of copies, white space aside, and the one that stays."""
     return exact_dedup.exact_copies(read_table(spark, data_dir, "documents"))

@@ -23,9 +23,9 @@ def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Just doc_id, as a bigint, and text, which is never null."""
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text"))
+def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
+    """Just doc_id, as a bigint, text, which is never null, and any other columns named."""
+    return docs.select(F.col("doc_id").cast("long"), or_empty("text"), *others)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -65,6 +65,26 @@ class Words:
         """The number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
+    def spelled_as(self, parts: np.ndarray, part_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace every word of code c by ``parts[part_bounds[c]:part_bounds[c + 1]]``.
+
+        Also returns where each word's parts begin, with the total at the end.
+        """
+        lengths = np.diff(part_bounds)[self.codes]
+        starts = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(part_bounds[self.codes] - starts[:-1], lengths)
+        places += np.arange(len(places))
+        return parts[places], starts
+
+    def run_hashes(self, length: int) -> np.ndarray:
+        """For every word, a hash of the `length` words from it on, or of as many as its text has left."""
+        own = hash_texts(self.vocabulary)[self.codes]
+        left = np.repeat(self.bounds[1:], self.counts) - np.arange(len(own))
+        runs = own
+        for ahead in range(1, length):
+            runs = mix(runs) + np.roll(own, -ahead) * (left > ahead)
+        return mix(runs)
+
 
 def hash_texts(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of each text, the same in every process."""
