@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from stationwatch.llm.tables import attach
 
-# The members of a neighbourhood meet in tiles with about so many to a side.
-_TILE_ROWS = 64
-
 
 @dataclass(frozen=True)
 class HammingIndex:
@@ -61,27 +58,11 @@ class HammingIndex:
     def pairs_across(self, members: DataFrame) -> DataFrame:
         """Given neighbourhoods with signatures and a `label`: all close pairs (a, b) whose labels differ.
 
-        Members with a neighbourhood's commonest label are never compared with each other, so a large
-        group that is known to belong together costs no more than its size for each outsider.
+        A neighbourhood costs the square of its size, so crowded ones should be dealt with in another way.
         """
-        labels = members.groupBy("pivot", "label").count()
-        sizes = labels.groupBy("pivot").agg(
-            F.expr("max(struct(count, label)).label AS commonest"),
-            F.expr(f"ceil((sum(count) - max(count)) / {_TILE_ROWS}) AS rows"),
-            F.expr(f"ceil(sum(count) / {_TILE_ROWS}) AS columns"),
-        )
-        mixed = attach(members, sizes.where("rows > 0"), ["pivot"], "inner")
-        outsiders = mixed.where("label != commonest").selectExpr(
-            "*", "pmod(hash(id), rows) AS row", "explode(sequence(0L, columns - 1)) AS column"
-        )
-        everyone = mixed.selectExpr(
-            "pivot",
-            "explode(sequence(0L, rows - 1)) AS row",
-            "pmod(hash(id), columns) AS column",
-            *[f"{name} AS other_{name}" for name in ("id", "label", "signature")],
-        )
-        once = F.expr("other_label = commonest OR label < other_label")
-        close = outsiders.join(everyone, ["pivot", "row", "column"]).where(once & self._is_close())
+        others = [f"{name} AS other_{name}" for name in ("id", "label", "signature")]
+        pairs = members.join(members.selectExpr("pivot", *others), "pivot").where("label < other_label")
+        close = pairs.where(self._is_close())
         return close.selectExpr("least(id, other_id) AS a", "greatest(id, other_id) AS b").distinct()
 
     def _keys(self, signatures: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ most pairs of a large family are never formed:
 1. Documents with equal sets become one representative.
 2. Representatives are confirmed against the pivots of their neighbourhoods in the index. That takes a
    few pairs for each, and already joins most of a family.
-3. All remaining close pairs between different components are confirmed, so that no link is lost.
+3. All remaining close pairs between different components are confirmed, so that no link is lost. In a
+   crowded neighbourhood nearly all pairs are close, so there an exact prefix filter picks them instead.
 
 Before steps 2 and 3, a document drops out if too many of its minima occur in no other component for any
 partner to be within the radius. That dissolves the crowds that shared boilerplate gathers under a key.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch import scratch
+from stationwatch.llm import prefix_filter
 from stationwatch.llm.batches import in_slices, map_rows
 from stationwatch.llm.hamming import HammingIndex
 from stationwatch.llm.tables import Workspace, attach, broadcast_if_small, without
@@ -36,6 +38,8 @@ from stationwatch.operators.skew import lookup_join
 _SLICE_BYTES = 1 << 19
 _SKETCHES = "id long, n_shingles long, fingerprint binary, minima array<long>"
 _GREATEST_MISS = 1e-3
+# Above this many members, ranking their shingles is cheaper than confirming their pairs.
+_CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -133,10 +137,26 @@ def _components(suspects: DataFrame, texts: DataFrame, similarity: Similarity, w
 
     labelled = suspects.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     undecided = work.table(_reaching_out(labelled, index).select("id", "label"))
-    links = _confirmed(index.pairs_across(members.join(undecided, "id")), texts, similarity, work)
+    rest = work.table(members.join(undecided, "id"))
+    links = _confirmed(_remaining_pairs(rest, texts, similarity, work), texts, similarity, work)
     return _smallest_ids(links.union(labels.selectExpr("label AS a", "id AS b")))
 
 
+def _remaining_pairs(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """Every pair (a, b) of a neighbourhood's members that may still join two components."""
+    sizes = members.groupBy("pivot").agg(
+        F.expr(f"count(*) > {_CROWD} AS crowded"), F.expr("min(label) < max(label) AS mixed")
+    )
+    mixed = attach(members, sizes.where("mixed").drop("mixed"), ["pivot"], "inner")
+    crowd = texts.join(mixed.where("crowded").select("id", "label").distinct(), "id").dropDuplicates(["id"])
+    shingled = partial(_with_shingles, similarity.shingle_words)
+    sets = work.table(crowd.mapInArrow(shingled, "id long, label long, elements array<long>"))
+    among_few = similarity.index.pairs_across(mixed.where("NOT crowded"))
+    return among_few.union(prefix_filter.pairs_across(sets, similarity.threshold, work))
+
+
 def _smallest_ids(links: DataFrame) -> DataFrame:
     components = scratch.materialize(connected_components(links))
     smallest = components.groupBy("component").agg(F.min("node").alias("label"))
@@ -171,11 +191,7 @@ def _sketch(shingle_words: int, length: int, batches: Iterator[pa.RecordBatch])
     """Each text's number of distinct shingles, a 128-bit digest of their set, and their minima."""
     multipliers = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in in_slices(batches, "text", _SLICE_BYTES):
-        words = Words.of(batch["text"])
-        runs = words.run_hashes(shingle_words)
-        counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-        sets = [_distinct(runs[start : start + count]) for start, count in zip(words.bounds, counts)]
-
+        sets = _shingle_sets(batch["text"], shingle_words)
         sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
         starts = (np.cumsum(sizes) - sizes)[sizes > 0]
         minima = np.array([np.minimum.reduceat(shingles * multiplier, starts) for multiplier in multipliers])
@@ -190,6 +206,20 @@ def _sketch(shingle_words: int, length: int, batches: Iterator[pa.RecordBatch])
         )
 
 
+def _with_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "text", _SLICE_BYTES):
+        sets = [own.view(np.int64) for own in _shingle_sets(batch["text"], shingle_words)]
+        yield batch.select(["id", "label"]).append_column("elements", pa.array(sets, pa.list_(pa.int64())))
+
+
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The sorted, distinct hashes of each text's shingles."""
+    words = Words.of(texts)
+    runs = words.run_hashes(shingle_words)
+    counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
+    return [_distinct(runs[start : start + count]) for start, count in zip(words.bounds, counts)]
+
+
 def _distinct(hashes: np.ndarray) -> np.ndarray:
     ordered = np.sort(hashes)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
