@@ -52,7 +52,7 @@ class Architecture:
     def shapes(self) -> dict[str, tuple[int, ...]]:
         return {
             "embeddings": (self.embedded + self.classes, self.width),
-            "positions": (self.context, self.width),
+            "distances": (self.context,),
             "query": (self.width, self.width),
             "value": (self.width, self.width),
             "output": (self.width, self.classes),
@@ -60,9 +60,13 @@ class Architecture:
         }
 
     def initial_parameters(self, seed: int) -> np.ndarray:
-        """Small random values for all parameters, as one vector."""
+        """All parameters as one vector: small random values, and attention that falls with distance."""
         size = sum(map(math.prod, self.shapes.values()))
-        return np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        named = self.named(parameters)
+        named["embeddings"] *= 5
+        named["distances"][:] = -np.arange(self.context) / 3
+        return parameters
 
     def named(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a vector of parameters, or of their gradients, by name."""
@@ -90,17 +94,22 @@ class Architecture:
 
 
 class Network:
-    """Embeddings and positions, one attention head with a residual path, and a softmax over classes.
+    """Embeddings, one attention head with a residual path, and a softmax over classes.
 
-    With a single head, the key matrix is folded into `query` and the head's projection into `value`.
+    Order enters as a learned bias of the attention for each distance. With a single head, the key matrix
+    is folded into `query` and the head's projection into `value`.
     """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
         self._overlap = architecture.overlap
+        # With larger scores, attention fixes on the token itself before it has found any other useful.
+        self._scale = 1 / architecture.width
         self._weights = architecture.named(parameters)
         self._gradient = np.zeros_like(parameters)
         self._slopes = architecture.named(self._gradient)
-        self._visible = np.tri(architecture.context, dtype=parameters.dtype)[architecture.overlap :]
+        places = np.arange(architecture.context)
+        self._distances = places[architecture.overlap :, None] - places
+        self._visible = self._distances >= 0
         self._saved: tuple[np.ndarray, ...] = ()
 
     def probabilities(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -125,12 +134,14 @@ class Network:
         by_query = _flat(by_score @ inputs)
         by_input = attention.mT @ by_attended.reshape(queries.shape)
         by_input += by_score.mT @ queries
-        by_own = by_hidden + by_query @ weights["query"].T.copy()
+        by_own = by_hidden + by_query @ (self._scale * weights["query"]).T.copy()
         by_input[:, self._overlap :] += by_own.reshape(queries.shape)
 
         slopes["output"][:], slopes["output_bias"][:] = _outer_sum(hidden, by_logit), _row_sums(by_logit.T)
-        slopes["value"][:], slopes["query"][:] = _outer_sum(attended, by_hidden), _outer_sum(own, by_query)
-        slopes["positions"][:] = by_input.sum(axis=0)
+        slopes["value"][:] = _outer_sum(attended, by_hidden)
+        slopes["query"][:] = self._scale * _outer_sum(own, by_query)
+        by_place = by_score.sum(axis=0)
+        slopes["distances"][:] = np.bincount(self._distances[self._visible], by_place[self._visible])
         _sum_by_row(slopes["embeddings"], rows, by_input)
         return self._gradient
 
@@ -138,11 +149,10 @@ class Network:
         """The unnormalised probabilities of the classes, with one row for each target."""
         weights = self._weights
         inputs = weights["embeddings"].take(rows, axis=0)
-        inputs += weights["positions"]
         keys, own = inputs.mT.copy(), _flat(inputs[:, self._overlap :])
-        queries = (own @ weights["query"]).reshape(len(rows), len(self._visible), -1)
+        queries = (own @ (self._scale * weights["query"])).reshape(len(rows), len(self._visible), -1)
         attention = _exp(queries @ keys)
-        attention *= self._visible
+        attention *= _exp(weights["distances"][self._distances]) * self._visible
         attention *= (1 / _row_sums(_flat(attention))).reshape(len(rows), -1, 1)
         attended = _flat(attention @ inputs)
 

@@ -114,14 +114,11 @@ def _count_pairs(end: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _untrained(counts: np.ndarray, architecture: Architecture, seed: int) -> LanguageModel:
-    """Cluster subwords by their predecessors, with k-means under the multinomial likelihood."""
     frequencies = counts.sum(axis=1)
-    ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
-    classes, seen = ranks % architecture.classes, np.flatnonzero(frequencies)
-    for _ in range(_CLUSTERING_PASSES):
-        profiles = np.eye(architecture.classes)[:, classes[seen]] @ counts[seen] + _SMOOTHING
-        profiles /= profiles.sum(axis=1, keepdims=True)
-        classes[seen] = (counts[seen] @ np.log(profiles).T).argmax(axis=1)
+    by_frequency = np.argsort(-frequencies, kind="stable")
+    ranks, seen = np.argsort(by_frequency), by_frequency[: np.count_nonzero(frequencies)]
+    classes = ranks % architecture.classes
+    classes[seen] = _clustered(counts[seen], architecture.classes)
 
     smoothed = frequencies + _SMOOTHING
     log_shares = np.log10(smoothed / np.bincount(classes, smoothed)[classes])
@@ -129,6 +126,19 @@ def _untrained(counts: np.ndarray, architecture: Architecture, seed: int) -> Lan
     return LanguageModel(architecture, architecture.initial_parameters(seed), rows, classes, log_shares)
 
 
+def _clustered(counts: np.ndarray, size: int) -> np.ndarray:
+    """Classes for rows of predecessor counts, most frequent first, by k-means on their likelihood."""
+    classes = np.arange(len(counts)) % size
+    for _ in range(_CLUSTERING_PASSES):
+        profiles = np.eye(size)[:, classes] @ counts + _SMOOTHING
+        classes = (counts @ np.log(profiles / profiles.sum(axis=1, keepdims=True)).T).argmax(axis=1)
+        # A class that has fallen empty goes to the most frequent subword that doesn't lead one.
+        used, leaders = np.unique(classes, return_index=True)
+        empty, followers = np.setdiff1d(np.arange(size), used), np.delete(np.arange(len(counts)), leaders)
+        classes[followers[: len(empty)]] = empty[: len(followers)]
+    return classes
+
+
 def _learn(
     model: LanguageModel, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -44,21 +44,21 @@ def fit_ordinal(
     order = np.argsort(features.buckets, kind="stable")
     rows, columns, values = features.rows[order], features.buckets[order], features.values[order]
     bounds = np.searchsorted(columns, np.arange(buckets + 1))
-    penalties = sparsity * np.sqrt(np.bincount(columns, values**2, buckets) + 1)
+    sizes = np.sqrt(np.bincount(columns, values**2, buckets) + 1)
 
     # Half an example of each grade keeps the first thresholds finite and apart.
     below = np.cumsum(np.bincount(observed, minlength=grades) + 0.5)
     edges = np.concatenate([[-np.inf], np.log(below[:-1] / (below[-1] - below[:-1])), [np.inf]])
     for _ in range(sweeps):
         low, high = _cumulative(edges, observed, scores)
-        steepness = np.abs(np.bincount(columns, (1 - low - high)[rows] * values, buckets)) / penalties
-        visited = np.flatnonzero((weights != 0) | (steepness > 1))
+        steepness = np.abs(np.bincount(columns, (1 - low - high)[rows] * values, buckets)) / sizes
+        visited = np.flatnonzero((weights != 0) | (steepness > sparsity))
         for bucket in visited[np.argsort(-steepness[visited], kind="stable")]:
             own, value = (entries[bounds[bucket] : bounds[bucket + 1]] for entries in (rows, values))
             low, high = _cumulative(edges, observed[own], scores[own])
             curvature = (low * (1 - low) + high * (1 - high)) @ value**2 + _LEAST_CURVATURE
             free = weights[bucket] - (1 - low - high) @ value / curvature
-            shrunk = np.sign(free) * max(abs(free) - penalties[bucket] / curvature, 0)
+            shrunk = np.sign(free) * max(abs(free) - sparsity * sizes[bucket] / curvature, 0)
             step = np.clip(shrunk - weights[bucket], -_LONGEST_STEP, _LONGEST_STEP)
             weights[bucket] += step
             np.add.at(scores, own, step * value)
