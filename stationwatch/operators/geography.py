@@ -1,100 +1,138 @@
-"""Which stations are near each other.
+"""Bringing the values of near stations together, without a table of who is near whom.
 
-Stations that have the same stations in reach can share a *site*, and all spatial work is done
-between sites. So a thousand stations in one town, or on a placeholder position, cost as much as one.
+Stations are points on the unit sphere, in a grid of cubes; unlike on a grid of degrees, longitude 180 and
+the poles are nothing special there. A cube is four times as wide as the radius, and those that lie on top
+of each other form a cell, so a station's reach touches about two cells and at most eight. Each value is
+sent to those, and the exact distance is tested where it arrives. So the rows that are shuffled grow with
+the readings, however dense the network is.
 """
 
 import itertools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch import scratch
+from stationwatch.operators import vicinity
 from stationwatch.session import task_count
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_KM = 50.0
 
 _AXES = ("x", "y", "z")
-_CELL = [f"cell_{axis}" for axis in _AXES]
-# A grid cell with more sites than this is crowded, and is compared in shards of about this size.
-_SHARD_SITES = 64
+_CUBE_CHORDS = 4
+_ROUNDING = 1e-9
+# With at least this radius, no cube is so many places from the centre of the sphere.
+_LEAST_RADIUS_KM, _FAR = 0.02, 1_000_000
+# A cell's values are cut by time into groups of about so many, down to single times where it is crowded.
+_GROUP_VALUES = 16_384
+_LONGEST_PERIOD = 1024
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """`sites` maps each station with a valid position to its site: wsid, site.
+    """The stations with a valid position, each with a row in `visits` for every cell that it may reach.
 
-    `reach` lists, in both directions, the sites within the radius of each other: site, near_site.
-    Every site reaches itself.
+    In its own cell a station `is_host`. Its `clique` is a cube so small that all in it are neighbours.
+    The methods take tables of wsid, time (a bigint) and value, with one row per station and time.
     """
 
-    sites: DataFrame
-    reach: DataFrame
+    visits: DataFrame
+    chord: float
 
     @classmethod
     def of(cls, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> "Neighbourhoods":
-        """Equal positions always share a site. Others are merged only if some place is crowded."""
+        if radius_km < _LEAST_RADIUS_KM:
+            raise ValueError(f"the radius must be at least {_LEAST_RADIUS_KM} km")
         chord = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
-        valid = stations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-        positions = valid.groupBy("latitude", "longitude").agg(F.expr("min(wsid) AS site"))
-        sites = valid.join(positions, ["latitude", "longitude"]).select("wsid", "site")
-        points = _on_grid(positions, chord)
-        if not _shard_counts(points).where("shards > 1").isEmpty():
-            twins = scratch.materialize(_sites_with_equal_reach(_reach(points, chord)))
-            sites = sites.join(twins, "site").selectExpr("wsid", "shared_site AS site")
-            points = points.join(twins.where("site = shared_site"), "site", "left_semi")
-        return cls(scratch.materialize(sites), scratch.materialize(_reach(points, chord)))
-
-
-def _on_grid(positions: DataFrame, chord: float) -> DataFrame:
-    """Sites as points on the unit sphere, in a grid of cubes that are each one chord wide.
-
-    Unlike on a grid of degrees, longitude 180 and the poles are nothing special there.
-    """
-    return positions.selectExpr(
-        "site",
+        visits = _visits(_points(stations), chord)
+        cells = visits.groupBy("cell").agg(
+            F.expr("bool_or(is_host) AS has_hosts"),
+            F.expr(f"least({_GROUP_VALUES} div count(*) + 1, {_LONGEST_PERIOD}) AS period_length"),
+        )
+        hosted = visits.join(cells.where("has_hosts").drop("has_hosts"), "cell")
+        return cls(scratch.materialize(hosted), chord)
+
+    @property
+    def hosts(self) -> DataFrame:
+        """One row per station."""
+        return self.visits.where("is_host")
+
+    def spread(self, values: DataFrame) -> DataFrame:
+        """A copy of every value for each cell that its station visits, with its `period` there."""
+        period = F.expr("time - pmod(time, period_length)")
+        return values.select("wsid", "time", "value").join(self.visits, "wsid").withColumn("period", period)
+
+    def medians(self, values: DataFrame) -> DataFrame:
+        """The values of placed stations, with the neighbour_count and neighbour_median at their time."""
+        schema = "wsid STRING, time BIGINT, value DOUBLE, neighbour_count BIGINT, neighbour_median DOUBLE"
+        return self._by_cell(self.spread(values), vicinity.neighbour_medians, schema)
+
+    def sums_for_others(self, values: DataFrame, excluded: DataFrame) -> DataFrame:
+        """The neighbour_count and neighbour_sum of the values around each station and time that has any.
+
+        Station-times in `excluded`, which must hold those of the values, are left out before any test.
+        """
+        offers = self.spread(values).withColumn("is_host", F.lit(False))
+        reached = offers.select("cell", "period", "time").distinct().join(self.hosts, "cell")
+        takers = reached.join(excluded, ["wsid", "time"], "left_anti")
+        both = offers.unionByName(takers, allowMissingColumns=True)
+        schema = "wsid STRING, time BIGINT, value DOUBLE, neighbour_count BIGINT, neighbour_sum DOUBLE"
+        return self._by_cell(both, vicinity.neighbour_sums, schema).where("neighbour_count > 0").drop("value")
+
+    def touching_cliques(self, values: DataFrame) -> DataFrame:
+        """Each time at which two cliques have values at stations that are near: time, clique, near_clique."""
+        schema = "time BIGINT, clique BIGINT, near_clique BIGINT"
+        return self._by_cell(self.spread(values), vicinity.touching_cliques, schema, "clique")
+
+    def _by_cell(
+        self, rows: DataFrame, work: Callable[[float, pa.Table], pa.Table], schema: str, *details: str
+    ) -> DataFrame:
+        chord = self.chord
+        narrow = rows.select("cell", "period", "wsid", "time", "value", *_AXES, "is_host", *details)
+        # A crowded cell is much more work than its bytes suggest, so tasks must not be merged by size.
+        shared = narrow.repartition(task_count(rows.sparkSession), "cell", "period")
+        return shared.groupBy("cell", "period").applyInArrow(lambda group: work(chord, group), schema)
+
+
+def _points(stations: DataFrame) -> DataFrame:
+    return stations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180").selectExpr(
+        "wsid",
         "cos(radians(latitude)) * cos(radians(longitude)) AS x",
         "cos(radians(latitude)) * sin(radians(longitude)) AS y",
         "sin(radians(latitude)) AS z",
-    ).selectExpr("*", *[f"floor({axis} / {chord}D) AS cell_{axis}" for axis in _AXES])
-
-
-def _shard_counts(points: DataFrame) -> DataFrame:
-    return points.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_SHARD_SITES}) AS shards"))
+    )
 
 
-def _reach(points: DataFrame, chord: float) -> DataFrame:
-    """Find near sites by an equi-join: each visits only its own cube and the 26 around it."""
-    shard_counts = _shard_counts(points)
-    hosts = points.join(shard_counts, _CELL).selectExpr(
-        *_CELL,
-        "pmod(xxhash64(site), shards) AS shard",
-        *[f"{name} AS near_{name}" for name in ("site", *_AXES)],
-    )
-    steps = ", ".join(f"struct{step}" for step in itertools.product((-1, 0, 1), repeat=3))
-    visitors = (
-        points.selectExpr("*", f"inline(array({steps})) AS (step_x, step_y, step_z)")
-        .withColumns({f"cell_{axis}": F.expr(f"cell_{axis} + step_{axis}") for axis in _AXES})
-        .join(shard_counts, _CELL)
-        .selectExpr(*_CELL, "explode(sequence(0, shards - 1)) AS shard", "site", *_AXES)
-        # The join's output can dwarf its input, so its tasks must not be merged by input size.
-        .repartition(task_count(points.sparkSession), *_CELL, "shard")
+def _visits(points: DataFrame, chord: float) -> DataFrame:
+    """Each point in the cells of its own cube and of those next to it that come within a chord of it."""
+    width = _CUBE_CHORDS * chord * (1 + _ROUNDING)
+    off_centre = {axis: f"({axis} / {width}D - floor({axis} / {width}D) - 0.5)" for axis in _AXES}
+    options = []
+    for crossed in itertools.product((False, True), repeat=len(_AXES)):
+        across = list(itertools.compress(_AXES, crossed))
+        steps = {axis: f"IF({off_centre[axis]} < 0, -1, 1)" for axis in across}
+        gap = " + ".join(f"pow(0.5 - abs({off_centre[axis]}), 2)" for axis in across) or "0D"
+        options.append(f"struct({_cube(width, steps)} AS cube, {not across} AS is_host, sqrt({gap}) AS gap)")
+    cubes = points.selectExpr("*", f"inline(array({', '.join(options)}))").where(f"gap <= 1 / {_CUBE_CHORDS}")
+
+    heights = "transform(cube, place -> abs(2 * place + 1))"
+    upright = f"array_position({heights}, array_max({heights})) - 1"
+    stack = f"transform(cube, (place, axis) -> IF(axis = {upright}, IF(place < 0, -1, 1) * {_FAR}, place))"
+    clique = _cube(chord * (1 - _ROUNDING) / math.sqrt(3), {})
+    return cubes.groupBy(*points.columns, _number(clique).alias("clique"), _number(stack).alias("cell")).agg(
+        F.expr("bool_or(is_host) AS is_host")
     )
-    squared_distance = " + ".join(f"pow({axis} - near_{axis}, 2)" for axis in _AXES)
-    near = visitors.join(hosts, [*_CELL, "shard"]).where(f"{squared_distance} <= {chord**2}D")
-    return near.select("site", "near_site")
 
 
-def _sites_with_equal_reach(reach: DataFrame) -> DataFrame:
-    """Each site with shared_site: the first of those that reach exactly the same sites.
+def _cube(width: float, steps: dict[str, str]) -> str:
+    """SQL for the places along the axes of a point's cube, or of the one so many steps further."""
+    return f"array({', '.join(f'floor({axis} / {width}D) + {steps.get(axis, 0)}' for axis in _AXES)})"
 
-    A reach is folded into a 128-bit fingerprint as it is found, so a crowd's pairs are never
-    shuffled or stored.
-    """
-    fingerprint = "struct(bit_xor(xxhash64(1, near_site)), bit_xor(xxhash64(2, near_site)))"
-    sites = reach.groupBy("site").agg(F.expr(fingerprint).alias("fingerprint"))
-    firsts = sites.groupBy("fingerprint").agg(F.expr("min(site) AS shared_site"))
-    return sites.join(firsts, "fingerprint").select("site", "shared_site")
+
+def _number(places: str) -> Column:
+    return F.expr(f"aggregate({places}, 0L, (number, place) -> number * {2 * _FAR + 1} + place)")

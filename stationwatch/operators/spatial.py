@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwatch import scratch
-from stationwatch.functions.clock import hour_date, hour_start
+from stationwatch.functions.clock import HOURS_PER_DAY, floor_div, hour_date, hour_start
 from stationwatch.functions.statistics import TIE_MARGIN
 from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.graph import connected_components
@@ -19,43 +19,15 @@ from stationwatch.schemas import STATION_MONTH
 def with_neighbour_median(
     temperatures: DataFrame, near: Neighbourhoods, min_neighbours: int
 ) -> DataFrame:
-    """Add neighbour_count, neighbour_median and deviation, from the other stations at that hour.
-
-    Readings are never paired with each other. For each site and hour, the three middle values of
-    everything in reach are found once; a station's median without its own reading is among those.
-    """
-    placed = temperatures.select("wsid", "hour_no", "temperature").join(near.sites, "wsid")
-    tallies = placed.groupBy("site", "hour_no", "temperature").agg(F.expr("count(*) AS copies"))
-    in_reach = tallies.join(near.reach, "site").selectExpr(
-        "near_site AS site", "hour_no", "temperature", "copies"
-    )
-    ascending = Window.partitionBy("site", "hour_no").orderBy("temperature")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middles = (
-        in_reach.withColumns(
-            {"place": F.sum("copies").over(ascending), "total": F.sum("copies").over(whole)}
-        )
-        .where(F.col("total") > min_neighbours)
-        .groupBy("site", "hour_no")
-        .agg(
-            F.expr("max(total) - 1 AS neighbour_count"),
-            *[
-                F.expr(f"min(IF(place >= total div 2 + {step}, temperature, NULL)) AS middle_{step}")
-                for step in range(3)
-            ],
-        )
-    )
-    # Taking a reading out of the sorted values moves those from its own onwards down one place.
-    lower = "IF(middle_0 < temperature, middle_0, middle_1)"
-    upper = "IF(middle_1 < temperature, middle_1, middle_2)"
-    median = f"IF(neighbour_count % 2 = 1, {lower}, {lower} / 2 + {upper} / 2)"
-    return placed.join(middles, ["site", "hour_no"]).selectExpr(
+    """Add neighbour_count, neighbour_median and deviation, from the other stations at that hour."""
+    medians = near.medians(temperatures.selectExpr("wsid", "hour_no AS time", "temperature AS value"))
+    return medians.where(F.col("neighbour_count") >= max(min_neighbours, 1)).selectExpr(
         "wsid",
-        "hour_no",
-        "temperature",
+        "time AS hour_no",
+        "value AS temperature",
         "neighbour_count",
-        f"{median} AS neighbour_median",
-        f"temperature - {median} AS deviation",
+        "neighbour_median",
+        "value - neighbour_median AS deviation",
     )
 
 
@@ -116,18 +88,21 @@ def frost_events(temperatures: DataFrame, near: Neighbourhoods) -> DataFrame:
     """Regional frosts: frost days linked through a station's next day or a neighbour's same day.
 
     A station's consecutive frost days are first folded into one spell, which leaves the graph far
-    fewer nodes. Spells at one site and day are tied to one of them, which stands for the site.
+    fewer nodes. A day's spells in one clique are tied to one of them, which stands for the clique, and
+    two cliques have at most one link a day.
     """
-    days = scratch.materialize(_frost_days(temperatures).join(near.sites, "wsid", "left"))
-    placed = days.where("site IS NOT NULL")
-    delegates = placed.groupBy("site", "day").agg(F.expr("min(spell) AS a"))
-    within_site = delegates.join(placed, ["site", "day"]).selectExpr("a", "spell AS b")
-    between_sites = (
-        delegates.join(near.reach.where("site < near_site"), "site")
-        .join(delegates.selectExpr("site AS near_site", "day", "a AS b"), ["near_site", "day"])
+    days = _frost_days(temperatures).withColumn("time", F.expr("bigint(unix_date(day))"))
+    days = scratch.materialize(days.join(near.hosts.select("wsid", "clique"), "wsid", "left"))
+    placed = days.where("clique IS NOT NULL")
+    delegates = placed.groupBy("clique", "time").agg(F.expr("min(spell) AS a"))
+    within_cliques = delegates.join(placed, ["clique", "time"]).selectExpr("a", "spell AS b")
+    between_cliques = (
+        near.touching_cliques(placed.withColumnRenamed("low", "value"))
+        .join(delegates, ["clique", "time"])
+        .join(delegates.selectExpr("clique AS near_clique", "time", "a AS b"), ["near_clique", "time"])
         .select("a", "b")
     )
-    components = connected_components(within_site.union(between_sites))
+    components = connected_components(within_cliques.union(between_cliques))
     return (
         days.join(components.withColumnRenamed("node", "spell"), "spell", "left")
         .groupBy(F.coalesce("component", "spell").alias("event"))
@@ -168,31 +143,25 @@ def infill_daily_means(temperatures: DataFrame, near: Neighbourhoods) -> DataFra
     frontier that the last one left.
     """
     reported = scratch.materialize(
-        temperatures.groupBy(*STATION_MONTH, hour_date("hour_no").alias("reading_date"))
-        .agg(F.expr("avg(temperature) AS mean"))
-        .selectExpr("wsid", "reading_date", "mean", "0 AS fill_round", "0L AS source_count")
-        .join(near.sites, "wsid", "left")
+        temperatures.groupBy(*STATION_MONTH, floor_div("hour_no", HOURS_PER_DAY).alias("time"))
+        .agg(F.expr("avg(temperature) AS value"))
+        .selectExpr("wsid", "time", "value", "0 AS fill_round", "0L AS source_count")
     )
     rings = [reported]
     for fill_round in itertools.count(1):
         # A neighbour of the last ring is in that ring, in the one before it or still without a value.
-        filled = reduce(DataFrame.unionByName, rings[-2:])
-        ring = _offers(rings[-1], near).join(filled, ["wsid", "reading_date"], "left_anti")
-        ring, added = scratch.materialize_counted(ring.withColumn("fill_round", F.lit(fill_round)))
+        sums = near.sums_for_others(rings[-1], excluded=reduce(DataFrame.unionByName, rings[-2:]))
+        filled = sums.selectExpr(
+            "wsid",
+            "time",
+            "neighbour_sum / neighbour_count AS value",
+            f"{fill_round} AS fill_round",
+            "neighbour_count AS source_count",
+        )
+        ring, added = scratch.materialize_counted(filled)
         if not added:
             break
         rings.append(ring)
-    return reduce(DataFrame.unionByName, rings).drop("site")
-
-
-def _offers(ring: DataFrame, near: Neighbourhoods) -> DataFrame:
-    """For every station-day within reach of the ring, the mean of the ring's values around it."""
-    by_site = ring.groupBy("site", "reading_date").agg(
-        F.expr("sum(mean) AS total"), F.expr("count(*) AS stations")
-    )
-    return (
-        by_site.join(near.reach, "site")
-        .groupBy(F.col("near_site").alias("site"), "reading_date")
-        .agg(F.expr("sum(total) / sum(stations) AS mean"), F.expr("sum(stations) AS source_count"))
-        .join(near.sites, "site")
+    return reduce(DataFrame.unionByName, rings).selectExpr(
+        "wsid", "date_from_unix_date(time) AS reading_date", "value AS mean", "fill_round", "source_count"
     )

@@ -1,7 +1,6 @@
 """Operators that split hot keys give the same rows as plain loops, and really do spread the work."""
 
 import itertools
-import math
 import random
 from statistics import fmean
 
@@ -9,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
-from stationwatch.operators.geography import EARTH_RADIUS_KM, NEIGHBOUR_KM, Neighbourhoods
 from stationwatch.operators.graph import connected_components
 from stationwatch.operators.ordering import RUN, OrderedRows, number_rows
 from stationwatch.operators.series import temperature_series
@@ -86,24 +84,3 @@ def test_components_of_a_long_chain_and_a_star(spark):
     components = connected_components(frame(spark, links * 2, "a INT, b INT"))
     extents = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     assert rows_of(extents, "first", "size") == [(0, 300), (1000, 200)]
-
-
-def kilometres(one: tuple[float, float], other: tuple[float, float]) -> float:
-    (lat, lon), (other_lat, other_lon) = map(math.radians, one), map(math.radians, other)
-    across = math.cos(lat) * math.cos(other_lat) * math.sin((lon - other_lon) / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(math.sin((lat - other_lat) / 2) ** 2 + across))
-
-
-def test_a_crowded_town_becomes_a_few_sites_with_exactly_the_same_neighbours(spark):
-    chance = random.Random(5)
-    town = [(48 + chance.random() / 50, 11 + chance.random() / 50) for _ in range(300)]
-    country = [(47 + 2 * chance.random(), 10 + 2 * chance.random()) for _ in range(30)]
-    positions = {f"s{n}": at for n, at in enumerate([*town, *country, (48.46, 11.01)])}
-    stations = [(wsid, None, None, None, *at, None) for wsid, at in positions.items()]
-    near = Neighbourhoods.of(frame(spark, stations, schemas.STATIONS))
-
-    site, reach = dict(rows_of(near.sites, "wsid", "site")), set(rows_of(near.reach, "site", "near_site"))
-    assert len(set(site.values())) < 40
-    for one, other in itertools.product(positions, repeat=2):
-        is_near = kilometres(positions[one], positions[other]) <= NEIGHBOUR_KM
-        assert ((site[one], site[other]) in reach) == is_near
