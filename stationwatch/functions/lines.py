@@ -114,6 +114,23 @@ def reading_columns(fields: str) -> list[str]:
     ]
 
 
+def mended(line: str) -> Column:
+    """A line without the slips of spelling that spreadsheets and people bring in. No value is invented.
+
+    Those are semicolons for commas, quotes around fields, and in numbers padding, a unit after degrees,
+    a typographic minus and a decimal point in what should be an integer.
+    """
+    integers = tuple(position for position, (_, kind) in enumerate(FIELDS) if kind == "INT")
+    fields = f"split(IF(contains({line}, ','), {line}, replace({line}, ';', ',')), ',')"
+    unquoted = r"""regexp_replace(field, r'(?s)\A"(.*)"\z', '$1')"""
+    number = rf"replace(regexp_replace(trim(BOTH ' ' FROM {unquoted}), r'°C\z', ''), '\u2212', '-')"
+    by_position = rf"""
+        CASE WHEN position IN {integers} THEN regexp_replace({number}, r'\.0\z', '')
+             WHEN position > 0 AND position < {len(FIELDS)} THEN {number}
+             ELSE {unquoted} END"""
+    return F.expr(f"array_join(transform({fields}, (field, position) -> {by_position}), ',')")
+
+
 def format_line() -> Column:
     """A reading as a line that parses back to the same numbers. No field may be null."""
     padded = ("month", "day", "hour")

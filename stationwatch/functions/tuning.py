@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BIGINT_BYTES = 8
 _SIGN_BIT = -(2**63)
 
 

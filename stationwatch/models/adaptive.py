@@ -8,13 +8,14 @@ ignores a spike, while a sensor that has shifted for good is accepted after two
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stationwatch.functions.clock import HOURS_PER_DAY
 from stationwatch.functions.statistics import TIE_MARGIN, median_of_sorted, sorted_distances
 from stationwatch.functions.tuning import computed_once
 from stationwatch.operators.windows import TimeBlocks
+from stationwatch.schemas import LOG_ORDER
 
 
 @dataclass(frozen=True)
@@ -36,20 +37,25 @@ class AdaptiveModel:
         return (self.memory_days + 1) * HOURS_PER_DAY
 
     def surprises(self, temperatures: DataFrame) -> DataFrame:
-        """The hours of a series that are beyond the tolerance, with expected and tolerance."""
+        """The hours of a series that are beyond the tolerance, with expected and tolerance.
+
+        Each has its position in the log, and knows only the hours whose positions are not later.
+        """
         blocks = TimeBlocks("wsid", "hour_no", look_back=self.memory_hours)
-        first, second, third = (F.lag("temperature", back).over(blocks.window()) for back in (3, 2, 1))
-        median = F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
-        is_recent = F.col("hour_no") - F.lag("hour_no", 3).over(blocks.window()) <= HOURS_PER_DAY
-        levelled = blocks.overlap(temperatures).withColumn("level", F.when(is_recent, median))
+        hours = blocks.overlap(temperatures)
+        hours = hours.withColumn("turn", F.rank().over(blocks.window().orderBy(*LOG_ORDER)))
+
+        last_day = blocks.window().rangeBetween(-HOURS_PER_DAY, -1)
+        level = "IF(size(known) >= 3, sort_array(slice(known, -3, 3))[1], NULL)"
+        levelled = _with_known(hours, "temperature", last_day).withColumn("level", F.expr(level))
 
         same_hour = blocks.window("hour").rangeBetween(-self.memory_days * HOURS_PER_DAY, -1)
-        learned = levelled.withColumn("rises", F.collect_list(F.expr("temperature - level")).over(same_hour))
+        learned = _with_known(levelled, "temperature - level", same_hour)
         error = F.expr("abs(temperature - expected)")
         return (
             blocks.trim(learned)
+            .withColumn("rises", computed_once(F.sort_array("known")))
             .where(F.size("rises") >= self.min_days)
-            .withColumn("rises", computed_once(F.sort_array("rises")))
             .withColumn("usual_rise", median_of_sorted("rises"))
             .withColumn("expected", F.expr("level + usual_rise"))
             .where(error > self.min_degrees)
@@ -59,3 +65,10 @@ class AdaptiveModel:
             .where(error > F.col("tolerance") + TIE_MARGIN)
             .select(*temperatures.columns, "expected", "tolerance")
         )
+
+
+def _with_known(hours: DataFrame, value: str, earlier: WindowSpec) -> DataFrame:
+    """Add as `known` the values of earlier hours, oldest first, that had arrived by each hour's turn."""
+    entry = F.expr(f"IF({value} IS NOT NULL, struct(turn, {value} AS value), NULL)")
+    listed = hours.withColumn("known", F.collect_list(entry).over(earlier))
+    return listed.withColumn("known", F.expr("filter(known, entry -> entry.turn <= turn).value"))

@@ -4,10 +4,13 @@ Lines end at LF, CRLF or CR. A faulty line stops its own file and no other: a li
 UTF-8, or one from which no key can be taken. Malformed lines are sent; judging them is the
 analyzer's work.
 
-A small file is split where it is read. A large one is first cut at line ends into pieces of a few
-megabytes, so the task that reads it only copies bytes, and all work on its lines is shared out.
+Files are either rows with their content, or a folder's listing. A small file is split where it is read.
+A large one is cut at line ends into pieces of a few megabytes, which are shared out; from a folder each
+task reads just the byte range of its piece, so no file is too large.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from stationwatch.functions.lines import field_text, is_well_formed
 from stationwatch.functions.tuning import computed_once
 from stationwatch.session import task_count
 from stationwatch.settings import FeederSettings
+from stationwatch.sources.ranges import read_pieces
 
 PIECE_BYTES_SETTING = "spark.stationwatch.pieceBytes"
-# Where a published line came from.
-ORIGIN_HEADERS = ("file_name STRING", "modified_at TIMESTAMP", "line_no BIGINT")
+# Where a published line came from. Only lines that were read from a folder have a byte offset.
+ORIGIN_HEADERS = ("file_name STRING", "modified_at TIMESTAMP", "line_no BIGINT", "byte_offset BIGINT")
 
 _DEFAULT_PIECE_BYTES = 2 * 2**20
 # A line end is first looked for within this many bytes, and only then in the rest of the file.
@@ -26,6 +30,7 @@ _USUAL_LINE_BYTES = 2**16
 
 _FILE = ("file_name", "modified_at", "byte_count")
 _PIECE = [*_FILE, "piece_no"]
+_NO_LINE_STARTS = "CAST(NULL AS ARRAY<BIGINT>) AS line_starts"
 _HIDDEN = "startswith(file_name, '.')"
 _LINE_END = r"'\r\n|\r|\n'"
 # Splitting text would mend invalid bytes, so a piece that has any is split as single-byte text.
@@ -49,11 +54,10 @@ def split_files(
         files = files.withColumn("byte_count", F.length("content").cast("bigint"))
     is_large = F.col("byte_count") > piece_bytes
 
-    small = files.where(~is_large).selectExpr(*_FILE, "0L AS piece_no", "content AS piece")
+    small = _whole_files(files.where(~is_large), piece_bytes)
     pieces = _split_lines(small, settings).selectExpr("*", "0L AS lines_before", "0L AS faults_before")
     if not files.where(is_large).isEmpty():
-        cut = _cut_into_pieces(files.where(is_large), piece_bytes).repartition(task_count(spark), *_PIECE)
-        large = _split_lines(cut, settings)
+        large = _split_lines(_cut_into_pieces(files.where(is_large), piece_bytes), settings)
         pieces = pieces.unionByName(large.join(_places_in_file(large), _PIECE))
 
     is_sent = f"faults_before = 0 AND NOT {_HIDDEN}"
@@ -61,6 +65,7 @@ def split_files(
         *_PIECE,
         "line_count",
         "lines_before",
+        "line_starts",
         f"IF({is_sent} AND sound_count < line_count, lines_before + sound_count + 1, NULL) AS stop_line",
         f"slice(lines, 1, IF({is_sent}, sound_count, 0)) AS sent_lines",
     )
@@ -75,6 +80,7 @@ def to_messages(pieces: DataFrame, settings: FeederSettings = FeederSettings())
         "file_name",
         "modified_at",
         F.expr("lines_before + line_index + 1 AS line_no"),
+        F.expr("get(line_starts, line_index) AS byte_offset"),
     )
 
 
@@ -126,23 +132,41 @@ def _split_lines(pieces: DataFrame, settings: FeederSettings) -> DataFrame:
     if settings.key is None:
         faulty += f" OR {_lacks_field('line', settings.key_field)}"
     return (
-        pieces.select(*_PIECE, computed_once(F.expr(_SPLIT_PIECE)).alias("lines"))
+        pieces.select(*_PIECE, "line_starts", computed_once(F.expr(_SPLIT_PIECE)).alias("lines"))
         .withColumn("line_count", F.expr("size(lines) - int(element_at(lines, -1) = '')"))
         .withColumn("fault", F.expr(f"int(array_position(transform(lines, line -> {faulty}), true))"))
         .withColumn("sound_count", F.expr("IF(fault > 0, fault - 1, line_count)"))
     )
 
 
+def _whole_files(files: DataFrame, size: int) -> DataFrame:
+    """Files of at most `size` bytes as one piece each."""
+    numbered = files.withColumn("piece_no", F.expr("0L"))
+    if "uri" in files.columns:
+        return _read_ranges(numbered, size)
+    return numbered.selectExpr(*_PIECE, "content AS piece", _NO_LINE_STARTS)
+
+
 def _cut_into_pieces(files: DataFrame, size: int) -> DataFrame:
     """Files as pieces of whole lines, of about `size` bytes. A very long line leaves empty pieces."""
+    tasks = task_count(files.sparkSession)
+    numbered = files.withColumn("piece_no", F.expr(f"explode(sequence(0, byte_count div {size}))"))
+    if "uri" in files.columns:
+        return _read_ranges(numbered.repartition(tasks, *_PIECE), size)
     return (
-        files.withColumn("piece_no", F.expr(f"explode(sequence(0, byte_count div {size}))"))
-        .withColumn("start", F.expr(f"IF(piece_no = 0, 0, {_next_line_start(f'piece_no * {size}')})"))
+        numbered.withColumn("start", F.expr(f"IF(piece_no = 0, 0, {_next_line_start(f'piece_no * {size}')})"))
         .withColumn("stop", F.expr(_next_line_start(f"least((piece_no + 1) * {size}, byte_count)")))
-        .selectExpr(*_PIECE, "substring(content, int(start + 1), int(stop - start)) AS piece")
+        .selectExpr(*_PIECE, "substring(content, int(start + 1), int(stop - start)) piece", _NO_LINE_STARTS)
+        .repartition(tasks, *_PIECE)
     )
 
 
+def _read_ranges(numbered: DataFrame, size: int) -> DataFrame:
+    wanted = numbered.select(*_PIECE, "uri")
+    schema = wanted.selectExpr("*", "binary(NULL) AS piece", _NO_LINE_STARTS).schema
+    return wanted.mapInArrow(partial(read_pieces, size), schema)
+
+
 def _next_line_start(offset: str) -> str:
     """SQL for the first byte offset past the given one at which a line starts or the file ends."""
 

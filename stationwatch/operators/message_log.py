@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationwatch import scratch
 from stationwatch.functions.lines import field_text
 from stationwatch.operators.ordering import OrderedRows, keep_greatest
 from stationwatch.schemas import LOG_ORDER, NUMERIC_MEASURES, READING_KEY
@@ -145,11 +146,12 @@ def reconcile(parsed_messages: DataFrame, stored: DataFrame) -> DataFrame:
 def revisions(parsed_messages: DataFrame) -> DataFrame:
     """Every version of each reading that was corrected, and from when to when it held.
 
-    A message starts a version if any numeric measure differs from the message before it.
+    A message starts a version if any numeric measure differs from the message before it. The messages
+    are stored once they are parsed, so that the search for hot keys doesn't parse them again.
     """
     rows = parsed_messages.select(*READING_KEY, *LOG_ORDER, F.struct(*NUMERIC_MEASURES).alias("sent"))
     numbered = (
-        OrderedRows.of(rows, READING_KEY, LOG_ORDER)
+        OrderedRows.of(scratch.materialize(rows), READING_KEY, LOG_ORDER)
         .with_earlier(previous=("max", f"struct({', '.join(LOG_ORDER)}, sent)"))
         .with_columns(starts_version="int(NOT sent <=> previous.sent)")
         .with_earlier(versions_before=("sum", "starts_version"))

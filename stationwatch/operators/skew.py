@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwatch.session import task_count
@@ -19,6 +19,11 @@ _CENSUS_HITS = 200
 _LANES_PER_TASK = 4
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """Up to so many rows are not worth sharing among tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more than one task's share of the rows, and the lanes each one needs.
@@ -35,7 +40,7 @@ class HotKeys:
         """Take a census of the key columns. At most one row per task is collected."""
         spark = rows.sparkSession
         tasks = task_count(spark)
-        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        least_rows = hot_key_rows(spark)
         fraction = min(1.0, _CENSUS_HITS / least_rows)
         census = rows.select(F.xxhash64(*key).alias("key_hash")).sample(fraction, seed=1)
         large = census.rollup("key_hash").count().where(f"count > {least_rows * fraction}")

@@ -72,6 +72,7 @@ def with_moving_averages(
     value: str,
     slots_by_suffix: Mapping[str, int],
     earlier_totals: DataFrame | None = None,
+    few_rows: bool = False,
 ) -> DataFrame:
     """Give each row the average of its key over the slots that end with its own.
 
@@ -80,11 +81,11 @@ def with_moving_averages(
     `slot_totals` of rows seen before, which count in the averages.
 
     A hot key's rows are dealt out over lanes. They add nothing to the averages there; instead each
-    lane gets a copy of the key's slot totals.
+    lane gets a copy of the key's slot totals. With `few_rows` no key can be hot, and none is looked for.
     """
     blocks = TimeBlocks(key, "slot", look_back=max(slots_by_suffix.values()) - 1)
     placed = blocks.overlap(rows)
-    hot = HotKeys.find(placed, [key, _BLOCK])
+    hot = HotKeys([key, _BLOCK], {}) if few_rows else HotKeys.find(placed, [key, _BLOCK])
 
     members = (
         hot.deal(placed)

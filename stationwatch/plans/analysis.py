@@ -1,7 +1,7 @@
 """Moving averages over arrival time and the alerts built on them, streamed and in batch."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from stationwatch.functions.clock import SlidingWindow, slot_end
 from stationwatch.operators import alerts
 from stationwatch.operators.parsing import on_topics
 from stationwatch.operators.windows import moving_averages, slot_totals
-from stationwatch.plans.replay import log_source, replayed
+from stationwatch.plans.replay import backlog_source, log_source, replayed
 from stationwatch.settings import AnalyzerSettings
 from stationwatch.sources.datasets import Dataset
 from stationwatch.streaming import alerting, windowed
@@ -40,13 +40,25 @@ def stream_analyzer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyzer.output_by_slot()
 
 
-def stream_analyzer_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analyzer by the clock for at least one full window, and return its averages."""
-    analyzer = LiveAnalyzer(spark, scratch.new_folder(spark, LiveAnalyzer.name))
-    analyzer.run(log_source(analyzer, data_dir, min_batches=analyzer.settings.window))
+def stream_analyzer_wall_clock(
+    spark: SparkSession, data_dir: str, settings: AnalyzerSettings = DEFAULTS
+) -> DataFrame:
+    """Run the analyzer by the clock, under its ingest cap, and return its averages."""
+    analyzer = LiveAnalyzer(spark, scratch.new_folder(spark, LiveAnalyzer.name), settings)
+    analyzer.run(backlog_source(analyzer, data_dir, settings))
     return analyzer.averages.read()
 
 
+def stream_analyzer_backlog(
+    spark: SparkSession, data_dir: str, settings: AnalyzerSettings = DEFAULTS
+) -> DataFrame:
+    """Have the live analyzer work off the log in capped batches, and list each one's windows and alerts."""
+    home = scratch.new_folder(spark, LiveAnalyzer.name)
+    analyzer = LiveAnalyzer(spark, home, settings, started_at=datetime.now(UTC))
+    analyzer.run(backlog_source(analyzer, data_dir, settings))
+    return analyzer.output_by_batch()
+
+
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's mean temperature over 6 seconds, every 2 seconds."""
     return replayed(spark, data_dir, windowed.MovingAverage)

@@ -28,6 +28,22 @@ STREAM_ANALYZER_RESTART = statement(
     UNION ALL SELECT slot_end, 0, 0, 0, 1 FROM alerting_readings""",
 )
 
+STREAM_ANALYZER_BACKLOG = statement(
+    f"""
+    SELECT batch_no, msg_key, window_count, average, count(*) FILTER ({outside()}) AS alert_count
+    FROM batch_windows LEFT JOIN batched USING (batch_no, msg_key) GROUP BY ALL""",
+    batched="""
+    SELECT * FROM (
+        SELECT *, (row_number() OVER (PARTITION BY msg_partition ORDER BY msg_offset) + 9999) // 10000
+            AS batch_no
+        FROM main_messages)
+    WHERE well_formed AND msg_key IS NOT NULL""",
+    batch_windows="""
+    SELECT batch_no + step AS batch_no, msg_key, count(*) AS window_count,
+        sum(temperature) / count(*) AS average
+    FROM (SELECT *, unnest([0, 1, 2]) AS step FROM batched) GROUP BY batch_no + step, msg_key""",
+)
+
 MOVING_AVERAGE = statement("SELECT * FROM window_means")
 STREAM_MOVING_AVERAGE = MOVING_AVERAGE
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwatch import scratch
-from stationwatch.settings import MAIN_TOPIC
+from stationwatch.settings import MAIN_TOPIC, AnalyzerSettings
+from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.datasets import MESSAGE_LOG, Dataset
 from stationwatch.sources.streams import StreamSource, replay_by_time, scan_archive
 from stationwatch.streaming.job import StreamJob
@@ -24,6 +25,12 @@ def log_source(
     return source if topics is ALL_TOPICS else source.on_topics(topics)
 
 
+def backlog_source(job: StreamJob, data_dir: str, settings: AnalyzerSettings) -> StreamSource:
+    """The whole log as a backlog, taken from its first offsets under the ingest cap."""
+    archive = Dataset(job.spark, data_dir).path(MESSAGE_LOG)
+    return replay_by_offset(job.spark, archive, job.path("source"), settings.topics, settings.batch_cap)
+
+
 def replayed(
     spark: SparkSession,
     data_dir: str,

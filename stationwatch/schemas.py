@@ -18,6 +18,11 @@ STATIONS = (
     "latitude DOUBLE, longitude DOUBLE, elevation DOUBLE"
 )
 REVIEWS = "review_id BIGINT, wsid STRING, reading_time TIMESTAMP, faulty BOOLEAN"
+CONSUMER_OFFSETS = (
+    "commit_id BIGINT, consumer STRING, topic STRING, msg_partition BIGINT, msg_offset BIGINT, "
+    "committed_at TIMESTAMP"
+)
+ARCHIVED_TEMPERATURES = "wsid STRING, date STRING, year INT, month INT, day INT, hour INT, temperature DOUBLE"
 REQUESTS = "request_id BIGINT, requested_at TIMESTAMP, args ARRAY<STRING>"
 
 # Where a message stands in the log. Sorting by these columns gives "log order".

@@ -39,18 +39,28 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[int]:
-    """Compute rows once for all the actions in the block, and give their number.
+def persisted(rows: DataFrame) -> Iterator[None]:
+    """Keep rows, once an action has computed them, for the other actions in the block.
 
     The lineage stays, so whatever a lost executor held is computed again.
     """
+    if rows.is_cached:
+        yield
+        return
     rows.persist()
     try:
-        yield rows.count()
+        yield
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute rows now for all the actions in the block, and give their number."""
+    with persisted(rows):
+        yield rows.count()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results.
 

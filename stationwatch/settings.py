@@ -1,5 +1,6 @@
 """What can be tuned in the feeder and the analyzer, with the defaults."""
 
+import re
 import tomllib
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -21,6 +22,18 @@ def topic_names(topics: str) -> list[str]:
     return sorted(set(topics.split(",")))
 
 
+def is_topic_name(topic: str) -> bool:
+    """Whether brokers and folders alike can take this name as it is."""
+    return bool(re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]{0,248}", topic))
+
+
+def require_topic_name(topic: str) -> str:
+    """The name itself, or a ValueError if it is none."""
+    if not is_topic_name(topic):
+        raise ValueError(f"{topic!r} is not a topic name: use letters, digits, '.', '_' and '-'")
+    return topic
+
+
 @dataclass(frozen=True)
 class FeederSettings:
     """Where lines are published: under `key` if there is one, else under their `key_field`."""
@@ -31,6 +44,7 @@ class FeederSettings:
     key_field: int = 0
 
     def __post_init__(self) -> None:
+        require_topic_name(self.topic)
         if self.key_field < 0:
             raise ValueError("key_field counts from 0")
 
@@ -56,6 +70,7 @@ class AnalyzerSettings:
     max_rate: int = 5000
 
     def __post_init__(self) -> None:
+        require_topic_name(self.alert_topic)
         require_numeric_field(self.metric_field)
         if self.band not in BANDS:
             raise ValueError(f"band must be one of {', '.join(BANDS)}")
@@ -74,8 +89,8 @@ class AnalyzerSettings:
 
     @property
     def batch_cap(self) -> int:
-        """The most messages that one batch takes from one partition."""
-        return int(self.max_rate * self.batch_seconds)
+        """The most messages that one micro-batch, which comes once a slide, takes from one partition."""
+        return int(self.max_rate * self.batch_seconds * self.slide)
 
 
 @dataclass(frozen=True)

@@ -48,6 +48,14 @@ class Dataset:
         """Queued calls of the monthly aggregator."""
         return self._scan("month_requests", schemas.REQUESTS)
 
+    def consumer_offsets(self) -> DataFrame:
+        """The positions that consumers of the message log committed."""
+        return self._scan("consumer_offsets", schemas.CONSUMER_OFFSETS)
+
+    def archived_temperatures(self) -> DataFrame:
+        """Temperatures of old station-months, restored from an archive."""
+        return self._scan("archived_temperatures", schemas.ARCHIVED_TEMPERATURES)
+
     def events(self) -> DataFrame:
         """A keyed time series that is not weather, with the schema that its files declare."""
         return self.spark.read.parquet(self.path("events"))

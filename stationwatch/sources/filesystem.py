@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._to_path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -26,18 +29,34 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self, prefix: str) -> list[str]:
-        """The sorted names in this folder that start with prefix; none if it doesn't exist."""
-        if not self.exists():
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def names(self, prefix: str, depth: int = 0) -> list[str]:
+        """The sorted names in this folder that start with prefix; none if it doesn't exist.
+
+        With a depth, the paths from here to the partition folders so many levels below those.
+        """
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._to_path(f"{literal}/{prefix}*{'/*=*' * depth}"))
+        if not found:
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
+        # One text crosses to Python much faster than its entries would one by one.
+        jvm, paths = self._gateway.jvm, self._gateway.new_array(self._gateway.jvm.Object, len(found))
+        typed = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        jvm.System.arraycopy(typed, 0, paths, 0, len(paths))
+        listing = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return sorted("/".join(path.split("/")[-1 - depth :]) for path in listing.split("\0") if path)
+
+    def make(self) -> None:
+        self._files.mkdirs(self._path)
 
     def make_temporary(self) -> None:
         """Make this new folder and have it removed when the application exits."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._path)
+        self.make()
         self._files.deleteOnExit(self._path)
 
     def rename(self, path: str) -> None:

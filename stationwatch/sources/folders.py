@@ -1,39 +1,68 @@
-"""Folders of station files, as rows of file_name, modified_at, byte_count and content.
+"""Folders of station files, as rows of file_name, modified_at, byte_count and uri.
 
-Files are read as bytes, because a text scan would hide invalid UTF-8, drop byte-order marks and
-lose line numbers. Spark's listing leaves out names that start with '.' or '_', and reads files of
-up to 2 GB.
+Spark's file sources won't do here. They hide names that start with '_', a text scan mends invalid UTF-8,
+drops byte-order marks and loses line numbers, and a binary scan takes a file as one value. So a folder is
+only listed, and tasks read byte ranges of its files through Arrow's file systems.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import quote
 
-from stationwatch.sources.streams import StreamSource, batch_bytes
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-MAX_FILE_BYTES = 2**31 - 1
+from stationwatch.operators.ordering import OrderedRows
+from stationwatch.session import task_count
+from stationwatch.sources.filesystem import Location
+from stationwatch.sources.streams import PolledBatch, StreamSource, batch_bytes
+from stationwatch.sources.tables import Layout, Table
 
-# By default a stream skips files dated over a week before its newest, such as restored backups.
-_ANY_AGE = "100000d"
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILE_COLUMNS = (
-    "substring_index(path, '/', -1) AS file_name",
-    "modificationTime AS modified_at",
-    "length AS byte_count",
-    "content",
-)
+_LISTING = "file_name STRING, modified_at TIMESTAMP, byte_count BIGINT, uri STRING"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that are in a folder now."""
-    return spark.read.format("binaryFile").load(folder).selectExpr(*_FILE_COLUMNS)
+    """The files that are in a folder now, except those whose name starts with a dot."""
+    uri = re.sub("^s3[an]:", "s3:", Location(spark, folder).uri()).rstrip("/")
+    file_system, path = fs.FileSystem.from_uri(uri)
+    entries = file_system.get_file_info(fs.FileSelector(path))
+    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(".")]
+    listing = {
+        "file_name": pa.array([file.base_name for file in files], pa.string()),
+        "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+        "byte_count": pa.array([file.size for file in files], pa.int64()),
+        "uri": pa.array([f"{uri}/{quote(file.base_name)}" for file in files], pa.string()),
+    }
+    return spark.createDataFrame(pa.table(listing), _LISTING)
 
 
-def watch_folder(spark: SparkSession, folder: str) -> StreamSource:
+def watch_folder(spark: SparkSession, folder: str, progress_folder: str) -> StreamSource:
     """The files of a folder as they appear, oldest first, in batches that suit the cluster."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .option("maxBytesPerTrigger", batch_bytes(spark))
-        .option("maxFileAge", _ANY_AGE)
-        .load(folder)
-    )
-    return StreamSource(files.selectExpr(*_FILE_COLUMNS))
+    return StreamSource.polling(spark, _NewFiles(spark, folder, progress_folder))
+
+
+class _NewFiles:
+    """Gives every file name to one batch, and remembers which."""
+
+    def __init__(self, spark: SparkSession, folder: str, progress_folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._taken = Table(spark, f"{progress_folder}/taken_files", Layout(f"{_LISTING}, batch BIGINT"))
+
+    def look(self, number: int) -> bool:
+        if self._taken.has(str(number)):
+            return False
+        new = read_folder(self._spark, self._folder).join(self._taken.read(), "uri", "left_anti")
+        queued = new.withColumn("first", F.expr(f"explode(array({number}))"))
+        queue = OrderedRows.of(queued, ["first"], ["modified_at", "file_name"])
+        # A huge file counts as one full batch, so that it leaves no batch after it empty.
+        full = batch_bytes(self._spark)
+        sized = queue.with_earlier(bytes_before=("sum", f"least(byte_count, {full})")).rows()
+        batch = F.expr(f"first + coalesce(bytes_before, 0) div {full}")
+        self._taken.write(sized.withColumn("batch", batch), str(number))
+        return True
+
+    def batch(self, number: int) -> PolledBatch:
+        files = self._taken.read().where(F.col("batch") == number).drop("batch")
+        return PolledBatch(files.repartition(task_count(self._spark), "file_name"), files.count())

@@ -81,6 +81,11 @@ class ReadingStore(KeyedTable):
         return rows.repartitionByRange(*self.layout.file_order[:-1], run.desc())
 
 
+def cold_table(spark: SparkSession, home: str) -> KeyedTable:
+    """Readings that have expired from the store, laid out like it."""
+    return KeyedTable(spark, f"{home}/cold_readings", ReadingStore.LAYOUT, READING_KEY, LOG_ORDER)
+
+
 def monthly_table(spark: SparkSession, home: str) -> KeyedTable:
     """Temperature statistics by station and month, each station's months newest first."""
     layout = Layout(schemas.MONTHLY, sort_by=("wsid", "year DESC", "month DESC"))
@@ -98,6 +103,6 @@ def quarantine_table(spark: SparkSession, home: str) -> Table:
     """Malformed messages, unchanged, with what is wrong in each."""
     layout = Layout(
         "topic STRING, msg_partition BIGINT, msg_offset BIGINT, msg_key STRING, msg_value STRING, "
-        "reason STRING, field_no INT"
+        "reason STRING, field_no INT, arrived_at TIMESTAMP"
     )
     return Table(spark, f"{home}/quarantine", layout)

@@ -1,7 +1,7 @@
-"""Streams over Parquet archives, in batches of a size that the cluster can hold.
+"""Sources of micro-batches, and streams over Parquet archives in batches that the cluster can hold.
 
 An archive's rows lie in any order. `scan_archive` streams them as they lie, which is enough for
-jobs that don't depend on order. The replays first cut the archive into segments and then hand them
+jobs that don't depend on order. A replay first cuts the archive into segments and then hands them
 to the running stream one at a time, so that each segment is one micro-batch of any number of files.
 """
 
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import NamedTuple, Protocol
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from stationwatch import schemas
 from stationwatch.functions.clock import slot_number
-from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.parsing import on_topics
 from stationwatch.session import task_count
 from stationwatch.settings import SLOT
@@ -70,18 +70,43 @@ class Segments:
         Location(self.spark, f"{self.folder}/{old}").rename(f"{self.folder}/{new}")
 
 
+class PolledBatch(NamedTuple):
+    """The rows that a poller has for one micro-batch, and their number."""
+
+    rows: DataFrame
+    size: int
+
+
+class Poller(Protocol):
+    """Input that none of Spark's stream sources can deliver, read as a table in every micro-batch."""
+
+    def look(self, number: int) -> bool:
+        """Share out what is new among the batches from this one on, for good. False if that was done."""
+
+    def batch(self, number: int) -> PolledBatch:
+        """What was given to a batch, possibly nothing."""
+
+
 @dataclass(frozen=True)
 class StreamSource:
     """A streaming DataFrame and what is known about its micro-batches.
 
     `single_batch` says that there will be only one. `cut_on` says that they follow each other in
-    time and end only at multiples of this duration.
+    time and end only at multiples of this duration. `lanes` are conditions that together cover all
+    messages, such that no batch brings a lane an older message than the batch before. With a `poller`,
+    the rows only set the pace.
     """
 
     rows: DataFrame
     single_batch: bool = False
     cut_on: timedelta | None = None
+    lanes: tuple[str, ...] = ()
     segments: Segments | None = None
+    poller: Poller | None = None
+
+    @classmethod
+    def polling(cls, spark: SparkSession, poller: Poller, lanes: tuple[str, ...] = ()) -> "StreamSource":
+        return cls(_beats(spark), lanes=lanes, poller=poller)
 
     def on_topics(self, topics: str) -> "StreamSource":
         """Only the messages of the topics in a comma-separated list."""
@@ -91,6 +116,13 @@ class StreamSource:
         """Report each batch's rows as `CONSUMED`. Spark's own count includes an archive's other topics."""
         return replace(self, rows=self.rows.observe(CONSUMED, F.expr("count(*) AS records")))
 
+    def with_idle_batches(self) -> "StreamSource":
+        """Have a batch at every trigger, also when there is no input."""
+        if self.poller or self.segments:
+            return self
+        nothing = _beats(self.rows.sparkSession).where("value < 0").select()
+        return replace(self, rows=self.rows.unionByName(nothing, allowMissingColumns=True))
+
     def keeps_slots_whole(self, slot: timedelta) -> bool:
         """Whether slots of this length come in order and each within one batch."""
         return self.single_batch or (self.cut_on is not None and not self.cut_on % slot)
@@ -144,17 +176,6 @@ def replay_by_time(
     return replace(Segments(spark, folder).source(schema, cut), cut_on=slot)
 
 
-def replay_by_offset(
-    spark: SparkSession, path: str, folder: str, topics: str, batch_cap: int
-) -> StreamSource:
-    """Stream archived topics from their first offsets, at most `batch_cap` per partition a batch.
-
-    Messages are counted, not offsets, so holes in the offsets use up nothing.
-    """
-
-    def cut() -> DataFrame:
-        messages = on_topics(spark.read.schema(schemas.MESSAGES).parquet(path), topics)
-        numbered = number_rows(messages, ["topic", "msg_partition"], ["msg_offset"], "place")
-        return numbered.withColumn(_SEGMENT, F.expr(f"(place - 1) div {batch_cap}")).drop("place")
-
-    return Segments(spark, folder).source(schemas.MESSAGES, cut)
+def _beats(spark: SparkSession) -> DataFrame:
+    """A stream that has one row for every trigger."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

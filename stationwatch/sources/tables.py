@@ -1,13 +1,19 @@
 """Parquet tables that can be written again after a failure without doubling anything.
 
-Every write is one more partition, ``write=<number>-<label>``. It is written under a hidden name and
+Every write is one more folder, ``write=<number>.<first>-<label>``. It is written under a hidden name and
 renamed when complete, so readers never see half of it, and a write whose label is already there is
-skipped. Streams label their writes by micro-batch, which makes a replayed batch harmless. A table
-takes one writer at a time, on a file system that renames folders atomically.
+skipped. Streams label their writes by micro-batch, which makes a replayed batch harmless. In the
+partitions that it holds, a write replaces those numbered from `first` on; that is how small writes are
+merged. A table takes one writer at a time, on a file system that renames folders atomically.
 """
 
+import re
+import time
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +23,9 @@ from stationwatch.schemas import column_types
 from stationwatch.sources.filesystem import Location
 
 WRITE = "write"
-_COMPACTED = ".compacted"
-_MAX_UNCOMPACTED_WRITES = 16
+_MERGE_EVERY = 8
+# Upserts up to this size, and at most this share of what they change, are joined to it instead of sorted in.
+_FEW_UPSERT_BYTES, _FEW_UPSERT_SHARE = 8 * 2**20, 1 / 8
 
 
 @dataclass(frozen=True)
@@ -44,108 +51,258 @@ class Layout:
         ]
 
 
+class _Write(NamedTuple):
+    number: int
+    first: int
+    label: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        number, first, label = re.fullmatch(rf"{WRITE}=(\d+)\.(\d+)-(.+)", name).groups()
+        return cls(int(number), int(first), label)
+
+    @property
+    def name(self) -> str:
+        return f"{WRITE}={self.number:019d}.{self.first}-{self.label}"
+
+
+# Writes, oldest first, by the partition folder in which they count. That of a table without any is "".
+_Pieces = dict[str, list[_Write]]
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
+    return spark.range(0).selectExpr(*nulls).where("false")
+
+
 class Table:
-    """A table that holds all the rows ever written to it."""
+    """A table that holds all the rows ever written to it.
+
+    Every few writes, the newest ones of a crowded partition are merged with older ones of like size. So
+    the folders that a read needs, and the times that a row is rewritten, grow with the logarithm of the
+    writes. Of the folders that this replaces, an object removes those that it wrote itself.
+    """
+
+    # How long a replaced folder stays, for the readers that have already listed it.
+    grace_seconds = 600.0
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._made_here: set[str] = set()
-        self._labels: set[str] = set()
+        self._made_at: dict[_Write, float] = {}
+        self._numbers: dict[str, int] = {}
         self._last_number = 0
 
     def write(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, unless a write with this label exists. Return how many were added."""
-        # A stream lists the folder only once, or each of its batches would be slower than the last.
-        if not (label and self._labels):
-            for name in self._writes():
-                self._remember(name)
-        if label in self._labels:
+        if self.has(label):
             return 0
-        staged, added = self._stage(rows)
-        self._publish(staged, f"{WRITE}={self._last_number + 1:010d}-{label or uuid.uuid4().hex}")
+        number = self._last_number + 1
+        added = self._add(rows, number, number, label)
+        if not number % _MERGE_EVERY:
+            self._remove_replaced()
+            self._merge(self._newest_of_like_size)
         return added
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows, optionally as they stood before the write with a given label."""
+        """The table's rows, optionally as they stood before the latest write, if that has this label."""
         return self._combine(self._needed(self._writes(before)))
 
+    def has(self, label: str | None) -> bool:
+        """Whether a write with this label exists."""
+        # A stream lists the folder only once, and after that knows its own writes.
+        if not (label and self._numbers):
+            for write in self._writes():
+                self._remember(write)
+        return label in self._numbers
+
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return not self._writes()
 
-    def last_label(self) -> str:
-        """The label of the latest write."""
-        return _label_of(self._writes()[-1])
-
-    def _needed(self, writes: list[str]) -> list[str]:
-        return writes
+    def replaced_folders(self) -> list[str]:
+        """The folders that no read needs any more."""
+        return [f"{self.path}/{write.name}/{name}" for write, name in self._replaced(self._writes())]
 
-    def _combine(self, writes: list[str]) -> DataFrame:
-        return self._scan(writes).drop(WRITE)
+    def drop_partitions(self, unwanted: Callable[..., bool]) -> None:
+        """Empty the partitions for whose values, given as texts, `unwanted` holds. No row is rewritten."""
+        writes = self._writes()
+        dropped = [name for name in self._needed(writes) if unwanted(*re.findall("=([^/]*)", name))]
+        if dropped:
+            staged = self._staging_folder()
+            for name in dropped:
+                Location(self.spark, f"{staged.path}/{name}").make()
+            self._publish(staged, writes[-1].number + 1, 0)
+            self._remove_replaced(through=self._last_number)
 
-    def _writes(self, before: str | None = None) -> list[str]:
-        names = Location(self.spark, self.path).names(f"{WRITE}=")
-        labels = [_label_of(name) for name in names]
-        return names[: labels.index(before)] if before in labels else names
+    def _combine(self, pieces: _Pieces) -> DataFrame:
+        return self._scan(pieces).drop(WRITE)
 
-    def _scan(self, writes: list[str]) -> DataFrame:
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _writes(self, before: str | None = None) -> list[_Write]:
+        writes = [_Write.named(name) for name in Location(self.spark, self.path).names(f"{WRITE}=")]
+        ends = [write.number for write in writes if write.label == before]
+        earlier = (write for write in writes if not ends or write.number < ends[0])
+        return sorted(earlier, key=lambda write: (write.number, -write.first))
+
+    def _pieces(self, writes: list[_Write]) -> _Pieces:
+        if not self.layout.partition_by:
+            return {"": writes} if writes else {}
+        holders = defaultdict(set)
+        for path in Location(self.spark, self.path).names(f"{WRITE}=", len(self.layout.partition_by)):
+            name, _, partition = path.partition("/")
+            holders[partition].add(name)
+        pieces = {key: [write for write in writes if write.name in names] for key, names in holders.items()}
+        return {partition: held for partition, held in pieces.items() if held}
+
+    def _needed(self, writes: list[_Write]) -> _Pieces:
+        needed: _Pieces = {}
+        for partition, held in self._pieces(writes).items():
+            later = needed[partition] = held[-1:]
+            for write in reversed(held):
+                if write.first < later[0].first:
+                    later.insert(0, write)
+        return needed
+
+    def _paths(self, pieces: _Pieces) -> list[str]:
+        return [f"{self.path}/{write.name}/{name}" for name, writes in pieces.items() for write in writes]
+
+    def _bytes(self, pieces: _Pieces) -> int:
+        return sum(Location(self.spark, path).size() for path in self._paths(pieces))
+
+    def _scan(self, pieces: _Pieces) -> DataFrame:
         schema = f"{self.layout.schema}, {WRITE} STRING"
-        if not writes:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
-            return self.spark.range(0).selectExpr(*nulls).where("false")
+        if not pieces:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{name}" for name in writes])
-        return rows.selectExpr(*self.layout.columns, WRITE)
+        return reader.parquet(*self._paths(pieces)).selectExpr(*self.layout.columns, WRITE)
 
-    def _stage(self, rows: DataFrame) -> tuple[Location, int]:
+    def _add(self, rows: DataFrame, number: int, first: int, label: str | None = None) -> int:
         types = column_types(self.layout.schema)
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])
         written = Observation()
         rows = rows.observe(written, F.expr("count(*) AS rows"))
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*self.layout.file_order)
-        staged = Location(self.spark, f"{self.path}/_staged-{uuid.uuid4().hex}")
+        staged = self._staging_folder()
         rows.write.partitionBy(*self.layout.partition_by).parquet(staged.path)
-        return staged, written.get["rows"]
+        self._publish(staged, number, first, label)
+        return written.get["rows"]
+
+    def _staging_folder(self) -> Location:
+        return Location(self.spark, f"{self.path}/_staged-{uuid.uuid4().hex}")
+
+    def _publish(self, staged: Location, number: int, first: int, label: str | None = None) -> None:
+        write = _Write(number, first, label or uuid.uuid4().hex)
+        staged.rename(f"{self.path}/{write.name}")
+        self._made_at[write] = time.monotonic()
+        self._remember(write)
+
+    def _remember(self, write: _Write) -> None:
+        self._numbers[write.label] = write.number
+        self._last_number = max(self._last_number, write.number)
+
+    def _merge(self, choose: Callable[[str, list[_Write]], list[_Write]]) -> None:
+        """In each partition, replace by one write as many of the newest as `choose` returns."""
+        writes = self._writes()
+        by_first: dict[int, _Pieces] = defaultdict(dict)
+        for partition, held in self._needed(writes).items():
+            if len(chosen := choose(partition, held)) > 1:
+                by_first[chosen[0].first][partition] = chosen
+        for first, pieces in by_first.items():
+            self._add(self._cluster(self._combine(pieces)), writes[-1].number, first)
+
+    def _newest_of_like_size(self, partition: str, writes: list[_Write]) -> list[_Write]:
+        if len(writes) < _MERGE_EVERY:
+            return []
+        sizes = [self._bytes({partition: [write]}) for write in writes]
+        start = len(writes) - _MERGE_EVERY + 1
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return writes[start:]
+
+    def _remove_replaced(self, through: int | None = None) -> None:
+        """Remove what this very object wrote and the writes up to a number have replaced.
+
+        By default that spares the readers within their grace, and a replay of the latest write.
+        """
+        if through is None:
+            long_ago = time.monotonic() - self.grace_seconds
+            aged = (write.number for write, made_at in self._made_at.items() if made_at <= long_ago)
+            through = min(max(aged, default=0), self._last_number - 1)
+        for write, partition in self._replaced([it for it in self._writes() if it.number <= through]):
+            self._remove(write, partition)
+
+    def _replaced(self, writes: list[_Write]) -> list[tuple[_Write, str]]:
+        """What a read of these writes leaves out: a partition of a write, or with "" all of it."""
+        needed = self._needed(writes)
+        whole = set(writes).difference(*needed.values())
+        parts = [(write, name) for name, held in self._pieces(writes).items() for write in set(held) - whole]
+        return [(write, "") for write in sorted(whole)] + [it for it in parts if it[0] not in needed[it[1]]]
+
+    def _remove(self, write: _Write, partition: str = "") -> None:
+        if write in self._made_at:
+            Location(self.spark, f"{self.path}/{write.name}/{partition}").remove()
+            if not partition:
+                del self._made_at[write], self._numbers[write.label]
+
+
+class LogTable(Table):
+    """Rows with a position, such as an offset or a time. A write's number is above all of its positions.
+
+    So a reader that wants only the newest rows knows from the names which folders to skip. Writes are
+    never merged.
+    """
 
-    def _publish(self, staged: Location, name: str) -> None:
-        staged.rename(f"{self.path}/{name}")
-        self._made_here.add(name)
-        self._remember(name)
+    def write(self, rows: DataFrame, label: str | None = None, end: int = 0) -> int:
+        """Add rows whose positions are all below `end`."""
+        if self.has(label):
+            return 0
+        number = max(end, self._last_number + 1)
+        return self._add(rows, number, number, label)
 
-    def _remember(self, write: str) -> None:
-        self._labels.add(_label_of(write))
-        self._last_number = max(self._last_number, _number_of(write))
+    @property
+    def end(self) -> int:
+        """A position above all that were there when `has` or `write` was last called."""
+        return self._last_number
 
-    def _remove_outdated(self) -> None:
-        """Remove the writes of this very object that not even a replay of the last one reads."""
-        *earlier, last = self._writes()
-        outdated = self._made_here - {last, *self._needed(earlier)}
-        for name in outdated:
-            Location(self.spark, f"{self.path}/{name}").remove()
-        self._made_here -= outdated
+    def read_from(self, position: int, before: str | None = None) -> DataFrame:
+        """The writes that may hold this position or a later one. They can hold earlier ones too."""
+        writes = [write for write in self._writes(before) if write.number > position]
+        return self._combine(self._needed(writes))
+
+    def forget(self, position: int) -> None:
+        """Remove what this very object wrote and no read from this position on needs."""
+        for write in [write for write in self._made_at if write.number <= position]:
+            self._remove(write)
 
 
 class StateTable(Table):
-    """What a stream carries from batch to batch. Each write replaces the one before."""
+    """A few rows that a stream carries from batch to batch. Each write replaces the one before."""
+
+    grace_seconds = 0.0
 
     def write(self, rows: DataFrame, label: str | None = None) -> int:
-        added = super().write(rows, label)
-        self._remove_outdated()
+        if self.has(label):
+            return 0
+        added = self._add(rows, self._last_number + 1, 0, label)
+        self._remove_replaced()
         return added
 
-    def _needed(self, writes: list[str]) -> list[str]:
-        return writes[-1:]
+    def version(self, label: str | None = None) -> int:
+        """The number, from 1, of the write with this label, or else that of the next write."""
+        return self._numbers[label] if self.has(label) else self._last_number + 1
 
 
 class KeyedTable(Table):
     """A table of upserts: a write replaces the rows that earlier ones hold for the same key.
 
-    The row with the greatest `precedence` columns wins, and among equals the one written last.
-    An upsert costs only its own size; readers settle the winners until `compact` does it for good.
-    With `auto_compact`, which suits tables that are read as often as written, it runs by itself.
+    The row with the greatest `precedence` columns wins, and among equals those written last. An upsert
+    costs only its own size. Readers settle the winners, but only in partitions with several writes.
     """
 
     def __init__(
@@ -155,48 +312,40 @@ class KeyedTable(Table):
         layout: Layout,
         key: tuple[str, ...],
         precedence: tuple[str, ...] = (),
-        auto_compact: bool = False,
     ):
         super().__init__(spark, path, layout)
         self.key = key
         self.precedence = precedence
-        self.auto_compact = auto_compact
 
-    def write(self, rows: DataFrame, label: str | None = None) -> int:
-        """Upsert rows that hold at most one version of each key."""
-        added = super().write(rows, label)
-        if self.auto_compact:
-            self._remove_outdated()
-            if len(self._needed(self._writes())) > _MAX_UNCOMPACTED_WRITES:
-                self.compact()
-        return added
+    def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """Like `read`, for just the keys that occur in `wanted`. The others' versions are not settled."""
+        versions = self._scan(self._needed(self._writes(before)))
+        return self._winners(self._matching(versions, wanted.select(*self.key).distinct(), "left_semi"))
 
     def compact(self) -> None:
-        """Rewrite the winning rows in table order, so that reading them needs no shuffle."""
-        writes = self._needed(self._writes())
-        if len(writes) > 1:
-            staged, _ = self._stage(self._cluster(self._combine(writes)))
-            self._publish(staged, writes[-1] + _COMPACTED)
+        """Settle the partitions that have several writes, so that reading them needs no shuffle."""
+        self._merge(lambda partition, writes: writes)
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.layout.file_order, *self.key)
 
-    def _needed(self, writes: list[str]) -> list[str]:
-        compacted = [place for place, name in enumerate(writes) if name.endswith(_COMPACTED)]
-        return writes[max(compacted, default=0) :]
-
-    def _combine(self, writes: list[str]) -> DataFrame:
-        rows = self._scan(writes)
-        if len(writes) > 1:
-            # A write holds a key only once, so sorting before the shuffle would remove next to nothing.
-            versions = rows.repartition(*self.key)
-            rows = keep_greatest(versions, self.key, (*self.precedence, WRITE), keep_ties=True)
-        return rows.drop(WRITE)
-
-
-def _number_of(write: str) -> int:
-    return int(write.removeprefix(f"{WRITE}=").partition("-")[0])
-
-
-def _label_of(write: str) -> str:
-    return write.partition("-")[2].removesuffix(_COMPACTED)
+    def _combine(self, pieces: _Pieces) -> DataFrame:
+        changes = {name: writes[1:] for name, writes in pieces.items() if len(writes) > 1}
+        settled = super()._combine({name: pieces[name] for name in pieces if name not in changes})
+        if not changes:
+            return settled
+        bases = {name: pieces[name][:1] for name in changes}
+        if self._bytes(changes) > min(_FEW_UPSERT_BYTES, _FEW_UPSERT_SHARE * self._bytes(bases)):
+            return settled.union(self._winners(self._scan({name: pieces[name] for name in changes})))
+        base, upserts = self._scan(bases), self._scan(changes)
+        contested = self._winners(self._matching(base, upserts, "left_semi").union(upserts))
+        return settled.union(self._matching(base, upserts, "left_anti").drop(WRITE)).union(contested)
+
+    def _matching(self, rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+        keys = keyed.selectExpr(*[f"{name} AS other_{name}" for name in self.key])
+        return rows.join(keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in self.key)), how)
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        # A write holds a key only once, so sorting before the shuffle would remove next to nothing.
+        gathered = versions.repartition(*self.key)
+        return keep_greatest(gathered, self.key, (*self.precedence, WRITE), keep_ties=True).drop(WRITE)

@@ -4,19 +4,31 @@ A message is a row of msg_key, which may be null, and msg_value. Any other colum
 as its headers.
 """
 
-import re
+import hashlib
+import itertools
 from collections.abc import Mapping, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stationwatch import schemas
-from stationwatch.session import task_count
-from stationwatch.settings import TOPIC_PARTITIONS, topic_names
+from stationwatch.session import persisted, task_count
+from stationwatch.settings import TOPIC_PARTITIONS, is_topic_name, require_topic_name, topic_names
+from stationwatch.sources.capped import CappedLog
 from stationwatch.sources.streams import StreamSource, batch_bytes
-from stationwatch.sources.tables import WRITE, Layout, Table
+from stationwatch.sources.tables import WRITE, Layout, LogTable
+
+# The bits of monotonically_increasing_id that count the rows within a task.
+_ROW_IN_TASK = 2**33 - 1
+
+
+class IngestCap(NamedTuple):
+    """The most messages that a batch takes from one partition, and a folder for the reader's progress."""
+
+    messages: int
+    folder: str
 
 
 class Topics(Protocol):
@@ -30,7 +42,7 @@ class Topics(Protocol):
         `label` names the delivery, so that a log which remembers labels can skip a repeated one.
         """
 
-    def subscribe(self, topics: str) -> StreamSource:
+    def subscribe(self, topics: str, cap: IngestCap | None = None) -> StreamSource:
         """One stream of the topics in a comma-separated list, from their earliest messages."""
 
     def read(self, topic: str, *headers: str) -> DataFrame:
@@ -40,65 +52,71 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics as Parquet tables under one folder, with exactly-once delivery.
 
-    Offsets rise from one message of a key to the next, with holes. A topic takes one publisher at
-    a time.
+    A message's offset is its place in the whole topic. A topic takes one publisher at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int):
         self.spark = spark
         self.folder = folder
         self.partitions = partitions
-        self._tables: dict[tuple[str, ...], Table] = {}
-        self._next_offsets: dict[str, int] = {}
+        self._tables: dict[tuple[str, ...], LogTable] = {}
 
     def publish(
         self, topic: str, messages: DataFrame, order: Sequence[str] = (), label: str | None = None
     ) -> int:
         headers = [f"{name} {kind}" for name, kind in messages.dtypes if name in _headers(messages)]
+        table = self._table(topic, *headers)
+        if table.has(label):
+            return 0
         if order:
             # Ranges spread even a single key over many tasks, and keep its files in order.
             by_key = ["msg_key", *order]
-            messages = messages.repartitionByRange(*by_key).sortWithinPartitions(*by_key)
-        placed = messages.withColumn("topic", F.lit(topic)).selectExpr(
-            "*",
-            f"pmod(hash(msg_key), {self.partitions}) AS msg_partition",
-            f"{self._next_offset(topic)} + monotonically_increasing_id() AS msg_offset",
-            "current_timestamp() AS arrived_at",
-        )
-        offsets = Observation()
-        placed = placed.observe(offsets, F.expr("max(msg_offset) AS last"))
-        sent = self._table(topic, *headers).write(placed, label)
-        if sent:
-            self._next_offsets[topic] = offsets.get["last"] + 1
-        return sent
-
-    def subscribe(self, topics: str) -> StreamSource:
-        names = ",".join(map(_checked_name, topic_names(topics)))
+            ranges = messages.repartitionByRange(task_count(self.spark), *by_key)
+            messages = ranges.sortWithinPartitions(*by_key)
+        with persisted(messages):
+            counts = dict(messages.groupBy(F.spark_partition_id()).count().collect())
+            if not counts:
+                return 0
+            sizes = [counts.get(task, 0) for task in range(max(counts) + 1)]
+            *firsts, end = itertools.accumulate(sizes, initial=table.end)
+            first = f"array({', '.join(f'{offset}L' for offset in firsts)})[spark_partition_id()]"
+            placed = messages.withColumn("topic", F.lit(topic)).selectExpr(
+                "*",
+                f"pmod(hash(msg_key), {self.partitions}) AS msg_partition",
+                f"{first} + (monotonically_increasing_id() & {_ROW_IN_TASK}) AS msg_offset",
+                "current_timestamp() AS arrived_at",
+            )
+            return table.write(placed, label, end)
+
+    def subscribe(self, topics: str, cap: IngestCap | None = None) -> StreamSource:
+        names = [require_topic_name(topic) for topic in topic_names(topics)]
+        if cap:
+            capped = CappedLog(self.spark, cap.folder, topics, self._read_from, cap.messages)
+            return StreamSource.polling(self.spark, capped, _partition_lanes(topics, self.partitions))
         reader = self.spark.readStream.schema(schemas.MESSAGES)
         reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return StreamSource(reader.parquet(f"{self.folder}/{{{names}}}/{WRITE}=*"))
+        rows = reader.parquet(f"{self.folder}/{{{','.join(names)}}}/{WRITE}=*")
+        # Files are taken oldest first, and all messages of a write arrive at once.
+        return StreamSource(rows, lanes=tuple(f"topic = '{name}'" for name in names))
 
     def read(self, topic: str, *headers: str) -> DataFrame:
         return self._table(topic, *headers).read()
 
-    def _table(self, topic: str, *headers: str) -> Table:
-        layout = Layout(", ".join([schemas.MESSAGES, *headers]))
-        table = Table(self.spark, f"{self.folder}/{_checked_name(topic)}", layout)
-        return self._tables.setdefault((topic, *headers), table)
+    def _read_from(self, topic: str, offset: int) -> DataFrame:
+        return self._table(topic).read_from(offset)
 
-    def _next_offset(self, topic: str) -> int:
-        if topic not in self._next_offsets:
-            table = self._table(topic)
-            last = None if table.is_new() else table.read().agg(F.max("msg_offset")).first()[0]
-            self._next_offsets[topic] = 0 if last is None else last + 1
-        return self._next_offsets[topic]
+    def _table(self, topic: str, *headers: str) -> LogTable:
+        # A name that comes from data may be anything, and must not lead out of the folder.
+        name = topic if is_topic_name(topic) else f"+{hashlib.sha256(topic.encode()).hexdigest()}"
+        table = LogTable(self.spark, f"{self.folder}/{name}", Layout(", ".join([schemas.MESSAGES, *headers])))
+        return self._tables.setdefault((topic, *headers), table)
 
 
 class KafkaTopics:
-    """Topics in Kafka, with at-least-once delivery. Needs Spark's Kafka connector.
+    """Topics of so many `partitions` in Kafka, with at-least-once delivery. Needs Spark's Kafka connector.
 
-    A subscription takes at most `max_batch` messages per micro-batch, which the connector shares
-    among the partitions by their backlog. Large partitions are read by several tasks each.
+    The connector knows a cap only as a total, which it shares among the partitions by their backlog.
+    Large partitions are read by several tasks each.
     """
 
     connector = "kafka"
@@ -115,11 +133,11 @@ class KafkaTopics:
         self,
         spark: SparkSession,
         brokers: str,
-        max_batch: int | None = None,
+        partitions: int = TOPIC_PARTITIONS,
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.max_batch = max_batch
+        self.partitions = partitions
         self.options = {"kafka.bootstrap.servers": brokers, **(options or {})}
 
     def publish(
@@ -137,12 +155,13 @@ class KafkaTopics:
         records.write.format(self.connector).mode("append").options(topic=topic, **self.options).save()
         return sent.get["count"]
 
-    def subscribe(self, topics: str) -> StreamSource:
+    def subscribe(self, topics: str, cap: IngestCap | None = None) -> StreamSource:
+        lanes = _partition_lanes(topics, self.partitions)
         options = {"subscribe": ",".join(topic_names(topics)), "startingOffsets": "earliest"}
-        if self.max_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_batch)
+        if cap:
+            options["maxOffsetsPerTrigger"] = str(cap.messages * len(lanes))
         records = self._load(self.spark.readStream, options)
-        return StreamSource(records.selectExpr(*self._MESSAGE_COLUMNS))
+        return StreamSource(records.selectExpr(*self._MESSAGE_COLUMNS), lanes=lanes)
 
     def read(self, topic: str, *headers: str) -> DataFrame:
         records = self._load(self.spark.read, {"subscribe": topic, "includeHeaders": "true"})
@@ -166,7 +185,9 @@ def _headers(messages: DataFrame) -> list[str]:
     return [name for name in messages.columns if name not in ("msg_key", "msg_value")]
 
 
-def _checked_name(topic: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", topic):
-        raise ValueError(f"{topic!r} is not a topic name: use letters, digits, '.', '_' and '-'")
-    return topic
+def _partition_lanes(topics: str, partitions: int) -> tuple[str, ...]:
+    return tuple(
+        f"topic = '{require_topic_name(topic)}' AND msg_partition = {partition}"
+        for topic in topic_names(topics)
+        for partition in range(partitions)
+    )

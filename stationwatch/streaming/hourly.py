@@ -18,7 +18,7 @@ from stationwatch.functions.bands import outside_relative_band
 from stationwatch.functions.clock import HOURS_PER_DAY, floor_div, hour_start
 from stationwatch.functions.lines import PRESSURE_FIELD, TEMPERATURE_FIELD, field_text
 from stationwatch.functions.statistics import TIE_MARGIN, measured, pooled_statistics, summary_statistics
-from stationwatch.functions.tuning import BIGINT_BYTES, sortable_bytes
+from stationwatch.functions.tuning import sortable_bytes
 from stationwatch.operators import parsing
 from stationwatch.operators.monthly import narrowed_to_months
 from stationwatch.schemas import STATION_MONTH
@@ -26,8 +26,6 @@ from stationwatch.session import cached
 from stationwatch.sources.tables import KeyedTable, Layout
 from stationwatch.streaming.job import StreamJob
 
-_LOG_POSITION = ("unix_micros(arrived_at)", "msg_partition", "msg_offset")
-
 
 def latest_hours(messages: DataFrame, field: int, look_back: int = 0) -> DataFrame:
     """wsid, day_no, hour and value: a field of the hour's last message, null unless it was measured.
@@ -35,8 +33,10 @@ def latest_hours(messages: DataFrame, field: int, look_back: int = 0) -> DataFra
     Every day with a message has a row for each hour from minus `look_back` to 23.
     """
     # With its position in front, the last message's text is simply the greatest.
-    version = F.concat(sortable_bytes(*_LOG_POSITION), field_text("msg_value", field).cast("binary"))
-    value = f"try_cast(string(substring(version, {len(_LOG_POSITION) * BIGINT_BYTES + 1})) AS DOUBLE)"
+    position = sortable_bytes("unix_micros(arrived_at)"), F.expr("concat(binary(topic), X'00')")
+    position += sortable_bytes("msg_partition", "msg_offset"), F.lit(b",")
+    version = F.concat(*position, field_text("msg_value", field).cast("binary"))
+    value = "try_cast(substring_index(string(version), ',', -1) AS DOUBLE)"
     days = F.sequence(floor_div("hour_no", HOURS_PER_DAY), floor_div(f"hour_no + {look_back}", HOURS_PER_DAY))
     latest = [f"max(version) FILTER (WHERE hour = {hour})" for hour in range(-look_back, HOURS_PER_DAY)]
     return (
@@ -68,7 +68,7 @@ class HourlyJob(StreamJob):
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
         layout = Layout(f"{self.schema}, day_no BIGINT, holds BOOLEAN")
-        self.table = KeyedTable(spark, self._path("hours"), layout, ("wsid", "day_no"))
+        self.table = KeyedTable(spark, self.path("hours"), layout, ("wsid", "day_no"))
 
     @abstractmethod
     def evaluate(self, hours: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ class MonthlyStatistics(StreamJob):
         super().__init__(spark, home)
         layout = Layout(f"{self._MONTHS}, day_no BIGINT", ("year", "month"), ("wsid",))
         key = (*STATION_MONTH, "day_no")
-        self.days = KeyedTable(spark, self._path("days"), layout, key, auto_compact=True)
+        self.days = KeyedTable(spark, self.path("days"), layout, key)
         self.months = self._keyed_table("months", self._MONTHS, *STATION_MONTH)
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The two kinds of streaming job: those that take batches as they come, and those that need order."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
-from typing import Literal
+from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ from pyspark.sql import functions as F
 from stationwatch import schemas
 from stationwatch.functions.clock import slot_number
 from stationwatch.metrics import RunMetrics
-from stationwatch.session import cached
+from stationwatch.session import persisted
 from stationwatch.settings import SLOT
 from stationwatch.sources.streams import StreamSource
-from stationwatch.sources.tables import KeyedTable, Layout, StateTable, Table
+from stationwatch.sources.tables import KeyedTable, Layout, LogTable, StateTable, Table
 from stationwatch.streaming.runner import BatchWriter, Schedule, StreamRun
 
+# Besides its lanes, a job notes the newest slot of any message, and the first that it has not closed.
+_ANY_LANE, _FIRST_OPEN = "true", "first open"
+_NOWHERE = -(2**62)
+
 
 class StreamJob(ABC):
     """A streaming query that writes its micro-batches to tables under `home`.
@@ -53,73 +59,118 @@ class StreamJob(ABC):
 
     def run(self, source: StreamSource, schedule: Schedule | None = None) -> list[RunMetrics]:
         """Process the source, and return the metrics of its batches."""
-        return self._run(source, self.transform(source.rows), self.write, schedule)
+        return self._run(source, self.transform, self.write, schedule)
+
+    def path(self, name: str) -> str:
+        """A folder of this job's own."""
+        return f"{self.home}/jobs/{self.name}/{name}"
 
     def _run(
-        self, source: StreamSource, rows: DataFrame, write: BatchWriter, schedule: Schedule | None
+        self,
+        source: StreamSource,
+        transform: Callable[[DataFrame], DataFrame],
+        write: BatchWriter,
+        schedule: Schedule | None,
     ) -> list[RunMetrics]:
-        run = StreamRun(self.name, source, write, schedule or Schedule())
-        return run.complete(rows.writeStream.outputMode(self.output_mode), self._path("checkpoint"))
-
-    def _path(self, name: str) -> str:
-        return f"{self.home}/jobs/{self.name}/{name}"
+        if not source.poller:
+            rows, finish = transform(source.rows), write
+        elif self.output_mode == "append":
+            rows, finish = source.rows, lambda batch, label: write(transform(batch), label)
+        else:
+            raise TypeError(f"{self.name} keeps its state in Spark, and so needs a source that Spark streams")
+        run = StreamRun(self.name, source, finish, schedule or Schedule())
+        return run.complete(rows.writeStream.outputMode(self.output_mode), self.path("checkpoint"))
 
     def _table(self, name: str, schema: str) -> Table:
-        return Table(self.spark, self._path(name), Layout(schema))
+        return Table(self.spark, self.path(name), Layout(schema))
 
     def _keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self._path(name), Layout(schema, sort_by=key), key)
+        return KeyedTable(self.spark, self.path(name), Layout(schema, sort_by=key), key)
 
     def _state_table(self, name: str, schema: str) -> StateTable:
-        return StateTable(self.spark, self._path(name), Layout(schema))
+        return StateTable(self.spark, self.path(name), Layout(schema))
+
+
+class BatchBounds(NamedTuple):
+    """A batch's number of rows, and its first and last arrival in microseconds since the epoch."""
+
+    rows: int
+    first: int
+    last: int
 
 
 class OrderedStreamJob(StreamJob):
     """A job over messages that gets cached batches of whole slots, one after another in time.
 
-    Such jobs carry their state in small tables. Spark's per-key state operators would hand all of a
-    key's messages to one task, whereas within a batch a hot key can be split.
+    Such jobs carry their state in tables. Spark's per-key state operators would hand all of a key's
+    messages to one task, whereas within a batch a hot key can be split.
 
-    A replay cuts its batches at slots. A live source doesn't, so its messages wait in a table until
-    every partition that is still delivering has passed the end of their slot. That relies on
-    arrival times never falling within a partition, which holds when the broker sets them.
+    A replay cuts its batches at slots. A live source doesn't, so its messages wait in a table until every
+    one of its lanes has passed the end of their slot, or until the input ends. However far a lane lags,
+    it only holds results back and never changes them.
     """
 
     needs_arrival_order = True
+    # Those of the batch that is being written.
+    bounds: BatchBounds
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self._waiting = self._state_table("open_slots", schemas.MESSAGES)
+        self._waiting = LogTable(spark, self.path("open_slots"), Layout(schemas.MESSAGES))
+        self._reached = self._state_table("lanes", "lane STRING, slot BIGINT")
 
     def run(self, source: StreamSource, schedule: Schedule | None = None) -> list[RunMetrics]:
         if source.keeps_slots_whole(self.slot):
-            return self._run(source, self.transform(source.rows), self._write_cached, schedule)
-        metrics = self._run(source, source.rows, self._write_closed_slots, schedule)
+            return self._run(source, self.transform, self._write_cached, schedule)
+        write = partial(self._write_closed_slots, source.lanes)
+        metrics = self._run(source, lambda rows: rows, write, schedule)
         if schedule and schedule.input_ends and not schedule.stop.is_set():
             self._write_open_slots()
         return metrics
 
+    def write_idle(self, label: str) -> None:
+        """Finish a micro-batch without rows."""
+
     def _write_cached(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as row_count:
-            if row_count:
+        with persisted(batch):
+            ends = [f"unix_micros({end}(arrived_at))" for end in ("min", "max")]
+            self.bounds = BatchBounds(*batch.selectExpr("count(*)", *ends).collect()[0])
+            if self.bounds.rows:
                 self.write(batch, label)
+            else:
+                self.write_idle(label)
 
-    def _write_closed_slots(self, messages: DataFrame, label: str) -> None:
+    def _write_closed_slots(self, lanes: tuple[str, ...], messages: DataFrame, label: str) -> None:
         slot = slot_number("arrived_at", self.slot)
-        with cached(messages) as row_count:
-            if row_count:
-                reached = messages.groupBy("topic", "msg_partition").agg(F.max(slot).alias("slot"))
-                first_open = reached.agg(F.min("slot")).first()[0]
-                undelivered = messages.unionByName(self._waiting.read(before=label))
-                self._write_cached(self.transform(undelivered.where(slot < first_open)), label)
-                self._waiting.write(undelivered.where(slot >= first_open), label)
+        reached = dict(self._reached.read(before=label).collect())
+        closed = reached.get(_FIRST_OPEN, _NOWHERE)
+        with persisted(messages):
+            watched = (_ANY_LANE, *lanes)
+            newest = messages.agg(*[F.max(F.when(F.expr(lane), slot)) for lane in watched]).first()
+            if newest[0] is None:
+                return
+            for lane, slot_no in zip(watched, newest):
+                reached[lane] = max(reached.get(lane, _NOWHERE), _NOWHERE if slot_no is None else slot_no)
+            first_open = max(closed, min((reached[lane] for lane in lanes), default=_NOWHERE))
+
+            waited = self._waiting.read_from(closed, before=label).where(slot >= closed)
+            due = messages.unionByName(waited) if first_open > closed else messages
+            self._write_cached(self.transform(due.where(slot < first_open)), label)
+            self._waiting.write(messages.where(slot >= first_open), label, end=newest[0] + 1)
+        self._save(reached | {_FIRST_OPEN: first_open}, label)
+        self._waiting.forget(closed)
 
     def _write_open_slots(self) -> None:
-        waiting = self._waiting.read()
-        if not waiting.isEmpty():
-            label = f"{self._waiting.last_label()}-end"
-            self._write_cached(self.transform(waiting), label)
-            self._waiting.write(waiting.where("false"), label)
+        reached = dict(self._reached.read().collect())
+        if reached and (closed := reached[_FIRST_OPEN]) <= reached[_ANY_LANE]:
+            label = f"{self.name}-end{self._reached.version()}"
+            waited = self._waiting.read_from(closed).where(slot_number("arrived_at", self.slot) >= closed)
+            self._write_cached(self.transform(waited), label)
+            self._save(reached | {_FIRST_OPEN: reached[_ANY_LANE] + 1}, label)
+
+    def _save(self, reached: dict[str, int], label: str) -> None:
+        slots = F.create_map(*[F.lit(value) for entry in reached.items() for value in entry])
+        self._reached.write(self.spark.range(0, 1, 1, 1).select(F.explode(slots)).toDF("lane", "slot"), label)
 
 
 def greatest_in(batch: DataFrame, column: str) -> Column:

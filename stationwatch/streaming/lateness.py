@@ -41,9 +41,9 @@ class LateReadings(OrderedStreamJob):
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.newest = self._state_table("newest", "wsid STRING, hour_no BIGINT")
+        self.newest = self._keyed_table("newest", "wsid STRING, hour_no BIGINT", "wsid")
         layout = Layout("wsid STRING, year INT, month INT, day INT, hours INT", ("year", "month"), ("wsid",))
-        self.seen = KeyedTable(spark, self._path("seen"), layout, self._STATION_DAY, auto_compact=True)
+        self.seen = KeyedTable(spark, self.path("seen"), layout, self._STATION_DAY)
         self.late = self._table(
             "late",
             "msg_partition BIGINT, msg_offset BIGINT, wsid STRING, reading_time TIMESTAMP, "
@@ -54,7 +54,7 @@ class LateReadings(OrderedStreamJob):
         return _timely_readings(rows).select(*LOG_ORDER, *self._STATION_DAY, "hour", "hour_no")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        readings = batch.unionByName(self.newest.read(before=label), allowMissingColumns=True)
+        readings = batch.unionByName(self.newest.read_keys(batch, before=label), allowMissingColumns=True)
         newest = readings.groupBy("wsid").agg(F.expr("max(hour_no) AS hour_no"))
         remembered = narrowed_to_months(self.seen.read(before=label), batch)
         days = batch.groupBy(*self._STATION_DAY).agg(F.expr("bit_or(shiftleft(1, hour)) AS added"))
@@ -97,7 +97,8 @@ class AverageWithCutoff(OrderedStreamJob):
         super().__init__(spark, home)
         self.window_hours = window_hours
         self.cutoff_hours = cutoff_hours
-        self.open_hours = self._state_table("open_hours", "wsid STRING, hour_no BIGINT, temperature DOUBLE")
+        hours = "wsid STRING, hour_no BIGINT, temperature DOUBLE"
+        self.open_hours = self._keyed_table("open_hours", hours, "wsid")
         self.too_late = self._table(
             "too_late",
             f"{schemas.LOG_POSITION}, wsid STRING, reading_time TIMESTAMP, temperature DOUBLE, "
@@ -114,7 +115,7 @@ class AverageWithCutoff(OrderedStreamJob):
         return _timely_readings(rows).select(*LOG_ORDER, "wsid", "hour_no", "temperature")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        carried = self.open_hours.read(before=label)
+        carried = self.open_hours.read_keys(batch, before=label)
         judged = _with_hours_late(batch.unionByName(carried, allowMissingColumns=True))
         is_too_late = F.expr(f"msg_offset IS NOT NULL AND hours_late > {self.cutoff_hours}")
         diverted = judged.where(is_too_late).withColumn("reading_time", hour_start("hour_no"))

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
-from stationwatch.functions.clock import hour_start
+from stationwatch.functions.clock import hour_date, hour_start
 from stationwatch.functions.statistics import is_measured
 from stationwatch.models import daily_cycle
 from stationwatch.models.adaptive import AdaptiveModel
 from stationwatch.operators import climate, parsing
+from stationwatch.operators.monthly import narrowed_to_months
 from stationwatch.operators.ordering import keep_first
 from stationwatch.operators.series import temperature_series
 from stationwatch.schemas import LOG_ORDER
 from stationwatch.session import cached, run_together
+from stationwatch.sources.tables import Layout, Table
 from stationwatch.streaming.job import OrderedStreamJob, StreamJob
 
 _ALERTED_READING = (
@@ -91,8 +93,9 @@ class AdaptiveAlerts(OrderedStreamJob):
     """Alerts on temperatures that surprise a per-station model, which keeps learning from them.
 
     An hour is judged once, by its first measured message, so resends neither alert nor teach twice.
-    The state is the hours that each station sent last, as many as the model can look back on. A late
-    hour informs the hours after it only if they have not been judged in an earlier batch.
+    It is judged only by hours that came before it in the log, so the alerts don't depend on how the log
+    is cut into batches. A batch adds its new hours to the memory, and recalls only the days that the
+    model looks back on from them.
     """
 
     name = "adaptive_alerts"
@@ -101,23 +104,23 @@ class AdaptiveAlerts(OrderedStreamJob):
     def __init__(self, spark: SparkSession, home: str, model: AdaptiveModel = AdaptiveModel()):
         super().__init__(spark, home)
         self.model = model
-        self.memory = self._state_table(
-            "memory", f"{schemas.LOG_POSITION}, wsid STRING, hour INT, hour_no BIGINT, temperature DOUBLE"
-        )
+        hours = "wsid STRING, year INT, month INT, hour INT, hour_no BIGINT, temperature DOUBLE"
+        layout = Layout(f"{schemas.LOG_POSITION}, {hours}", ("year", "month"))
+        self.memory = Table(spark, self.path("memory"), layout)
         self.alerts = self._table("alerts", f"{_ALERTED_READING}, expected DOUBLE, tolerance DOUBLE")
 
     def start_from(self, stored: DataFrame) -> None:
-        """Begin with a memory of the stored readings, unless the job already has one."""
+        """Begin with a memory of each station's newest stored hours, unless the job already has one."""
         if self.memory.is_new():
-            unplaced = temperature_series(stored).withColumns(dict.fromkeys(LOG_ORDER, F.lit(None)))
-            self.memory.write(self._worth_remembering(unplaced))
+            series = temperature_series(stored).withColumns(dict.fromkeys(LOG_ORDER, F.lit(None)))
+            self.memory.write(keep_first(series, ["wsid"], [F.desc("hour_no")], self.model.memory_hours))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         readings = parsing.not_from_the_future(parsing.parse(rows))
         return readings.where(is_measured("temperature")).select(*self.memory.layout.columns)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        remembered = self.memory.read(before=label).withColumn("is_new", F.lit(False))
+        remembered = self._recalled(batch, label).withColumn("is_new", F.lit(False))
         known = batch.withColumn("is_new", F.lit(True)).unionByName(remembered)
         hours = keep_first(known, ["wsid", "hour_no"], LOG_ORDER)
         alerts = self.model.surprises(hours).where("is_new").withColumn("reading_time", hour_start("hour_no"))
@@ -125,13 +128,17 @@ class AdaptiveAlerts(OrderedStreamJob):
             run_together(
                 self.spark,
                 lambda: self.alerts.write(alerts, label),
-                lambda: self.memory.write(self._worth_remembering(hours), label),
+                lambda: self.memory.write(hours.where("is_new"), label),
             )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _worth_remembering(self, hours: DataFrame) -> DataFrame:
-        # By arrival, so that hours from a clock that ran years ahead are forgotten like any others.
-        newest_first = [F.desc(column) for column in (*LOG_ORDER, "hour_no")]
-        return keep_first(hours, ["wsid"], newest_first, self.model.memory_hours)
+    def _recalled(self, batch: DataFrame, label: str) -> DataFrame:
+        """The remembered hours of the batch's station-days and of the days that these look back on."""
+        day = hour_date("hour_no").alias("day")
+        earlier = f"explode(sequence(date_sub(day, {self.model.memory_days + 1}), day)) AS day"
+        days = batch.select("wsid", day).distinct().selectExpr("wsid", earlier)
+        months = days.selectExpr("year(day) AS year", "month(day) AS month")
+        remembered = narrowed_to_months(self.memory.read(before=label), months)
+        return remembered.select("*", day).join(days, ["wsid", "day"], "left_semi").drop("day")

@@ -3,6 +3,7 @@
 import itertools
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from stationwatch.functions.clock import interval
 from stationwatch.metrics import RunMetrics
 from stationwatch.session import task_count
 from stationwatch.sources.filesystem import Location
-from stationwatch.sources.streams import CONSUMED, Segments, StreamSource
+from stationwatch.sources.streams import CONSUMED, Poller, Segments, StreamSource
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 BatchWriter = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.02
+_REMEMBERED_BATCHES = 100
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -38,6 +40,12 @@ _LOCAL_CHECKPOINTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+_REQUIRED = {
+    # No job emits anything just because its watermark has moved.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # No job chains stateful operators. In return a stream may have several watermarks, and obeys the least.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 _starting = threading.Lock()
 
 
@@ -46,9 +54,9 @@ class Schedule:
     """When batches run, and when the run ends.
 
     By default a job works off what its source holds and returns. With `follow` it goes on until
-    `stop` is set, which lets the batch in progress finish. Following and replaying both start a
-    batch at most once `every` so long. `max_segments` ends a replay early. `input_ends` promises
-    that nothing will come after what the source holds now, so its last slot need not wait.
+    `stop` is set, which lets the batch in progress finish. Following, polling and replaying all start
+    a batch at most once `every` so long. `max_segments` ends a replay early. `input_ends` promises
+    that nothing will come after what the source holds now, so its last slots need not wait.
     """
 
     every: timedelta = timedelta(0)
@@ -68,34 +76,53 @@ class StreamRun:
         self._schedule = schedule
         self._last_started = self._last_written = self._last_committed = -1
         self._finished: dict[int, RunMetrics] = {}
+        self._has_looked = self._is_drained = False
 
     def complete(self, writer: DataStreamWriter, checkpoint: str) -> list[RunMetrics]:
         """Run to the schedule's end. Return each batch's metrics, or after following the latest ones."""
-        if self._schedule.follow or self._source.segments:
+        if self._schedule.follow or self._source.segments or self._source.poller:
             writer = writer.trigger(processingTime=interval(self._schedule.every))
         else:
             writer = writer.trigger(availableNow=True)
-        with _stream_conf(self._source.rows.sparkSession, checkpoint, self._source.single_batch):
+        with _stream_conf(self._source.rows.sparkSession, checkpoint):
             query = writer.option("checkpointLocation", checkpoint).foreachBatch(self._write_batch).start()
         try:
             if self._source.segments:
                 self._replay(query, self._source.segments)
             else:
-                self._wait(query, self._schedule.stop.is_set)
+                self._wait(query, lambda: self._is_drained or self._schedule.stop.is_set())
             in_progress = self._last_started
             self._wait(query, lambda: self._last_committed >= in_progress)
         finally:
             query.stop()
-        for progress in filter(_ran, query.recentProgress):
-            self._finished[progress.batchId] = self._metrics(progress)
+        if not self._source.poller:
+            for progress in filter(_ran, query.recentProgress):
+                self._finished[progress.batchId] = self._metrics(progress)
         return [self._finished[number] for number in sorted(self._finished)]
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         self._last_started = number
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self._write(batch, f"{stream_id}-{number}")
+        if not self._source.poller:
+            self._write(batch, f"{stream_id}-{number}")
+        elif not self._is_drained:
+            self._poll(self._source.poller, number, f"{stream_id}-{number}")
         self._last_written = number
 
+    def _poll(self, poller: Poller, number: int, label: str) -> None:
+        """Write what a poller has for a batch. Unless the run follows it, it looks for input only once."""
+        started = time.monotonic()
+        batch = poller.batch(number)
+        if not batch.size and (self._schedule.follow or not self._has_looked):
+            self._has_looked = poller.look(number)
+            batch = poller.batch(number)
+        if batch.size or self._schedule.follow or not self._has_looked:
+            self._write(batch.rows, label)
+            seconds = time.monotonic() - started
+            self._report(number, RunMetrics(self._name, f"batch {number}", batch.size, seconds))
+        else:
+            self._is_drained = True
+
     def _replay(self, query: StreamingQuery, segments: Segments) -> None:
         # A run that failed may have left a segment delivered but not processed.
         query.processAllAvailable()
@@ -115,18 +142,21 @@ class StreamRun:
                 self._note(progress)
 
     def _note(self, progress: StreamingQueryProgress) -> None:
-        if _ran(progress) and progress.batchId > self._last_committed:
-            metrics = self._metrics(progress)
-            log.info("%s", metrics)
-            if not self._schedule.follow:
-                self._finished[progress.batchId] = metrics
+        if _ran(progress) and progress.batchId > self._last_committed and not self._source.poller:
+            self._report(progress.batchId, self._metrics(progress))
             for name in progress.observedMetrics.keys() - {CONSUMED}:
                 log.info("%s %s: %s", self._name, name, progress.observedMetrics[name].asDict())
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                log.warning("%s: %d window updates came too late to count", self._name, late)
+                log.warning("%s: a lane went back in time, and %d window updates were lost", self._name, late)
         # An idle query reports the number of the batch that it is waiting for.
         self._last_committed = progress.batchId if _ran(progress) else progress.batchId - 1
 
+    def _report(self, number: int, metrics: RunMetrics) -> None:
+        log.info("%s", metrics)
+        self._finished[number] = metrics
+        if self._schedule.follow and len(self._finished) > _REMEMBERED_BATCHES:
+            del self._finished[min(self._finished)]
+
     def _metrics(self, progress: StreamingQueryProgress) -> RunMetrics:
         seconds = progress.durationMs["triggerExecution"] / 1000
         consumed = progress.observedMetrics.get(CONSUMED)
@@ -144,24 +174,21 @@ def _ran(progress: StreamingQueryProgress) -> bool:
 
 
 @contextmanager
-def _stream_conf(spark: SparkSession, checkpoint: str, single_batch: bool) -> Iterator[None]:
+def _stream_conf(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Settings for a query started in this block, which copies them. The session keeps its own.
 
-    Where the user has not chosen, state gets one partition per core, and lives off the heap if it
-    can pile up over batches. A batch is cached too briefly for compression to pay. No job here emits
-    anything in a batch without input.
+    Where the user has not chosen, state gets one partition per core and lives off the heap. A batch is
+    cached too briefly for compression to pay.
     """
     defaults = {
         "spark.sql.shuffle.partitions": str(task_count(spark)),
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        **_STATE_ON_DISK,
     }
-    if not single_batch:
-        defaults |= _STATE_ON_DISK
     if Location(spark, checkpoint).is_local():
         defaults |= _LOCAL_CHECKPOINTS
     with _starting:
-        conf = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-        conf["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        conf = {key: spark.conf.get(key, None) or value for key, value in defaults.items()} | _REQUIRED
         original = {key: spark.conf.get(key, None) for key in conf}
         try:
             for key, value in conf.items():

@@ -1,7 +1,8 @@
 """Streams in which a message is judged by the messages of its key that came before it.
 
 They all work alike. What earlier batches left of a key enters the batch as rows that sort first,
-one ordered pass answers every message, and an aggregate of the same rows is the next state.
+one ordered pass answers every message, and an aggregate of the same rows is the next state. Only the
+keys of a batch are read and written, so its cost does not grow with the keys that are known.
 """
 
 from datetime import timedelta
@@ -9,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationwatch.functions.clock import slot_number
+from stationwatch.functions.clock import micros, slot_number
 from stationwatch.functions.lines import TEMPERATURE_FIELD, field_number
 from stationwatch.functions.statistics import is_measured
 from stationwatch.operators import parsing
@@ -17,6 +18,7 @@ from stationwatch.operators.ordering import OrderedRows, keep_greatest
 from stationwatch.operators.smoothing import with_smoothed
 from stationwatch.schemas import LOG_ORDER
 from stationwatch.session import cached, run_together
+from stationwatch.sources.tables import Layout, LogTable
 from stationwatch.streaming.job import OrderedStreamJob, greatest_in
 
 
@@ -30,21 +32,26 @@ class DropResends(OrderedStreamJob):
         super().__init__(spark, home)
         self.within = within
         seen = "arrived_at TIMESTAMP, msg_key STRING, msg_value STRING"
-        self.recent = self._state_table("recent", seen)
+        self.recent = LogTable(spark, self.path("recent"), Layout(seen))
         self.kept = self._table("messages", f"msg_partition BIGINT, msg_offset BIGINT, {seen}")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        seen = batch.unionByName(self.recent.read(before=label), allowMissingColumns=True)
+        horizon = self.bounds.first - micros(self.within)
+        recent = self.recent.read_from(horizon, before=label).where(F.unix_micros("arrived_at") >= horizon)
+        hashes = batch.select(F.xxhash64(*self._CONTENT).alias("content")).distinct()
+        repeatable = recent.join(hashes, F.xxhash64(*self._CONTENT) == F.col("content"), "left_semi")
+        seen = batch.unionByName(repeatable, allowMissingColumns=True)
         copies = OrderedRows.of(seen, self._CONTENT, LOG_ORDER).with_earlier(last_copy=("max", "arrived_at"))
         is_original = F.isnull("last_copy") | (F.col("arrived_at") > F.col("last_copy") + self.within)
         originals = copies.rows().where(F.isnotnull("msg_offset") & is_original)
-        recent = seen.where(F.col("arrived_at") >= greatest_in(batch, "arrived_at") - self.within)
-        last_copies = recent.groupBy(*self._CONTENT).agg(F.expr("max(arrived_at) AS arrived_at"))
+        newest = batch.where(F.unix_micros("arrived_at") >= self.bounds.last - micros(self.within))
+        last_copies = newest.groupBy(*self._CONTENT).agg(F.expr("max(arrived_at) AS arrived_at"))
         run_together(
             self.spark,
             lambda: self.kept.write(originals, label),
-            lambda: self.recent.write(last_copies, label),
+            lambda: self.recent.write(last_copies, label, end=self.bounds.last + 1),
         )
+        self.recent.forget(horizon)
 
     def result(self) -> DataFrame:
         return self.kept.read()
@@ -58,14 +65,14 @@ class SilentStations(OrderedStreamJob):
     def __init__(self, spark: SparkSession, home: str, patience: timedelta = timedelta(seconds=10)):
         super().__init__(spark, home)
         self.patience = patience
-        self.last_heard = self._state_table("last_heard", "wsid STRING, arrived_at TIMESTAMP")
+        self.last_heard = self._keyed_table("last_heard", "wsid STRING, arrived_at TIMESTAMP", "wsid")
         self.ended = self._table("silences", "wsid STRING, last_heard TIMESTAMP, heard_again TIMESTAMP")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return parsing.parse(rows).select("wsid", "arrived_at")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        heard = batch.unionByName(self.last_heard.read(before=label))
+        heard = batch.unionByName(self.last_heard.read_keys(batch, before=label))
         # No silence fits inside a period of one patience, so only its first and last arrival matter.
         # That leaves even the busiest station just one row per period.
         periods = heard.groupBy("wsid", slot_number("arrived_at", self.patience).alias("period")).agg(
@@ -100,7 +107,7 @@ class RecordTemperatures(OrderedStreamJob):
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.records = self._state_table("records", "wsid STRING, temperature DOUBLE")
+        self.records = self._keyed_table("records", "wsid STRING, temperature DOUBLE", "wsid")
         self.broken = self._table(
             "broken_records",
             "msg_partition BIGINT, msg_offset BIGINT, wsid STRING, record_kind STRING, "
@@ -117,7 +124,7 @@ class RecordTemperatures(OrderedStreamJob):
         return readings.select(*LOG_ORDER, "wsid", "temperature")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        seen = batch.unionByName(self.records.read(before=label), allowMissingColumns=True)
+        seen = batch.unionByName(self.records.read_keys(batch, before=label), allowMissingColumns=True)
         broken = (
             OrderedRows.of(seen, ["wsid"], LOG_ORDER)
             .with_earlier(high=("max", "temperature"), low=("min", "temperature"))
@@ -153,7 +160,7 @@ class SmoothedTemperature(OrderedStreamJob):
     def __init__(self, spark: SparkSession, home: str, weight: float = 0.25):
         super().__init__(spark, home)
         self.weight = weight
-        self.levels = self._state_table("levels", "msg_key STRING, smoothed DOUBLE")
+        self.levels = self._keyed_table("levels", "msg_key STRING, smoothed DOUBLE", "msg_key")
         self.table = self._table(
             "smoothed",
             "msg_partition BIGINT, msg_offset BIGINT, msg_key STRING, temperature DOUBLE, smoothed DOUBLE",
@@ -165,7 +172,7 @@ class SmoothedTemperature(OrderedStreamJob):
         return keyed.where(is_measured("temperature"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        levels = self.levels.read(before=label).withColumnRenamed("smoothed", "temperature")
+        levels = self.levels.read_keys(batch, before=label).withColumnRenamed("smoothed", "temperature")
         series = batch.unionByName(levels, allowMissingColumns=True)
         smoothed = with_smoothed(series, "msg_key", LOG_ORDER, "temperature", self.weight)
         with cached(smoothed):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
-from stationwatch.functions.clock import SlidingWindow, interval
+from stationwatch.functions.clock import SlidingWindow
 from stationwatch.functions.lines import (
     PRECIPITATION_FIELD,
     PRESSURE_FIELD,
@@ -36,12 +36,16 @@ ONE_SLOT = SlidingWindow(length=SLOT, slide=SLOT)
 LAST_MINUTE = SlidingWindow(length=timedelta(seconds=60), slide=timedelta(seconds=10))
 WATCHED_FIELDS = (TEMPERATURE_FIELD, PRESSURE_FIELD, PRECIPITATION_FIELD)
 
+_NO_DELAY = "0 seconds"
+# Each watermark is one more step of the plan. With more lanes than this, all windows stay.
+_MOST_WATERMARKS = 128
+
 
 class WindowJob(StreamJob):
     """Aggregates messages by `group` and window.
 
-    A window's state is dropped `lateness` after its end. That must cover how far the partitions of
-    a live source can lag each other. A replay in time order is never late, so it keeps no such state.
+    No message is late. A window's state is dropped only when all of the source has passed its end: a
+    replay as a whole, a live source in every lane. If the source promises no order, all windows stay.
     """
 
     output_mode = "update"
@@ -51,16 +55,9 @@ class WindowJob(StreamJob):
     end_column = "window_end"
     schema: str
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        home: str,
-        window: SlidingWindow | None = None,
-        lateness: timedelta = timedelta(minutes=2),
-    ):
+    def __init__(self, spark: SparkSession, home: str, window: SlidingWindow | None = None):
         super().__init__(spark, home)
         self.window = window or self.default_window
-        self.lateness = lateness
         self.table = self._output()
 
     @abstractmethod
@@ -72,15 +69,15 @@ class WindowJob(StreamJob):
         """What to compute for each group and window."""
 
     def run(self, source: StreamSource, schedule: Schedule | None = None) -> list[RunMetrics]:
-        lateness = timedelta(0) if source.keeps_slots_whole(self.slot) else self.lateness
-        windows = (
-            self.values(source.rows)
-            .withWatermark("arrived_at", interval(lateness))
-            .groupBy(*self.group, self.window.over("arrived_at"))
-            .agg(*self.aggregates())
-            .withColumn(self.end_column, F.col("window.end"))
-            .drop("window")
-        )
+        lanes = source.lanes if len(source.lanes) <= _MOST_WATERMARKS else ()
+
+        def windows(messages: DataFrame) -> DataFrame:
+            values = self.values(_with_lane_watermarks(messages, lanes))
+            if lanes or source.keeps_slots_whole(self.slot):
+                values = values.withWatermark("arrived_at", _NO_DELAY)
+            grouped = values.groupBy(*self.group, self.window.over("arrived_at")).agg(*self.aggregates())
+            return grouped.withColumn(self.end_column, F.col("window.end")).drop("window")
+
         return self._run(source, windows, self.write, schedule)
 
     def write(self, batch: DataFrame, label: str) -> None:
@@ -93,6 +90,15 @@ class WindowJob(StreamJob):
         return self._keyed_table("windows", self.schema, *self.group, self.end_column)
 
 
+def _with_lane_watermarks(messages: DataFrame, lanes: Sequence[str]) -> DataFrame:
+    """Give each lane a watermark of its own. Spark goes by the least, which is that of the slowest."""
+    times = {f"lane_{n}": f"IF({lane}, arrived_at, timestamp_seconds(0))" for n, lane in enumerate(lanes)}
+    marked = messages.selectExpr("*", *[f"{time} AS {name}" for name, time in times.items()])
+    for name in times:
+        marked = marked.withWatermark(name, _NO_DELAY)
+    return marked.drop(*times)
+
+
 def _temperatures(messages: DataFrame) -> DataFrame:
     temperature = field_number("msg_value", TEMPERATURE_FIELD).alias("temperature")
     return parsing.keyed(messages).select("msg_key", "arrived_at", temperature)

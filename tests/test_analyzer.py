@@ -11,7 +11,8 @@ from stationwatch import schemas
 from stationwatch.plans.feeding import run_speed_metrics
 from stationwatch.plans.feeding_sql import RECORDS_BY_JOB
 from stationwatch.settings import MAIN_TOPIC, AnalyzerSettings
-from stationwatch.sources.streams import replay_by_offset, replay_by_time, scan_archive
+from stationwatch.sources.capped import replay_by_offset
+from stationwatch.sources.streams import replay_by_time, scan_archive
 from stationwatch.streaming.analyzer import Analyzer, LiveAnalyzer
 from stationwatch.streaming.ingest import BatchLedger
 from stationwatch.streaming.runner import Schedule
@@ -139,18 +140,16 @@ def test_the_average_branch_resumes_its_open_windows_and_logs_what_it_left_out(s
     assert spark.conf.getAll == settings_before
 
 
-def test_by_the_clock_a_window_holds_the_batches_of_the_last_six_seconds(spark, home, archive, capsys):
+def test_by_the_clock_a_window_holds_the_last_three_batches_even_empty(spark, home, archive, capsys):
     started = datetime.now(UTC).timestamp()
     analyzer = LiveAnalyzer(spark, home)
     analyzer.run(replay_by_time(spark, archive, f"{home}/replay", min_batches=2))
     stamped = analyzer.averages.read().withColumn("stamp", F.col("event_time").cast("double"))
-    first, second = rows_of(stamped.where("wsid = 'A'"), "stamp", "temperature_moving_avg", "reading_count")
+    windows = rows_of(stamped.where("wsid = 'A'"), "stamp", "temperature_moving_avg", "reading_count")
 
-    # The first batch is the log's first slot. On a slow machine it has left the window by the second.
-    slots_apart = second[0] // 2 - first[0] // 2
-    assert started < first[0] < second[0] < datetime.now(UTC).timestamp() and slots_apart >= 1
-    assert first[1:] == (10.0, 1)
-    assert second[1:] == ((13.0, 4) if slots_apart < 3 else (14.0, 3))
+    # The first batch is the log's first slot, and two without input follow the second.
+    assert [window[1:] for window in windows] == [(10.0, 1), (13.0, 4), (13.0, 4), (14.0, 3)]
+    assert started < windows[0][0] < windows[-1][0] - 4 < datetime.now(UTC).timestamp()
     console = capsys.readouterr().out
     alerts = [text for (text,) in rows_of(analyzer.published_alerts(), "msg_value")]
     assert len(alerts) == len(ALERTS) and all(text in console for text in alerts)

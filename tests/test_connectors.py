@@ -52,7 +52,7 @@ def test_kafka_records_keep_their_order_and_headers_and_are_read_under_the_cap(s
     ]
 
     batches = []
-    writer = site.messages().rows.writeStream.option("checkpointLocation", f"{home}/progress")
+    writer = site.messages(site.analyzer()).rows.writeStream.option("checkpointLocation", f"{home}/progress")
     stream = writer.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect()))).start()
     try:
         stream.processAllAvailable()

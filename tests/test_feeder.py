@@ -2,9 +2,11 @@
 
 import itertools
 import os
+import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from stationwatch.jobs.feeder import Feeder
 from stationwatch.operators import feed
 from stationwatch.settings import FeederSettings
 from stationwatch.sources.folders import read_folder, watch_folder
+from stationwatch.sources.ranges import read_pieces
 from stationwatch.streaming.ingest import FeedFolder
 from tests.support import LOG_START, MARCH, configured, frame, rows_of
 
@@ -77,11 +80,11 @@ def test_the_key_can_come_from_another_field(spark):
 
 
 def test_a_growing_folder_sends_no_file_twice_across_restarts(spark, home, folder):
-    FeedFolder(spark, home).run(watch_folder(spark, str(folder)))
+    FeedFolder(spark, home).run(watch_folder(spark, str(folder), f"{home}/progress"))
     (folder / "0-new.csv").write_bytes(b"B,2\n")
     for _ in range(2):
         job = FeedFolder(spark, home)
-        job.run(watch_folder(spark, str(folder)))
+        job.run(watch_folder(spark, str(folder), f"{home}/progress"))
     sent = values_by_key(job.feeder)
     assert sent["B"] == ["B,1", "B,2"]
     assert sum(map(len, sent.values())) == 9
@@ -89,13 +92,23 @@ def test_a_growing_folder_sends_no_file_twice_across_restarts(spark, home, folde
 
 def test_a_file_that_arrives_with_an_old_date_is_still_sent(spark, home, folder):
     job = FeedFolder(spark, home)
-    job.run(watch_folder(spark, str(folder)))
+    job.run(watch_folder(spark, str(folder), f"{home}/progress"))
     (folder / "restored.csv").write_bytes(b"R,1\n")
     os.utime(folder / "restored.csv", (MARCH.timestamp(), MARCH.timestamp()))
-    job.run(watch_folder(spark, str(folder)))
+    job.run(watch_folder(spark, str(folder), f"{home}/progress"))
     assert values_by_key(job.feeder).get("R") == ["R,1"]
 
 
+def test_only_a_leading_dot_hides_a_file(spark, home, tmp_path):
+    for name in ("_b.csv", "c.csv._COPYING_", "d e%20[1].gz", ".a.csv"):
+        (tmp_path / name).write_text(f"{name},1")
+    job, feeder = FeedFolder(spark, f"{home}/watching"), Feeder(spark, f"{home}/once")
+    job.run(watch_folder(spark, str(tmp_path), job.path("source")))
+    feeder.send(read_folder(spark, str(tmp_path)))
+    assert list(values_by_key(feeder)) == ["_b.csv", "c.csv._COPYING_", "d e%20[1].gz"]
+    assert values_by_key(job.feeder) == values_by_key(feeder)
+
+
 def sent_by_hand(content: bytes) -> list[str]:
     lines = (piece.decode(errors="replace") for piece in content.splitlines())
     return list(itertools.takewhile(lambda text: not re.search("\ufffd|^,+$", text), lines))
@@ -114,6 +127,28 @@ def test_lines_do_not_depend_on_where_files_are_cut(spark, piece_bytes):
     )
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 5000])
+def test_a_file_is_read_in_byte_ranges_with_exact_places(spark, tmp_path, piece_bytes):
+    parts = random.Random(1).choices(["é".encode(), b"A,1", b"\r", b"\n", b"\r\n"], k=600)
+    content = b"".join([*parts, b"x" * 3000, b"\nlast\n\xff\nafter the fault"])
+    (tmp_path / "dump").write_bytes(content)
+    pieces = feed.split_files(read_folder(spark, str(tmp_path)), piece_bytes=piece_bytes)
+    offsets = itertools.accumulate(map(len, content.splitlines(keepends=True)), initial=0)
+    expected = list(zip(itertools.count(1), offsets, sent_by_hand(content)))
+    assert rows_of(feed.to_messages(pieces), "line_no", "byte_offset", "msg_value") == expected
+    assert pieces.count() == len(content) // piece_bytes + 1
+
+
+def test_a_range_beyond_two_gigabytes_is_read_without_what_lies_before_it(tmp_path):
+    sparse = tmp_path / "sparse"
+    with sparse.open("wb") as file:
+        file.seek(5 * 2**30)
+        file.write(b"cut\r\nA,1\nB,2")
+    wanted = {"uri": [sparse.as_uri()], "byte_count": [5 * 2**30 + 12], "piece_no": [5 * 2**10]}
+    ((piece,),) = (batch.to_pylist() for batch in read_pieces(2**20, [pa.record_batch(wanted)]))
+    assert (piece["piece"], piece["line_starts"]) == (b"A,1\nB,2", [5 * 2**30 + 5, 5 * 2**30 + 9])
+
+
 def test_one_large_file_is_shared_among_tasks_even_with_a_huge_line(spark):
     content = b"A,1\n" * 50_000 + b"x" * 200_000 + b"\r\nB,1"
     with configured(spark, {feed.PIECE_BYTES_SETTING: "4000"}):

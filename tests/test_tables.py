@@ -64,6 +64,37 @@ def test_compacting_beside_a_stream_changes_no_row_and_spares_readers_the_shuffl
     assert contents(tended) == [("a", 2), ("b", 3)]
 
 
+def test_a_hundred_upserts_leave_few_folders_and_other_months_alone(spark, home):
+    layout = Layout("month INT, name STRING, amount INT", partition_by=("month",))
+    table = KeyedTable(spark, home, layout, ("month", "name"))
+    table.grace_seconds = 0
+    table.write(frame(spark, [(1, "old", 0), (2, "old", 0)], layout.schema))
+    january = set(Path(home).glob("*/month=1/*.parquet"))
+    for batch in range(100):
+        upsert = spark.range(0, 1, 1, 1).selectExpr("2 month", f"'n{batch % 3}' name", f"{batch} amount")
+        table.write(upsert, f"batch{batch}")
+    assert contents(table) == [("n0", 99), ("n1", 97), ("n2", 98), ("old", 0), ("old", 0)]
+    assert contents(table, before="batch99")[0] == ("n0", 96)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 12
+    assert len(list(Path(home).iterdir())) <= 24 and set(Path(home).glob("*/month=1/*.parquet")) == january
+
+
+def test_merged_appends_are_neither_lost_nor_doubled(spark, home, rows):
+    for amount in range(17):
+        Table(spark, home, LAYOUT).write(rows(a=amount), f"batch{amount}")
+    assert Table(spark, home, LAYOUT).write(rows(a=-1), "batch15") == 0
+    assert contents(Table(spark, home, LAYOUT)) == [("a", amount) for amount in range(17)]
+
+
+def test_a_small_upsert_is_read_without_shuffling_what_it_leaves_alone(spark, home, rows):
+    table = KeyedTable(spark, home, LAYOUT, ("name",), precedence=("amount",))
+    table.write(spark.range(20_000).selectExpr("'n' || id AS name", "id AS amount"))
+    table.write(rows(n5=4, n6=7, new=1))
+    assert "BroadcastHashJoin LeftAnti" in explained(table.read())
+    expected = {f"n{n}": n for n in range(20_000)} | {"n6": 7, "new": 1}
+    assert contents(table) == sorted(expected.items())
+
+
 def test_state_keeps_what_a_replay_needs_and_removes_only_its_own_writes(spark, home, rows):
     StateTable(spark, home, LAYOUT).write(rows(a=0), "inherited")
     state = StateTable(spark, home, LAYOUT)
