@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stationwatch.deployment import MONITORS, Deployment
 from stationwatch.functions.bands import BANDS
 from stationwatch.jobs import upkeep
+from stationwatch.jobs.aggregator import Aggregator
 from stationwatch.operators.series import station_history
 from stationwatch.plans.catalog import PLANS
 from stationwatch.session import create_session
 from stationwatch.settings import Settings
 from stationwatch.sources.folders import read_folder, watch_folder
+from stationwatch.sources.stores import ReadingStore, cold_table
+from stationwatch.sources.tables import Table
 from stationwatch.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
@@ -42,8 +45,9 @@ def feed(arguments: Arguments, settings: Settings) -> None:
     """Publish the lines of a folder of station files as keyed messages."""
     site = Deployment(_session(arguments), settings)
     if arguments.new_files or arguments.follow:
+        job = site.folder_feeder()
         with _schedule(arguments, settings) as schedule:
-            site.folder_feeder().run(watch_folder(site.spark, settings.feeder.folder), schedule)
+            job.run(watch_folder(site.spark, settings.feeder.folder, job.path("source")), schedule)
     else:
         print(site.feeder().send(read_folder(site.spark, settings.feeder.folder)))
 
@@ -51,8 +55,9 @@ def feed(arguments: Arguments, settings: Settings) -> None:
 def analyze(arguments: Arguments, settings: Settings) -> None:
     """Store streamed readings, keep their moving averages and publish alerts."""
     site = Deployment(_session(arguments), settings)
+    analyzer = site.analyzer(wall_clock=arguments.clock == "wall")
     with _schedule(arguments, settings) as schedule:
-        site.analyzer(wall_clock=arguments.clock == "wall").run(site.messages(), schedule)
+        analyzer.run(site.messages(analyzer), schedule)
 
 
 def aggregate(arguments: Arguments, settings: Settings) -> None:
@@ -68,7 +73,7 @@ def monitor(arguments: Arguments, settings: Settings) -> None:
     job = site.monitor(arguments.name)
     site.prime(job)
     with _schedule(arguments, settings) as schedule:
-        job.run(site.messages(), schedule)
+        job.run(site.messages(job), schedule)
 
 
 def show(arguments: Arguments, settings: Settings) -> None:
@@ -93,8 +98,22 @@ def export(arguments: Arguments, settings: Settings) -> None:
 
 
 def compact(arguments: Arguments, settings: Settings) -> None:
-    """Rewrite the tables in the home folder, so that reading them needs no shuffle."""
-    upkeep.compact_stores(_session(arguments), settings.home)
+    """Settle the upserts in the home folder's tables, so that reading them needs no shuffle."""
+    _list_replaced(upkeep.compact_stores(_session(arguments), settings.home))
+
+
+def repair(arguments: Arguments, settings: Settings) -> None:
+    """Mend the quarantined lines that are only written wrongly, and publish them again."""
+    site = Deployment(_session(arguments), settings)
+    print(f"published {site.repairer().work_off(site.analyzer().quarantine.read())} repaired messages")
+
+
+def expire(arguments: Arguments, settings: Settings) -> None:
+    """Move the readings in the home folder that are older than a month to a cold table."""
+    spark, home = _session(arguments), settings.home
+    store, cold = ReadingStore(spark, home), cold_table(spark, home)
+    upkeep.expire_readings(store, cold, Aggregator(spark, home), arguments.year, arguments.month)
+    _list_replaced([store])
 
 
 def list_plans(arguments: Arguments, settings: Settings) -> None:
@@ -114,6 +133,7 @@ _TABLES: dict[str, Callable[[Deployment], DataFrame]] = {
     "monthly": lambda site: site.stores.monthly.read(),
     "quarantine": lambda site: site.analyzer().quarantine.read(),
     "alerts": lambda site: site.analyzer().published_alerts(),
+    "repairs": lambda site: site.repairer().report(),
     "stopped_files": lambda site: site.feeder().stopped_files.read(),
 }
 
@@ -140,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     alerts.add_argument("--slide", type=int, help="the step of that window, in batches")
     alerts.add_argument("--threshold", type=float, help="the band, as a share of the average")
     alerts.add_argument("--band", choices=BANDS)
+    alerts.add_argument("--max-rate", type=int, help="the most messages per second from each partition")
 
     def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
@@ -161,6 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("lookup", lookup, shows).add_argument("wsid")
     add("export", export, months).add_argument("target")
     add("compact", compact)
+    add("repair", repair)
+    add("expire", expire, months)
     add("plans", list_plans)
     running = add("run", run_plan, shows)
     running.add_argument("plan", choices=PLANS, metavar="plan")
@@ -188,7 +211,7 @@ def _session(arguments: Arguments) -> SparkSession:
 def _schedule(arguments: Arguments, settings: Settings) -> Iterator[Schedule]:
     """A schedule that SIGINT and SIGTERM end gracefully, after the batch in progress."""
     if arguments.follow:
-        schedule = Schedule(every=settings.analyzer.batch, follow=True)
+        schedule = Schedule(every=settings.analyzer.sliding_window.slide, follow=True)
     else:
         schedule = Schedule(input_ends=True)
     handlers = {
@@ -202,6 +225,13 @@ def _schedule(arguments: Arguments, settings: Settings) -> Iterator[Schedule]:
             signal.signal(number, handler)
 
 
+def _list_replaced(tables: Sequence[Table]) -> None:
+    """A run removes only what it wrote itself, so it names the other folders that nothing needs any more."""
+    for table in tables:
+        for folder in table.replaced_folders():
+            print(f"no longer needed: {folder}")
+
+
 def _output(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)

@@ -4,11 +4,12 @@ from pyspark.sql import SparkSession
 
 from stationwatch.jobs.aggregator import Aggregator
 from stationwatch.jobs.feeder import Feeder
-from stationwatch.settings import Settings, topic_names
+from stationwatch.jobs.repair import Repairer
+from stationwatch.settings import Settings
 from stationwatch.sources.database import database_stores
 from stationwatch.sources.stores import Stores, folder_stores
 from stationwatch.sources.streams import StreamSource
-from stationwatch.sources.topics import KafkaTopics, Topics, folder_topics
+from stationwatch.sources.topics import IngestCap, KafkaTopics, Topics, folder_topics
 from stationwatch.streaming import alerting, hourly, ingest, lateness, learned, sequences, windowed
 from stationwatch.streaming.analyzer import Analyzer, LiveAnalyzer
 from stationwatch.streaming.job import StreamJob
@@ -57,9 +58,16 @@ class Deployment:
         self.topics = self._open_topics()
         self.stores = self._open_stores()
 
-    def messages(self) -> StreamSource:
-        """The stream of the analyzer's topics."""
-        return self.topics.subscribe(self.settings.analyzer.topics)
+    def messages(self, job: StreamJob) -> StreamSource:
+        """The analyzer's topics as a source for a job, under the ingest cap.
+
+        Folder topics can't be capped for a job that aggregates in Spark's state store; its batches are
+        limited in bytes instead.
+        """
+        analyzer = self.settings.analyzer
+        cap = IngestCap(analyzer.batch_cap, job.path("source"))
+        can_cap = self.settings.brokers or job.output_mode == "append"
+        return self.topics.subscribe(analyzer.topics, cap if can_cap else None)
 
     def feeder(self) -> Feeder:
         return Feeder(self.spark, self.home, self.settings.feeder, self.topics)
@@ -75,6 +83,9 @@ class Deployment:
     def aggregator(self) -> Aggregator:
         return Aggregator(self.spark, self.home, stores=self.stores)
 
+    def repairer(self) -> Repairer:
+        return Repairer(self.spark, self.home, self.topics)
+
     def monitor(self, name: str) -> StreamJob:
         """One of the `MONITORS`. Those built on outliers take the analyzer's window and band."""
         kind = MONITORS[name]
@@ -93,9 +104,7 @@ class Deployment:
         settings = self.settings
         if not settings.brokers:
             return folder_topics(self.spark, self.home, settings.topic_partitions)
-        partitions = settings.topic_partitions * len(topic_names(settings.analyzer.topics))
-        max_batch = settings.analyzer.batch_cap * partitions
-        return KafkaTopics(self.spark, settings.brokers, max_batch, settings.kafka_options)
+        return KafkaTopics(self.spark, settings.brokers, settings.topic_partitions, settings.kafka_options)
 
     def _open_stores(self) -> Stores:
         if not self.settings.database:

@@ -1,4 +1,4 @@
-"""Upkeep of the stores: compacting them, making a tidy copy, and exporting files to feed again."""
+"""Upkeep of the stores: compacting, expiring old months, a tidy copy, and files to feed again."""
 
 import logging
 import math
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from stationwatch import schemas
 from stationwatch.functions.lines import format_line
+from stationwatch.jobs.aggregator import Aggregator
 from stationwatch.operators import monthly, series
 from stationwatch.schemas import NUMERIC_MEASURES, STATION_MONTH
 from stationwatch.session import cached, run_together, task_count
 from stationwatch.sources.stores import ReadingStore, monthly_table, moving_average_table
-from stationwatch.sources.tables import Layout, Table
+from stationwatch.sources.tables import KeyedTable, Layout, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +29,30 @@ class Export:
     left_out: int
 
 
-def compact_stores(spark: SparkSession, home: str) -> None:
+def compact_stores(spark: SparkSession, home: str) -> list[KeyedTable]:
     """Settle the upserts of the shared tables under a home folder. Streams can go on meanwhile."""
-    for open_table in (ReadingStore, moving_average_table, monthly_table):
-        open_table(spark, home).compact()
+    tables = [open_table(spark, home) for open_table in (ReadingStore, moving_average_table, monthly_table)]
+    for table in tables:
+        table.compact()
+    return tables
+
+
+def expire_readings(
+    store: ReadingStore, cold: KeyedTable, aggregator: Aggregator, first_year: int, first_month: int
+) -> None:
+    """Move the months before the first kept one to a cold table, summarising those that lack statistics.
+
+    The store changes last, and both other steps are upserts, so a run that stopped anywhere can be repeated.
+    The kept months are neither read nor rewritten.
+    """
+    expiring = store.read().where(f"year < {first_year} OR (year = {first_year} AND month < {first_month})")
+    if expiring.isEmpty():
+        return
+    statistics = monthly.monthly_statistics(expiring)
+    unsummarised = statistics.join(aggregator.table.read(), list(STATION_MONTH), "left_anti")
+    moved, _ = run_together(store.spark, lambda: cold.write(expiring), lambda: aggregator.keep(unsummarised))
+    store.drop_partitions(lambda year, month: (int(year), int(month)) < (first_year, first_month))
+    log.info("moved %d readings to %s", moved, cold.path)
 
 
 def write_hourly_copy(readings: DataFrame, folder: str) -> tuple[Table, Table]:

@@ -3,14 +3,17 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationwatch import scratch
 from stationwatch.functions.statistics import STATISTIC_NAMES
+from stationwatch.jobs import upkeep
 from stationwatch.jobs.aggregator import Aggregator
 from stationwatch.operators import climate, monthly, parsing
 from stationwatch.operators.series import temperature_series
 from stationwatch.schemas import STATION_MONTH
 from stationwatch.sources.datasets import Dataset
+from stationwatch.sources.stores import ReadingStore, cold_table
 
 # A fixed stamp makes runs comparable. The command line stamps rows with the current time.
 RUN_TIME = datetime(2024, 6, 1, tzinfo=UTC)
@@ -58,6 +61,26 @@ def audit_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.audit(dataset.monthly(), dataset.readings())
 
 
+def audit_archived_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the monthly rows of old station-months follow from the temperatures restored for them."""
+    dataset = Dataset(spark, data_dir)
+    return monthly.audit(dataset.monthly(), dataset.archived_temperatures()).where("reading_count > 0")
+
+
+def expire_old_readings(spark: SparkSession, data_dir: str, year: int = 2008, month: int = 3) -> DataFrame:
+    """Expire the months before a given one from a copy of the store, and show where each month now lies."""
+    dataset, home = Dataset(spark, data_dir), scratch.new_folder(spark, "expire")
+    store, cold, aggregator = ReadingStore(spark, home), cold_table(spark, home), _aggregator(spark)
+    store.load(dataset.readings())
+    aggregator.table.write(dataset.monthly())
+    upkeep.expire_readings(store, cold, aggregator, year, month)
+
+    kept, moved = store.read().withColumn("moved", F.lit(False)), cold.read().withColumn("moved", F.lit(True))
+    counts = kept.union(moved).groupBy(*STATION_MONTH)
+    counts = counts.agg(F.expr("count_if(NOT moved) AS kept_count"), F.expr("count_if(moved) AS moved_count"))
+    return counts.join(aggregator.table.read(), list(STATION_MONTH), "left")
+
+
 def yearly_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's yearly statistics, pooled from its stored months."""
     return climate.yearly_statistics(Dataset(spark, data_dir).monthly())

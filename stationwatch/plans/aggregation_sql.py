@@ -35,8 +35,7 @@ REFRESH_TOUCHED_MONTHS = statement(
     WHERE temperature IS NOT NULL GROUP BY ALL""",
 )
 
-AUDIT_MONTHLY_TABLE = statement(
-    """
+_AUDIT = """
     SELECT wsid, year, month,
         CASE WHEN kept.wsid IS NULL THEN 'missing' WHEN fresh.wsid IS NULL THEN 'expired'
              WHEN list_bool_and([
@@ -46,10 +45,31 @@ AUDIT_MONTHLY_TABLE = statement(
         coalesce(readings, 0) AS reading_count, kept.mean AS stored_mean, fresh.mean AS fresh_mean
     FROM (SELECT *, [high, low, mean, variance, stdev] AS a FROM monthly_temperature) kept
     FULL JOIN (SELECT *, [high, low, mean, variance, stdev] AS b FROM recomputed) fresh
-        USING (wsid, year, month)""",
-    recomputed=f"""
+        USING (wsid, year, month)"""
+_RECOMPUTED = f"""
     SELECT wsid, year, month, count(*) AS readings, {statistics()}
-    FROM stored_readings WHERE temperature IS NOT NULL GROUP BY ALL""",
+    FROM {{}} WHERE temperature IS NOT NULL GROUP BY ALL"""
+
+AUDIT_MONTHLY_TABLE = statement(_AUDIT, recomputed=_RECOMPUTED.format("stored_readings"))
+
+AUDIT_ARCHIVED_MONTHS = statement(
+    f"{_AUDIT} WHERE readings > 0", recomputed=_RECOMPUTED.format("archived_temperatures")
+)
+
+EXPIRE_OLD_READINGS = statement(
+    """
+    SELECT * FROM counted
+    LEFT JOIN (FROM existing UNION ALL FROM summaries ANTI JOIN existing USING (wsid, year, month))
+        USING (wsid, year, month)""",
+    marked="SELECT *, year < 2008 OR (year = 2008 AND month < 3) AS expires FROM stored_readings",
+    counted="""
+    SELECT wsid, year, month, count(*) FILTER (NOT expires) AS kept_count,
+        count(*) FILTER (expires) AS moved_count
+    FROM marked GROUP BY ALL""",
+    existing=f"SELECT * REPLACE ({utc('update_time')} AS update_time) FROM monthly_temperature",
+    summaries=f"""
+    SELECT wsid, year, month, {statistics()}, TIMESTAMP '2024-06-01' AS update_time
+    FROM marked WHERE expires AND temperature IS NOT NULL GROUP BY wsid, year, month""",
 )
 
 YEARLY_TEMPERATURE_STATS = statement(

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwatch import schemas, scratch
-from stationwatch.operators import message_log, parsing
+from stationwatch.jobs.repair import Repairer
+from stationwatch.operators import consumers, message_log, parsing
 from stationwatch.operators.ordering import number_rows
-from stationwatch.plans.replay import ALL_TOPICS, replayed
+from stationwatch.plans.replay import ALL_TOPICS, backlog_source, replayed
 from stationwatch.settings import AnalyzerSettings
-from stationwatch.sources.datasets import MESSAGE_LOG, Dataset
+from stationwatch.sources.datasets import Dataset
 from stationwatch.sources.stores import quarantine_table
-from stationwatch.sources.streams import replay_by_offset
 from stationwatch.sources.topics import folder_topics
 from stationwatch.streaming import ingest, sequences, windowed
 
@@ -30,7 +30,26 @@ def quarantine_messages(spark: SparkSession, data_dir: str, strict: bool = False
     """Write the malformed messages, with reasons, to a table. In strict mode, fail on any."""
     quarantine = quarantine_table(spark, scratch.new_folder(spark, "quarantine"))
     quarantine.write(parsing.rejects(Dataset(spark, data_dir).messages(), strict))
-    return quarantine.read()
+    return quarantine.read().drop("arrived_at")
+
+
+def replay_repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend and publish again the malformed messages that can be mended, and tell what became of each."""
+    repairer = Repairer(spark, scratch.new_folder(spark, "repair"))
+    repairer.work_off(parsing.validate(Dataset(spark, data_dir).messages()).where("NOT well_formed"))
+    return repairer.report()
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer trails each partition over time, in offsets, messages and seconds."""
+    dataset = Dataset(spark, data_dir)
+    return consumers.lag(dataset.consumer_offsets(), dataset.messages())
+
+
+def consumer_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each consumer's messages waited to be committed, and how many never were or were twice."""
+    dataset = Dataset(spark, data_dir)
+    return consumers.delivery_report(dataset.consumer_offsets(), dataset.messages())
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +124,8 @@ def stream_rate_capped_catch_up(
     spark: SparkSession, data_dir: str, max_rate: int = AnalyzerSettings.max_rate
 ) -> DataFrame:
     """Work off the main topic under the analyzer's ingest cap, and list what each batch took."""
-    settings = AnalyzerSettings(max_rate=max_rate)
-    home = scratch.new_folder(spark, "catch-up")
-    archive = Dataset(spark, data_dir).path(MESSAGE_LOG)
-    ledger = ingest.BatchLedger(spark, home)
-    ledger.run(replay_by_offset(spark, archive, f"{home}/replay", settings.topics, settings.batch_cap))
+    ledger = ingest.BatchLedger(spark, scratch.new_folder(spark, "catch-up"))
+    ledger.run(backlog_source(ledger, data_dir, AnalyzerSettings(max_rate=max_rate)))
     return ledger.result().drop("topic")
 
 

@@ -1,6 +1,6 @@
 """What the plans in `message_log` return, and the exact counts behind its estimates, in DuckDB SQL."""
 
-from stationwatch.plans.shared_sql import MEASURES, READING, READING_KEY, statement
+from stationwatch.plans.shared_sql import MEASURES, READING, READING_KEY, parsed, statement, utc
 
 PARSE_MESSAGES = statement(f"""
     SELECT topic, msg_partition, msg_offset, msg_key, {READING}, reading_time
@@ -15,6 +15,85 @@ QUARANTINE_MESSAGES = statement("""
         if(reason LIKE 'bad%', bad_field, NULL)::INTEGER AS field_no
     FROM all_messages WHERE NOT well_formed""")
 
+REPLAY_REPAIRED_MESSAGES = statement(
+    f"""
+    SELECT topic, msg_partition, msg_offset, msg_key, if(well_formed, 'repaired', 'unrepairable') AS status,
+        if(well_formed, msg_value, NULL) AS repaired_value, if(well_formed, wsid, NULL) AS wsid,
+        if(well_formed, temperature, NULL) AS temperature
+    FROM ({parsed("mended")})""",
+    unquoted=r"""
+    SELECT topic, msg_partition, msg_offset, msg_key, [
+        regexp_replace(f, '(?s)^"(.*)"$', '\1')
+        FOR f IN string_split(msg_value, if(contains(msg_value, ','), ',', ';'))] AS parts
+    FROM all_messages WHERE NOT well_formed""",
+    mended=r"""
+    SELECT * EXCLUDE (parts), array_to_string([
+        if(n BETWEEN 2 AND 13,
+           regexp_replace(replace(regexp_replace(trim(parts[n], ' '), '°C$', ''), chr(8722), '-'),
+                          if(n IN (2, 3, 4, 5, 9, 11), '\.0$', '^$'), ''),
+           parts[n])
+        FOR n IN range(1, len(parts) + 1)], ',') AS msg_value
+    FROM unquoted""",
+)
+
+_COMMITS = f"""
+    SELECT DISTINCT * REPLACE ({utc("committed_at")} AS committed_at) FROM consumer_offsets
+    WHERE consumer IS NOT NULL AND committed_at IS NOT NULL"""
+_SUBSCRIPTIONS = "SELECT DISTINCT consumer, topic, msg_partition FROM commits"
+
+CONSUMER_LAG = statement(
+    """
+    SELECT p.*, if(end_offset < committed_offset, 0, end_offset - committed_offset) AS lag_offsets,
+        count(m.msg_offset) AS lag_messages,
+        coalesce((epoch_us(p.slot_end) - epoch_us(arg_min(arrived_at, m.msg_offset))) / 1e6, 0) AS lag_seconds
+    FROM positions p LEFT JOIN message_log m ON m.topic = p.topic AND m.msg_partition = p.msg_partition
+        AND m.msg_offset < end_offset AND m.msg_offset >= coalesce(committed_offset, -9223372036854775807)
+    GROUP BY consumer, p.topic, p.msg_partition, p.slot_end, committed_offset, end_offset""",
+    commits=_COMMITS,
+    subscriptions=_SUBSCRIPTIONS,
+    moments="""
+    SELECT consumer, topic, msg_partition,
+        time_bucket(INTERVAL 2 SECOND, committed_at) + INTERVAL 2 SECOND AS slot_end
+    FROM commits
+    UNION SELECT consumer, topic, msg_partition, slot_end
+    FROM subscriptions JOIN message_log USING (topic, msg_partition)""",
+    positions="""
+    SELECT *,
+        (SELECT arg_max(msg_offset, (committed_at, commit_id)) FROM commits c
+         WHERE c.consumer = s.consumer AND c.topic = s.topic AND c.msg_partition = s.msg_partition
+             AND committed_at < s.slot_end) AS committed_offset,
+        (SELECT max(msg_offset) + 1 FROM message_log m
+         WHERE m.topic = s.topic AND m.msg_partition = s.msg_partition
+             AND arrived_at < s.slot_end) AS end_offset
+    FROM moments s""",
+)
+
+CONSUMER_DELIVERY_REPORT = statement(
+    """
+    SELECT * EXCLUDE (delays), delays[(len(delays) + 1) // 2] AS median_delay,
+        delays[(99 * len(delays) + 99) // 100] AS p99_delay, delays[-1] AS max_delay
+    FROM by_minute""",
+    commits=_COMMITS,
+    subscriptions=_SUBSCRIPTIONS,
+    stretches="""
+    SELECT *, lag(msg_offset, 1, -9223372036854775807) OVER (
+        PARTITION BY consumer, topic, msg_partition ORDER BY committed_at, commit_id) AS previous
+    FROM commits""",
+    covered="""
+    SELECT consumer, m.topic, m.msg_partition, m.msg_offset, count(*) AS coverings,
+        (epoch_us(min(committed_at)) - epoch_us(min(arrived_at))) / 1e6 AS delay
+    FROM message_log m JOIN stretches c ON m.topic = c.topic AND m.msg_partition = c.msg_partition
+        AND m.msg_offset >= previous AND m.msg_offset < c.msg_offset
+    GROUP BY ALL""",
+    by_minute="""
+    SELECT consumer, topic, date_trunc('minute', arrived_at) AS minute_start, count(*) AS message_count,
+        count(*) - count(delay) AS pending_count, count(*) FILTER (coverings > 1) AS repeated_count,
+        list(delay ORDER BY delay) FILTER (delay IS NOT NULL) AS delays
+    FROM subscriptions JOIN message_log USING (topic, msg_partition)
+    LEFT JOIN covered USING (consumer, topic, msg_partition, msg_offset)
+    GROUP BY ALL""",
+)
+
 PARTITION_LOAD = statement(
     """
     SELECT topic, msg_partition, count(*) AS message_count,

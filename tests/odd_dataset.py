@@ -28,6 +28,7 @@ BAD_LINES = [
     line().replace(",270,", ",270.0,"),
     line().replace(",2008,", ",2147483648,"),
     line().replace(",03,", ", 3,"),
+    line(temperature='" \u22125°C "').replace(",", ";"),
 ]
 ODD_LINES = [
     line() + ",extra,",
@@ -167,6 +168,28 @@ def _requests(chance: random.Random) -> list[tuple]:
     return rows + rows[:2]
 
 
+def _commits(chance: random.Random) -> list[tuple]:
+    rows = []
+    for n in range(400):
+        consumer = chance.choice(["mirror", "mirror", "mirror", "weather.group", "", "größe", None])
+        topic, partition = chance.choice(["weather.rawdata"] * 5 + ["weather.test"]), chance.randrange(4)
+        second = chance.randrange(-8, 320) / 2
+        offset = partition * 2**32 + int(second * 35) - chance.choice([70, 70, 71, 300, 2000, -400])
+        committed_at = None if chance.random() < 0.03 else LOG_START + timedelta(seconds=second)
+        rows.append((n, consumer, topic, partition, offset, committed_at))
+    return rows + rows[:30]
+
+
+def _archived(chance: random.Random) -> list[tuple]:
+    temperatures = [*ODD_VALUES, *range(40)]
+    return [
+        reading(wsid, hour_no, chance.choice(temperatures), year=year)[:7]
+        for wsid in STATIONS[:6]
+        for year in (2000, 2001)
+        for hour_no in range(-2000, 2000, 150)
+    ]
+
+
 def _events(chance: random.Random) -> list[tuple]:
     start = datetime(1969, 12, 31, 12)
     rows = [
@@ -189,5 +212,7 @@ _TABLES = {
     "weather_stations": (schemas.STATIONS, _stations),
     "reading_reviews": (schemas.REVIEWS, _reviews),
     "month_requests": (schemas.REQUESTS, _requests),
+    "consumer_offsets": (schemas.CONSUMER_OFFSETS, _commits),
+    "archived_temperatures": (schemas.ARCHIVED_TEMPERATURES, _archived),
     "events": ("event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, value DOUBLE", _events),
 }

@@ -10,6 +10,8 @@ from stationwatch import schemas
 from stationwatch.functions.statistics import STATISTIC_NAMES, pooled_statistics
 from stationwatch.jobs.aggregator import Aggregator
 from stationwatch.operators import monthly, parsing
+from stationwatch.operators.series import temperature_series
+from stationwatch.operators.summaries import clipped_statistics
 from tests.support import LOG_START, frame, line, message, reading, rows_of
 
 NAN, INF = math.nan, math.inf
@@ -106,3 +108,10 @@ def test_pooling_keeps_a_small_spread_between_large_means(spark):
     parts = [(weight, mean, mean, mean, 0.0, 0.0) for weight, mean in [(3, 1e9), (1, 1e9 + 4)]]
     pooled = frame(spark, parts, f"weight INT, {schemas.STATISTICS}").agg(*pooled_statistics("weight"))
     assert pooled.first().variance == pytest.approx(3.0)
+
+
+def test_clipping_repeats_until_a_large_outlier_no_longer_hides_a_smaller_one(spark):
+    values = [9.0, 11.0] * 15 + [30.0, 1000.0, -9999.0]
+    stored = frame(spark, [reading("A", hour, value) for hour, value in enumerate(values)], schemas.READINGS)
+    clipped = clipped_statistics(temperature_series(stored))
+    assert rows_of(clipped, "rounds", "kept_count", "dropped_count", "mean", "stdev") == [(2, 30, 2, 10, 1)]

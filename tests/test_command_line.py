@@ -35,6 +35,10 @@ def test_files_become_alerts_and_monthly_statistics_and_can_be_exported_again(sp
     run("export", "2008", "3", f"{tmp_path}/export")
     assert "".join(path.read_text() for path in (tmp_path / "export").glob("part-*")) == lines
 
+    assert "published 0" in run("repair") and "unrepairable" in run("show", "repairs")
+    assert run("expire", "2008", "4").count("no longer needed") == 1
+    assert "2008-03-01" not in run("lookup", "A")
+
 
 def test_plans_are_listed_and_run_by_name(spark, sample_dir, capsys):
     main(["plans"])
