@@ -1,36 +1,42 @@
 """Connected components, by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
 import itertools
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch import scratch
+from stationwatch.operators.skew import HotKeys
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (a, b), the component of every node that is linked to another: node, component.
 
-    In each pass every node joins the lowest-ranked of itself and its neighbours, under a fresh
-    random ranking. That shrinks any graph by a constant factor on average, so the number of passes
-    is logarithmic even for long chains, and no component ever has to fit in one task.
+    In each pass every node joins the lowest-ranked of itself and its neighbours. Every second pass
+    ranks them at random, which shrinks any graph by a constant factor on average, so the number of passes
+    is logarithmic even for long chains. The others go by id, which folds a star around its smallest node
+    at once. No component ever has to fit in one task, and the links of a hub are shared among several.
     """
     edges, remaining = _distinct_edges(links)
     merges = []
     for seed in itertools.count():
         ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b))) AS (node, other)")
-        lowest = f"""least(min(struct(xxhash64(other, {seed}) AS rank, other AS id)),
-                           struct(xxhash64(node, {seed}) AS rank, node AS id))"""
+        rank = f"xxhash64({{}}, {seed})" if seed % 2 else "0"
+        lowest = f"""least(min(struct({rank.format("other")} AS rank, other AS id)),
+                           struct({rank.format("node")} AS rank, node AS id))"""
         merge = scratch.materialize(ends.groupBy("node").agg(F.expr(f"{lowest}.id AS component")))
-        merges.append(merge)
-        edges, remaining = _distinct_edges(_relabel(_relabel(edges, "a", merge), "b", merge))
+        merges.append((merge, 2 * remaining))
+        hubs = HotKeys.find(ends, ["node"], at_most=remaining)
+        edges, remaining = _distinct_edges(_relabel(_relabel(edges, "a", merge, hubs), "b", merge, hubs))
         if not remaining:
             break
 
     # Composing from the last pass backwards joins the small tables first.
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = _relabel(merge, "component", components)
+    components, _ = merges.pop()
+    for merge, size in reversed(merges):
+        large = HotKeys.find(merge, ["component"], at_most=size)
+        components = _relabel(merge, "component", components, large)
     return components
 
 
@@ -39,8 +45,8 @@ def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return scratch.materialize_counted(edges.distinct())
 
 
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, components: DataFrame, frequent: HotKeys) -> DataFrame:
     """Replace the nodes in a column by their components, where they have one."""
     renames = components.selectExpr(f"node AS {column}", "component AS renamed")
-    joined = rows.join(renames, column, "left")
+    joined = replace(frequent, key=[column]).join(rows, renames, "left")
     return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")

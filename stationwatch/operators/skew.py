@@ -36,11 +36,16 @@ class HotKeys:
     lanes_by_hash: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
-        """Take a census of the key columns. At most one row per task is collected."""
+    def find(cls, rows: DataFrame, key: Sequence[str], at_most: float = math.inf) -> "HotKeys":
+        """Take a census of the key columns, unless the rows are known to be `at_most` too few to need one.
+
+        No more than one row per task is collected.
+        """
         spark = rows.sparkSession
         tasks = task_count(spark)
         least_rows = hot_key_rows(spark)
+        if at_most <= least_rows:
+            return cls(key, {})
         fraction = min(1.0, _CENSUS_HITS / least_rows)
         census = rows.select(F.xxhash64(*key).alias("key_hash")).sample(fraction, seed=1)
         large = census.rollup("key_hash").count().where(f"count > {least_rows * fraction}")

@@ -1,5 +1,6 @@
 """Sliding windows over any keyed series whose time is a whole number, such as a slot or an hour."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -72,7 +73,7 @@ def with_moving_averages(
     value: str,
     slots_by_suffix: Mapping[str, int],
     earlier_totals: DataFrame | None = None,
-    few_rows: bool = False,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Give each row the average of its key over the slots that end with its own.
 
@@ -81,11 +82,11 @@ def with_moving_averages(
     `slot_totals` of rows seen before, which count in the averages.
 
     A hot key's rows are dealt out over lanes. They add nothing to the averages there; instead each
-    lane gets a copy of the key's slot totals. With `few_rows` no key can be hot, and none is looked for.
+    lane gets a copy of the key's slot totals. `at_most` bounds the rows, which may spare the search.
     """
     blocks = TimeBlocks(key, "slot", look_back=max(slots_by_suffix.values()) - 1)
     placed = blocks.overlap(rows)
-    hot = HotKeys([key, _BLOCK], {}) if few_rows else HotKeys.find(placed, [key, _BLOCK])
+    hot = HotKeys.find(placed, [key, _BLOCK], at_most)
 
     members = (
         hot.deal(placed)

@@ -70,6 +70,19 @@ def test_an_overflowed_value_reaches_only_its_own_neighbours():
     assert sums["neighbour_sum"].to_pylist() == [math.inf, 2.0]
 
 
+def test_a_level_shift_is_dated_only_with_two_days_on_either_side(spark):
+    offsets = {"steady": 0, "early": 10, "moved": 60}
+    town = dict.fromkeys(["A", "B", "C", *offsets], (48.0, 11.0))
+    stored = [
+        reading(wsid, hour, hour % 24 + 2.0 * (hour < offsets.get(wsid, 0)))
+        for wsid in town
+        for hour in range(120)
+    ]
+    series = temperature_series(frame(spark, stored, schemas.READINGS))
+    shifts = spatial.level_shifts(series, placed(spark, town))
+    assert rows_of(shifts, "wsid", "count_before", "count_after", "shift") == [("moved", 60, 60, -2.0)]
+
+
 def test_frosts_link_through_neighbours_on_a_day_and_through_a_stations_next_day(spark):
     lows = {"A": [-1, 1, -2], "B": [-3, -1, 1], "C": [1, -4, 1], "D": [1, 0, -5], "E": [1, -6, -1], "Z": [-7]}
     events = spatial.frost_events(by_day(spark, lows), placed(spark, CHAIN))

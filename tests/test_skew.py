@@ -79,7 +79,7 @@ def test_a_month_is_gathered_in_one_shuffle_unless_date_spellings_flood_it(spark
     assert rows_of(days, "reading_count", "mean") == [(2, 2.0)]
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_star(spark, any_skew):
     links = [*itertools.pairwise(range(300)), *((1000, leaf) for leaf in range(1000, 1200)), (5000, 5000)]
     components = connected_components(frame(spark, links * 2, "a INT, b INT"))
     extents = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
