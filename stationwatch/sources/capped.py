@@ -4,14 +4,17 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stationwatch import schemas
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.parsing import on_topics
 from stationwatch.settings import topic_names
-from stationwatch.sources.streams import PolledBatch, StreamSource
+from stationwatch.sources.streams import PolledBatch, Poller, StreamSource
 from stationwatch.sources.tables import Layout, StateTable, Table, no_rows
 
 # Gives a topic's messages from an offset on, and may give earlier ones too.
@@ -26,7 +29,7 @@ _EARLIEST = -(2**63)
 _BATCHES_AT_HAND = 256
 
 
-class CappedLog:
+class CappedLog(Poller):
     """Gives each batch every partition's next run of at most `cap` messages.
 
     Only the offset bounds of the runs are worked out and stored; a batch reads its messages where they
@@ -36,26 +39,32 @@ class CappedLog:
 
     def __init__(self, spark: SparkSession, folder: str, topics: str, read: TopicReader, cap: int):
         self._spark = spark
+        self._topics = topic_names(topics)
         self._read = read
         self._cap = cap
         # Rows without a batch tell how far a topic had been shared out before.
         self._ranges = StateTable(spark, f"{folder}/offset_ranges", Layout(_RANGES))
-        self._unread = dict.fromkeys(topic_names(topics), _EARLIEST)
+        self._shared_out: dict[str, int] = {}
         self._at_hand: dict[int, list[Row]] = {}
         self._known = range(0)
 
     def look(self, number: int) -> bool:
         if self._ranges.has(str(number)):
             return False
-        offsets = self._messages(self._unread).select(*_PARTITION, "msg_offset")
-        numbered = number_rows(offsets, _PARTITION, ["msg_offset"], "place")
-        runs = numbered.groupBy(*_PARTITION, F.expr(f"{number} + (place - 1) div {self._cap} AS batch")).agg(
-            F.expr("min(msg_offset) AS first_offset"),
-            F.expr("max(msg_offset) AS last_offset"),
-            F.expr("count(*) AS message_count"),
-        )
-        self._ranges.write(runs.unionByName(self._ends(), allowMissingColumns=True), str(number))
-        self._known = range(0)
+        starts = {topic: self._shared_out.get(topic, _EARLIEST) for topic in self._topics}
+        unread = self._messages(starts).select(*_PARTITION, "msg_offset")
+        ends = [{"topic": topic, "last_offset": start - 1} for topic, start in self._shared_out.items()]
+        whole = _runs(unread, str(number)).collect()
+        if all(run.message_count <= self._cap for run in whole):
+            ranges = self._as_table([*ends, *(run.asDict() for run in whole)])
+            self._at_hand, self._known = {number: whole}, range(number, number + _BATCHES_AT_HAND)
+            for run in sorted(whole, key=lambda run: run.last_offset):
+                self._shared_out[run.topic] = run.last_offset + 1
+        else:
+            numbered = number_rows(unread, _PARTITION, ["msg_offset"], "place")
+            ranges = _runs(numbered, f"{number} + (place - 1) div {self._cap}").union(self._as_table(ends))
+            self._known = range(0)
+        self._ranges.write(ranges, str(number))
         return True
 
     def batch(self, number: int) -> PolledBatch:
@@ -66,6 +75,8 @@ class CappedLog:
         for run in runs:
             offsets = f"msg_offset >= {run.first_offset} AND msg_offset <= {run.last_offset}"
             by_topic[run.topic].append(f"(msg_partition = {run.msg_partition} AND {offsets})")
+        cut_short = (run for run in runs if run.message_count == self._cap)
+        self.lagging = tuple(partition_lane(run.topic, run.msg_partition) for run in cut_short)
         starts = {run.topic: run.first_offset for run in runs}
         rows = self._messages(starts, {topic: " OR ".join(tests) for topic, tests in by_topic.items()})
         return PolledBatch(rows, sum(run.message_count for run in runs))
@@ -77,18 +88,30 @@ class CappedLog:
         ]
         return reduce(DataFrame.unionByName, parts) if parts else no_rows(self._spark, schemas.MESSAGES)
 
-    def _ends(self) -> DataFrame:
-        return self._ranges.read().groupBy("topic").agg(F.expr("max(last_offset) AS last_offset"))
+    def _as_table(self, ranges: list[dict]) -> DataFrame:
+        rows = pa.Table.from_pylist(ranges, to_arrow_schema(StructType.fromDDL(_RANGES)))
+        return self._spark.createDataFrame(rows).coalesce(1)
 
     def _fetch(self, batches: range) -> None:
         """Collect the runs of a bounded number of batches, and where each topic's unread messages begin."""
-        runs = self._ranges.read().where(F.col("batch").between(batches[0], batches[-1]))
+        ranges = self._ranges.read()
+        self._shared_out = dict(ranges.groupBy("topic").agg(F.max("last_offset") + 1).collect())
         self._at_hand, self._known = defaultdict(list), batches
-        for run in runs.unionByName(self._ends(), allowMissingColumns=True).collect():
-            if run.batch is not None:
-                self._at_hand[run.batch].append(run)
-            elif run.topic in self._unread:
-                self._unread[run.topic] = run.last_offset + 1
+        for run in ranges.where(F.col("batch").between(batches[0], batches[-1])).collect():
+            self._at_hand[run.batch].append(run)
+
+
+def _runs(messages: DataFrame, batch: str) -> DataFrame:
+    return messages.groupBy(F.expr(f"bigint({batch}) AS batch"), *_PARTITION).agg(
+        F.expr("min(msg_offset) AS first_offset"),
+        F.expr("max(msg_offset) AS last_offset"),
+        F.expr("count(*) AS message_count"),
+    )
+
+
+def partition_lane(topic: str, partition: int) -> str:
+    """The condition for the messages of one partition."""
+    return f"topic = '{topic}' AND msg_partition = {partition}"
 
 
 def replay_by_offset(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stationwatch.operators.ordering import OrderedRows
 from stationwatch.session import task_count
 from stationwatch.sources.filesystem import Location
-from stationwatch.sources.streams import PolledBatch, StreamSource, batch_bytes
+from stationwatch.sources.streams import PolledBatch, Poller, StreamSource, batch_bytes
 from stationwatch.sources.tables import Layout, Table
 
 _LISTING = "file_name STRING, modified_at TIMESTAMP, byte_count BIGINT, uri STRING"
@@ -42,7 +42,7 @@ def watch_folder(spark: SparkSession, folder: str, progress_folder: str) -> Stre
     return StreamSource.polling(spark, _NewFiles(spark, folder, progress_folder))
 
 
-class _NewFiles:
+class _NewFiles(Poller):
     """Gives every file name to one batch, and remembers which."""
 
     def __init__(self, spark: SparkSession, folder: str, progress_folder: str):

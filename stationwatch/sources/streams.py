@@ -80,6 +80,9 @@ class PolledBatch(NamedTuple):
 class Poller(Protocol):
     """Input that none of Spark's stream sources can deliver, read as a table in every micro-batch."""
 
+    # Conditions for the messages that lag the rest of their lane after the latest batch.
+    lagging: tuple[str, ...] = ()
+
     def look(self, number: int) -> bool:
         """Share out what is new among the batches from this one on, for good. False if that was done."""
 
@@ -123,6 +126,10 @@ class StreamSource:
         nothing = _beats(self.rows.sparkSession).where("value < 0").select()
         return replace(self, rows=self.rows.unionByName(nothing, allowMissingColumns=True))
 
+    def current_lanes(self) -> tuple[str, ...]:
+        """The lanes that must have passed a moment before nothing older can come."""
+        return self.lanes + self.poller.lagging if self.lanes and self.poller else self.lanes
+
     def keeps_slots_whole(self, slot: timedelta) -> bool:
         """Whether slots of this length come in order and each within one batch."""
         return self.single_batch or (self.cut_on is not None and not self.cut_on % slot)

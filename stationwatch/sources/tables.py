@@ -24,8 +24,9 @@ from stationwatch.sources.filesystem import Location
 
 WRITE = "write"
 _MERGE_EVERY = 8
-# Upserts up to this size, and at most this share of what they change, are joined to it instead of sorted in.
-_FEW_UPSERT_BYTES, _FEW_UPSERT_SHARE = 8 * 2**20, 1 / 8
+_SMALL_BYTES = 8 * 2**20
+# Small upserts of at most this share of what they change are joined to it, instead of being sorted in.
+_FEW_UPSERT_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -214,7 +215,9 @@ class Table:
             if len(chosen := choose(partition, held)) > 1:
                 by_first[chosen[0].first][partition] = chosen
         for first, pieces in by_first.items():
-            self._add(self._cluster(self._combine(pieces)), writes[-1].number, first)
+            rows = self._combine(pieces)
+            is_small = self._bytes(pieces) <= _SMALL_BYTES
+            self._add(rows if is_small else self._cluster(rows), writes[-1].number, first)
 
     def _newest_of_like_size(self, partition: str, writes: list[_Write]) -> list[_Write]:
         if len(writes) < _MERGE_EVERY:
@@ -335,7 +338,7 @@ class KeyedTable(Table):
         if not changes:
             return settled
         bases = {name: pieces[name][:1] for name in changes}
-        if self._bytes(changes) > min(_FEW_UPSERT_BYTES, _FEW_UPSERT_SHARE * self._bytes(bases)):
+        if self._bytes(changes) > min(_SMALL_BYTES, _FEW_UPSERT_SHARE * self._bytes(bases)):
             return settled.union(self._winners(self._scan({name: pieces[name] for name in changes})))
         base, upserts = self._scan(bases), self._scan(changes)
         contested = self._winners(self._matching(base, upserts, "left_semi").union(upserts))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from stationwatch import schemas
 from stationwatch.session import persisted, task_count
 from stationwatch.settings import TOPIC_PARTITIONS, is_topic_name, require_topic_name, topic_names
-from stationwatch.sources.capped import CappedLog
+from stationwatch.sources.capped import CappedLog, partition_lane
 from stationwatch.sources.streams import StreamSource, batch_bytes
 from stationwatch.sources.tables import WRITE, Layout, LogTable
 
@@ -90,14 +90,14 @@ class FolderTopics:
 
     def subscribe(self, topics: str, cap: IngestCap | None = None) -> StreamSource:
         names = [require_topic_name(topic) for topic in topic_names(topics)]
+        # Writes are taken oldest first, and all messages of one arrive at once.
+        lanes = tuple(f"topic = '{name}'" for name in names)
         if cap:
             capped = CappedLog(self.spark, cap.folder, topics, self._read_from, cap.messages)
-            return StreamSource.polling(self.spark, capped, _partition_lanes(topics, self.partitions))
+            return StreamSource.polling(self.spark, capped, lanes)
         reader = self.spark.readStream.schema(schemas.MESSAGES)
         reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        rows = reader.parquet(f"{self.folder}/{{{','.join(names)}}}/{WRITE}=*")
-        # Files are taken oldest first, and all messages of a write arrive at once.
-        return StreamSource(rows, lanes=tuple(f"topic = '{name}'" for name in names))
+        return StreamSource(reader.parquet(f"{self.folder}/{{{','.join(names)}}}/{WRITE}=*"), lanes=lanes)
 
     def read(self, topic: str, *headers: str) -> DataFrame:
         return self._table(topic, *headers).read()
@@ -156,8 +156,9 @@ class KafkaTopics:
         return sent.get["count"]
 
     def subscribe(self, topics: str, cap: IngestCap | None = None) -> StreamSource:
-        lanes = _partition_lanes(topics, self.partitions)
-        options = {"subscribe": ",".join(topic_names(topics)), "startingOffsets": "earliest"}
+        names = [require_topic_name(topic) for topic in topic_names(topics)]
+        lanes = tuple(itertools.starmap(partition_lane, itertools.product(names, range(self.partitions))))
+        options = {"subscribe": ",".join(names), "startingOffsets": "earliest"}
         if cap:
             options["maxOffsetsPerTrigger"] = str(cap.messages * len(lanes))
         records = self._load(self.spark.readStream, options)
@@ -183,11 +184,3 @@ def folder_topics(spark: SparkSession, home: str, partitions: int = TOPIC_PARTIT
 
 def _headers(messages: DataFrame) -> list[str]:
     return [name for name in messages.columns if name not in ("msg_key", "msg_value")]
-
-
-def _partition_lanes(topics: str, partitions: int) -> tuple[str, ...]:
-    return tuple(
-        f"topic = '{require_topic_name(topic)}' AND msg_partition = {partition}"
-        for topic in topic_names(topics)
-        for partition in range(partitions)
-    )

@@ -122,7 +122,7 @@ class OrderedStreamJob(StreamJob):
     def run(self, source: StreamSource, schedule: Schedule | None = None) -> list[RunMetrics]:
         if source.keeps_slots_whole(self.slot):
             return self._run(source, self.transform, self._write_cached, schedule)
-        write = partial(self._write_closed_slots, source.lanes)
+        write = partial(self._write_closed_slots, source)
         metrics = self._run(source, lambda rows: rows, write, schedule)
         if schedule and schedule.input_ends and not schedule.stop.is_set():
             self._write_open_slots()
@@ -140,8 +140,8 @@ class OrderedStreamJob(StreamJob):
             else:
                 self.write_idle(label)
 
-    def _write_closed_slots(self, lanes: tuple[str, ...], messages: DataFrame, label: str) -> None:
-        slot = slot_number("arrived_at", self.slot)
+    def _write_closed_slots(self, source: StreamSource, messages: DataFrame, label: str) -> None:
+        slot, lanes = slot_number("arrived_at", self.slot), source.current_lanes()
         reached = dict(self._reached.read(before=label).collect())
         closed = reached.get(_FIRST_OPEN, _NOWHERE)
         with persisted(messages):

@@ -123,6 +123,16 @@ def test_folder_topics_are_read_under_the_cap_of_each_partition(spark, home):
     assert rows_of(site.topics.read(MAIN_TOPIC), "msg_offset") == [(offset,) for offset in range(57)]
 
 
+def test_a_folder_topics_slots_wait_for_a_capped_partition_but_not_for_a_silent_one(spark, home):
+    site = Deployment(spark, Settings(home, analyzer=AnalyzerSettings(batch_seconds=0.01, max_rate=200)))
+    for temperatures in ([10, 10, 40], [-5]):
+        messages = [("A", line("A", 0, temperature)) for temperature in temperatures]
+        site.topics.publish(MAIN_TOPIC, frame(spark, messages, "msg_key STRING, msg_value STRING"))
+    job = site.monitor("absolute_band_alerts")
+    job.run(site.messages(job))
+    assert rows_of(job.result(), "temperature", "average") == [(10, 20), (10, 20), (40, 20)]
+
+
 @pytest.mark.parametrize(
     "job_type",
     [
