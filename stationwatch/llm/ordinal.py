@@ -36,11 +36,8 @@ def fit_ordinal(
     """Maximise the L1-penalised likelihood by Newton steps along one coordinate at a time.
 
     A sweep visits the buckets that have a weight or whose slope exceeds their penalty, steepest first.
-    Without any row there is no evidence against a text, and all get the top grade.
     """
     weights, scores = np.zeros(buckets), np.zeros(features.size)
-    if not features.size:
-        return OrdinalModel(weights, (-np.inf,) * (grades - 1))
     order = np.argsort(features.buckets, kind="stable")
     rows, columns, values = features.rows[order], features.buckets[order], features.values[order]
     bounds = np.searchsorted(columns, np.arange(buckets + 1))

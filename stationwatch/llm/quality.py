@@ -1,7 +1,7 @@
 """A quality classifier: ordinal regression on hashed text features, learned from graded ratings.
 
-Spark picks a bounded sample of the rated documents and turns it into features, the model is fitted to
-those, and then every document of the corpus is graded where it lies.
+Spark picks a bounded sample of the rated documents and turns it into features, one task fits the model
+to those, and then every document of the corpus is graded where it lies.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,7 @@ from stationwatch.llm.words import texts_of
 
 _SLICE_BYTES = 2 << 20
 _EXAMPLES = "doc_id long, grade int, buckets array<int>, values array<float>"
+_MODEL = "buckets array<long>, weights array<double>, thresholds array<double>"
 
 
 @dataclass(frozen=True)
@@ -53,11 +54,10 @@ def fit_quality(
     texts = texts_of(docs).join(broadcast_if_small(chosen, training.max_examples), "doc_id")
     examples = texts.mapInArrow(partial(_examples, training.buckets), _EXAMPLES).dropDuplicates(["doc_id"])
 
-    sample = examples.toArrow().sort_by("doc_id")
-    entries = (pc.list_flatten(sample[column]).to_numpy() for column in ("buckets", "values"))
-    features = Features(len(sample), pc.list_parent_indices(sample["buckets"]).to_numpy(), *entries)
-    observed = sample["grade"].to_numpy()
-    return fit_ordinal(features, observed, grades, training.buckets, training.sparsity, training.sweeps)
+    weights, thresholds = np.zeros(training.buckets), [-np.inf] * (grades - 1)
+    for fitted in examples.repartition(1).mapInArrow(partial(_fit, grades, training), _MODEL).collect():
+        weights[fitted.buckets], thresholds = fitted.weights, fitted.thresholds
+    return OrdinalModel(weights, tuple(thresholds))
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, cutoff: float = 0.5) -> DataFrame:
@@ -90,6 +90,20 @@ def _examples(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], **lists})
 
 
+def _fit(grades: int, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights that are not zero and the thresholds, as one row. Without examples there is none."""
+    if not (batches := [batch for batch in batches if batch.num_rows]):
+        return
+    sample = pa.Table.from_batches(batches).sort_by("doc_id")
+    entries = (pc.list_flatten(sample[column]).to_numpy() for column in ("buckets", "values"))
+    features = Features(len(sample), pc.list_parent_indices(sample["buckets"]).to_numpy(), *entries)
+    observed = sample["grade"].to_numpy()
+    model = fit_ordinal(features, observed, grades, training.buckets, training.sparsity, training.sweeps)
+    used = np.flatnonzero(model.weights)
+    parts = {"buckets": used, "weights": model.weights[used], "thresholds": np.array(model.thresholds)}
+    yield pa.record_batch({name: [values] for name, values in parts.items()})
+
+
 def _scores(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         scores = hashed_features(batch["text"], len(weights)).times(weights)
