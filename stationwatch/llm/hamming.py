@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationwatch.llm.tables import attach
+from stationwatch.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -47,12 +47,12 @@ class HammingIndex:
         keys = self._keys(signatures)
         buckets = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
         shared = buckets.where("pivot < last").drop("last")
-        return attach(keys, shared, ["key"], "inner").select("pivot", "id").distinct()
+        return lookup_join(keys, shared, ["key"]).select("pivot", "id").distinct()
 
     def pivot_pairs(self, members: DataFrame) -> DataFrame:
         """Given neighbourhoods with their signatures: the close pairs (a, b) of a pivot and a member."""
         pivots = members.where("id = pivot").selectExpr("pivot", "signature AS other_signature")
-        close = members.where("id != pivot").join(pivots, "pivot").where(self._is_close())
+        close = lookup_join(members.where("id != pivot"), pivots, ["pivot"]).where(self._is_close())
         return close.selectExpr("pivot AS a", "id AS b")
 
     def pairs_across(self, members: DataFrame) -> DataFrame:

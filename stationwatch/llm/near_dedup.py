@@ -123,7 +123,7 @@ def _reaching_out(labelled: DataFrame, index: HammingIndex) -> DataFrame:
     """The id and label of documents of which no more minima than the radius occur under no other label."""
     minima = labelled.select("id", "label", F.explode("minima").alias("minimum"))
     spread = minima.groupBy("minimum").agg(F.expr("min(label) < max(label) AS shared"))
-    shared = attach(minima, spread.where("shared").select("minimum"), ["minimum"], "inner")
+    shared = lookup_join(minima, spread.where("shared").select("minimum"), ["minimum"])
     return shared.groupBy("id", "label").count().where(F.col("count") >= index.length - index.radius)
 
 

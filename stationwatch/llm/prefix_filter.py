@@ -10,8 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationwatch.llm.tables import Workspace, attach
-from stationwatch.operators.skew import HotKeys
+from stationwatch.llm.tables import Workspace
+from stationwatch.operators.skew import LANE, HotKeys
 
 
 def pairs_across(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
@@ -22,7 +22,8 @@ def pairs_across(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataF
         return f"{left} * {parts} >= {threshold.numerator} * (size + {other_size})"
 
     entries = sets.selectExpr("id", "label", "bigint(size(elements)) AS size", "explode(elements) AS element")
-    counted = attach(entries, entries.groupBy("element").count().where("count > 1"), ["element"])
+    hot = HotKeys.find(entries, ["element"])
+    counted = hot.join(entries, entries.groupBy("element").count().where("count > 1"), "left")
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "element")).cast("long")
     in_prefix = f"count > 1 AND left * {threshold.denominator} >= {threshold.numerator} * size"
     prefixes = work.table(counted.withColumn("left", left).where(in_prefix).drop("count"))
@@ -31,8 +32,8 @@ def pairs_across(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataF
     smaller = prefixes.where(suffices("left", "size")).selectExpr("element", *others)
     # Sets of one label and size are accepted or refused together, before any of them is paired.
     kinds = smaller.select("element", "other_label", "other_size").distinct()
-    hot = HotKeys.find(prefixes, ["element"])
     offers = hot.join(prefixes, kinds).where("label != other_label AND other_size <= size")
-    pairs = offers.where(suffices("left", "other_size")).join(smaller, kinds.columns)
+    accepted = hot.copy(offers.where(suffices("left", "other_size")))
+    pairs = accepted.join(hot.deal(smaller), [*kinds.columns, LANE])
     close = pairs.where(suffices("other_left", "other_size"))
     return close.selectExpr("least(id, other_id) AS a", "greatest(id, other_id) AS b").distinct()
