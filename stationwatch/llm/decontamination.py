@@ -4,6 +4,9 @@ A spaced seed is a hash of the tokens under the ones of a fixed mask, so a chang
 it as it is. The seeds of documents and of benchmark items are joined, and around every hit the tokens
 themselves are compared. Tokens are runs of letters and digits in lower case, so a passage is found
 whatever its case, punctuation and spacing.
+
+A corpus has several seeds per word, far too many to shuffle. So they first pass a Bloom filter of the
+benchmark's seeds, which is small enough to broadcast however large the benchmark is.
 """
 
 import itertools
@@ -14,12 +17,13 @@ from pyspark.sql import functions as F
 
 from stationwatch import scratch
 from stationwatch.functions.tuning import computed_once
-from stationwatch.llm.tables import fits_broadcast, without
+from stationwatch.llm.tables import broadcast_rows, without
 from stationwatch.operators.skew import lookup_join
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
 # A seed with its context counts as so many narrow rows when it is broadcast.
 _CONTEXT_ROWS = 8
+_BLOCK_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -70,22 +74,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     common to mean anything and matches nothing, like null and empty texts on either side. Texts of any
     length are searched whole, repeated rows count once, and null ids are passed on.
     """
-    spark = docs.sparkSession
     items = _with_context(_seeded(_tokenised(benchmark, "item_id", seeds), seeds), seeds)
     # Items often share their instructions. Such a passage is compared once, not once for each of them.
     width = F.least("length", F.lit(seeds.window)).alias("width")
     passages = items.groupBy("seed", F.col("context").alias("item_context"), width)
     passages, count = scratch.materialize_counted(passages.agg(F.min("item_id").alias("item_id")))
 
-    tokens = _tokenised(docs, "doc_id", seeds)
-    if fits_broadcast(spark, count):
-        hits = _seeded(tokens, seeds).join(F.broadcast(passages.select("seed")), "seed", "left_semi")
-    else:
-        bare = _seeded(tokens, seeds).selectExpr("doc_id AS hit_in", "place", "seed")
-        hits = bare.join(passages, "seed", "left_semi").join(tokens, F.expr("hit_in <=> doc_id"))
-    hits = _with_context(hits, seeds).select("doc_id", "place", "seed", "context")
-
-    if fits_broadcast(spark, count * _CONTEXT_ROWS):
+    likely = _likely_among(_seeded(_tokenised(docs, "doc_id", seeds), seeds), passages, count)
+    hits = _with_context(likely, seeds).select("doc_id", "place", "seed", "context")
+    if count * _CONTEXT_ROWS <= broadcast_rows(docs.sparkSession):
         return _verified(hits.join(F.broadcast(passages), "seed"), seeds)
     return _verified(lookup_join(scratch.materialize(hits), passages, ["seed"]), seeds)
 
@@ -136,6 +133,17 @@ def _seeded(tokenised: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return tokenised.withColumn("place", F.expr(places)).withColumn("seed", F.explode(F.array(*hashes)))
 
 
+def _likely_among(seeded: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """The rows whose seed is among `count` known ones, and a few others. A seed sets three bits of a word."""
+    blocks = min(count // _BLOCK_WORDS, broadcast_rows(seeded.sparkSession)) or 1
+    block, word = f"pmod(shiftright(seed, 24), {blocks})", f"pmod(shiftright(seed, 18), {_BLOCK_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12))
+    words = ", ".join(f"bit_or(IF({word} = {place}, {bits}, 0))" for place in range(_BLOCK_WORDS))
+    bloom = known.groupBy(F.expr(f"{block} AS block")).agg(F.expr(f"array({words}) AS words"))
+    passes = F.expr(f"{block} = block AND (~get(words, int({word})) & ({bits})) = 0")
+    return seeded.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def _with_context(seeded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Swap a text's tokens for the `context` of the seed: those of all windows that can hold it."""
     context = F.slice("tokens", F.col("place") + 1, seeds.reach + seeds.window)

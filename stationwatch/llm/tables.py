@@ -45,20 +45,20 @@ class Workspace:
         return self.measured(rows, F.count("*"))
 
 
-def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether so many rows of a few fixed-width columns may be sent to every executor."""
-    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many rows of a few fixed-width columns may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """A narrow table of so many rows, marked for broadcast if it fits. Otherwise its joins shuffle."""
-    return F.broadcast(table) if fits_broadcast(table.sparkSession, rows) else table
+    return F.broadcast(table) if rows <= broadcast_rows(table.sparkSession) else table
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow table with one row per key: by broadcast if it fits, else with hot keys salted."""
     lookup, size = scratch.materialize_counted(lookup)
-    if fits_broadcast(rows.sparkSession, size):
+    if size <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
     return lookup_join(rows, lookup, key, how)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationwatch import scratch
 from stationwatch.llm.batches import in_slices
-from stationwatch.llm.tables import Workspace, fits_broadcast
+from stationwatch.llm.tables import Workspace, broadcast_rows
 from stationwatch.llm.words import Words, hash_texts, texts_of
 
 _SLICE_BYTES = 4 << 20
@@ -40,7 +40,7 @@ def unigram_scores(docs: DataFrame, training_docs: DataFrame) -> DataFrame:
         frequent = F.lit(False)
         for _, least, words, times in sorted(magnitudes.collect(), reverse=True):
             tokens, distinct = tokens + times, distinct + words
-            if fits_broadcast(docs.sparkSession, distinct):
+            if distinct <= broadcast_rows(docs.sparkSession):
                 frequent = F.col("times") >= least
         head = counts.where(frequent).toArrow().sort_by("token")
         look_up = partial(_look_up, head["token"].to_numpy(), head["times"].to_numpy())
