@@ -1,5 +1,6 @@
 """Work that follows each key's rows in order, however many rows one key has."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -52,8 +53,10 @@ class OrderedRows:
     hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> "OrderedRows":
-        hot_keys = HotKeys.find(rows, key)
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], at_most: float = math.inf
+    ) -> "OrderedRows":
+        hot_keys = HotKeys.find(rows, key, at_most)
         if not hot_keys:
             return cls(key, order, rows)
         ranges = rows.where(hot_keys.matches()).repartitionByRange(hot_keys.total_lanes, *key, *order)
@@ -106,10 +109,10 @@ def earlier_runs() -> WindowSpec:
 
 
 def number_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str, at_most: float = math.inf
 ) -> DataFrame:
-    """Number each key's rows from 1, without holes, as a bigint column."""
-    counted = OrderedRows.of(rows, key, order).with_earlier(**{name: ("sum", "1L")})
+    """Number each key's rows from 1, without holes, as a bigint column. `at_most` bounds all rows."""
+    counted = OrderedRows.of(rows, key, order, at_most).with_earlier(**{name: ("sum", "1L")})
     return counted.rows().withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 

@@ -4,9 +4,12 @@ A station has at most one row for each hour of the series. So however skewed the
 station-day here holds at most 24 rows and a station-month at most 744.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationwatch import scratch
 from stationwatch.functions.clock import hour_start, reading_hour
 from stationwatch.functions.statistics import is_measured
 from stationwatch.operators.ordering import keep_first, number_rows
@@ -59,14 +62,20 @@ def without_reading_time(readings: DataFrame) -> DataFrame:
     return readings.where(reading_hour().isNull())
 
 
-def with_recency(readings: DataFrame, *group: str) -> DataFrame:
+def with_recency(readings: DataFrame, *group: str, at_most: float = math.inf) -> DataFrame:
     """Number each group's readings from the newest; of one hour, the smallest date text first."""
-    return number_rows(readings, group, [*map(F.desc, _CALENDAR), "date"], "recency")
+    return number_rows(readings, group, [*map(F.desc, _CALENDAR), "date"], "recency", at_most)
 
 
 def station_history(readings: DataFrame, wsid: str) -> DataFrame:
-    """All readings of one station, with their recency. The filter reaches the scan."""
-    return with_recency(readings.where(F.col("wsid") == wsid), "wsid")
+    """All readings of one station, with their recency. The store is scanned once, under a pushed filter."""
+    found, count = scratch.materialize_counted(of_station(readings, wsid))
+    return with_recency(found, "wsid", at_most=count)
+
+
+def of_station(readings: DataFrame, wsid: str) -> DataFrame:
+    """The readings of one station. In the store, this skips the files of most others."""
+    return readings.where(F.col("wsid") == wsid)
 
 
 def fill_gaps(temperatures: DataFrame, max_step: int = 6) -> DataFrame:

@@ -59,7 +59,6 @@ class FolderTopics:
         self.spark = spark
         self.folder = folder
         self.partitions = partitions
-        self._tables: dict[tuple[str, ...], LogTable] = {}
 
     def publish(
         self, topic: str, messages: DataFrame, order: Sequence[str] = (), label: str | None = None
@@ -108,8 +107,7 @@ class FolderTopics:
     def _table(self, topic: str, *headers: str) -> LogTable:
         # A name that comes from data may be anything, and must not lead out of the folder.
         name = topic if is_topic_name(topic) else f"+{hashlib.sha256(topic.encode()).hexdigest()}"
-        table = LogTable(self.spark, f"{self.folder}/{name}", Layout(", ".join([schemas.MESSAGES, *headers])))
-        return self._tables.setdefault((topic, *headers), table)
+        return LogTable(self.spark, f"{self.folder}/{name}", Layout(", ".join([schemas.MESSAGES, *headers])))
 
 
 class KafkaTopics:

@@ -24,10 +24,11 @@ def _timely_readings(messages: DataFrame) -> DataFrame:
     return parsing.not_from_the_future(parsing.parse(messages))
 
 
-def _with_hours_late(readings: DataFrame) -> DataFrame:
+def _with_hours_late(readings: DataFrame, batch_rows: int) -> DataFrame:
     """Add hours_late: how far the newest of the station's earlier readings is ahead of this one."""
-    in_order = OrderedRows.of(readings, ["wsid"], LOG_ORDER).with_earlier(newest=("max", "hour_no"))
-    return in_order.rows().withColumn("hours_late", F.expr("greatest(newest - hour_no, 0)"))
+    in_order = OrderedRows.of(readings, ["wsid"], LOG_ORDER, batch_rows)
+    compared = in_order.with_earlier(newest=("max", "hour_no")).rows()
+    return compared.withColumn("hours_late", F.expr("greatest(newest - hour_no, 0)"))
 
 
 class LateReadings(OrderedStreamJob):
@@ -72,7 +73,8 @@ class LateReadings(OrderedStreamJob):
         return self.late.read()
 
     def _write_late(self, readings: DataFrame, remembered: DataFrame, label: str) -> None:
-        by_hour = OrderedRows.of(_with_hours_late(readings), ["wsid", "hour_no"], LOG_ORDER)
+        judged = _with_hours_late(readings, self.bounds.rows)
+        by_hour = OrderedRows.of(judged, ["wsid", "hour_no"], LOG_ORDER, self.bounds.rows)
         late = by_hour.with_earlier(copies=("sum", "1")).rows().where("hours_late > 0")
         details = {
             "reading_time": hour_start("hour_no"),
@@ -116,7 +118,7 @@ class AverageWithCutoff(OrderedStreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         carried = self.open_hours.read_keys(batch, before=label)
-        judged = _with_hours_late(batch.unionByName(carried, allowMissingColumns=True))
+        judged = _with_hours_late(batch.unionByName(carried, allowMissingColumns=True), self.bounds.rows)
         is_too_late = F.expr(f"msg_offset IS NOT NULL AND hours_late > {self.cutoff_hours}")
         diverted = judged.where(is_too_late).withColumn("reading_time", hour_start("hour_no"))
         hours = keep_greatest(judged.where(~is_too_late), ["wsid", "hour_no"], LOG_ORDER).selectExpr(

@@ -41,7 +41,8 @@ class DropResends(OrderedStreamJob):
         hashes = batch.select(F.xxhash64(*self._CONTENT).alias("content")).distinct()
         repeatable = recent.join(hashes, F.xxhash64(*self._CONTENT) == F.col("content"), "left_semi")
         seen = batch.unionByName(repeatable, allowMissingColumns=True)
-        copies = OrderedRows.of(seen, self._CONTENT, LOG_ORDER).with_earlier(last_copy=("max", "arrived_at"))
+        in_order = OrderedRows.of(seen, self._CONTENT, LOG_ORDER, self.bounds.rows)
+        copies = in_order.with_earlier(last_copy=("max", "arrived_at"))
         is_original = F.isnull("last_copy") | (F.col("arrived_at") > F.col("last_copy") + self.within)
         originals = copies.rows().where(F.isnotnull("msg_offset") & is_original)
         newest = batch.where(F.unix_micros("arrived_at") >= self.bounds.last - micros(self.within))
@@ -126,7 +127,7 @@ class RecordTemperatures(OrderedStreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         seen = batch.unionByName(self.records.read_keys(batch, before=label), allowMissingColumns=True)
         broken = (
-            OrderedRows.of(seen, ["wsid"], LOG_ORDER)
+            OrderedRows.of(seen, ["wsid"], LOG_ORDER, self.bounds.rows)
             .with_earlier(high=("max", "temperature"), low=("min", "temperature"))
             .rows()
             .where("msg_offset IS NOT NULL AND (temperature > high OR temperature < low)")

@@ -134,7 +134,7 @@ def test_month_and_station_reads_reach_the_files_which_lie_newest_first(spark, h
     }
     assert "= 2008" in scan["PartitionFilters"] and "= 2)" in scan["PartitionFilters"]
     assert "pressure" not in scan["ReadSchema"]
-    assert "EqualTo(wsid,A)" in explained(series.station_history(store.readings(), "A"))
+    assert "EqualTo(wsid,A)" in explained(series.of_station(store.readings(), "A"))
 
 
 def test_the_hourly_copy_sets_aside_rows_without_an_hour_and_overwrites_nothing(spark, home):
