@@ -25,7 +25,7 @@ _RANGES = (
     "batch BIGINT, topic STRING, msg_partition BIGINT, first_offset BIGINT, last_offset BIGINT, "
     "message_count BIGINT"
 )
-_EARLIEST = -(2**63)
+_BEFORE_ALL_OFFSETS = -(2**63) - 1
 _BATCHES_AT_HAND = 256
 
 
@@ -42,24 +42,24 @@ class CappedLog(Poller):
         self._topics = topic_names(topics)
         self._read = read
         self._cap = cap
-        # Rows without a batch tell how far a topic had been shared out before.
+        # Rows without a batch hold the last offset of a topic that had been shared out before.
         self._ranges = StateTable(spark, f"{folder}/offset_ranges", Layout(_RANGES))
-        self._shared_out: dict[str, int] = {}
+        self._last_offsets: dict[str, int] = {}
         self._at_hand: dict[int, list[Row]] = {}
         self._known = range(0)
 
     def look(self, number: int) -> bool:
         if self._ranges.has(str(number)):
             return False
-        starts = {topic: self._shared_out.get(topic, _EARLIEST) for topic in self._topics}
+        starts = {topic: self._last_offsets.get(topic, _BEFORE_ALL_OFFSETS) + 1 for topic in self._topics}
         unread = self._messages(starts).select(*_PARTITION, "msg_offset")
-        ends = [{"topic": topic, "last_offset": start - 1} for topic, start in self._shared_out.items()]
+        ends = [{"topic": topic, "last_offset": last} for topic, last in self._last_offsets.items()]
         whole = _runs(unread, str(number)).collect()
         if all(run.message_count <= self._cap for run in whole):
             ranges = self._as_table([*ends, *(run.asDict() for run in whole)])
             self._at_hand, self._known = {number: whole}, range(number, number + _BATCHES_AT_HAND)
             for run in sorted(whole, key=lambda run: run.last_offset):
-                self._shared_out[run.topic] = run.last_offset + 1
+                self._last_offsets[run.topic] = run.last_offset
         else:
             numbered = number_rows(unread, _PARTITION, ["msg_offset"], "place")
             ranges = _runs(numbered, f"{number} + (place - 1) div {self._cap}").union(self._as_table(ends))
@@ -93,9 +93,9 @@ class CappedLog(Poller):
         return self._spark.createDataFrame(rows).coalesce(1)
 
     def _fetch(self, batches: range) -> None:
-        """Collect the runs of a bounded number of batches, and where each topic's unread messages begin."""
+        """Collect the runs of a bounded number of batches, and the last offset given out of each topic."""
         ranges = self._ranges.read()
-        self._shared_out = dict(ranges.groupBy("topic").agg(F.max("last_offset") + 1).collect())
+        self._last_offsets = dict(ranges.groupBy("topic").agg(F.max("last_offset")).collect())
         self._at_hand, self._known = defaultdict(list), batches
         for run in ranges.where(F.col("batch").between(batches[0], batches[-1])).collect():
             self._at_hand[run.batch].append(run)
