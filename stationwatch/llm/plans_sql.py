@@ -39,11 +39,15 @@ EXACT_DUPLICATES = r"""
     FROM contents"""
 
 NEAR_DUPLICATES = f"""
-    WITH RECURSIVE sets AS (
-        SELECT doc_id, list_distinct([
-            array_to_string(words[n : n + 4], ' ')
-            FOR n IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS shingles
-        FROM ({_WORDED})),
+    WITH RECURSIVE placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM ({_WORDED})),
+    runs AS (
+        SELECT doc_id, list(word) OVER ahead AS run FROM placed
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        QUALIFY place = 1 OR len(run) = 5),
+    sets AS (
+        SELECT doc_id, list_distinct(list(array_to_string(run, ' '))) AS shingles
+        FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id),
     entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
     links AS MATERIALIZED (
         SELECT a.doc_id AS near, b.doc_id AS far FROM entries a JOIN entries b USING (shingle)

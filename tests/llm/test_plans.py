@@ -1,10 +1,16 @@
 """The ready-made runs against their SQL, and the pipeline from end to end."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stationwatch import scratch
 from stationwatch.llm import plans, plans_sql
+from tests.llm.corpus import CLASHING
 from tests.support import assert_same_rows, collected, query, rows_of
 
 STATEMENTS = {
@@ -23,27 +29,49 @@ OTHERS = [
 ]
 
 
-@pytest.mark.parametrize("corpus", ["sample_dir", "odd_corpus", "empty_corpus"])
+@pytest.fixture(scope="module")
+def corpora(sample_dir, odd_corpus, empty_corpus) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_corpus, "empty": empty_corpus}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, corpora) -> Iterator[dict[tuple, Future[pa.Table]]]:
+    """The plans of all selected tests, run a few at a time, since one alone leaves most cores idle."""
+
+    def run(plan, corpus: str) -> pa.Table:
+        return collected(plan(spark, corpora[corpus]))
+
+    tests = [it for it in request.session.items if it.module is request.module and "runs" in it.fixturenames]
+    selected = [(test.callspec.params["plan"], test.callspec.params["corpus"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("corpus", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_a_plan_matches_its_statement(spark, request, plan, corpus):
-    folder = request.getfixturevalue(corpus)
-    expected = query(folder, STATEMENTS[plan])
-    assert_same_rows(collected(plan(spark, folder).select(expected.column_names)), expected)
+def test_a_plan_matches_its_statement(runs, corpora, plan, corpus):
+    expected = query(corpora[corpus], STATEMENTS[plan])
+    assert_same_rows(runs[plan, corpus].result().select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("corpus", ["odd", "empty"])
 @pytest.mark.parametrize("plan", OTHERS)
-def test_any_other_plan_has_one_row_for_each_of_its_input(spark, request, plan, corpus):
-    folder = request.getfixturevalue(corpus)
-    result = plan(spark, folder)
-    key = result.columns[0]
-    source = plans.read_table(spark, folder, "pages" if key == "page_id" else "documents")
-    assert sorted(row[key] for row in result.collect()) == [value for (value,) in rows_of(source, key)]
+def test_any_other_plan_has_one_row_for_each_of_its_input(runs, corpora, plan, corpus):
+    ids = runs[plan, corpus].result().select([0])
+    source = "SELECT page_id FROM pages" if "page_id" in ids.column_names else "SELECT doc_id FROM documents"
+    assert_same_rows(ids, query(corpora[corpus], source))
+
+
+@pytest.mark.parametrize("plan, corpus", [(corpus_pipeline.run, "empty")])
+def test_the_pipeline_makes_nothing_of_nothing(runs, plan, corpus):
+    assert runs[plan, corpus].result().num_rows == 0
 
 
 def test_each_stage_drops_what_it_should_and_the_mix_draws_on_the_rest(spark, odd_corpus):
     docs = plans.read_table(spark, odd_corpus, "documents")
-    docs = docs.union(docs.where("doc_id = 5"))
+    docs = docs.union(docs.where("doc_id = 5")).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    docs = docs.union(docs.where("doc_id = 6").withColumn("doc_id", F.lit(None)))
     *filters, (_, mix) = corpus_pipeline.STAGES
     dropped = []
     for _, stage in filters:
@@ -53,13 +81,9 @@ def test_each_stage_drops_what_it_should_and_the_mix_draws_on_the_rest(spark, od
         docs = kept
 
     junk, scraps = set(range(60, 85)), set(range(85, 94))
-    assert [ids - scraps for ids in dropped] == [junk, {0, 5, 95}, {96}, {98}]
+    assert [ids - scraps for ids in dropped] == [junk | {None}, {0, 5, 95}, {96}, {98}]
     pieces = mix(spark, docs, odd_corpus).collect()
     texts = {row.doc_id: row.text or "" for row in docs.collect()}
     assert all(piece.text in texts[piece.doc_id] for piece in pieces)
     words = sum(len(text.encode().split()) for text in texts.values())
     assert sum(piece.words for piece in pieces) == pytest.approx(plans.MIX_VOLUME * words, abs=4)
-
-
-def test_the_pipeline_makes_nothing_of_nothing(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
