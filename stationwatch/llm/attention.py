@@ -9,9 +9,11 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from numpy.random import Generator
 
-# Logits are clipped to this instead of being shifted by their maximum, which would be a slow reduction.
+# Logits are in bits. They are clipped to this, as shifting them by their maximum would be a slow reduction.
 _LARGEST_LOGIT = 30.0
-_BLOCK = 1024
+_LN_2 = math.log(2)
+# BLAS multiplies so many narrow rows without packing them first, which is twice as fast.
+_BLOCK = 1536
 
 
 class Windows(NamedTuple):
@@ -39,8 +41,8 @@ class Architecture:
     embedded: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 <= self.overlap < self.context:
-            raise ValueError("overlap must be at least 0 and less than context")
+        if not 1 <= self.overlap < self.context:
+            raise ValueError("overlap must be at least 1 and less than context")
         if self.width % 2:
             raise ValueError("width must be even")
 
@@ -52,7 +54,7 @@ class Architecture:
     def shapes(self) -> dict[str, tuple[int, ...]]:
         return {
             "embeddings": (self.embedded + self.classes, self.width),
-            "distances": (self.context,),
+            "distances": (self.context - 1,),
             "query": (self.width, self.width),
             "value": (self.width, self.width),
             "output": (self.width, self.classes),
@@ -65,7 +67,7 @@ class Architecture:
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         named = self.named(parameters)
         named["embeddings"] *= 5
-        named["distances"][:] = -np.arange(self.context) / 3
+        named["distances"][:] = -np.arange(self.context - 1) / 2
         return parameters
 
     def named(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -96,73 +98,82 @@ class Architecture:
 class Network:
     """Embeddings, one attention head with a residual path, and a softmax over classes.
 
-    Order enters as a learned bias of the attention for each distance. With a single head, the key matrix
-    is folded into `query` and the head's projection into `value`.
+    A token attends to those before it, with a learned bias for each distance, and reaches the output itself
+    by the residual path. The key matrix is folded into `query`, and the head's projection into `value`.
     """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
         self._overlap = architecture.overlap
-        # With larger scores, attention fixes on the token itself before it has found any other useful.
         self._scale = 1 / architecture.width
         self._weights = architecture.named(parameters)
         self._gradient = np.zeros_like(parameters)
         self._slopes = architecture.named(self._gradient)
         places = np.arange(architecture.context)
-        self._distances = places[architecture.overlap :, None] - places
+        self._distances = places[architecture.overlap :, None] - places - 1
         self._visible = self._distances >= 0
+        embeddings = self._weights["embeddings"]
+        self._pair_places = np.arange(embeddings.size // 2).reshape(len(embeddings), -1)
         self._saved: tuple[np.ndarray, ...] = ()
 
     def probabilities(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """For windows of embedding rows, the probability of each target's class."""
-        odds = self._class_odds(rows)
-        return (odds.take(_places(odds, classes)) / _row_sums(odds)).reshape(classes.shape)
+        odds, priors = self._class_odds(rows)
+        return (odds.take(_places(odds, classes)) / (odds @ priors)).reshape(classes.shape) * priors[classes]
 
     def gradient(self, rows: np.ndarray, classes: np.ndarray, real: np.ndarray) -> np.ndarray:
-        """The gradient of the summed cross-entropy of the real targets. The next call reuses the vector."""
+        """The gradient of the real targets' cross-entropy in bits. The next call reuses the vector."""
         weights, slopes = self._weights, self._slopes
-        by_logit = self._class_odds(rows)
+        by_logit, priors = self._class_odds(rows)
         inputs, keys, own, queries, attention, attended, hidden = self._saved
-        by_logit *= (real.ravel() / _row_sums(by_logit))[:, None]
-        by_logit.ravel()[_places(by_logit, classes)] -= real.ravel()
-        by_hidden = by_logit @ weights["output"].T.copy()
-        by_hidden *= 1 - hidden * hidden
+        # The slopes by the logits are held divided by the priors, which saves a pass over them.
+        by_logit *= _spread(real.ravel() / (by_logit @ priors), by_logit)
+        by_logit.ravel()[_places(by_logit, classes)] -= (real / priors[classes]).ravel()
+        slopes["output"][:] = _outer_sum(hidden, by_logit) * priors
+        slopes["output_bias"][:] = _row_sums(by_logit.T) * priors
+        by_hidden = _product(by_logit, (weights["output"] * priors).T.copy())
+        by_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         by_attended = by_hidden @ weights["value"].T.copy()
+        slopes["value"][:] = _outer_sum(attended, by_hidden)
 
+        keys *= _LN_2
         by_score = by_attended.reshape(queries.shape) @ keys
-        by_score -= _row_sums(by_attended * attended).reshape(len(rows), -1, 1)
+        by_score -= _spread(_LN_2 * _row_sums(np.multiply(attended, by_attended, out=attended)), by_score)
         by_score *= attention
         by_query = _flat(by_score @ inputs)
+        by_place = _row_sums(by_score.reshape(len(rows), -1).T).reshape(self._visible.shape)
+        slopes["distances"][:] = np.bincount(self._distances[self._visible], by_place[self._visible])
+        slopes["query"][:] = self._scale * _outer_sum(own, by_query)
+
         by_input = attention.mT @ by_attended.reshape(queries.shape)
         by_input += by_score.mT @ queries
-        by_own = by_hidden + by_query @ (self._scale * weights["query"]).T.copy()
-        by_input[:, self._overlap :] += by_own.reshape(queries.shape)
-
-        slopes["output"][:], slopes["output_bias"][:] = _outer_sum(hidden, by_logit), _row_sums(by_logit.T)
-        slopes["value"][:] = _outer_sum(attended, by_hidden)
-        slopes["query"][:] = self._scale * _outer_sum(own, by_query)
-        by_place = by_score.sum(axis=0)
-        slopes["distances"][:] = np.bincount(self._distances[self._visible], by_place[self._visible])
-        _sum_by_row(slopes["embeddings"], rows, by_input)
+        by_hidden += by_query @ (self._scale * weights["query"]).T.copy()
+        by_input[:, self._overlap :] += by_hidden.reshape(queries.shape)
+        self._sum_by_embedding(rows, by_input)
         return self._gradient
 
-    def _class_odds(self, rows: np.ndarray) -> np.ndarray:
-        """The unnormalised probabilities of the classes, with one row for each target."""
+    def _class_odds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two factors of the classes' odds: a row for each target, and the priors of the biases."""
         weights = self._weights
         inputs = weights["embeddings"].take(rows, axis=0)
         keys, own = inputs.mT.copy(), _flat(inputs[:, self._overlap :])
         queries = (own @ (self._scale * weights["query"])).reshape(len(rows), len(self._visible), -1)
-        attention = _exp(queries @ keys)
-        attention *= _exp(weights["distances"][self._distances]) * self._visible
-        attention *= (1 / _row_sums(_flat(attention))).reshape(len(rows), -1, 1)
+        attention = _odds(queries @ keys)
+        attention *= _odds(weights["distances"][self._distances]) * self._visible
+        attention *= _spread(1 / _row_sums(_flat(attention)), attention)
         attended = _flat(attention @ inputs)
 
         hidden = attended @ weights["value"]
         hidden += own
         np.tanh(hidden, out=hidden)
-        logits = hidden @ weights["output"]
-        logits += weights["output_bias"]
         self._saved = inputs, keys, own, queries, attention, attended, hidden
-        return _exp(logits)
+        return _odds(_product(hidden, weights["output"])), _odds(weights["output_bias"].copy())
+
+    def _sum_by_embedding(self, rows: np.ndarray, by_input: np.ndarray) -> None:
+        """Add up the slopes of each embedding's uses. As complex numbers they take half as many steps."""
+        slopes, pairs = self._slopes["embeddings"], np.result_type(by_input, np.complex64)
+        slopes[:] = 0
+        places = self._pair_places.take(rows, axis=0)
+        np.add.at(slopes.view(pairs).ravel(), places.ravel(), by_input.view(pairs).ravel())
 
 
 class RmsProp:
@@ -192,8 +203,12 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _spread(by_row: np.ndarray, like: np.ndarray) -> np.ndarray:
+    return by_row.reshape(*like.shape[:-1], 1)
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
 
 def _places(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -201,14 +216,14 @@ def _places(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.arange(0, matrix.size, matrix.shape[1]) + columns.ravel()
 
 
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``left.T @ right``, in blocks of rows that are small enough for BLAS to multiply without packing."""
-    return sum(left[at : at + _BLOCK].T @ right[at : at + _BLOCK] for at in range(0, len(left), _BLOCK))
+def _product(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """``tall @ small``, block by block."""
+    product = np.empty((len(tall), small.shape[1]), tall.dtype)
+    for at in range(0, len(tall), _BLOCK):
+        np.matmul(tall[at : at + _BLOCK], small, out=product[at : at + _BLOCK])
+    return product
 
 
-def _sum_by_row(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-    """Make each row of a table the sum of its vectors. As complex numbers they take half as many steps."""
-    pairs = np.result_type(table, np.complex64)
-    places = np.arange(table.size // 2).reshape(len(table), -1).take(rows, axis=0)
-    table[:] = 0
-    np.add.at(table.view(pairs).ravel(), places.ravel(), vectors.view(pairs).ravel())
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, block by block."""
+    return sum(left[at : at + _BLOCK].T @ right[at : at + _BLOCK] for at in range(0, len(left), _BLOCK))

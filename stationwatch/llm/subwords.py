@@ -47,7 +47,9 @@ class Vocabulary:
 
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode each distinct word of a slice once, in a single call, and spell the texts from those."""
-        encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=self.ranks, special_tokens={})
+        # No word holds a line break. Without any special token, the search for one would stop at every byte.
+        ends = {"\n": self.end}
+        encoding = tiktoken.Encoding("own", pat_str=_PIECES, mergeable_ranks=self.ranks, special_tokens=ends)
         opens_word = np.zeros(self.end, bool)
         opens_word[[rank for spelling, rank in self.ranks.items() if spelling.startswith(b" ")]] = True
         id_type = np.min_scalar_type(len(opens_word))

@@ -31,7 +31,7 @@ def test_the_gradient_is_the_slope_of_the_loss(batch):
     real = np.arange(classes.size).reshape(classes.shape) % 4 > 0
 
     def loss(at: np.ndarray) -> float:
-        return -np.log(Network(TINY, at).probabilities(rows, classes))[real].sum()
+        return -np.log2(Network(TINY, at).probabilities(rows, classes))[real].sum()
 
     steps = 1e-6 * np.eye(len(parameters))
     slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
