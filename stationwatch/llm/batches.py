@@ -18,7 +18,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iter
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
         slice_of_row = (np.cumsum(lengths) - lengths) // size
         _, starts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):

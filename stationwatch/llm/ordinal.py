@@ -5,6 +5,7 @@ One set of weights gives a row a single score, and ordered thresholds cut that s
 probabilities of the grades can never contradict each other.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,16 @@ class OrdinalModel:
         """The probability of this grade or a better one."""
         return 1 / (1 + F.exp(self.thresholds[grade - 1] - score)) if grade else F.lit(1.0)
 
+    def least_score(self, grade: int, probability: float) -> float:
+        """The score from which this grade or a better one has at least that probability."""
+        if not (0 <= grade <= len(self.thresholds) and 0 < probability < 1):
+            raise ValueError("name one of the model's grades, and a probability between 0 and 1")
+        return self.thresholds[grade - 1] + math.log(probability / (1 - probability)) if grade else -math.inf
+
+    def expected_grade(self, score: Column) -> Column:
+        """The mean of the grades, weighted by their probabilities."""
+        return sum((self.tail(score, above + 1) for above in range(len(self.thresholds))), F.lit(0.0))
+
 
 def fit_ordinal(
     features: Features, observed: np.ndarray, grades: int, buckets: int, sparsity: float, sweeps: int

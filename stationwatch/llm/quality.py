@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationwatch.llm.batches import in_slices
 from stationwatch.llm.ordinal import OrdinalModel, fit_ordinal
-from stationwatch.llm.tables import broadcast_if_small, without
+from stationwatch.llm.tables import broadcast_if_small
 from stationwatch.llm.text_features import Features, hashed_features
 from stationwatch.llm.words import texts_of
 
@@ -67,17 +67,19 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, cutoff
     graded as an empty one, and texts of any length are read whole. Equal texts get equal scores,
     repeated rows and null ids are passed on, and no documents give no rows. Nothing is shuffled.
     """
-    if not 0 <= min_grade <= len(model.thresholds):
-        raise ValueError(f"the model has no grade {min_grade}")
-    scores = texts_of(docs).mapInArrow(partial(_scores, model.weights), "doc_id long, score double")
-    tails = [model.tail(F.col("score"), grade) for grade in range(len(model.thresholds) + 1)]
-    graded = scores.withColumns({"expected_grade": sum(tails) - 1, "tail_probability": tails[min_grade]})
-    return graded.withColumn("kept", F.col("tail_probability") >= cutoff)
+    scores = texts_of(docs).mapInArrow(partial(_with_scores, model.weights), "doc_id long, score double")
+    kept = F.col("score") >= model.least_score(min_grade, cutoff)
+    expected, tail = model.expected_grade(F.col("score")), model.tail(F.col("score"), min_grade)
+    return scores.withColumns({"expected_grade": expected, "tail_probability": tail, "kept": kept})
 
 
 def drop_poor(docs: DataFrame, model: OrdinalModel, min_grade: int, cutoff: float = 0.5) -> DataFrame:
     """The rows of docs that `grade_documents` keeps, with all their columns. Rows without a doc_id go."""
-    return without(docs, grade_documents(docs, model, min_grade, cutoff).where("NOT kept"))
+    keep = partial(_good_enough, model.weights, model.least_score(min_grade, cutoff))
+    # Arrow tasks can't take every column name, so the others travel by their position.
+    names = [name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
+    rows = docs.where("doc_id IS NOT NULL").toDF(*names)
+    return rows.mapInArrow(keep, rows.schema).toDF(*docs.columns)
 
 
 def _examples(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +106,17 @@ def _fit(grades: int, training: Training, batches: Iterator[pa.RecordBatch]) ->
     yield pa.record_batch({name: [values] for name, values in parts.items()})
 
 
-def _scores(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scores(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return hashed_features(batch["text"].fill_null(""), len(weights)).times(weights)
+
+
+def _with_scores(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "text", _SLICE_BYTES):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "score": _scores(weights, batch)})
+
+
+def _good_enough(
+    weights: np.ndarray, least_score: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
-        scores = hashed_features(batch["text"], len(weights)).times(weights)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+        yield batch.filter(_scores(weights, batch) >= least_score)

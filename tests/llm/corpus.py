@@ -14,7 +14,7 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 ITEMS = "item_id BIGINT, text STRING"
 # Names that the operators use for columns of their own.
 CLASHING = """a content count digest grade host id kept key label path pieces place row score seed size slot
-    stack start text_sha256 tokens words""".split()
+    stack start text_sha256 tokens words row.text""".split()
 
 
 def prose(chance: random.Random, words: int, vocabulary: int = 5000) -> str:

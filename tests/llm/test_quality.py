@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stationwatch.llm.ordinal import fit_ordinal
-from stationwatch.llm.quality import Training, fit_quality, grade_documents
+from stationwatch.llm.quality import Training, drop_poor, fit_quality, grade_documents
 from stationwatch.llm.text_features import Features, hashed_features
 from tests.llm.corpus import prose, table
 from tests.support import frame, rows_of
@@ -55,7 +56,13 @@ def test_features_do_not_depend_on_the_other_texts_of_a_batch():
 def test_odd_documents_and_ratings(spark, ratings):
     long_text = prose(random.Random(9), 200_000)
     docs = table(spark, [(None, "x"), (1, None), (2, ""), (3, long_text), (3, long_text)])
-    graded = grade_documents(docs, fit_quality(docs, frame(spark, ratings, RATINGS), 3), 2)
+    model = fit_quality(docs, frame(spark, ratings, RATINGS), 3)
+    graded = grade_documents(docs, model, 2)
     _, null, empty, first, again = rows_of(graded, "doc_id", "expected_grade", "kept")
     assert null[1:] == empty[1:] and first == again
     assert first[2] and 0 <= null[1] <= first[1] <= 2
+
+    docs = docs.withColumn("odd.name", F.expr("map('a', array(struct(1.5, current_date())))"))
+    kept = drop_poor(docs, model, 2)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id") == rows_of(graded.where("kept AND doc_id IS NOT NULL"), "doc_id")
