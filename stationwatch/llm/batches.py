@@ -1,18 +1,31 @@
-"""Moving rows in and out of Arrow tasks in pieces of bounded size."""
+"""Moving rows in and out of Arrow tasks in pieces of bounded size.
+
+Python workers outlive their tasks, and Arrow's pool would keep their peak memory. So it is given back.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_OUTPUT_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _VALUE_BYTES = 8
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to tasks a few megabytes at a time, unless it has chosen a size itself.
+
+    A batch is held outside the heap and again in Python, and tasks work in smaller slices anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds at most `size` bytes of a column plus one value."""
     for batch in batches:
@@ -23,6 +36,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iter
         _, starts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)
+        pa.default_memory_pool().release_unused()
 
 
 def map_rows(rows: DataFrame, task: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -50,8 +64,9 @@ def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
     for row in rows:
         held.append(row)
         size += sum(len(value) if isinstance(value, (bytes, str, list)) else _VALUE_BYTES for value in row)
-        if size >= _OUTPUT_BYTES:
+        if size >= _BATCH_BYTES:
             yield pa.record_batch(list(zip(*held)), schema=schema)
             held, size = [], 0
     if held:
         yield pa.record_batch(list(zip(*held)), schema=schema)
+    pa.default_memory_pool().release_unused()
