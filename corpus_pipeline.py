@@ -12,23 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationwatch import scratch
 from stationwatch.llm import decontamination, exact_dedup, mixing, near_dedup, plans, quality
+from stationwatch.llm.batches import prefer_small_batches
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model, learned from the labels, takes for junk or toxic."""
+    prefer_small_batches(spark)
     model = plans.quality_model(docs, plans.read_table(spark, sf_dir, "labels"))
     return quality.drop_poor(docs, model, plans.CLEAN)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the texts that differ only in white space."""
+    prefer_small_batches(spark)
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    prefer_small_batches(spark)
     return near_dedup.drop_near_copies(docs)
 
 
