@@ -21,7 +21,7 @@ from stationwatch.functions.lines import (
     field_number,
     field_text,
 )
-from stationwatch.functions.statistics import is_measured, summary_statistics
+from stationwatch.functions.statistics import is_measured, measured, summary_statistics
 from stationwatch.metrics import RunMetrics
 from stationwatch.operators import parsing
 from stationwatch.operators.ordering import OrderedRows
@@ -168,26 +168,40 @@ class WindowStatistics(WindowJob):
 
 
 class MetricAverages(WindowJob):
-    """Moving averages of the measured values at several field positions at once."""
+    """Moving averages of the measured values at several field positions at once.
+
+    The fields share one row per key and window, so a further field adds no rows to the shuffle, the state
+    or the table. Each list of fields has its own progress.
+    """
 
     name = "metric_averages"
-    group = ("msg_key", "field_no")
-    schema = "msg_key STRING, field_no INT, window_end TIMESTAMP, value_count BIGINT, moving_avg DOUBLE"
+    group = ("msg_key",)
 
     def __init__(self, spark: SparkSession, home: str, fields: Sequence[int] = WATCHED_FIELDS, **timing):
-        super().__init__(spark, home, **timing)
         self.fields = sorted(set(fields))
+        per_field = [f"count_{field} BIGINT, avg_{field} DOUBLE" for field in self.fields]
+        self.schema = ", ".join(["msg_key STRING, window_end TIMESTAMP", *per_field])
+        super().__init__(spark, home, **timing)
+
+    def path(self, name: str) -> str:
+        return super().path(f"fields-{'-'.join(map(str, self.fields))}/{name}")
 
     def values(self, messages: DataFrame) -> DataFrame:
-        values = [
-            F.struct(F.lit(field).alias("field_no"), field_number("msg_value", field).alias("value"))
-            for field in self.fields
-        ]
-        keyed = parsing.keyed(messages)
-        return keyed.select("msg_key", "arrived_at", F.inline(F.array(*values))).where(is_measured("value"))
+        numbers = {f"value_{field}": field_number("msg_value", field) for field in self.fields}
+        keyed = parsing.keyed(messages).withColumns(numbers)
+        return keyed.select("msg_key", "arrived_at", *[measured(name).alias(name) for name in numbers])
 
     def aggregates(self) -> list[Column]:
-        return [F.expr("count(*) AS value_count"), F.expr("avg(value) AS moving_avg")]
+        return [F.expr(f"{how}(value_{n}) AS {how}_{n}") for n in self.fields for how in ("count", "avg")]
+
+    def result(self) -> DataFrame:
+        per_field = [
+            F.expr(f"struct({field} AS field_no, count_{field} AS value_count, avg_{field} AS moving_avg)")
+            for field in self.fields
+        ]
+        windows = self.table.read().select("msg_key", "window_end", F.inline(F.array(*per_field)))
+        filled = windows.where("value_count > 0")
+        return filled.select("msg_key", "field_no", "window_end", "value_count", "moving_avg")
 
 
 class Throughput(WindowJob):

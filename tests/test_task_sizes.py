@@ -3,6 +3,8 @@
 from stationwatch import schemas
 from stationwatch.settings import MAIN_TOPIC
 from stationwatch.sources.capped import replay_by_offset
+from stationwatch.sources.streams import scan_archive
+from stationwatch.streaming import windowed
 from tests.support import explained, line, message, rows_of, write_parquet
 
 
@@ -15,3 +17,11 @@ def test_a_small_capped_batch_is_planned_once_and_leaves_the_session_alone(spark
     assert "AdaptiveSparkPlan" not in explained(counts) and "codegen id" not in explained(counts)
     assert rows_of(counts, "msg_key", "count") == [("A", 3)]
     assert spark.conf.getAll == settings
+
+
+def test_the_fields_of_a_window_share_one_row_of_state(spark, home, tmp_path):
+    log = [message(0, 0, "A", line("A", 0, 7, pressure=-9999))]
+    job = windowed.MetricAverages(spark, home)
+    job.run(scan_archive(spark, write_parquet(tmp_path / "log.parquet", log, schemas.MESSAGES)))
+    assert spark.read.format("statestore").load(job.path("checkpoint")).count() == 3
+    assert rows_of(job.result(), "field_no", "moving_avg") == [(5, 7.0)] * 3 + [(12, 0.0)] * 3
