@@ -1,11 +1,18 @@
 """What one batch or one task has to do stays small as the input grows. All rows are made up."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
 from stationwatch import schemas
+from stationwatch.plans.replay import log_source
+from stationwatch.session import TASK_ROWS_SETTING
 from stationwatch.settings import MAIN_TOPIC
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
-from stationwatch.streaming import windowed
-from tests.support import explained, line, message, rows_of, write_parquet
+from stationwatch.streaming import analyzer, windowed
+from tests.support import configured, explained, line, message, rows_of, write_parquet
 
 
 def test_a_small_capped_batch_is_planned_once_and_leaves_the_session_alone(spark, home, tmp_path):
@@ -25,3 +32,18 @@ def test_the_fields_of_a_window_share_one_row_of_state(spark, home, tmp_path):
     job.run(scan_archive(spark, write_parquet(tmp_path / "log.parquet", log, schemas.MESSAGES)))
     assert spark.read.format("statestore").load(job.path("checkpoint")).count() == 3
     assert rows_of(job.result(), "field_no", "moving_avg") == [(5, 7.0)] * 3 + [(12, 0.0)] * 3
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [
+        analyzer.Analyzer,
+    ],
+)
+def test_a_replayed_batch_lies_in_files_that_tasks_can_share(spark, home, tmp_path, job_type):
+    log = [message(n, n, "A", line("A", n)) for n in range(200)]
+    write_parquet(tmp_path / "weather_messages.parquet", log, schemas.MESSAGES)
+    with configured(spark, {TASK_ROWS_SETTING: "30"}):
+        log_source(job_type(spark, home), str(tmp_path), min_batches=2)
+    sizes = [pq.read_metadata(path).num_rows for path in Path(home).rglob("*.parquet")]
+    assert (max(sizes), sum(sizes)) == (30, 200)
