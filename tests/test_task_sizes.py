@@ -4,17 +4,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stationwatch import schemas
 from stationwatch.plans.replay import log_source
 from stationwatch.session import TASK_ROWS_SETTING
 from stationwatch.settings import MAIN_TOPIC
+from stationwatch.sources import tables
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
 from stationwatch.streaming import analyzer, windowed
 from tests.support import configured, explained, line, message, rows_of, write_parquet
 
 
+def largest_task(rows) -> int:
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_a_small_capped_batch_is_planned_once_and_leaves_the_session_alone(spark, home, tmp_path):
     log = [message(n, 0, "A", line("A", n)) for n in range(3)]
     archive, settings = write_parquet(tmp_path / "log.parquet", log, schemas.MESSAGES), spark.conf.getAll
@@ -47,3 +53,14 @@ def test_a_replayed_batch_lies_in_files_that_tasks_can_share(spark, home, tmp_pa
         log_source(job_type(spark, home), str(tmp_path), min_batches=2)
     sizes = [pq.read_metadata(path).num_rows for path in Path(home).rglob("*.parquet")]
     assert (max(sizes), sum(sizes)) == (30, 200)
+
+
+def test_a_large_table_of_upserts_is_settled_by_more_tasks(spark, home, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_BYTES", 0)
+    table = tables.KeyedTable(spark, home, tables.Layout("id BIGINT, version INT"), ("id",))
+    for version in (1, 2):
+        table.write(spark.range(0, 1000, 1, 1).withColumn("version", F.lit(version)))
+    with configured(spark, {TASK_ROWS_SETTING: "100"}):
+        rows = table.read()
+    assert largest_task(rows) <= 100
+    assert rows_of(rows, "id", "version") == [(n, 2) for n in range(1000)]
