@@ -13,7 +13,7 @@ from stationwatch.settings import MAIN_TOPIC
 from stationwatch.sources import tables
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
-from stationwatch.streaming import analyzer, windowed
+from stationwatch.streaming import analyzer, sequences, windowed
 from tests.support import configured, explained, line, message, rows_of, write_parquet
 
 
@@ -44,6 +44,7 @@ def test_the_fields_of_a_window_share_one_row_of_state(spark, home, tmp_path):
     "job_type",
     [
         analyzer.Analyzer,
+        sequences.DropResends,
     ],
 )
 def test_a_replayed_batch_lies_in_files_that_tasks_can_share(spark, home, tmp_path, job_type):
