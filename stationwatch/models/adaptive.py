@@ -8,13 +8,12 @@ ignores a spike, while a sensor that has shifted for good is accepted after two
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationwatch.functions.clock import HOURS_PER_DAY
 from stationwatch.functions.statistics import TIE_MARGIN, median_of_sorted, sorted_distances
 from stationwatch.functions.tuning import computed_once
-from stationwatch.operators.windows import TimeBlocks
 from stationwatch.schemas import LOG_ORDER
 
 
@@ -36,24 +35,26 @@ class AdaptiveModel:
         """How far back a judgement can reach: a level needs up to one day more than the rises."""
         return (self.memory_days + 1) * HOURS_PER_DAY
 
-    def surprises(self, temperatures: DataFrame) -> DataFrame:
-        """The hours of a series that are beyond the tolerance, with expected and tolerance.
+    def with_levels(self, hours: DataFrame) -> DataFrame:
+        """Give each hour of a series its turn in the log, and if it `is_new` its level.
 
-        Each has its position in the log, and knows only the hours whose positions are not later.
+        An hour knows only the hours whose positions are not later. So its level never changes, and once it
+        has one it needs no position any more.
         """
-        blocks = TimeBlocks("wsid", "hour_no", look_back=self.memory_hours)
-        hours = blocks.overlap(temperatures)
-        hours = hours.withColumn("turn", F.rank().over(blocks.window().orderBy(*LOG_ORDER)))
+        station = Window.partitionBy("wsid")
+        in_turn = hours.withColumn("turn", F.rank().over(station.orderBy(*LOG_ORDER)))
+        last_day = station.orderBy("hour_no").rangeBetween(-HOURS_PER_DAY, -1)
+        level = F.expr("IF(is_new AND size(known) >= 3, sort_array(slice(known, -3, 3))[1], level)")
+        return _with_known(in_turn, "temperature", last_day).withColumn("level", level).drop("known")
 
-        last_day = blocks.window().rangeBetween(-HOURS_PER_DAY, -1)
-        level = "IF(size(known) >= 3, sort_array(slice(known, -3, 3))[1], NULL)"
-        levelled = _with_known(hours, "temperature", last_day).withColumn("level", F.expr(level))
-
-        same_hour = blocks.window("hour").rangeBetween(-self.memory_days * HOURS_PER_DAY, -1)
-        learned = _with_known(levelled, "temperature - level", same_hour)
+    def surprises(self, levelled: DataFrame) -> DataFrame:
+        """The new hours of `with_levels` that are beyond the tolerance, with expected and tolerance."""
+        same_hour = Window.partitionBy("wsid", F.pmod("hour_no", F.lit(HOURS_PER_DAY))).orderBy("hour_no")
+        last_days = same_hour.rangeBetween(-self.memory_days * HOURS_PER_DAY, -1)
         error = F.expr("abs(temperature - expected)")
         return (
-            blocks.trim(learned)
+            _with_known(levelled, "temperature - level", last_days)
+            .where("is_new")
             .withColumn("rises", computed_once(F.sort_array("known")))
             .where(F.size("rises") >= self.min_days)
             .withColumn("usual_rise", median_of_sorted("rises"))
@@ -63,7 +64,7 @@ class AdaptiveModel:
             .withColumn("spread", median_of_sorted("distances"))
             .withColumn("tolerance", F.greatest(F.lit(self.min_degrees), self.spreads * F.col("spread")))
             .where(error > F.col("tolerance") + TIE_MARGIN)
-            .select(*temperatures.columns, "expected", "tolerance")
+            .select(*levelled.columns, "expected", "tolerance")
         )
 
 

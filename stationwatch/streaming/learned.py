@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
-from stationwatch.functions.clock import hour_date, hour_start
+from stationwatch.functions.clock import HOURS_PER_DAY, hour_date, hour_start
 from stationwatch.functions.statistics import is_measured
 from stationwatch.models import daily_cycle
 from stationwatch.models.adaptive import AdaptiveModel
@@ -14,8 +14,9 @@ from stationwatch.operators import climate, parsing
 from stationwatch.operators.monthly import narrowed_to_months
 from stationwatch.operators.ordering import keep_first
 from stationwatch.operators.series import temperature_series
+from stationwatch.operators.skew import HotKeys
 from stationwatch.schemas import LOG_ORDER
-from stationwatch.session import cached, run_together
+from stationwatch.session import cached, run_together, shuffled
 from stationwatch.sources.tables import Layout, Table
 from stationwatch.streaming.job import OrderedStreamJob, StreamJob
 
@@ -95,7 +96,8 @@ class AdaptiveAlerts(OrderedStreamJob):
     An hour is judged once, by its first measured message, so resends neither alert nor teach twice.
     It is judged only by hours that came before it in the log, so the alerts don't depend on how the log
     is cut into batches. A batch adds its new hours to the memory, and recalls only the days that the
-    model looks back on from them.
+    model looks back on from them. The hours of a station-day are remembered in one row, with their levels,
+    and are unpacked only after the one shuffle that serves the whole model.
     """
 
     name = "adaptive_alerts"
@@ -104,41 +106,82 @@ class AdaptiveAlerts(OrderedStreamJob):
     def __init__(self, spark: SparkSession, home: str, model: AdaptiveModel = AdaptiveModel()):
         super().__init__(spark, home)
         self.model = model
-        hours = "wsid STRING, year INT, month INT, hour INT, hour_no BIGINT, temperature DOUBLE"
-        layout = Layout(f"{schemas.LOG_POSITION}, {hours}", ("year", "month"))
-        self.memory = Table(spark, self.path("memory"), layout)
+        hours = "hours ARRAY<TINYINT>, temperatures ARRAY<DOUBLE>, levels ARRAY<DOUBLE>"
+        layout = Layout(f"wsid STRING, year INT, month INT, day DATE, {hours}", ("year", "month"))
+        self.memory = Table(spark, self.path("remembered_days"), layout)
         self.alerts = self._table("alerts", f"{_ALERTED_READING}, expected DOUBLE, tolerance DOUBLE")
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with a memory of each station's newest stored hours, unless the job already has one."""
         if self.memory.is_new():
-            series = temperature_series(stored).withColumns(dict.fromkeys(LOG_ORDER, F.lit(None)))
-            self.memory.write(keep_first(series, ["wsid"], [F.desc("hour_no")], self.model.memory_hours))
+            series = temperature_series(stored).select("wsid", "hour_no", "temperature")
+            by_station = shuffled(series, ["wsid"], stored.count())
+            newest = keep_first(by_station, ["wsid"], [F.desc("hour_no")], self.model.memory_hours)
+            unknown = dict.fromkeys((*LOG_ORDER, "level"), F.lit(None))
+            self._remember(self.model.with_levels(newest.withColumns(unknown | {"is_new": F.lit(True)})))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         readings = parsing.not_from_the_future(parsing.parse(rows))
-        return readings.where(is_measured("temperature")).select(*self.memory.layout.columns)
+        return readings.where(is_measured("temperature")).select(*LOG_ORDER, "wsid", "hour_no", "temperature")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        remembered = self._recalled(batch, label).withColumn("is_new", F.lit(False))
-        known = batch.withColumn("is_new", F.lit(True)).unionByName(remembered)
-        hours = keep_first(known, ["wsid", "hour_no"], LOG_ORDER)
-        alerts = self.model.surprises(hours).where("is_new").withColumn("reading_time", hour_start("hour_no"))
-        with cached(hours):
-            run_together(
-                self.spark,
-                lambda: self.alerts.write(alerts, label),
-                lambda: self.memory.write(hours.where("is_new"), label),
-            )
+        days = self._days_in_reach(batch)
+        with cached(days) as day_count:
+            known = self._thinned(batch).unionByName(self._recalled(days, label), allowMissingColumns=True)
+            by_station = shuffled(known, ["wsid"], max(self.bounds.rows, day_count * HOURS_PER_DAY))
+            hours = self.model.with_levels(keep_first(_unpacked(by_station), ["wsid", "hour_no"], LOG_ORDER))
+            with cached(hours):
+                alerts = self.model.surprises(hours).withColumn("reading_time", hour_start("hour_no"))
+                run_together(
+                    self.spark,
+                    lambda: self.alerts.write(alerts, label),
+                    lambda: self._remember(hours.where("is_new"), label),
+                )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _recalled(self, batch: DataFrame, label: str) -> DataFrame:
-        """The remembered hours of the batch's station-days and of the days that these look back on."""
-        day = hour_date("hour_no").alias("day")
+    def _days_in_reach(self, batch: DataFrame) -> DataFrame:
+        """The batch's station-days and the days that these look back on."""
         earlier = f"explode(sequence(date_sub(day, {self.model.memory_days + 1}), day)) AS day"
-        days = batch.select("wsid", day).distinct().selectExpr("wsid", earlier)
+        days = batch.select("wsid", hour_date("hour_no").alias("day")).distinct()
+        return days.selectExpr("wsid", earlier).distinct()
+
+    def _thinned(self, batch: DataFrame) -> DataFrame:
+        """The batch with only the first message of each hour from stations too busy for one task."""
+        hot = HotKeys.find(batch, ["wsid"], self.bounds.rows)
+        if not hot:
+            return batch
+        firsts = keep_first(batch.where(hot.matches()), ["wsid", "hour_no"], LOG_ORDER)
+        return batch.where(~hot.matches()).unionByName(firsts)
+
+    def _recalled(self, days: DataFrame, label: str) -> DataFrame:
         months = days.selectExpr("year(day) AS year", "month(day) AS month")
-        remembered = narrowed_to_months(self.memory.read(before=label), months)
-        return remembered.select("*", day).join(days, ["wsid", "day"], "left_semi").drop("day")
+        remembered = narrowed_to_months(self.memory.read(before=label), months).drop("year", "month")
+        return remembered.join(days.hint("shuffle_hash"), ["wsid", "day"], "left_semi")
+
+    def _remember(self, hours: DataFrame, label: str | None = None) -> None:
+        entry = f"struct(tinyint(pmod(hour_no, {HOURS_PER_DAY})) AS hour, temperature, level)"
+        days = hours.groupBy("wsid", hour_date("hour_no").alias("day"))
+        packed = days.agg(F.expr(f"collect_list({entry}) AS entries")).selectExpr(
+            "wsid",
+            "year(day) AS year",
+            "month(day) AS month",
+            "day",
+            "entries.hour AS hours",
+            "entries.temperature AS temperatures",
+            "entries.level AS levels",
+        )
+        self.memory.write(packed, label)
+
+
+def _unpacked(known: DataFrame) -> DataFrame:
+    """New readings and remembered days, as one row for each of their hours."""
+    return known.selectExpr("*", "posexplode_outer(hours) AS (place, hour)").selectExpr(
+        *LOG_ORDER,
+        "wsid",
+        f"coalesce(hour_no, unix_date(day) * {HOURS_PER_DAY}L + hour) AS hour_no",
+        "coalesce(temperature, temperatures[place]) AS temperature",
+        "levels[place] AS level",
+        "day IS NULL AS is_new",
+    )

@@ -13,8 +13,8 @@ from stationwatch.settings import MAIN_TOPIC
 from stationwatch.sources import tables
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
-from stationwatch.streaming import analyzer, sequences, windowed
-from tests.support import configured, explained, line, message, rows_of, write_parquet
+from stationwatch.streaming import analyzer, learned, sequences, windowed
+from tests.support import configured, explained, frame, line, message, reading, rows_of, write_parquet
 
 
 def largest_task(rows) -> int:
@@ -65,3 +65,11 @@ def test_a_large_table_of_upserts_is_settled_by_more_tasks(spark, home, monkeypa
         rows = table.read()
     assert largest_task(rows) <= 100
     assert rows_of(rows, "id", "version") == [(n, 2) for n in range(1000)]
+
+
+def test_the_adaptive_memory_has_one_row_for_a_station_day(spark, home):
+    job = learned.AdaptiveAlerts(spark, home)
+    job.start_from(frame(spark, [reading("A", hour, float(hour)) for hour in range(48)], schemas.READINGS))
+    assert job.memory.read().count() == 2
+    first, second = (levels for _, levels in rows_of(job.memory.read(), "day", "levels"))
+    assert first + second == [None, None, None, *range(1, 46)]
