@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
+from stationwatch.operators.ordering import number_rows
+from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from stationwatch.plans.replay import log_source
 from stationwatch.session import TASK_ROWS_SETTING
 from stationwatch.settings import MAIN_TOPIC
 from stationwatch.sources import tables
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
+from stationwatch.sources.topics import folder_topics
 from stationwatch.streaming import analyzer, learned, sequences, windowed
 from tests.support import configured, explained, frame, line, message, reading, rows_of, write_parquet
 
@@ -73,3 +76,22 @@ def test_the_adaptive_memory_has_one_row_for_a_station_day(spark, home):
     assert job.memory.read().count() == 2
     first, second = (levels for _, levels in rows_of(job.memory.read(), "day", "levels"))
     assert first + second == [None, None, None, *range(1, 46)]
+
+
+def test_many_messages_are_sorted_and_numbered_by_more_tasks(spark, home):
+    topics = folder_topics(spark, home)
+    messages = spark.range(2000).selectExpr("string(id % 500) AS msg_key", "'x' AS msg_value", "id")
+    with configured(spark, {TASK_ROWS_SETTING: "100", HOT_KEY_ROWS_SETTING: "100"}):
+        topics.publish(MAIN_TOPIC, messages, ["id"])
+        numbered = number_rows(topics.read(MAIN_TOPIC, "id BIGINT"), ["msg_key"], ["msg_offset"], "place")
+    assert max(pq.read_metadata(path).num_rows for path in Path(home).rglob("*.parquet")) < 200
+    assert largest_task(numbered.where("place > 0")) < 200
+    assert rows_of(numbered, "id", "place") == [(n, n // 500 + 1) for n in range(2000)]
+
+
+def test_offsets_stay_dense_if_caches_are_dropped_while_publishing(spark, home, monkeypatch):
+    write = tables.LogTable.write
+    monkeypatch.setattr(tables.LogTable, "write", lambda *given: spark.catalog.clearCache() or write(*given))
+    topics = folder_topics(spark, home)
+    topics.publish(MAIN_TOPIC, spark.range(20_000).selectExpr("'A' msg_key", "'x' msg_value", "id"), ["id"])
+    assert topics.read(MAIN_TOPIC, "id BIGINT").where("msg_offset = id").count() == 20_000
