@@ -6,17 +6,21 @@ messages. Instead both are put in one order by offset, where running totals answ
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwatch import scratch
 from stationwatch.functions.clock import slot_end, slot_number
 from stationwatch.operators.ordering import OrderedRows
 from stationwatch.operators.skew import HotKeys, lookup_join
+from stationwatch.session import shuffled, task_rows
 from stationwatch.settings import SLOT
 
 _PARTITION = ["topic", "msg_partition"]
 _SUBSCRIPTION = ["consumer", *_PARTITION]
+_BLOCK = [*_SUBSCRIPTION, "block"]
+# Blocks are hashed to tasks, so they are made small enough for many to meet in one.
+_BLOCKS_PER_TASK = 32
 _MINUTE = timedelta(minutes=1)
 _BEFORE_ALL_OFFSETS = -(2**63)
 
@@ -122,7 +126,8 @@ def _messages_from(asked: DataFrame, messages: DataFrame) -> DataFrame:
 def _coverage(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Every message once per subscription, with its number of `coverings` and when it was first covered.
 
-    The first commit to cover a message is simply the earliest with a greater offset.
+    The first commit to cover a message is simply the earliest with a greater offset. Offsets are cut
+    into blocks, each of which starts from the totals of those above it and is scanned on its own.
     """
     steps = OrderedRows.of(commits, _SUBSCRIPTION, ["committed_at", "commit_id"])
     steps = steps.with_earlier(previous=("max", "struct(committed_at, commit_id, msg_offset)")).rows()
@@ -131,11 +136,34 @@ def _coverage(commits: DataFrame, messages: DataFrame) -> DataFrame:
         """inline(array(struct(msg_offset, committed_at, 1 AS change),
                         struct(previous.msg_offset, timestamp(NULL) AS committed_at, -1 AS change)))""",
     )
-    edges = scratch.materialize(edges.where("msg_offset IS NOT NULL"))
-    arrivals = messages.select(*_PARTITION, "msg_offset", "arrived_at")
-    owed = lookup_join(arrivals, edges.select(*_SUBSCRIPTION).distinct(), _PARTITION)
-
-    both = owed.unionByName(edges, allowMissingColumns=True)
-    from_the_end = OrderedRows.of(both, _SUBSCRIPTION, [F.desc("msg_offset"), F.asc_nulls_first("change")])
-    covered = from_the_end.with_earlier(coverings=("sum", "change"), covered_at=("min", "committed_at"))
-    return covered.rows().where("change IS NULL")
+    bits = (task_rows(messages.sparkSession) // _BLOCKS_PER_TASK).bit_length()
+    block = F.shiftright("msg_offset", bits).alias("block")
+    edges = scratch.materialize(edges.where("msg_offset IS NOT NULL").select("*", block))
+    subscriptions = scratch.materialize(edges.select(*_SUBSCRIPTION).distinct())
+    arrivals = messages.select(*_PARTITION, "msg_offset", "arrived_at", block)
+    filled = arrivals.groupBy(*_PARTITION, "block").agg(F.expr("count(*) AS size"))
+    starts = scratch.materialize(_block_starts(filled.join(subscriptions, _PARTITION), edges))
+
+    owed = lookup_join(arrivals, subscriptions, _PARTITION)
+    changes = edges.unionByName(starts.drop("size"), allowMissingColumns=True)
+    size = starts.selectExpr("coalesce(sum(size), 0)").first()[0]
+    both = shuffled(owed.unionByName(changes, allowMissingColumns=True), _BLOCK, size)
+    from_the_end = Window.partitionBy(*_BLOCK).orderBy(F.desc_nulls_first("msg_offset"), "change")
+    above = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
+    covered = {"coverings": F.sum("change").over(above), "covered_at": F.min("committed_at").over(above)}
+    return both.withColumns(covered).where("change IS NULL")
+
+
+def _block_starts(filled: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each block with messages or edges, its size and one edge that stands for all above the block."""
+    blocks = filled.unionByName(edges, allowMissingColumns=True).groupBy(*_BLOCK)
+    totals, count = scratch.materialize_counted(
+        blocks.agg(
+            F.expr("sum(coalesce(size, 1)) AS size"),
+            F.expr("sum(change) AS own_change"),
+            F.expr("min(committed_at) AS own_commit"),
+        )
+    )
+    from_the_end = OrderedRows.of(totals, _SUBSCRIPTION, [F.desc("block")], count)
+    above = from_the_end.with_earlier(change=("sum", "own_change"), committed_at=("min", "own_commit"))
+    return above.rows().selectExpr(*_BLOCK, "size", "coalesce(change, 0) AS change", "committed_at")

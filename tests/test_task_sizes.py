@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
+from stationwatch.operators import consumers
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from stationwatch.plans.replay import log_source
@@ -17,7 +18,7 @@ from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
 from stationwatch.sources.topics import folder_topics
 from stationwatch.streaming import alerting, analyzer, learned, sequences, windowed
-from tests.support import configured, explained, frame, line, message, reading, rows_of, write_parquet
+from tests.support import MARCH, configured, explained, frame, line, message, reading, rows_of, write_parquet
 
 
 def largest_task(rows) -> int:
@@ -100,3 +101,14 @@ def test_offsets_stay_dense_if_caches_are_dropped_while_publishing(spark, home,
     topics = folder_topics(spark, home)
     topics.publish(MAIN_TOPIC, spark.range(20_000).selectExpr("'A' msg_key", "'x' msg_value", "id"), ["id"])
     assert topics.read(MAIN_TOPIC, "id BIGINT").where("msg_offset = id").count() == 20_000
+
+
+def test_a_long_subscription_is_covered_by_many_tasks(spark):
+    log = frame(spark, [message(n, 0, "A", "x") for n in range(2000)], schemas.MESSAGES)
+    commits = [(n, "reader", MAIN_TOPIC, 0, offset, MARCH) for n, offset in enumerate([1024, 301, 1500])]
+    with configured(spark, {TASK_ROWS_SETTING: "100"}):
+        covered = consumers._coverage(frame(spark, commits, schemas.CONSUMER_OFFSETS), log).fillna(0)
+    assert largest_task(covered.where("coverings >= 0")) < 200
+    assert rows_of(covered, "msg_offset", "coverings") == [
+        (n, (n < 1024) + (301 <= n < 1500)) for n in range(2000)
+    ]
