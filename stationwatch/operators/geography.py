@@ -39,6 +39,7 @@ class Neighbourhoods:
 
     In its own cell a station `is_host`. Its `clique` is a cube so small that all in it are neighbours.
     The methods take tables of wsid, time (a bigint) and value, with one row per station and time.
+    They join by shuffle, since in a loop the stations would be broadcast anew at every step.
     """
 
     visits: DataFrame
@@ -65,7 +66,8 @@ class Neighbourhoods:
     def spread(self, values: DataFrame) -> DataFrame:
         """A copy of every value for each cell that its station visits, with its `period` there."""
         period = F.expr("time - pmod(time, period_length)")
-        return values.select("wsid", "time", "value").join(self.visits, "wsid").withColumn("period", period)
+        visits = self.visits.hint("shuffle_hash")
+        return values.select("wsid", "time", "value").join(visits, "wsid").withColumn("period", period)
 
     def medians(self, values: DataFrame) -> DataFrame:
         """The values of placed stations, with the neighbour_count and neighbour_median at their time."""
@@ -78,8 +80,9 @@ class Neighbourhoods:
         Station-times in `excluded`, which must hold those of the values, are left out before any test.
         """
         offers = self.spread(values).withColumn("is_host", F.lit(False))
-        reached = offers.select("cell", "period", "time").distinct().join(self.hosts, "cell")
-        takers = reached.join(excluded, ["wsid", "time"], "left_anti")
+        hosts = self.hosts.hint("shuffle_hash")
+        reached = offers.select("cell", "period", "time").distinct().join(hosts, "cell")
+        takers = reached.join(excluded.hint("merge"), ["wsid", "time"], "left_anti")
         both = offers.unionByName(takers, allowMissingColumns=True)
         schema = "wsid STRING, time BIGINT, value DOUBLE, neighbour_count BIGINT, neighbour_sum DOUBLE"
         return self._by_cell(both, vicinity.neighbour_sums, schema).where("neighbour_count > 0").drop("value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationwatch import schemas
 from stationwatch.operators import consumers
+from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from stationwatch.plans.replay import log_source
@@ -112,3 +113,17 @@ def test_a_long_subscription_is_covered_by_many_tasks(spark):
     assert rows_of(covered, "msg_offset", "coverings") == [
         (n, (n < 1024) + (301 <= n < 1500)) for n in range(2000)
     ]
+
+
+@pytest.fixture(scope="module")
+def near(spark) -> Neighbourhoods:
+    """Three stations at each of a hundred places."""
+    stations = [(str(n), "", "", "", 10.0, 3.0 * (n // 3) - 150, 0.0) for n in range(300)]
+    return Neighbourhoods.of(frame(spark, stations, schemas.STATIONS))
+
+
+def test_a_step_of_the_infill_broadcasts_nothing(spark, near):
+    values = frame(spark, [("0", 0, 4.0)], "wsid STRING, time BIGINT, value DOUBLE")
+    sums = near.sums_for_others(values, values)
+    assert rows_of(sums, "wsid", "neighbour_sum") == [("1", 4.0), ("2", 4.0)]
+    assert "Broadcast" not in explained(sums)
