@@ -31,6 +31,7 @@ _LEAST_RADIUS_KM, _FAR = 0.02, 1_000_000
 # A cell's values are cut by time into groups of about so many, down to single times where it is crowded.
 _GROUP_VALUES = 16_384
 _LONGEST_PERIOD = 1024
+_USUAL_VISITS = 2
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,8 @@ class Neighbourhoods:
     def medians(self, values: DataFrame) -> DataFrame:
         """The values of placed stations, with the neighbour_count and neighbour_median at their time."""
         schema = "wsid STRING, time BIGINT, value DOUBLE, neighbour_count BIGINT, neighbour_median DOUBLE"
-        return self._by_cell(self.spread(values), vicinity.neighbour_medians, schema)
+        values, count = scratch.materialize_counted(values.select("wsid", "time", "value"))
+        return self._by_cell(self.spread(values), count, vicinity.neighbour_medians, schema)
 
     def sums_for_others(self, values: DataFrame, excluded: DataFrame) -> DataFrame:
         """The neighbour_count and neighbour_sum of the values around each station and time that has any.
@@ -85,20 +87,27 @@ class Neighbourhoods:
         takers = reached.join(excluded.hint("merge"), ["wsid", "time"], "left_anti")
         both = offers.unionByName(takers, allowMissingColumns=True)
         schema = "wsid STRING, time BIGINT, value DOUBLE, neighbour_count BIGINT, neighbour_sum DOUBLE"
-        return self._by_cell(both, vicinity.neighbour_sums, schema).where("neighbour_count > 0").drop("value")
+        sums = self._by_cell(both, values.count(), vicinity.neighbour_sums, schema)
+        return sums.where("neighbour_count > 0").drop("value")
 
     def touching_cliques(self, values: DataFrame) -> DataFrame:
         """Each time at which two cliques have values at stations that are near: time, clique, near_clique."""
         schema = "time BIGINT, clique BIGINT, near_clique BIGINT"
-        return self._by_cell(self.spread(values), vicinity.touching_cliques, schema, "clique")
+        return self._by_cell(self.spread(values), values.count(), vicinity.touching_cliques, schema, "clique")
 
     def _by_cell(
-        self, rows: DataFrame, work: Callable[[float, pa.Table], pa.Table], schema: str, *details: str
+        self,
+        rows: DataFrame,
+        value_count: int,
+        work: Callable[[float, pa.Table], pa.Table],
+        schema: str,
+        *details: str,
     ) -> DataFrame:
         chord = self.chord
         narrow = rows.select("cell", "period", "wsid", "time", "value", *_AXES, "is_host", *details)
         # A crowded cell is much more work than its bytes suggest, so tasks must not be merged by size.
-        shared = narrow.repartition(task_count(rows.sparkSession), "cell", "period")
+        tasks = task_count(rows.sparkSession, _USUAL_VISITS * value_count)
+        shared = narrow.repartition(tasks, "cell", "period")
         return shared.groupBy("cell", "period").applyInArrow(lambda group: work(chord, group), schema)
 
 

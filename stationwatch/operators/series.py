@@ -16,6 +16,7 @@ from stationwatch.operators.ordering import keep_first, number_rows
 from stationwatch.operators.skew import HotKeys
 from stationwatch.operators.windows import TimeBlocks
 from stationwatch.schemas import STATION_MONTH
+from stationwatch.session import shuffled
 
 _CALENDAR = ("year", "month", "day", "hour")
 
@@ -31,7 +32,8 @@ def gathered_by_month(readings: DataFrame) -> DataFrame:
     Nothing limits how many spellings a date has. So if any station-month is too large for one task,
     the rows stay where they are, and each later step reduces them before a shuffle of its own.
     """
-    return readings if HotKeys.find(readings, STATION_MONTH) else readings.repartition(*STATION_MONTH)
+    hot = HotKeys.find(readings, STATION_MONTH)
+    return readings if hot else shuffled(readings, STATION_MONTH, hot.size)
 
 
 def hourly_series(readings: DataFrame) -> DataFrame:

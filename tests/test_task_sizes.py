@@ -127,3 +127,11 @@ def test_a_step_of_the_infill_broadcasts_nothing(spark, near):
     sums = near.sums_for_others(values, values)
     assert rows_of(sums, "wsid", "neighbour_sum") == [("1", 4.0), ("2", 4.0)]
     assert "Broadcast" not in explained(sums)
+
+
+def test_many_values_meet_their_neighbours_in_more_tasks(spark, near):
+    values = spark.range(1200).selectExpr("string(id % 300) wsid", "id div 300 * 2000 time", "7D value")
+    with configured(spark, {TASK_ROWS_SETTING: "100"}):
+        medians = near.medians(values)
+    assert largest_task(medians) <= 100
+    assert medians.where("neighbour_count = 2 AND neighbour_median = 7").count() == 1200
