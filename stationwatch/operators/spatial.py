@@ -65,7 +65,7 @@ def level_shifts(
     )
     hot = HotKeys.find(deviations, ["wsid"])
     splits = scratch.materialize(
-        hot.join(running.rows(), totals)
+        hot.join(running.rows(), totals.hint("shuffle_hash"))
         .withColumn("count_after", F.expr("count_all - count_before"))
         .where(f"count_before >= {min_stretch} AND count_after >= {min_stretch}")
         .withColumn("shift", F.expr("(sum_all - sum_before) / count_after - sum_before / count_before"))
@@ -74,7 +74,7 @@ def level_shifts(
     )
     best = splits.groupBy("wsid").agg(F.expr("max(score) AS best_score"))
     return (
-        hot.join(splits, best)
+        hot.join(splits, best.hint("shuffle_hash"))
         .where(f"score >= best_score - {TIE_MARGIN}D")
         .groupBy("wsid")
         .agg(F.expr("min(struct(hour_no, count_before, count_after, shift, score)) AS split"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
-from stationwatch.operators import consumers
+from stationwatch.operators import consumers, spatial
 from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
@@ -135,3 +135,11 @@ def test_many_values_meet_their_neighbours_in_more_tasks(spark, near):
         medians = near.medians(values)
     assert largest_task(medians) <= 100
     assert medians.where("neighbour_count = 2 AND neighbour_median = 7").count() == 1200
+
+
+def test_the_best_split_is_found_without_sorting_all_splits(spark, near):
+    hours = spark.range(300).selectExpr("string(id % 3) AS wsid", "id div 3 AS hour_no")
+    temperatures = hours.withColumn("temperature", F.expr("IF(wsid = '0' AND hour_no >= 50, 2D, 0D)"))
+    shifts = spatial.level_shifts(temperatures, near)
+    assert "ShuffledHashJoin" in explained(shifts) and "SortMergeJoin" not in explained(shifts)
+    assert rows_of(shifts, "wsid", "count_before", "shift") == [("0", 50, 2.0)]
