@@ -18,7 +18,7 @@ from stationwatch.sources import tables
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
 from stationwatch.sources.topics import folder_topics
-from stationwatch.streaming import alerting, analyzer, learned, sequences, windowed
+from stationwatch.streaming import alerting, analyzer, lateness, learned, sequences, windowed
 from tests.support import MARCH, configured, explained, frame, line, message, reading, rows_of, write_parquet
 
 
@@ -55,6 +55,7 @@ def test_the_fields_of_a_window_share_one_row_of_state(spark, home, tmp_path):
         alerting.AbsoluteBandAlerts,
         alerting.AlertEpisodes,
         alerting.AlertCooldown,
+        lateness.LateReadings,
     ],
 )
 def test_a_replayed_batch_lies_in_files_that_tasks_can_share(spark, home, tmp_path, job_type):
