@@ -56,6 +56,7 @@ def test_the_fields_of_a_window_share_one_row_of_state(spark, home, tmp_path):
         alerting.AlertEpisodes,
         alerting.AlertCooldown,
         lateness.LateReadings,
+        alerting.OutlierAlerts,
     ],
 )
 def test_a_replayed_batch_lies_in_files_that_tasks_can_share(spark, home, tmp_path, job_type):
