@@ -17,7 +17,7 @@ from stationwatch.operators import parsing
 from stationwatch.operators.ordering import OrderedRows, keep_greatest
 from stationwatch.operators.smoothing import with_smoothed
 from stationwatch.schemas import LOG_ORDER
-from stationwatch.session import cached, run_together
+from stationwatch.session import cached, run_together, task_rows
 from stationwatch.sources.tables import Layout, LogTable
 from stationwatch.streaming.job import OrderedStreamJob, greatest_in
 
@@ -38,25 +38,30 @@ class DropResends(OrderedStreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         horizon = self.bounds.first - micros(self.within)
         recent = self.recent.read_from(horizon, before=label).where(F.unix_micros("arrived_at") >= horizon)
-        hashes = batch.select(F.xxhash64(*self._CONTENT).alias("content")).distinct()
-        repeatable = recent.join(hashes, F.xxhash64(*self._CONTENT) == F.col("content"), "left_semi")
-        seen = batch.unionByName(repeatable, allowMissingColumns=True)
+        newest = batch.where(F.unix_micros("arrived_at") >= self.bounds.last - micros(self.within))
+        # For a large batch, thinning out the remembered messages would shuffle more rows than it saves.
+        if self.bounds.rows <= task_rows(self.spark):
+            hashes = batch.select(F.xxhash64(*self._CONTENT).alias("content")).distinct()
+            repeatable = recent.join(hashes, F.xxhash64(*self._CONTENT) == F.col("content"), "left_semi")
+            recent, newest = self._last_copies(repeatable), self._last_copies(newest)
+        seen = batch.unionByName(recent, allowMissingColumns=True)
         in_order = OrderedRows.of(seen, self._CONTENT, LOG_ORDER, self.bounds.rows)
         copies = in_order.with_earlier(last_copy=("max", "arrived_at"))
         is_original = F.isnull("last_copy") | (F.col("arrived_at") > F.col("last_copy") + self.within)
         originals = copies.rows().where(F.isnotnull("msg_offset") & is_original)
-        newest = batch.where(F.unix_micros("arrived_at") >= self.bounds.last - micros(self.within))
-        last_copies = newest.groupBy(*self._CONTENT).agg(F.expr("max(arrived_at) AS arrived_at"))
         run_together(
             self.spark,
             lambda: self.kept.write(originals, label),
-            lambda: self.recent.write(last_copies, label, end=self.bounds.last + 1),
+            lambda: self.recent.write(newest, label, end=self.bounds.last + 1),
         )
         self.recent.forget(horizon)
 
     def result(self) -> DataFrame:
         return self.kept.read()
 
+    def _last_copies(self, messages: DataFrame) -> DataFrame:
+        return messages.groupBy(*self._CONTENT).agg(F.expr("max(arrived_at) AS arrived_at"))
+
 
 class SilentStations(OrderedStreamJob):
     """Lists the times that a station sent nothing for longer than `patience`."""

@@ -146,3 +146,40 @@ def test_the_best_split_is_found_without_sorting_all_splits(spark, near):
     shifts = spatial.level_shifts(temperatures, near)
     assert "ShuffledHashJoin" in explained(shifts) and "SortMergeJoin" not in explained(shifts)
     assert rows_of(shifts, "wsid", "count_before", "shift") == [("0", 50, 2.0)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "found"),
+    [
+        (sequences.DropResends, 400),
+    ],
+)
+def test_a_large_batch_is_read_by_more_tasks_than_there_are_cores(spark, home, tmp_path, job_type, found):
+    # Every 20 seconds, each of 100 stations sends an older and colder reading, all below freezing.
+    sent = [(turn, f"S{station}") for turn in range(4) for station in range(100)]
+    log = [message(n, 20 * turn, wsid, line(wsid, -turn, -5 - turn)) for n, (turn, wsid) in enumerate(sent)]
+    write_parquet(tmp_path / "weather_messages.parquet", log, schemas.MESSAGES)
+    batches = []
+
+    class Watched(job_type):
+        def write(self, batch, label):
+            batches.append((largest_task(batch), len(spark.streams.active)))
+            super().write(batch, label)
+
+    job = Watched(spark, home)
+    with configured(spark, {TASK_ROWS_SETTING: "50", "spark.sql.files.minPartitionNum": "2"}):
+        job.run(log_source(job, str(tmp_path), min_batches=2))
+    assert batches == [(50, 1), (50, 1)]
+    assert job.result().count() == found
+
+
+@pytest.mark.parametrize("task_rows", [("2", "2"), ("2", "100"), ("100", "2")])
+def test_resends_are_found_across_large_and_small_batches(spark, home, task_rows):
+    first = [(0, "a"), (1, None), (2, "b"), (3, "c"), (10, "a")]
+    second = [(61, None), (62.001, "b"), (70, "a"), (71, "A")]
+    log = [message(n, sent, None, value) for n, (sent, value) in enumerate(first + second)]
+    job = sequences.DropResends(spark, home)
+    for label, (batch, limit) in enumerate(zip([log[:5], log[5:]], task_rows)):
+        with configured(spark, {TASK_ROWS_SETTING: limit}):
+            job._write_cached(frame(spark, batch, schemas.MESSAGES), str(label))
+    assert rows_of(job.result(), "msg_offset") == [(0,), (1,), (2,), (3,), (6,), (8,)]
