@@ -249,6 +249,11 @@ class ReportingStations(WindowJob):
     schema = "topic STRING, window_end TIMESTAMP, message_count BIGINT, station_estimate BIGINT"
     # 2**14 registers give a standard error of 0.8% in at most 16 KB per window.
     _SKETCH_BITS = 14
+    # A task that meets more windows than this sorts its remaining rows. So many sketches take up to 64 MB.
+    _SKETCHES_IN_MEMORY = 4096
+
+    def tuning(self) -> dict[str, str]:
+        return {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(self._SKETCHES_IN_MEMORY)}
 
     def values(self, messages: DataFrame) -> DataFrame:
         # Sketches ignore the empty text, which is a valid station id, but not its hash.

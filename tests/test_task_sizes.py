@@ -183,3 +183,22 @@ def test_resends_are_found_across_large_and_small_batches(spark, home, task_rows
         with configured(spark, {TASK_ROWS_SETTING: limit}):
             job._write_cached(frame(spark, batch, schemas.MESSAGES), str(label))
     assert rows_of(job.result(), "msg_offset") == [(0,), (1,), (2,), (3,), (6,), (8,)]
+
+
+def test_the_sketches_of_many_windows_are_built_without_a_sort(spark, home, tmp_path):
+    log = [message(n, 2 * n, "A", line("A")) for n in range(300)]
+    sorting_tasks = []
+
+    class Watched(windowed.ReportingStations):
+        def write(self, batch, label):
+            super().write(batch, label)
+            step = spark.streams.active[0]._jsq.streamingQuery().lastExecution().executedPlan()
+            while step.children().nonEmpty():
+                if step.nodeName() == "ObjectHashAggregate":
+                    sorting_tasks.append(step.longMetric("numTasksFallBacked").value())
+                step = step.children().head()
+
+    job = Watched(spark, home)
+    job.run(scan_archive(spark, write_parquet(tmp_path / "log.parquet", log, schemas.MESSAGES)))
+    assert set(sorting_tasks) == {0}
+    assert rows_of(job.result(), "station_estimate") == [(1,)] * 302
