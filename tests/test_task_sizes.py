@@ -152,6 +152,7 @@ def test_the_best_split_is_found_without_sorting_all_splits(spark, near):
     ("job_type", "found"),
     [
         (sequences.DropResends, 400),
+        (sequences.SilentStations, 300),
     ],
 )
 def test_a_large_batch_is_read_by_more_tasks_than_there_are_cores(spark, home, tmp_path, job_type, found):
