@@ -11,6 +11,7 @@ from stationwatch.operators import consumers, spatial
 from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
+from stationwatch.operators.windows import with_moving_averages
 from stationwatch.plans.replay import log_source
 from stationwatch.session import TASK_ROWS_SETTING
 from stationwatch.settings import MAIN_TOPIC
@@ -203,3 +204,13 @@ def test_the_sketches_of_many_windows_are_built_without_a_sort(spark, home, tmp_
     job.run(scan_archive(spark, write_parquet(tmp_path / "log.parquet", log, schemas.MESSAGES)))
     assert set(sorting_tasks) == {0}
     assert rows_of(job.result(), "station_estimate") == [(1,)] * 302
+
+
+@pytest.mark.parametrize("hot_rows", [0, 400])
+def test_many_rows_get_their_moving_averages_in_more_tasks(spark, hot_rows):
+    key = f"IF(id < {hot_rows}, -1, id div 2) AS key"
+    rows = spark.range(4000).selectExpr("id", key, "id % 2 AS slot", "id % 2 * 4D AS value")
+    with configured(spark, {TASK_ROWS_SETTING: "100", HOT_KEY_ROWS_SETTING: "100"}):
+        averaged = with_moving_averages(rows, "key", "value", {"": 3})
+    assert largest_task(averaged.where("average >= 0")) < 350
+    assert rows_of(averaged, "id", "average") == [(n, n % 2 * 2) for n in range(4000)]
