@@ -154,6 +154,7 @@ def test_the_best_split_is_found_without_sorting_all_splits(spark, near):
     [
         (sequences.DropResends, 400),
         (sequences.SilentStations, 300),
+        (alerting.AlertEpisodes, 400),
     ],
 )
 def test_a_large_batch_is_read_by_more_tasks_than_there_are_cores(spark, home, tmp_path, job_type, found):
