@@ -1,5 +1,7 @@
 """What one batch or one task has to do stays small as the input grows. All rows are made up."""
 
+import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationwatch import schemas
-from stationwatch.operators import consumers, spatial
+from stationwatch.operators import consumers, incidents, spatial
 from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
@@ -155,6 +157,7 @@ def test_the_best_split_is_found_without_sorting_all_splits(spark, near):
         (sequences.DropResends, 400),
         (sequences.SilentStations, 300),
         (alerting.AlertEpisodes, 400),
+        (alerting.AlertCooldown, 400),
     ],
 )
 def test_a_large_batch_is_read_by_more_tasks_than_there_are_cores(spark, home, tmp_path, job_type, found):
@@ -215,3 +218,14 @@ def test_many_rows_get_their_moving_averages_in_more_tasks(spark, hot_rows):
         averaged = with_moving_averages(rows, "key", "value", {"": 3})
     assert largest_task(averaged.where("average >= 0")) < 350
     assert rows_of(averaged, "id", "average") == [(n, n % 2 * 2) for n in range(4000)]
+
+
+@pytest.mark.parametrize("hot_rows", [2, 400])
+def test_many_alerts_are_throttled_in_more_tasks(spark, hot_rows):
+    log = [message(n, 0, "hot" if n < hot_rows else str(n // 2), None) for n in range(2000)]
+    alerts = frame(spark, log, schemas.MESSAGES).withColumn("suppressed_count", F.lit(0))
+    with configured(spark, {TASK_ROWS_SETTING: "100", HOT_KEY_ROWS_SETTING: "100"}):
+        sent = incidents.throttle(alerts, timedelta(seconds=10), timedelta(0))
+    assert re.search(r"hashpartitioning\(msg_key#\d+, block#[^)]*, 20\)", explained(sent))
+    pairs = [(n, 1) for n in range(hot_rows, 2000, 2)]
+    assert rows_of(sent, "msg_offset", "suppressed_count") == [(0, hot_rows - 1), *pairs]
