@@ -59,15 +59,16 @@ class LateReadings(OrderedStreamJob):
         newest = readings.groupBy("wsid").agg(F.expr("max(hour_no) AS hour_no"))
         remembered = narrowed_to_months(self.seen.read(before=label), batch)
         days = batch.groupBy(*self._STATION_DAY).agg(F.expr("bit_or(shiftleft(1, hour)) AS added"))
-        seen = days.join(remembered, list(self._STATION_DAY), "left").withColumn(
-            "hours", F.expr("added | coalesce(hours, 0)")
-        )
-        run_together(
-            self.spark,
-            lambda: self._write_late(readings, remembered, label),
-            lambda: self.newest.write(newest, label),
-            lambda: self.seen.write(seen, label),
-        )
+        # Tasks hold only the days of the batch. The remembered ones, which keep growing, pass by once.
+        touched = days.hint("shuffle_hash").join(remembered, list(self._STATION_DAY), "left")
+        seen = touched.withColumn("hours", F.expr("added | coalesce(hours, 0)"))
+        with cached(touched):
+            run_together(
+                self.spark,
+                lambda: self._write_late(readings, touched.drop("added"), label),
+                lambda: self.newest.write(newest, label),
+                lambda: self.seen.write(seen, label),
+            )
 
     def result(self) -> DataFrame:
         return self.late.read()

@@ -158,6 +158,7 @@ def test_the_best_split_is_found_without_sorting_all_splits(spark, near):
         (sequences.SilentStations, 300),
         (alerting.AlertEpisodes, 400),
         (alerting.AlertCooldown, 400),
+        (lateness.LateReadings, 300),
     ],
 )
 def test_a_large_batch_is_read_by_more_tasks_than_there_are_cores(spark, home, tmp_path, job_type, found):
@@ -229,3 +230,20 @@ def test_many_alerts_are_throttled_in_more_tasks(spark, hot_rows):
     assert re.search(r"hashpartitioning\(msg_key#\d+, block#[^)]*, 20\)", explained(sent))
     pairs = [(n, 1) for n in range(hot_rows, 2000, 2)]
     assert rows_of(sent, "msg_offset", "suppressed_count") == [(0, hot_rows - 1), *pairs]
+
+
+def test_late_readings_are_looked_up_among_the_days_of_their_batch_only(spark, home):
+    log = [message(n, 0, None, line(f"S{n}", 5)) for n in range(100)]
+    later = [message(100 + n, 10, None, line("S0", hour)) for n, hour in enumerate([6, 5, 4])]
+    days = []
+
+    class Watched(lateness.LateReadings):
+        def _write_late(self, readings, remembered, label):
+            days.append(remembered.count())
+            super()._write_late(readings, remembered, label)
+
+    job = Watched(spark, home)
+    for label, batch in enumerate([log, later]):
+        job._write_cached(job.transform(frame(spark, batch, schemas.MESSAGES)), str(label))
+    assert days[-1] == 1
+    assert rows_of(job.result(), "msg_offset", "seen_before") == [(101, True), (102, False)]
