@@ -160,6 +160,7 @@ def test_the_best_split_is_found_without_sorting_all_splits(spark, near):
         (alerting.AlertCooldown, 400),
         (lateness.LateReadings, 300),
         (alerting.OutlierAlerts, 400),
+        (sequences.RecordTemperatures, 300),
     ],
 )
 def test_a_large_batch_is_read_by_more_tasks_than_there_are_cores(spark, home, tmp_path, job_type, found):
