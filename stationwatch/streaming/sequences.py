@@ -87,12 +87,13 @@ class SilentStations(OrderedStreamJob):
         last_heard = F.lag("heard_until").over(Window.partitionBy("wsid").orderBy("period"))
         steps = periods.withColumn("last_heard", last_heard)
         silences = steps.where(F.col("heard_again") > F.col("last_heard") + self.patience)
-        latest = heard.groupBy("wsid").agg(F.expr("max(arrived_at) AS arrived_at"))
-        run_together(
-            self.spark,
-            lambda: self.ended.write(silences, label),
-            lambda: self.last_heard.write(latest, label),
-        )
+        latest = periods.groupBy("wsid").agg(F.expr("max(heard_until) AS arrived_at"))
+        with cached(periods):
+            run_together(
+                self.spark,
+                lambda: self.ended.write(silences, label),
+                lambda: self.last_heard.write(latest, label),
+            )
 
     def result(self) -> DataFrame:
         """The silences that ended, and with a null heard_again those that last until now."""

@@ -29,6 +29,10 @@ def largest_task(rows) -> int:
     return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def largest_file(rows) -> int:
+    return max(count for _, count in rows.groupBy(F.input_file_name()).count().collect())
+
+
 def test_a_small_capped_batch_is_planned_once_and_leaves_the_session_alone(spark, home, tmp_path):
     log = [message(n, 0, "A", line("A", n)) for n in range(3)]
     archive, settings = write_parquet(tmp_path / "log.parquet", log, schemas.MESSAGES), spark.conf.getAll
@@ -249,3 +253,23 @@ def test_late_readings_are_looked_up_among_the_days_of_their_batch_only(spark, h
         job._write_cached(job.transform(frame(spark, batch, schemas.MESSAGES)), str(label))
     assert days[-1] == 1
     assert rows_of(job.result(), "msg_offset", "seen_before") == [(101, True), (102, False)]
+
+
+def test_the_silences_of_a_large_batch_are_found_by_more_tasks(spark, home, tmp_path):
+    log = [message(n, 20 * (n // 1000), None, line(f"S{n % 1000}")) for n in range(2000)]
+    write_parquet(tmp_path / "weather_messages.parquet", log, schemas.MESSAGES)
+    job = sequences.SilentStations(spark, home)
+    small_tasks = {TASK_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with configured(spark, small_tasks):
+        job.run(log_source(job, str(tmp_path)))
+    assert largest_file(job.ended.read()) <= 50
+    assert rows_of(job.result(), "wsid", "silent_seconds") == sorted((f"S{n}", 20) for n in range(1000))
+
+
+def test_a_large_batch_leaves_the_settings_of_its_session_alone(spark, home):
+    log = frame(spark, [message(n, n, None, line()) for n in range(20)], schemas.MESSAGES)
+    job = sequences.SilentStations(spark, home)
+    with configured(spark, {TASK_ROWS_SETTING: "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5m"}):
+        settings = spark.conf.getAll
+        job._write_cached(job.transform(log), "0")
+        assert spark.conf.getAll == settings
