@@ -273,3 +273,20 @@ def test_a_large_batch_leaves_the_settings_of_its_session_alone(spark, home):
         settings = spark.conf.getAll
         job._write_cached(job.transform(log), "0")
         assert spark.conf.getAll == settings
+
+
+def test_many_episodes_are_merged_by_more_tasks(spark, home, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_BYTES", 0)
+    table = alerting.AlertEpisodes(spark, home).episodes
+    with configured(spark, {TASK_ROWS_SETTING: "100"}):
+        for turn in range(8):
+            episodes = [(f"K{100 * turn + n:03}", MARCH, MARCH, turn, 1, 0, 0) for n in range(200)]
+            table.write(frame(spark, episodes, table.layout.schema).coalesce(1))
+    assert largest_file(table.read()) <= 100
+    latest = [(f"K{n:03}", min(n // 100, 7)) for n in range(900)]
+    assert rows_of(table.read(), "msg_key", "alert_count") == latest
+
+
+def test_a_batch_of_episodes_is_cached_without_its_log_positions(spark, home):
+    batch = alerting.AlertEpisodes(spark, home).transform(frame(spark, [], schemas.MESSAGES))
+    assert batch.columns == ["msg_key", "wsid", "arrived_at", "slot", "temperature"]
