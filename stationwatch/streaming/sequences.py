@@ -131,9 +131,17 @@ class RecordTemperatures(OrderedStreamJob):
         return readings.select(*LOG_ORDER, "wsid", "temperature")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        seen = batch.unionByName(self.records.read_keys(batch, before=label), allowMissingColumns=True)
+        standing = self.records.read_keys(batch, before=label)
+        with cached(standing) as carried:
+            seen = batch.unionByName(standing, allowMissingColumns=True)
+            self._write_records(seen, self.bounds.rows + carried, label)
+
+    def result(self) -> DataFrame:
+        return self.broken.read()
+
+    def _write_records(self, seen: DataFrame, size: int, label: str) -> None:
         broken = (
-            OrderedRows.of(seen, ["wsid"], LOG_ORDER, self.bounds.rows)
+            OrderedRows.of(seen, ["wsid"], LOG_ORDER, size)
             .with_earlier(high=("max", "temperature"), low=("min", "temperature"))
             .rows()
             .where("msg_offset IS NOT NULL AND (temperature > high OR temperature < low)")
@@ -149,9 +157,6 @@ class RecordTemperatures(OrderedStreamJob):
             lambda: self.records.write(self._extremes(seen), label),
         )
 
-    def result(self) -> DataFrame:
-        return self.broken.read()
-
     @staticmethod
     def _extremes(readings: DataFrame) -> DataFrame:
         """Two rows per station: its highest and its lowest temperature."""

@@ -290,3 +290,16 @@ def test_many_episodes_are_merged_by_more_tasks(spark, home, monkeypatch):
 def test_a_batch_of_episodes_is_cached_without_its_log_positions(spark, home):
     batch = alerting.AlertEpisodes(spark, home).transform(frame(spark, [], schemas.MESSAGES))
     assert batch.columns == ["msg_key", "wsid", "arrived_at", "slot", "temperature"]
+
+
+def test_the_records_of_many_stations_are_looked_up_by_more_tasks(spark, home, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_BYTES", 0)
+    records = sequences.RecordTemperatures(spark, home).records
+    stations = spark.range(0, 1200, 1, 1).selectExpr("id", "format_string('S%04d', id) AS wsid")
+    for high in (1, 2):
+        records.write(stations.selectExpr("wsid", f"explode(array({high}, -{high})) AS temperature"))
+    with configured(spark, {TASK_ROWS_SETTING: "100"}):
+        standing = records.read_keys(stations.where("id < 1000"))
+    assert largest_task(standing) <= 100
+    latest = [(f"S{n:04}", temperature) for n in range(1000) for temperature in (-2, 2)]
+    assert rows_of(standing, "wsid", "temperature") == latest
