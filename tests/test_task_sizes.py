@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from stationwatch import schemas
 from stationwatch.operators import consumers, incidents, spatial
+from stationwatch.operators.alerts import compare_with_average
 from stationwatch.operators.geography import Neighbourhoods
 from stationwatch.operators.ordering import number_rows
 from stationwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from stationwatch.operators.windows import with_moving_averages
 from stationwatch.plans.replay import log_source
 from stationwatch.session import TASK_ROWS_SETTING
-from stationwatch.settings import MAIN_TOPIC
+from stationwatch.settings import MAIN_TOPIC, AnalyzerSettings
 from stationwatch.sources import tables
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import scan_archive
@@ -303,3 +304,12 @@ def test_the_records_of_many_stations_are_looked_up_by_more_tasks(spark, home, m
     assert largest_task(standing) <= 100
     latest = [(f"S{n:04}", temperature) for n in range(1000) for temperature in (-2, 2)]
     assert rows_of(standing, "wsid", "temperature") == latest
+
+
+def test_the_lanes_of_a_busy_key_do_not_pile_up_in_one_sort(spark):
+    key = "IF(id < 5000, 'relay', string(id div 2)) AS msg_key"
+    rows = spark.range(0, 10_000, 1, 4).selectExpr("id", key, "id % 2 AS slot", "id % 2 * 4D AS temperature")
+    with configured(spark, {TASK_ROWS_SETTING: "200", HOT_KEY_ROWS_SETTING: "100"}):
+        compared = compare_with_average(rows, AnalyzerSettings())
+    assert largest_task(compared.where("average >= 0")) < 500
+    assert rows_of(compared.where("is_outlier"), "id", "average") == [(n, 2) for n in range(1, 10_000, 2)]
