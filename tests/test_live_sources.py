@@ -1,6 +1,7 @@
 """Streams on sources whose partitions lag, that pause, or that are capped. The messages are made up."""
 
 import random
+import threading
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from stationwatch.deployment import Deployment
 from stationwatch.settings import MAIN_TOPIC, AnalyzerSettings, Settings
 from stationwatch.sources.capped import replay_by_offset
 from stationwatch.sources.streams import StreamSource, replay_by_time, scan_archive
+from stationwatch.sources.tables import Table
 from stationwatch.streaming import lateness, learned, sequences
 from stationwatch.streaming.analyzer import Analyzer, LiveAnalyzer
 from stationwatch.streaming.hourly import MonthlyStatistics
@@ -111,6 +113,32 @@ def test_a_capped_backlog_resumes_after_a_stop_with_its_windows_intact(spark, ho
     ]
 
 
+def test_batches_by_the_clock_do_not_wait_for_the_merges_of_their_tables(spark, home, tmp_path, monkeypatch):
+    log = [message(n, 0, "A", line("A", n % 8, 10 + n)) for n in range(9)]
+    archive = write_parquet(tmp_path / "log.parquet", log, schemas.MESSAGES)
+    input_ended, merges, merge = threading.Event(), [], Table._merge
+
+    def slow_merge(table, choose):
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merges.append((input_ended.wait(30), stream_id))
+        merge(table, choose)
+
+    class ReportsItsEnd(LiveAnalyzer):
+        def write_idle(self, label):
+            input_ended.set()
+            super().write_idle(label)
+
+    monkeypatch.setattr(Table, "_merge", slow_merge)
+    analyzer = ReportsItsEnd(spark, home, AnalyzerSettings(batch_seconds=0.2))
+    analyzer.run(replay_by_offset(spark, archive, analyzer.path("source"), MAIN_TOPIC, 1))
+
+    assert merges == [(True, None)] * 3
+    assert all(table.replaced_folders() for table in (analyzer.store, analyzer.averages, analyzer.quarantine))
+    assert rows_of(analyzer.store.readings(), "temperature") == [(value,) for value in range(11, 19)]
+    windows = rows_of(analyzer.averages.read(), "temperature_moving_avg", "reading_count")
+    assert windows == [(10, 1), (10.5, 2), *[(mean, 3) for mean in range(11, 18)], (17.5, 2), (18, 1)]
+
+
 def test_folder_topics_are_read_under_the_cap_of_each_partition(spark, home):
     site = Deployment(spark, Settings(home, analyzer=AnalyzerSettings(max_rate=5)))
     for size in (45, 12):

@@ -1,5 +1,6 @@
 """Repeatable writes, upserts and the layout of the stores."""
 
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -86,6 +87,44 @@ def test_merged_appends_are_neither_lost_nor_doubled(spark, home, rows):
     assert contents(Table(spark, home, LAYOUT)) == [("a", amount) for amount in range(17)]
 
 
+def test_upserts_made_during_a_merge_win_over_it_and_start_no_second_one(spark, home, rows):
+    chosen, may_end, waits = threading.Event(), threading.Event(), []
+
+    class MergesSlowly(KeyedTable):
+        def _newest_of_like_size(self, partition, writes):
+            chosen.set()
+            waits.append(may_end.wait(60))
+            return super()._newest_of_like_size(partition, writes)
+
+    table = MergesSlowly(spark, home, LAYOUT, ("name",))
+    table.grace_seconds = 0
+    with table.merging_aside():
+        for batch in range(8):
+            table.write(rows(a=batch, b=batch), f"batch{batch}")
+        assert chosen.wait(60)
+        for batch in range(8, 17):
+            table.write(rows(a=batch), f"batch{batch}")
+        assert contents(table) == [("a", 16), ("b", 7)]
+        may_end.set()
+    assert waits == [True] and len(table.replaced_folders()) == 8
+    assert contents(table) == [("a", 16), ("b", 7)]
+    assert contents(table, before="batch16") == [("a", 15), ("b", 7)]
+    table.write(rows(b=17), "batch17")
+    assert contents(table) == [("a", 16), ("b", 17)]
+
+
+def test_a_merge_that_fails_aside_is_raised_and_loses_no_row(spark, home, rows):
+    class CannotMerge(Table):
+        def _merge(self, choose):
+            raise OSError("the disk is full")
+
+    table = CannotMerge(spark, home, LAYOUT)
+    with pytest.raises(OSError, match="disk is full"), table.merging_aside():
+        for amount in range(8):
+            table.write(rows(a=amount), f"batch{amount}")
+    assert contents(table) == [("a", amount) for amount in range(8)]
+
+
 def test_a_small_upsert_is_read_without_shuffling_what_it_leaves_alone(spark, home, rows):
     table = KeyedTable(spark, home, LAYOUT, ("name",), precedence=("amount",))
     table.write(spark.range(20_000).selectExpr("'n' || id AS name", "id AS amount"))
